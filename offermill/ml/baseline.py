@@ -41,7 +41,7 @@ def odds_ratios(history: DataFrame, ridge: float = 0.0005) -> DataFrame:
         ratios = [math.exp(value) for value in (fitted.intercept, *fitted.coefficients)]
     return small_frame(
         history.sparkSession,
-        [(term, ratio, sum(classes.values())) for term, ratio in zip(["intercept", *terms], ratios)],
+        [(*pair, sum(classes.values())) for pair in zip(["intercept", *terms], ratios)],
         "term string, odds_ratio double, training_rows bigint",
     )
 

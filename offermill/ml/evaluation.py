@@ -49,33 +49,18 @@ def roc_curve(judged: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
 
 
 def exact_auc(judged: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
-    """The area under the ROC curve, null where a class is missing.
+    """``prediction_auc`` with ``auc_score``, the exact area under the curve of the scores."""
+    steps = _from_best_score(judged, by)
+    return _with_prediction_auc(steps.groupBy(*by).agg(*_confusion(), _area().alias("auc_score")))
 
-    ``auc_score`` ranks by score. ``auc_label`` uses the yes/no predictions only, which makes it
-    the mean of the true-positive and true-negative rates; ``auc_reported`` has two decimals of it.
+
+def prediction_auc(judged: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
+    """The area under the ROC curve of the yes/no predictions; null where a class is missing.
+
+    ``auc_label`` is the mean of the true-positive and true-negative rates, and ``auc_reported``
+    is the same to two decimals.
     """
-    predicted = F.col("score") > DECISION_THRESHOLD
-    totals = (
-        _from_best_score(judged, by)
-        .groupBy(*by)
-        .agg(
-            *_class_totals(),
-            F.sum(F.when(predicted, F.col("positives")).otherwise(0)).alias("true_positives"),
-            F.sum(F.when(predicted, F.col("negatives")).otherwise(0)).alias("false_positives"),
-            _area().alias("auc_score"),
-        )
-    )
-    # Whole numbers throughout, so that an area of exactly 0.625 is reported as 0.63.
-    pairs = wide("positives") * F.col("negatives")
-    true_negatives = F.col("negatives") - F.col("false_positives")
-    rates = wide("true_positives") * F.col("negatives") + wide(true_negatives) * F.col("positives")
-    hundredths = whole_quotient(rates * 100 + pairs, pairs * 2)
-    return totals.withColumns(
-        {
-            "auc_label": ratio(rates, pairs * 2),
-            "auc_reported": (hundredths / 100).cast("decimal(3,2)"),
-        }
-    )
+    return _with_prediction_auc(judged.groupBy(*by).agg(*_confusion()))
 
 
 def approximate_auc(
@@ -148,6 +133,29 @@ def _class_totals() -> list[Column]:
     return [F.sum(name).alias(name) for name in _CLASSES]
 
 
+def _confusion() -> list[Column]:
+    predicted = (F.col("score") > DECISION_THRESHOLD).cast("int")
+    return [
+        *_class_totals(),
+        F.sum(predicted * F.col("positives")).alias("true_positives"),
+        F.sum(predicted * F.col("negatives")).alias("false_positives"),
+    ]
+
+
+def _with_prediction_auc(confusion: DataFrame) -> DataFrame:
+    """Uses whole numbers throughout, so that an area of exactly 0.625 is reported as 0.63."""
+    pairs = wide("positives") * F.col("negatives")
+    true_negatives = F.col("negatives") - F.col("false_positives")
+    rates = wide("true_positives") * F.col("negatives") + wide(true_negatives) * F.col("positives")
+    hundredths = whole_quotient(rates * 100 + pairs, pairs * 2)
+    return confusion.withColumns(
+        {
+            "auc_label": ratio(rates, pairs * 2),
+            "auc_reported": (hundredths / 100).cast("decimal(3,2)"),
+        }
+    )
+
+
 def _area() -> Column:
     """Aggregate over a curve's steps: each negative loses to the positives above, and half ties."""
     beaten = F.col("negatives") * (F.col("positives_through") - F.col("positives") / 2)

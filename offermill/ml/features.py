@@ -1,8 +1,7 @@
 """The model's feature stages: bin, index, one-hot encode, assemble and scale.
 
-The fitted stages are Spark ML's own and are saved as an ordinary ``PipelineModel``. They are fitted
-from *profiles*: distinct feature rows with the number of ``offers`` that each stands for. Profiles
-stop growing long before the table does, so the table is read once and not once per stage.
+The fitted stages are Spark ML's own and are saved as an ordinary ``PipelineModel``. Its binning and
+indexing estimators take no weights, so their statistics are gathered here, from counted profiles.
 """
 
 import math
@@ -10,6 +9,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple, TypeVar
 
@@ -23,20 +23,20 @@ from pyspark.ml.feature import (
     StringIndexerModel,
     VectorAssembler,
 )
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offermill.functions.measures import offer_count
+from offermill.ml.profiles import SPEND, answer_by_profile, spend_step
 from offermill.operators.cumulative import Quantiles, exact_quantiles
+from offermill.operators.feeds import cast_money
 from offermill.operators.segments import totals_by_segment
 from offermill.schemas import CATEGORY_COLUMNS
 from offermill.sources.tables import current_location, new_version
 from offermill.sources.workspace import freeze
 
-SPEND = "previous_spend"
 SPEND_BIN = "previous_spend_binned"
 SPEND_BINS = 5
-FEATURE_COLUMNS = (SPEND, *CATEGORY_COLUMNS)
 FEATURES = "features"
 
 # Every category is a vector entry that every task must know; a forest cannot use more than this.
@@ -52,12 +52,6 @@ class Slot(NamedTuple):
     category: str | None
 
 
-def count_profiles(offers: DataFrame, *other_columns: str) -> DataFrame:
-    """Reduce the offers that have a previous spend to frozen profiles."""
-    priced = offers.where(F.col(SPEND).isNotNull())
-    return freeze(priced.groupBy(*FEATURE_COLUMNS, *other_columns).agg(offer_count()))
-
-
 def bin_previous_spend(offers: DataFrame, bins: int = SPEND_BINS) -> DataFrame:
     """Each distinct previous spend with its ``row_count`` and its quantile bin, from 0."""
     amounts = freeze(offers.groupBy(SPEND).agg(F.count("*").alias("row_count")))
@@ -115,12 +109,33 @@ class FeatureStages:
             *offers.columns, *binned, sum(known, F.lit(0)).alias("known_categories"), FEATURES
         )
 
+    def tabulate(self, offers: DataFrame) -> DataFrame:
+        """``transform`` for the raw offers that have an amount, with ``features`` as a plain array.
+
+        Its parts are also given as ``scaled_spend`` and ``scaled_indicators``. The indicators
+        depend only on bin and categories, so the stages run once per such combination.
+        """
+
+        def indicators(profiles: DataFrame) -> DataFrame:
+            rest = F.slice(vector_to_array(FEATURES), 2, len(self.slots))
+            return self.transform(profiles).withColumn("scaled_indicators", rest).drop(FEATURES)
+
+        # Stages fitted on nothing have no range to scale by.
+        priced = cast_money(offers).where(F.col(SPEND).isNotNull() & F.lit(not self.is_empty))
+        lowest, span = self._spend_range
+        scaled = (F.col(SPEND).cast("double") - lowest) / span if span else F.lit(0.5)
+        return (
+            answer_by_profile(priced, spend_step(self.cuts), indicators)
+            .withColumn("scaled_spend", scaled)
+            .withColumn(FEATURES, F.array_prepend("scaled_indicators", F.col("scaled_spend")))
+        )
+
     @property
     def is_empty(self) -> bool:
         """Whether there were no rows to fit on, in which case amounts pass through unscaled."""
         return self._stage(MinMaxScalerModel) is None
 
-    @property
+    @cached_property
     def categories(self) -> dict[str, list[str]]:
         """Each feature's known categories as text, in vector order."""
         indexer = self._stage(StringIndexerModel)
@@ -145,13 +160,20 @@ class FeatureStages:
 
     def first_amount_above(self, scaled: float) -> int:
         """The smallest whole amount whose scaled value exceeds a threshold."""
-        scaler = self._stage(MinMaxScalerModel)
-        lowest = scaler.originalMin[0]
-        span = scaler.originalMax[0] - lowest
+        lowest, span = self._spend_range
         nearest = round(lowest + scaled * span)
         # A threshold can fall right on an amount, so this repeats the scaler's own arithmetic.
         return nearest if (nearest - lowest) * (1 / span) > scaled else nearest + 1
 
+    @cached_property
+    def _spend_range(self) -> tuple[float, float]:
+        """The lowest fitted amount and its distance from the highest."""
+        scaler = self._stage(MinMaxScalerModel)
+        if scaler is None:
+            return 0.0, 0.0
+        lowest = float(scaler.originalMin[0])
+        return lowest, float(scaler.originalMax[0]) - lowest
+
     def _stage(self, kind: type[Stage]) -> Stage | None:
         return next((stage for stage in self.stages if isinstance(stage, kind)), None)
 

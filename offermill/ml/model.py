@@ -1,7 +1,6 @@
 """A trained purchase model: scoring, explaining, saving and loading."""
 
 import re
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -13,15 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offermill.ml.evaluation import DECISION_THRESHOLD
-from offermill.ml.features import FEATURE_COLUMNS, SPEND, SPEND_BIN, FeatureStages
+from offermill.ml.features import SPEND_BIN, FeatureStages
+from offermill.ml.profiles import FEATURE_COLUMNS, SPEND, answer_by_profile, spend_step
 from offermill.operators.feeds import cast_money
-from offermill.operators.joins import lookup_join
-from offermill.schemas import CATEGORY_COLUMNS
 from offermill.session import shuffle_partitions
 from offermill.sources.tables import current_location, new_version
 
 _UNDECIDED = 0.5
-_STEP = "_spend_step"
 
 
 class ForestSettings(NamedTuple):
@@ -85,13 +82,13 @@ class PurchaseModel:
 
         The model can tell only some thousands of offers apart. Each of those is scored once.
         """
-        return self._by_profile(offers, self.score_each)
+        return answer_by_profile(cast_money(offers), self._spend_step, self.score_each)
 
     def best_discounts(self, offers: DataFrame) -> DataFrame:
         """Add ``shown_probability``, and the known campaign that would convert best with its
         probability. Ties go to the smaller discount.
         """
-        return self._by_profile(offers, self._try_every_campaign)
+        return answer_by_profile(cast_money(offers), self._spend_step, self._try_every_campaign)
 
     def merge_alike(self, profiles: DataFrame) -> DataFrame:
         """Add up the ``offers`` of profiles whose amounts the model cannot tell apart."""
@@ -113,30 +110,15 @@ class PurchaseModel:
         trees = self.forest.toDebugString if self.forest else ""
         thresholds = set(re.findall(r"\(feature 0 <= (\S+)\)", trees))
         splits = {self.features.first_amount_above(float(text)) for text in thresholds}
-        starts = sorted({0, *splits, *self.features.cuts})
-        step = F.when(F.col(SPEND) < starts[0], starts[0] - 1)
-        for start in reversed(starts):
-            step = step.when(F.col(SPEND) >= start, start)
-        return step.cast("long")
-
-    def _by_profile(self, offers: DataFrame, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        keys = [_STEP, *CATEGORY_COLUMNS]
-        stepped = cast_money(offers).withColumn(_STEP, self._spend_step)
-        profiles = (
-            stepped.select(keys)
-            .distinct()
-            .repartition(shuffle_partitions(offers.sparkSession))
-            .withColumnRenamed(_STEP, SPEND)
-        )
-        answers = answer(profiles).withColumnRenamed(SPEND, _STEP)
-        return lookup_join(stepped, answers, keys).drop(_STEP)
+        return spend_step([*splits, *self.features.cuts])
 
     def _try_every_campaign(self, profiles: DataFrame) -> DataFrame:
         known = [int(text) for text in self.features.categories.get("campaign", [])]
         candidates = F.lit(known).cast("array<int>")
         audience = [column for column in profiles.columns if column != "campaign"]
+        shown_or_candidate = F.array_append(candidates, F.col("campaign"))
         trials = (
-            profiles.withColumn("campaign", F.explode(F.array_append(candidates, F.col("campaign"))))
+            profiles.withColumn("campaign", F.explode(shown_or_candidate))
             .repartition(shuffle_partitions(profiles.sparkSession), *audience)
             .distinct()
         )

@@ -4,7 +4,6 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.ml.functions import vector_to_array
@@ -13,8 +12,9 @@ from pyspark.sql import functions as F
 
 from offermill.functions.measures import is_conversion
 from offermill.functions.ratios import ratio
-from offermill.ml.features import FEATURE_COLUMNS, SPEND, SPEND_BIN, FeatureStages
+from offermill.ml.features import SPEND_BIN, FeatureStages
 from offermill.ml.model import PurchaseModel
+from offermill.ml.profiles import FEATURE_COLUMNS, SPEND
 from offermill.schemas import CURATED
 from offermill.session import small_frame
 
@@ -92,7 +92,7 @@ class _RuleWriter:
     def __init__(self, features: FeatureStages):
         self._slots = features.slots
         self._bin_starts = [-math.inf, *features.cuts, math.inf]
-        self._first_amount_above = cache(features.first_amount_above)
+        self._first_amount_above = features.first_amount_above
 
     def amount_conditions(self, path: Sequence[_Split]) -> list[str]:
         """The range ``low <= amount < high`` that the path allows, less the bins it rules out."""

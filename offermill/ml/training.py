@@ -7,13 +7,15 @@ from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offermill.functions.measures import is_labelled
-from offermill.ml.evaluation import exact_auc, judged_scores
-from offermill.ml.features import FEATURE_COLUMNS, FEATURES, SPEND, FeatureStages, count_profiles
+from offermill.ml.evaluation import judged_scores, prediction_auc
+from offermill.ml.features import FEATURES, FeatureStages
 from offermill.ml.model import LARGE_FOREST, SMALL_FOREST, ForestSettings, PurchaseModel
+from offermill.ml.profiles import FEATURE_COLUMNS, SPEND, count_profiles
 from offermill.operators.sampling import (
     SEED,
     fold_number,
@@ -126,9 +128,15 @@ def train_on_all(history: DataFrame, settings: ForestSettings, seed: int = SEED)
 
 def validate(model: PurchaseModel, profiles: DataFrame) -> Validation:
     """Judge a model on labelled profiles. Both areas are None if a class is missing."""
-    scored = freeze(model.score_each(model.merge_alike(profiles)))
-    areas = exact_auc(judged_scores(scored, "probability", "offers"), by=[])
-    return Validation(*areas.select("auc_score", F.col("auc_reported").cast("double")).first())
+    scored = model.score_each(model.merge_alike(profiles)).select("probability", LABEL, "offers")
+    judged = judged_scores(freeze(scored), "probability", "offers")
+    reported = prediction_auc(judged, by=[]).first().auc_reported
+    if reported is None:
+        return Validation(None, None)
+    whole_curve = BinaryClassificationEvaluator(
+        rawPredictionCol="probability", labelCol=LABEL, weightCol="offers", numBins=0
+    )
+    return Validation(whole_curve.evaluate(judged), float(reported))
 
 
 def compare_settings(

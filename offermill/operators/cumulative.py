@@ -43,13 +43,13 @@ def cumulative_histogram(
 ) -> DataFrame:
     """Sum ``counts`` per group and distinct number, with the columns of ``running_totals``.
 
-    Values must be finite and not null. Blocks come from a quantile sketch of the column, which
-    saves a shuffle and a checkpoint. The sketch only balances the work; the result is exact.
+    Values must be finite and not null. Blocks come from a quantile sketch of the distinct values,
+    which saves the range shuffle. The sketch only balances the work; the result is exact.
     """
+    histogram = freeze(rows.groupBy(*group, value).agg(*_sums(counts)))
     blocks = min(4 * shuffle_partitions(rows.sparkSession), _MAX_BLOCKS)
-    edges = rows.approxQuantile(value, [k / blocks for k in range(1, blocks)], 0.5 / blocks)
+    edges = histogram.approxQuantile(value, [k / blocks for k in range(1, blocks)], 0.5 / blocks)
     splits = [-math.inf, *sorted({0.0, *edges}), math.inf]
-    histogram = rows.groupBy(*group, value).agg(*[F.sum(name).alias(name) for name in counts])
     blocked = Bucketizer(splits=splits, inputCol=value, outputCol=_BLOCK).transform(histogram)
     block = F.col(_BLOCK).cast("int")
     if descending:
@@ -57,6 +57,10 @@ def cumulative_histogram(
     return _accumulate(blocked.withColumn(_BLOCK, block), group, [value], counts)
 
 
+def _sums(counts: Sequence[str]) -> list[Column]:
+    return [F.sum(name).alias(name) for name in counts]
+
+
 def _accumulate(
     blocked: DataFrame, group: Sequence[str], order: Sequence[Column | str], counts: Sequence[str]
 ) -> DataFrame:
@@ -65,7 +69,7 @@ def _accumulate(
     whole_group = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
         blocked.groupBy(*group, _BLOCK)
-        .agg(*[F.sum(name).alias(name) for name in counts])
+        .agg(*_sums(counts))
         .select(
             *group,
             _BLOCK,
@@ -82,7 +86,7 @@ def _accumulate(
         f"{name}_through": F.col(f"{name}_through") + F.sum(name).over(within_block)
         for name in counts
     }
-    shifted = equi_join(blocked, offsets, [*group, _BLOCK])
+    shifted = equi_join(blocked, offsets, [*group, _BLOCK], nulls_match=True)
     return shifted.withColumns(through).drop(_BLOCK)
 
 
@@ -95,7 +99,9 @@ class Quantiles:
     rows: int
 
 
-def exact_quantiles(rows: DataFrame, value: str, parts: int, weight: str | None = None) -> Quantiles:
+def exact_quantiles(
+    rows: DataFrame, value: str, parts: int, weight: str | None = None
+) -> Quantiles:
     """Cut ``k`` is the value at position ``ceil(k * n / parts)`` of the ``n`` non-null values."""
     weighted = rows.where(F.col(value).isNotNull()).select(
         value, (F.col(weight) if weight else F.lit(1)).alias("rows")

@@ -10,9 +10,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offermill.operators.feeds import cast_money, merge_feeds
+from offermill.operators.feeds import conform, merge_feeds
 from offermill.operators.joins import plan_salts, salted_join
-from offermill.schemas import CURATED
+from offermill.schemas import CURATED, OFFER_FEED, RESULT_FEED
 
 # Location spellings that name the same place, and the one to keep.
 LOCATION_FIXES = {"Suburbs": "Suburban"}
@@ -23,14 +23,19 @@ def curate(web: DataFrame, app: DataFrame, results: DataFrame) -> DataFrame:
     return tidy(distinct_outcomes(merge_feeds(web, app), results))
 
 
+def attach_results(offers: DataFrame, results: DataFrame) -> DataFrame:
+    """Every offer with every result of its customer, or with nulls; money rounded, repeats kept."""
+    return salted_join(conform(offers, OFFER_FEED), keyed_results(results), ["customer"])
+
+
 def distinct_outcomes(offers: DataFrame, results: DataFrame) -> DataFrame:
-    """Each distinct offer with each distinct result of its customer, or with nulls if none.
+    """The distinct rows of ``attach_results``, each with its number of ``copies`` there.
 
-    ``copies`` tells how often the row would occur in the join of the raw feeds. Removing repeats
-    from both sides first gives the same rows as removing them after the join, but they never
-    multiply each other, and that shuffle is spread by whole rows rather than by customer.
+    Removing repeats from both sides first gives the same rows as removing them after the join, but
+    they never multiply each other, and that shuffle is spread by whole rows, not by customer.
     """
-    offer_copies = _count_copies(cast_money(offers), "offer_copies")
+    offers = conform(offers, OFFER_FEED)
+    offer_copies = _count_copies(offers, "offer_copies")
     result_copies = _count_copies(keyed_results(results), "result_copies")
     joined = salted_join(
         offer_copies, result_copies, ["customer"], salts=plan_salts(offers, ["customer"])
@@ -41,8 +46,8 @@ def distinct_outcomes(offers: DataFrame, results: DataFrame) -> DataFrame:
 
 def keyed_results(results: DataFrame) -> DataFrame:
     """The results that can match an offer, keyed by ``customer``, with money rounded."""
-    known = results.where(F.col("customer_id").isNotNull())
-    return cast_money(known.select(F.col("customer_id").alias("customer"), "conversion", "spend"))
+    keyed = conform(results, RESULT_FEED).withColumnRenamed("customer_id", "customer")
+    return keyed.where(F.col("customer").isNotNull())
 
 
 def normalize_values(rows: DataFrame, column: str, fixes: Mapping[str, str]) -> DataFrame:

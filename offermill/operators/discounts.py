@@ -33,6 +33,34 @@ def discount_slices(
     return totals.select("dimension", "segment", *_side_figures(), lower_wins.alias("lower_wins"))
 
 
+def rate_significance(
+    offers: DataFrame,
+    attributes: Sequence[str] = ATTRIBUTES,
+    limit: int = LOW_DISCOUNT_LIMIT,
+    least_z: float = 3.0,
+) -> DataFrame:
+    """Per segment, whether low and high discounts convert differently by more than chance.
+
+    This is a pooled two-proportion z-test. Dozens of segments are tested at once, so a ``verdict``
+    other than 'unclear' takes three standard errors by default, not the usual two.
+    """
+    low, high = F.col("low_responses"), F.col("high_responses")
+    pooled = ratio(F.col("low_conversions") + F.col("high_conversions"), low + high)
+    error = F.sqrt(pooled * (1 - pooled) * (ratio(F.lit(1), low) + ratio(F.lit(1), high)))
+    lead = _per_response("low", "conversions") - _per_response("high", "conversions")
+    verdict = (
+        F.when(_smaller_side() < MIN_RESPONSES, "unclear")
+        .when(F.col("z_score") >= least_z, "lower_wins")
+        .when(F.col("z_score") <= -least_z, "higher_wins")
+        .otherwise("unclear")
+    )
+    return (
+        totals_by_segment(_responses(offers), attributes, _side_totals(limit))
+        .select("dimension", "segment", *_side_rates(), ratio(lead, error).alias("z_score"))
+        .withColumn("verdict", verdict)
+    )
+
+
 def winning_combinations(
     offers: DataFrame,
     attributes: Sequence[str] = ATTRIBUTES,
@@ -182,7 +210,8 @@ def _all_slices(
     return (
         cells.cube(*attributes)
         .agg(*summed(cells, attributes), F.array(*fixed_to_null).alias("fixed_to_null"))
-        .where(~F.array_contains("fixed_to_null", True) & (_smaller_side() >= max(min_responses, 1)))
+        .where(~F.array_contains("fixed_to_null", True))
+        .where(_smaller_side() >= max(min_responses, 1))
         .drop("fixed_to_null")
     )
 

@@ -44,7 +44,7 @@ def campaign_reach(*offer_tables: DataFrame) -> DataFrame:
 
 
 def spend_quantiles(offers: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Estimated percentiles of spend per conversion for each campaign, in columns ``p<percent>``."""
+    """Each campaign's estimated percentiles of spend per conversion, as ``p<percent>``."""
     shares = [percent / 100 for percent in percents]
     estimates = F.percentile_approx("spend", shares, _QUANTILE_ACCURACY).alias("estimates")
     return (

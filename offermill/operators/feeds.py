@@ -3,9 +3,9 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType, StringType
+from pyspark.sql.types import DataType, DecimalType, DoubleType, StringType, StructType
 
 from offermill.functions.money import to_money
 from offermill.functions.parsing import parse_field
@@ -23,16 +23,18 @@ def require_columns(feed: DataFrame, expected: Sequence[str], name: str) -> None
         raise FeedError(f"the {name} feed lacks {', '.join(missing)}")
 
 
-def align_types(*feeds: DataFrame) -> list[DataFrame]:
+def align_types(*feeds: DataFrame, by_name: bool = False) -> list[DataFrame]:
     """Give all feeds the first one's column names, turning columns whose types differ into text.
 
-    Columns match by position. Left to itself a union of numbers and text would read the text as
-    numbers, failing on ``A`` and confusing ``01`` with ``1``.
+    Columns match by position unless ``by_name`` is set. Left to itself a union of numbers and text
+    would read the text as numbers, failing on ``A`` and confusing ``01`` with ``1``.
     """
     widths = [len(feed.columns) for feed in feeds]
     if len(set(widths)) > 1:
         raise FeedError(f"feeds must have equal column counts, not {widths}")
     names = feeds[0].columns
+    if by_name:
+        feeds = [feed.select(names) for feed in feeds]
     as_text = {
         name: F.col(name).cast("string")
         for position, name in enumerate(names)
@@ -43,12 +45,7 @@ def align_types(*feeds: DataFrame) -> list[DataFrame]:
 
 def merge_feeds(*feeds: DataFrame, by_name: bool = False) -> DataFrame:
     """All rows of all feeds, repeats kept, with types aligned. Works on streams too."""
-    if by_name:
-        names = feeds[0].columns
-        if any(set(feed.columns) != set(names) for feed in feeds):
-            raise FeedError("feeds merged by name must have the same columns")
-        feeds = [feed.select(names) for feed in feeds]
-    return reduce(DataFrame.union, align_types(*feeds))
+    return reduce(DataFrame.union, align_types(*feeds, by_name=by_name))
 
 
 def merge_tagged(feeds: Mapping[str, DataFrame], tag: str = "feed") -> DataFrame:
@@ -79,13 +76,20 @@ def cast_money(
     """
     if columns is None:
         columns = [name for name in MONEY_COLUMNS if name in rows.columns]
-    rounded = {}
-    for name in columns:
-        source = rows.schema[name].dataType
-        if source == DoubleType() and money == MONEY:
-            rounded[name] = to_money(F.col(name))
-        elif source == StringType():
-            rounded[name] = parse_field(F.col(name), money)
-        elif source != money:
-            rounded[name] = F.col(name).try_cast(money)
-    return rows.withColumns(rounded)
+    return rows.withColumns({name: _converted(rows, name, money) for name in columns})
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The schema's columns in its types, whichever types they were read or inferred as."""
+    return rows.select([_converted(rows, f.name, f.dataType).alias(f.name) for f in schema])
+
+
+def _converted(rows: DataFrame, name: str, target: DataType) -> Column:
+    source = rows.schema[name].dataType
+    if source == target:
+        return F.col(name)
+    if source == DoubleType() and target == MONEY:
+        return to_money(F.col(name))
+    if source == StringType():
+        return parse_field(F.col(name), target)
+    return F.col(name).try_cast(target)

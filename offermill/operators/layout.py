@@ -12,6 +12,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from offermill.functions.parsing import is_blank, parse_field, split_fields
 from offermill.schemas import BATCH_FEEDS, FEEDS, OFFER_FEEDS, FeedLayout
+from offermill.sources.workspace import freeze
 
 # Each type holds every value of those before it.
 _TYPES = ("int", "bigint", "double", "string")
@@ -47,7 +48,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     """
     lines = lines.where(F.col("feed").isin(*BATCH_FEEDS))
     is_offer_feed = F.col("feed").isin(*OFFER_FEEDS).alias("is_offer_feed")
-    by_file = _widest_types(lines, _FILE)
+    by_file = freeze(_widest_types(lines, _FILE))
     merged = by_file.groupBy(is_offer_feed, "position").agg(F.max("widest").alias("merged"))
     # Every part of a restored file repeats its header.
     headers = lines.where((F.col("line_no") == 1) & ~is_blank(F.col("line_text"))).distinct()

@@ -30,27 +30,24 @@ PROFILE_ATTRIBUTES = (
 
 def reconcile_load(web: DataFrame, app: DataFrame, results: DataFrame) -> DataFrame:
     """One row that follows the row count through merge, join and duplicate removal."""
-    offers = _copies_by_feed(web, app).select(
-        "customer",
-        F.col("web_copies").alias("web_rows"),
-        F.col("app_copies").alias("app_rows"),
-        F.lit(1).alias("distinct_offers"),
-        F.col("dm_campaign").isNull().cast("int").alias("without_code"),
+    offers = (
+        _copies_by_feed(web, app)
+        .groupBy("customer")
+        .agg(
+            F.sum("web_copies").alias("web_rows"),
+            F.sum("app_copies").alias("app_rows"),
+            F.count("*").alias("distinct_offers"),
+            F.count_if(F.col("dm_campaign").isNull()).alias("without_code"),
+        )
     )
     outcomes = (
         cast_money(results)
         .groupBy(F.col("customer_id").alias("customer"), "conversion", "spend")
-        .agg(F.count("*").alias("result_rows"))
-        .select(
-            "customer",
-            "result_rows",
-            F.col("customer").isNotNull().cast("int").alias("distinct_results"),
-        )
-    )
-    both = offers.unionByName(outcomes, allowMissingColumns=True)
-    customers = both.groupBy("customer").agg(
-        *[_total(F.col(name), name) for name in both.columns if name != "customer"]
+        .count()
+        .groupBy("customer")
+        .agg(F.sum("count").alias("result_rows"), F.count("*").alias("distinct_results"))
     )
+    customers = offers.join(outcomes, "customer", "full")
     merged = F.col("web_rows") + F.col("app_rows")
     distinct_matches = F.greatest("distinct_results", F.lit(1))
     totals = customers.agg(
@@ -117,7 +114,8 @@ def value_profile(
 
 def offers_without_outcome(web: DataFrame, app: DataFrame, results: DataFrame) -> DataFrame:
     """The rows of the join of offers and results that have no conversion, with the ``reason``."""
-    offers = merge_tagged({"web": web, "app": app}).select("feed", "customer", "channel", "campaign")
+    shown = ["feed", "customer", "channel", "campaign"]
+    offers = merge_tagged({"web": web, "app": app}).select(shown)
     empty_results = (
         keyed_results(results)
         .groupBy("customer")
@@ -130,11 +128,7 @@ def offers_without_outcome(web: DataFrame, app: DataFrame, results: DataFrame) -
     )
     unanswered = (
         salted_join(offers, empty_results, ["customer"])
-        .select(
-            *offers.columns,
-            reason.alias("reason"),
-            F.coalesce("empty_results", F.lit(1)).alias("times"),
-        )
+        .select(*shown, reason.alias("reason"), F.ifnull("empty_results", F.lit(1)).alias("times"))
         .where(F.col("times") > 0)
     )
     return repeat_rows(unanswered, "times").drop(COPY)
@@ -169,18 +163,20 @@ def cross_feed_conflicts(
 ) -> DataFrame:
     """Customer attributes for which both feeds have values, but not the same set of them.
 
-    Sets are counted, never collected: a shared account can have millions of values.
+    Sets are counted, never collected: a shared account can have millions of values. Most customers
+    use one feed only, and are ruled out before their rows fan out per attribute.
     """
-    offers = fix_locations(cast_money(merge_tagged({"web": web, "app": app})))
+    offers = merge_tagged({"web": web, "app": app}).select("feed", "customer", *attributes)
+    offers = fix_locations(cast_money(offers.where(F.col("customer").isNotNull())))
+    presence = [F.bool_or(F.col("feed") == feed).alias(f"in_{feed}") for feed in ("web", "app")]
+    in_both = offers.groupBy("customer").agg(*presence).where(F.col("in_web") & F.col("in_app"))
     values = (
-        offers.withColumns({name: F.col(name).cast("string") for name in attributes})
+        salted_join(offers, in_both, ["customer"], "left_semi")
+        .withColumns({name: F.col(name).cast("string") for name in attributes})
         .unpivot(["customer", "feed"], list(attributes), "attribute", "value")
-        .dropna(subset=["customer", "value"])
+        .where(F.col("value").isNotNull())
         .groupBy("customer", "attribute", "value")
-        .agg(
-            F.bool_or(F.col("feed") == "web").alias("in_web"),
-            F.bool_or(F.col("feed") == "app").alias("in_app"),
-        )
+        .agg(*presence)
     )
     sets = values.groupBy("customer", "attribute").agg(
         F.count_if("in_web").alias("web_values"),

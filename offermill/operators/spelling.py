@@ -121,6 +121,7 @@ def _patterns(forked: DataFrame) -> DataFrame:
     kept = F.concat(
         F.left(text, head), text.substr(head + F.col("first_gap") + 1, middle), F.right(text, tail)
     )
+    digest = F.md5(F.concat_ws(":", "column_name", head, tail, kept))
     return (
         _spread(forked)
         .withColumn("head", F.explode(heads))
@@ -128,7 +129,7 @@ def _patterns(forked: DataFrame) -> DataFrame:
         .withColumn("first_gap", _zero_or_one())
         .withColumn("second_gap", _zero_or_one())
         .where((tail >= 0) & (middle >= 0))
-        .select(*_VALUE_KEY, F.md5(F.concat_ws(":", "column_name", head, tail, kept)).alias("pattern"))
+        .select(*_VALUE_KEY, digest.alias("pattern"))
     )
 
 

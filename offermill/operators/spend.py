@@ -1,6 +1,6 @@
 """Spend and conversion reports over the analysts' table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from offermill.functions.ratios import ratio
 from offermill.operators.cumulative import exact_quantiles
 from offermill.operators.feeds import cast_money, merge_tagged
 from offermill.operators.segments import summed, totals_by_segment
+from offermill.sources.workspace import freeze
 
 SPEND_DIMENSIONS = ("customer_location", "previous_spend", "mens", "womens", "newbie")
 
@@ -59,7 +60,7 @@ def spend_crosstab(offers: DataFrame) -> DataFrame:
     }
     counted_here["cell_customers"] = F.col("customer").isNotNull()
     flagged = visits.withColumns({name: flag.cast("long") for name, flag in counted_here.items()})
-    cells = flagged.groupBy(cell).agg(*summed(flagged, [*cell, "customer"]))
+    cells = freeze(flagged.groupBy(cell).agg(*summed(flagged, [*cell, "customer"])))
 
     grain = F.get(F.lit(["cell", "channel", "campaign"]), F.grouping_id().cast("int"))
     subtotals = cells.groupingSets([cell, ["channel"], ["campaign"]], *cell).agg(
@@ -114,8 +115,11 @@ def response_by_standing(wave: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def compare_live_with_history(history: DataFrame, live: DataFrame) -> DataFrame:
-    """Each campaign's responses, conversion rate and average spend in both tables."""
+def compare_campaigns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each campaign's responses, conversion rate and average spend in several tables of offers.
+
+    The figures stand side by side, in columns that begin with the table's name.
+    """
     figures = {
         "responses": response_count(),
         "rate": ratio(conversion_count(), response_count()),
@@ -125,7 +129,7 @@ def compare_live_with_history(history: DataFrame, live: DataFrame) -> DataFrame:
         source: cast_money(offers)
         .groupBy("campaign")
         .agg(*[figure.alias(name) for name, figure in figures.items()])
-        for source, offers in (("history", history), ("live", live))
+        for source, offers in tables.items()
     }
     side_by_side = [
         F.max(F.when(F.col("source") == source, F.col(name))).alias(f"{source}_{name}")
@@ -133,4 +137,4 @@ def compare_live_with_history(history: DataFrame, live: DataFrame) -> DataFrame:
         for source in sources
     ]
     compared = merge_tagged(sources, "source").groupBy("campaign").agg(*side_by_side)
-    return compared.fillna(0, ["history_responses", "live_responses"])
+    return compared.fillna(0, [f"{source}_responses" for source in sources])

@@ -39,9 +39,12 @@ def usable_corrections(corrections: DataFrame) -> DataFrame:
 def apply_corrections(results: DataFrame, corrections: DataFrame) -> DataFrame:
     """Let each customer's latest correction stand in for all their results.
 
-    Corrected rows carry their ``correction_id``; it is null on rows that were never corrected.
+    Corrected rows carry ``reported_at`` and ``correction_id``, so that an older correction in a
+    later batch cannot undo them. Both are null on rows that were never corrected.
     """
-    if "correction_id" not in results.columns:
-        results = results.withColumn("correction_id", F.lit(None).cast("long"))
-    winners = latest_per_key(usable_corrections(corrections), CORRECTION_KEY, CORRECTION_ORDER)
-    return replace_matching(cast_money(results), winners.drop("reported_at"), CORRECTION_KEY)
+    incoming = usable_corrections(corrections)
+    stored = cast_money(results).unionByName(incoming.limit(0), allowMissingColumns=True)
+    is_corrected = F.col("correction_id").isNotNull()
+    rivals = stored.where(is_corrected).unionByName(incoming)
+    winners = latest_per_key(rivals, CORRECTION_KEY, CORRECTION_ORDER)
+    return replace_matching(stored.where(~is_corrected), winners, CORRECTION_KEY)

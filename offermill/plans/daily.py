@@ -54,7 +54,9 @@ def view_report(spark: SparkSession, report_folder: str) -> DataFrame:
     return lines if lines.columns else read_csv(spark, report_folder, "_c0 string, _c1 string")
 
 
-def run_day(spark: SparkSession, at: DailyLocations, run_id: str, publish_only: bool = False) -> None:
+def run_day(
+    spark: SparkSession, at: DailyLocations, run_id: str, publish_only: bool = False
+) -> None:
     """Publish the curated table and report from it.
 
     ``run_id`` names the day's run, such as its date. If that run has already published, because

@@ -95,7 +95,7 @@ def read_current_results(spark: SparkSession, path: str) -> DataFrame:
 
 def start_customer_totals(offers: DataFrame, target: Target) -> StreamingQuery:
     """Keep totals per customer, writing only the customers that a trigger changed."""
-    return _start_keyed_aggregate(transforms.customer_totals(offers), ["customer"], target)
+    return _start_keyed_totals(transforms.customer_totals(offers), ["customer"], target)
 
 
 def read_customer_totals(spark: SparkSession, path: str) -> DataFrame:
@@ -105,7 +105,7 @@ def read_customer_totals(spark: SparkSession, path: str) -> DataFrame:
 
 def start_pending_outcomes(offers: DataFrame, target: Target) -> StreamingQuery:
     """Keep the offers that came without an outcome, and whether it has come since."""
-    return _start_keyed_aggregate(transforms.pending_outcomes(offers), OFFER_COLUMNS, target)
+    return _start_keyed_totals(transforms.pending_outcomes(offers), OFFER_COLUMNS, target)
 
 
 def read_pending_outcomes(spark: SparkSession, path: str) -> DataFrame:
@@ -113,7 +113,7 @@ def read_pending_outcomes(spark: SparkSession, path: str) -> DataFrame:
     return KeyedTable(path, OFFER_COLUMNS, [_TRIGGER]).read(spark).drop(_TRIGGER)
 
 
-def _start_keyed_aggregate(totals: DataFrame, keys: Sequence[str], target: Target) -> StreamingQuery:
+def _start_keyed_totals(totals: DataFrame, keys: Sequence[str], target: Target) -> StreamingQuery:
     table = KeyedTable(target.path, keys, [_TRIGGER])
 
     def store(changed: DataFrame, trigger: int) -> None:

@@ -33,7 +33,7 @@ from offermill.sources.tables import (
     register_table,
     write_table,
 )
-from offermill.sources.workspace import stash
+from offermill.sources.workspace import freeze
 from offermill.streaming.sinks import Target, append_to_table, run_to_end
 from offermill.streaming.sources import csv_stream
 
@@ -63,7 +63,7 @@ def publish_wave(
     require_columns(web, OFFER_FEED.names, "web")
     require_columns(app, OFFER_FEED.names, "app")
     require_columns(results, RESULT_FEED.names, "results")
-    offers = merge_feeds(web, app)
+    offers = merge_feeds(web, app, by_name=True)
     merged_rows = check_merge(web, app, offers)
 
     written = Observation()
@@ -91,7 +91,7 @@ def publish_csv_wave(
     folders = {"web": web, "app": app, "results": results}
 
     def parse(feed: str) -> DataFrame:
-        return stash(read_feed(spark, folders[feed], FEEDS[feed].schema, sep=sep))
+        return freeze(read_feed(spark, folders[feed], FEEDS[feed].schema, sep=sep))
 
     return publish_wave(*run_concurrently(spark, parse, folders), path, name)
 
@@ -131,7 +131,7 @@ def load_new_results(spark: SparkSession, folder: str, target: Target, name: str
     fails halfway can simply be repeated.
     """
     arrivals = csv_stream(
-        spark, folder, RESULT_FEED, pattern="*", max_files=None, header=True, with_file_name=True
+        spark, folder, RESULT_FEED, pattern=None, max_files=None, header=True, with_file_name=True
     )
     run_to_end(append_to_table(arrivals, target, name))
 
@@ -139,7 +139,7 @@ def load_new_results(spark: SparkSession, folder: str, target: Target, name: str
 def merge_wave(wave: DataFrame, path: str, name: str | None = None) -> None:
     """Merge curated rows into the stored analysts' table on customer and campaign."""
     stored = read_table(wave.sparkSession, path)
-    _store_merged(replace_matching(stored, stash(wave), WAVE_KEY), path, name)
+    _store_merged(replace_matching(stored, freeze(wave), WAVE_KEY), path, name)
 
 
 def correct_results(corrections: DataFrame, path: str, name: str | None = None) -> None:

@@ -1,20 +1,21 @@
 """Model jobs: train and validate, track a run, save a model, and build feature and score tables."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offermill.functions.measures import offer_count
 from offermill.ml.experiments import PARAMETER_KEYS, ExperimentLog, utc_now
-from offermill.ml.features import FEATURES, SPEND, FeatureStages
+from offermill.ml.features import FEATURES, SPEND_BIN, FeatureStages
 from offermill.ml.model import LARGE_FOREST, SMALL_FOREST, ForestSettings, PurchaseModel
+from offermill.ml.profiles import FEATURE_COLUMNS, SPEND
 from offermill.ml.training import Holdout, Validation, assign_sides, usable_offers
 from offermill.operators.curation import fix_locations
-from offermill.operators.feeds import cast_money
+from offermill.operators.sampling import KEEP_SHARES
 from offermill.sources.tables import write_table
-from offermill.sources.workspace import stash
+from offermill.sources.workspace import freeze
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +27,7 @@ def train_and_validate(
     history: DataFrame, settings: ForestSettings = SMALL_FOREST
 ) -> tuple[DataFrame, Validation]:
     """Every usable row with its ``side``, validation rows scored; and the validation areas."""
-    sided = stash(assign_sides(usable_offers(history, "customer")))
+    sided = freeze(assign_sides(usable_offers(history, "customer")))
     holdout = Holdout.from_sides(sided)
     model = holdout.train(settings)
     validation = holdout.validate(model)
@@ -56,33 +57,36 @@ def run_experiment(
     return experiments.record(name, started_at, tags, params, metrics)
 
 
-def train_and_save(history: DataFrame, root: str, settings: ForestSettings = LARGE_FOREST) -> str:
-    """Train a model and save it under a path derived from its settings; returns that path.
+def train_and_save(
+    history: DataFrame, root: str, settings: ForestSettings = LARGE_FOREST
+) -> PurchaseModel:
+    """Train a model, save it at ``settings.path_under(root)`` and return the copy loaded back.
 
-    Fails unless the saved copy scores the validation side as the original does.
+    Fails unless that copy scores the validation side exactly as the original does.
     """
     spark = history.sparkSession
     holdout = Holdout.draw(history)
-    model = holdout.train(settings)
+    trained = holdout.train(settings)
     path = settings.path_under(root)
-    model.save(spark, path)
+    trained.save(spark, path)
+    reloaded = PurchaseModel.load(spark, path)
 
-    profiles = model.merge_alike(holdout.side("validation"))
-    expected = model.score_each(profiles).select(
+    profiles = trained.merge_alike(holdout.side("validation"))
+    expected = trained.score_each(profiles).select(
         *profiles.columns, F.col("probability").alias("expected")
     )
-    rescored = PurchaseModel.load(spark, path).score_each(expected)
-    if rescored.agg(F.bool_or(F.col("probability") != F.col("expected"))).first()[0]:
+    differs = F.bool_or(F.col("probability") != F.col("expected"))
+    if reloaded.score_each(expected).agg(differs).first()[0]:
         raise RuntimeError(f"the model saved at {path} does not score as the trained one")
-    return path
+    log.info("saved %s", path)
+    return reloaded
 
 
-def score_to_table(offers: DataFrame, model_path: str, table_path: str) -> None:
-    """Score raw offers with a saved model and store them.
+def score_to_table(offers: DataFrame, model: PurchaseModel, table_path: str) -> None:
+    """Score raw offers and store them.
 
     The model learned from cleaned locations, so it is shown those; the table keeps the raw ones.
     """
-    model = PurchaseModel.load(offers.sparkSession, model_path)
     cleaned = fix_locations(offers.withColumn("raw_location", F.col("customer_location")))
     scored = model.score(cleaned).withColumns(
         {"customer_location": F.col("raw_location"), "scored": F.col(SPEND).isNotNull()}
@@ -90,16 +94,30 @@ def score_to_table(offers: DataFrame, model_path: str, table_path: str) -> None:
     write_table(scored.select(*offers.columns, "scored", "probability", "prediction"), table_path)
 
 
-def feature_rows(offers: DataFrame, stages: FeatureStages) -> DataFrame:
-    """The raw offers that have an amount, with their features as a plain array."""
-    priced = cast_money(offers).where(F.col(SPEND).isNotNull())
-    rows = stages.transform(priced).withColumn(FEATURES, vector_to_array(FEATURES))
-    rows = rows.withColumn("scaled_spend", F.col(FEATURES)[0])
-    # Stages fitted on nothing have no range to scale by.
-    return rows.limit(0) if stages.is_empty else rows
+def forecast_conversions(offers: DataFrame, model: PurchaseModel) -> DataFrame:
+    """Per campaign, the conversions to expect from raw offers, before any result is in.
+
+    Training on only a share of the non-buyers inflates the model's odds by the inverse of that
+    share, so they are scaled back first. Offers without an amount cannot be scored.
+    """
+    buys = F.col("probability") / KEEP_SHARES[1]
+    chance = buys / (buys + (1 - F.col("probability")) / KEEP_SHARES[0])
+    return (
+        model.score(fix_locations(offers.select(*FEATURE_COLUMNS)))
+        .groupBy("campaign")
+        .agg(
+            offer_count(),
+            F.count("probability").alias("scored_offers"),
+            F.sum(chance).alias("expected_conversions"),
+            F.avg(chance).alias("expected_rate"),
+        )
+    )
 
 
-def build_feature_table(offers: DataFrame, stages_path: str, table_path: str) -> None:
+def build_feature_table(
+    offers: DataFrame, stages_path: str, table_path: str, kept: Sequence[str] = ("customer",)
+) -> None:
     """Apply saved feature stages to raw offers, without refitting, and store the result."""
-    stages = FeatureStages.load(offers.sparkSession, stages_path)
-    write_table(feature_rows(offers, stages), table_path)
+    rows = FeatureStages.load(offers.sparkSession, stages_path).tabulate(offers)
+    columns = [*kept, SPEND, SPEND_BIN, "known_categories", "scaled_spend", FEATURES]
+    write_table(rows.select(columns), table_path)

@@ -1,5 +1,7 @@
 """Data-quality queries over the current wave and the history."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 
 from offermill.operators import quality, spelling
@@ -7,7 +9,6 @@ from offermill.operators.feeds import merge_feeds, merge_tagged
 from offermill.queries.inputs import (
     OFFER_COLUMNS_SQL,
     ROUNDED_OFFERS_SQL,
-    ROUNDED_RESULTS_SQL,
     TAGGED_OFFERS_SQL,
     WAVE_TABLES,
     load,
@@ -17,6 +18,7 @@ from offermill.queries.inputs import (
     money_sql,
     segments_sql,
 )
+from offermill.queries.publishing import JOINED_OFFERS_SQL
 from offermill.schemas import CATEGORY_COLUMNS, OFFER_FEED, RESULT_FEED
 
 _STORED_TABLES = (*WAVE_TABLES, "campaign_history")
@@ -28,10 +30,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOAD_COUNTS_SQL = f"""
-WITH joined AS (
-    SELECT o.* EXCLUDE (feed), r.conversion, r.spend
-    FROM ({ROUNDED_OFFERS_SQL}) o LEFT JOIN ({ROUNDED_RESULTS_SQL}) r ON customer = customer_id
-), kept AS (SELECT DISTINCT * FROM joined)
+WITH joined AS ({JOINED_OFFERS_SQL}), kept AS (SELECT DISTINCT * FROM joined)
 SELECT (SELECT count(*) FROM web_offers) AS web_rows,
     (SELECT count(*) FROM app_offers) AS app_rows,
     (SELECT count(*) FROM offer_results) AS result_rows,
@@ -60,7 +59,8 @@ FROM ({ROUNDED_OFFERS_SQL}) GROUP BY ALL HAVING count(*) > 1"""
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the exact repeats in each feed and in the history, as they are stored."""
-    counts = {name: quality.count_duplicates(load(spark, data_dir, name)) for name in _STORED_TABLES}
+    tables = {name: load(spark, data_dir, name) for name in _STORED_TABLES}
+    counts = {name: quality.count_duplicates(table) for name, table in tables.items()}
     return merge_tagged(counts, "source_table")
 
 
@@ -110,13 +110,14 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 SPELLING_SUGGESTIONS_SQL = rf"""
 WITH counted AS (
     SELECT column_name, category, web_rows + app_rows AS n,
-        translate(trim(category, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS t
+        translate(trim(category, ' '), '{ascii_uppercase}', '{ascii_lowercase}') AS t
     FROM ({VALUE_COUNTS_SQL})
     WHERE column_name IN ('customer_location', 'channel') AND category NOTNULL
 ), pairs AS (
     SELECT column_name, v.category AS variant, s.category AS suggestion,
         v.n AS variant_rows, s.n AS suggestion_rows, v.t AS written, s.t AS wanted,
-        concat(array_to_string(list_distinct(regexp_extract_all(v.t || s.t, '[^ -~]')), '')) AS wide,
+        list_distinct(regexp_extract_all(v.t || s.t, '[^ -~]')) AS characters,
+        coalesce(array_to_string(characters, ''), '') AS wide,
         array_to_string([chr(code::INT) FOR code IN range(1, 32)], '') AS narrow
     FROM counted v JOIN counted s USING (column_name)
     WHERE s.n > v.n AND abs(length(s.t) - length(v.t)) <= 2

@@ -31,6 +31,24 @@ SELECT dimension, segment, {_SIDE_FIGURES_SQL},
 FROM ({segments_sql("responses", discounts.ATTRIBUTES)}) GROUP BY dimension, segment"""
 
 
+def discount_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the segments where the discount really changes the conversion rate from lucky ones."""
+    return discounts.rate_significance(load_history(spark, data_dir))
+
+
+RATE_TESTS_SQL = f"""
+SELECT dimension, segment, low_responses, high_responses, low_rate, high_rate,
+    (low_rate - high_rate)
+        / nullif(sqrt(rate * (1 - rate) * (1 / low_responses + 1 / high_responses)), 0) AS z_score,
+    CASE WHEN least(low_responses, high_responses) >= 30 AND abs(z_score) >= 3
+        THEN if(z_score > 0, 'lower_wins', 'higher_wins') ELSE 'unclear' END AS verdict
+FROM (
+    WITH responses AS ({_RESPONSES_SQL})
+    SELECT dimension, segment, {_SIDE_FIGURES_SQL}, avg(bought) AS rate
+    FROM ({segments_sql("responses", discounts.ATTRIBUTES)}) GROUP BY dimension, segment
+)"""
+
+
 def discount_slice_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search every combination of attributes for slices where a discount under 15 does better."""
     return discounts.winning_combinations(load_history(spark, data_dir))

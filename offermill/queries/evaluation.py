@@ -25,7 +25,8 @@ WITH ranked AS (
     FROM ({_VALID_SCORES_SQL})
 ), totals AS (
     SELECT model_name,
-        count(*) FILTER (conversion = 1) AS positives, count(*) FILTER (conversion = 0) AS negatives,
+        count(*) FILTER (conversion = 1) AS positives,
+        count(*) FILTER (conversion = 0) AS negatives,
         count(*) FILTER (conversion = 1 AND score > 0.5) AS true_positives,
         count(*) FILTER (conversion = 0 AND score > 0.5) AS false_positives,
         sum(mid_rank * conversion) AS rank_sum, nullif(positives * negatives, 0) AS pairs,
@@ -56,7 +57,8 @@ SELECT DISTINCT model_name, score AS threshold,
     true_positives / nullif(sum(conversion) OVER model, 0) AS true_positive_rate,
     false_positives / nullif(sum(1 - conversion) OVER model, 0) AS false_positive_rate
 FROM ({_VALID_SCORES_SQL})
-WINDOW model AS (PARTITION BY model_name), from_best AS (PARTITION BY model_name ORDER BY score DESC)"""
+WINDOW model AS (PARTITION BY model_name),
+    from_best AS (PARTITION BY model_name ORDER BY score DESC)"""
 
 
 def gains_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:

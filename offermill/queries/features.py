@@ -1,20 +1,13 @@
 """Queries that prepare offers for the purchase model: splits, encodings and feature tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from offermill.functions.measures import is_labelled
 from offermill.ml.encoding import category_drift, index_categories, one_hot_slots
-from offermill.ml.features import (
-    FEATURES,
-    SPEND,
-    SPEND_BIN,
-    FeatureStages,
-    bin_previous_spend,
-    count_profiles,
-)
+from offermill.ml.features import FeatureStages, bin_previous_spend
+from offermill.ml.profiles import SPEND, count_profiles
 from offermill.operators.sampling import balance_classes, split_customers, split_rows
-from offermill.plans.modelling import build_feature_table, feature_rows
+from offermill.plans.modelling import build_feature_table
 from offermill.queries.inputs import load, load_history, load_tagged_offers, segments_sql
 from offermill.queries.reports import SPEND_FIFTHS_SQL
 from offermill.schemas import CATEGORY_COLUMNS
@@ -123,9 +116,8 @@ GROUP BY feature"""
 def assemble_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give live offers one vector of amount and indicators, scaled by the history's ranges."""
     stages = FeatureStages.fit(count_profiles(load_history(spark, data_dir)), bins=None)
-    indicators = F.slice(FEATURES, 2, F.size(FEATURES)).alias("scaled_indicators")
-    rows = feature_rows(load(spark, data_dir, "offer_stream"), stages)
-    return rows.select("customer", SPEND, "scaled_spend", indicators)
+    rows = stages.tabulate(load(spark, data_dir, "offer_stream"))
+    return rows.select("customer", SPEND, "scaled_spend", "scaled_indicators")
 
 
 def feature_stages_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +125,6 @@ def feature_stages_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.create(spark)
     stages_path, table_path = workspace.path("stages"), workspace.path("features")
     FeatureStages.fit(count_profiles(load_history(spark, data_dir))).save(spark, stages_path)
-    build_feature_table(load_tagged_offers(spark, data_dir), stages_path, table_path)
-    return read_table(spark, table_path).select(
-        "feed", "customer", SPEND, SPEND_BIN, "known_categories", "scaled_spend", FEATURES
-    )
+    offers = load_tagged_offers(spark, data_dir)
+    build_feature_table(offers, stages_path, table_path, kept=["feed", "customer"])
+    return read_table(spark, table_path)

@@ -118,9 +118,10 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rejected_lines_sql(feed: str) -> str:
     schema = FEEDS[feed].schema
+    texts = [f"fields[{position + 1}]" for position in range(len(schema))]
     faults = " ".join(
-        f"WHEN fields[{at}] <> '' AND {field_sql(f'fields[{at}]', field)} ISNULL THEN '{field.name}'"
-        for at, field in enumerate(schema, start=1)
+        f"WHEN {text} <> '' AND {field_sql(text, field)} ISNULL THEN '{field.name}'"
+        for text, field in zip(texts, schema)
     )
     return f"""
 SELECT feed, file_name, line_no,

@@ -119,6 +119,6 @@ ROUNDED_STREAM_SQL = f"""
 SELECT * REPLACE ({money_sql("previous_spend")} AS previous_spend, {money_sql("spend")} AS spend)
 FROM offer_stream"""
 
-CURATED_WAVE_SQL = curated_sql(
-    f"SELECT * EXCLUDE (feed) FROM ({ROUNDED_OFFERS_SQL})", ROUNDED_RESULTS_SQL
-)
+MERGED_OFFERS_SQL = f"SELECT * EXCLUDE (feed) FROM ({ROUNDED_OFFERS_SQL})"
+
+CURATED_WAVE_SQL = curated_sql(MERGED_OFFERS_SQL, ROUNDED_RESULTS_SQL)

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from offermill.ml.features import FEATURE_COLUMNS
 from offermill.ml.model import SMALL_FOREST, PurchaseModel
+from offermill.ml.profiles import FEATURE_COLUMNS
 from offermill.ml.training import Holdout
 from offermill.operators.feeds import merge_feeds
 from offermill.operators.joins import plan_salts
@@ -116,7 +116,8 @@ def stream_table_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """While one stream fills the live table, start a second on it that keeps spend per channel."""
     workspace = Workspace.create(spark)
     name = workspace.table_name("live")
-    table, totals = (Target.under(workspace.path(job), _WITHOUT_PAUSE) for job in ("load", "totals"))
+    table = Target.under(workspace.path("load"), _WITHOUT_PAUSE)
+    totals = Target.under(workspace.path("totals"), _WITHOUT_PAUSE)
     replay = Replay(_load_live(spark, data_dir), workspace.path("replay"))
     lots = replay.lots(2)
     next(lots)
@@ -135,7 +136,7 @@ FROM ({ROUNDED_STREAM_SQL}) GROUP BY channel"""
 
 
 def stream_table_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the live table with a batch read after each delivery, while its stream keeps running."""
+    """Count the live table with a batch read after each delivery, while its stream runs on."""
     workspace = Workspace.create(spark)
     name = workspace.table_name("live")
     target = Target.under(workspace.path("job"), _WITHOUT_PAUSE)
@@ -232,6 +233,7 @@ def stream_score_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     Holdout.draw(load_history(spark, data_dir)).train(SMALL_FOREST).save(spark, path)
     model = PurchaseModel.load(spark, path)
     columns = ["customer", *FEATURE_COLUMNS, "conversion", "delivery"]
-    scored = _replay_to_table(_load_live(spark, data_dir).select(columns), live.start_scoring, model)
+    offers = _load_live(spark, data_dir).select(columns)
+    scored = _replay_to_table(offers, live.start_scoring, model)
     live.check_scores(scored, model)
     return scored

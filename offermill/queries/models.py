@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offermill.ml.baseline import odds_ratios
-from offermill.ml.features import FEATURE_COLUMNS, SPEND
 from offermill.ml.model import LARGE_FOREST, SMALL_FOREST
+from offermill.ml.profiles import FEATURE_COLUMNS, SPEND
 from offermill.ml.rules import export_rules
 from offermill.ml.training import Holdout, compare_settings, search_settings, train_on_all
-from offermill.plans.modelling import score_to_table, train_and_save, train_and_validate
+from offermill.plans.modelling import (
+    forecast_conversions,
+    score_to_table,
+    train_and_save,
+    train_and_validate,
+)
 from offermill.queries.inputs import load, load_history, load_tagged_offers
 from offermill.session import small_frame
 from offermill.sources.tables import read_table
@@ -51,9 +56,9 @@ def forest_rules_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_save_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the large forest, then score the current wave with the saved copy."""
     workspace = Workspace.create(spark)
-    model_path = train_and_save(load_history(spark, data_dir), workspace.path("models"))
+    model = train_and_save(load_history(spark, data_dir), workspace.path("models"))
     offers = load_tagged_offers(spark, data_dir).select("feed", "customer", *FEATURE_COLUMNS)
-    score_to_table(offers, model_path, workspace.path("scores"))
+    score_to_table(offers, model, workspace.path("scores"))
     return read_table(spark, workspace.path("scores"))
 
 
@@ -64,6 +69,12 @@ def best_discount_per_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.best_discounts(offers).dropna(subset=SPEND)
 
 
+def wave_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each campaign's conversions in the current wave from the large forest."""
+    model = train_on_all(load_history(spark, data_dir), LARGE_FOREST)
+    return forecast_conversions(load_tagged_offers(spark, data_dir), model)
+
+
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each attribute and the discount change the odds of a purchase."""
     return odds_ratios(load_history(spark, data_dir))

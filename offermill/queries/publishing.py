@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.functions.measures import total_spend
-from offermill.operators.curation import curate
+from offermill.operators.curation import attach_results, curate
 from offermill.operators.feeds import check_merge, merge_feeds, merge_tagged
 from offermill.operators.ordering import sort_rows
 from offermill.plans.daily import (
@@ -18,6 +18,7 @@ from offermill.plans.daily import (
 from offermill.plans.load import correct_results, merge_wave, publish_wave
 from offermill.queries.inputs import (
     CURATED_WAVE_SQL,
+    MERGED_OFFERS_SQL,
     ROUNDED_RESULTS_SQL,
     TAGGED_OFFERS_SQL,
     WAVE_TABLES,
@@ -58,6 +59,17 @@ SORTED_OFFERS_SQL = f"""
 SELECT * EXCLUDE (feed) FROM ({TAGGED_OFFERS_SQL}) ORDER BY customer NULLS FIRST"""
 
 
+def join_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the merged offers with their results attached, before any row is cleaned away."""
+    web, app, results = load_wave(spark, data_dir)
+    return attach_results(merge_feeds(web, app), results)
+
+
+JOINED_OFFERS_SQL = f"""
+SELECT o.*, r.conversion, r.spend
+FROM ({MERGED_OFFERS_SQL}) o LEFT JOIN ({ROUNDED_RESULTS_SQL}) r ON customer = customer_id"""
+
+
 def replace_analyst_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the published history by the new wave, showing what readers see before and after."""
     workspace = Workspace.create(spark)
@@ -103,14 +115,16 @@ def upsert_late_results(spark: SparkSession, data_dir: str) -> DataFrame:
     path = Workspace.create(spark).path("results")
     write_table(load(spark, data_dir, "offer_results"), path)
     correct_results(load(spark, data_dir, "late_results"), path)
-    return read_table(spark, path)
+    return read_table(spark, path).drop("reported_at")
 
 
 LATEST_CORRECTIONS_SQL = f"""
 SELECT customer_id, correction_id, conversion, {money_sql("spend")} AS spend
 FROM late_results
 WHERE customer_id NOTNULL
-QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY reported_at DESC, correction_id DESC) = 1"""
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY customer_id ORDER BY reported_at DESC, correction_id DESC
+)"""
 
 CORRECTED_RESULTS_SQL = f"""
 WITH winners AS ({LATEST_CORRECTIONS_SQL})

@@ -5,16 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from offermill.operators import estimates, spend
 from offermill.operators.curation import curate
 from offermill.operators.ordering import preview
+from offermill.operators.upsert import apply_corrections
 from offermill.queries.inputs import (
     CURATED_WAVE_SQL,
+    MERGED_OFFERS_SQL,
     OUTCOME_TOTALS_SQL,
     ROUNDED_STREAM_SQL,
     average_sql,
+    curated_sql,
     load,
     load_history,
     load_wave,
     segments_sql,
 )
+from offermill.queries.publishing import CORRECTED_RESULTS_SQL
 from offermill.schemas import CURATED
 
 
@@ -86,7 +90,8 @@ FROM (
 )"""
 
 BAND_TOTALS_SQL = f"""
-SELECT if(previous_spend NOTNULL, 1 + len([c FOR c IN cuts IF c < previous_spend]), NULL)::INT AS band,
+SELECT
+    if(previous_spend NOTNULL, 1 + len([c FOR c IN cuts IF c < previous_spend]), NULL)::INT AS band,
     campaign, min(previous_spend) AS lowest, max(previous_spend) AS highest, {OUTCOME_TOTALS_SQL}
 FROM (SELECT *, ({SPEND_FIFTHS_SQL}) AS cuts FROM campaign_history) GROUP BY band, campaign"""
 
@@ -112,21 +117,44 @@ FROM ({CURATED_WAVE_SQL}) GROUP BY standing, campaign"""
 def live_vs_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each campaign's live results so far with its record in earlier waves."""
     live = load(spark, data_dir, "offer_stream")
-    return spend.compare_live_with_history(load_history(spark, data_dir), live)
+    return spend.compare_campaigns({"history": load_history(spark, data_dir), "live": live})
+
+
+def _campaign_figures_sql(**tables: str) -> str:
+    figures = {
+        "responses": "count({conversion})",
+        "rate": "avg(({conversion} = 1)::INT)",
+        "average_spend": average_sql("if({conversion} = 1, spend, NULL)"),
+    }
+    columns = [
+        figure.format(conversion=f"if(source = '{name}', conversion, NULL)") + f" AS {name}_{kind}"
+        for kind, figure in figures.items()
+        for name in tables
+    ]
+    rows = " UNION ALL ".join(
+        f"SELECT '{name}' AS source, campaign, conversion, spend FROM ({sql})"
+        for name, sql in tables.items()
+    )
+    return f"SELECT campaign, {', '.join(columns)} FROM ({rows}) GROUP BY campaign"
+
+
+LIVE_AND_PAST_FIGURES_SQL = _campaign_figures_sql(
+    history="SELECT * FROM campaign_history", live=ROUNDED_STREAM_SQL
+)
 
 
-LIVE_AND_PAST_FIGURES_SQL = f"""
-SELECT campaign,
-    count(conversion) FILTER (NOT live) AS history_responses,
-    count(conversion) FILTER (live) AS live_responses,
-    avg((conversion = 1)::INT) FILTER (NOT live) AS history_rate,
-    avg((conversion = 1)::INT) FILTER (live) AS live_rate,
-    {average_sql("if(conversion = 1 AND NOT live, spend, NULL)")} AS history_average_spend,
-    {average_sql("if(conversion = 1 AND live, spend, NULL)")} AS live_average_spend
-FROM (
-    SELECT false AS live, campaign, conversion, spend FROM campaign_history
-    UNION ALL SELECT true, campaign, conversion, spend FROM ({ROUNDED_STREAM_SQL})
-) GROUP BY campaign"""
+def late_results_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late corrections change each campaign's figures for the current wave."""
+    web, app, results = load_wave(spark, data_dir)
+    corrected = apply_corrections(results, load(spark, data_dir, "late_results"))
+    return spend.compare_campaigns(
+        {"reported": curate(web, app, results), "restated": curate(web, app, corrected)}
+    )
+
+
+RESTATED_FIGURES_SQL = _campaign_figures_sql(
+    reported=CURATED_WAVE_SQL, restated=curated_sql(MERGED_OFFERS_SQL, CORRECTED_RESULTS_SQL)
+)
 
 
 def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:

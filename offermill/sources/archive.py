@@ -41,11 +41,11 @@ def restore_feeds(
     )
     placed = lines.where(F.col("feed").isin(*feeds)).select(
         "feed",
-        _encode_name(F.col("file_name")).alias("file_name"),
+        "file_name",
         F.floor(F.col("line_no") / lines_per_part).alias("part"),
         (standard_header.isNull() | (F.col("line_no") != 1)).alias("is_data"),
         "line_no",
-        _keep_visible(F.col("line_text")).alias("line_text"),
+        "line_text",
     )
     headers = _part_headers(
         placed.where(standard_header.isNotNull()), standard_header if fill_headers else F.lit("")
@@ -54,8 +54,9 @@ def restore_feeds(
         placed.where("is_data")
         .unionByName(headers)
         .repartition(*_PART)
+        .withColumn("file_name", _encode_name(F.col("file_name")))
         .sortWithinPartitions(*_PART, "is_data", "line_no")
-        .select(*_PART, "line_text")
+        .select(*_PART, _keep_visible(F.col("line_text")))
         .write.partitionBy(*_PART)
         .text(root)
     )

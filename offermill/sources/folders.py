@@ -1,6 +1,6 @@
 """The few folder operations that jobs need, on any file system that Spark can reach.
 
-There is deliberately no way to delete here: replaced data is kept until its owner expires it.
+Existing data cannot be deleted from here: what a job replaces is kept until its owner expires it.
 """
 
 from pyspark.sql import SparkSession
@@ -46,6 +46,16 @@ def create(spark: SparkSession, folder: str) -> str:
     return folder
 
 
+def reserve_temporary(spark: SparkSession, path: str) -> str:
+    """Claim a path that is still free; what this application puts there goes when it ends."""
+    file_system, target = _resolve(spark, path)
+    if file_system.exists(target):
+        raise FileExistsError(path)
+    create(spark, path)
+    file_system.deleteOnExit(target)
+    return path
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is already there."""
     file_system, target = _resolve(spark, path)

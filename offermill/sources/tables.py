@@ -6,6 +6,7 @@ counts once it is marked complete. Nothing is renamed or deleted, so this is ato
 stores too, and running readers keep their files. A table has one writer at a time.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -68,6 +69,12 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
         spark.catalog.recoverPartitions(name)
 
 
+def registered_location(spark: SparkSession, name: str) -> str | None:
+    """The folder that a catalog name points at; None for a view."""
+    description = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name})
+    return json.loads(description.first()[0]).get("location")
+
+
 def publish_table(
     rows: DataFrame, path: str, name: str, fmt: str = "parquet", partition_by: Sequence[str] = ()
 ) -> None:

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offermill.sources import folders
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them."""
@@ -14,18 +16,11 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="offermill-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="offermill-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
-def freeze(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, so that every later use sees the same ones."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 @dataclass(frozen=True)
 class Workspace:
     """Paths and table names for one run, which no other run shares."""
@@ -48,9 +43,13 @@ class Workspace:
         return f"{name}_{self.token}"
 
 
-def stash(rows: DataFrame) -> DataFrame:
-    """Like ``freeze``, but as Parquet: slower to start, and cheaper to read again in part."""
+def freeze(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared folder, so that every later use sees the same ones.
+
+    This is ``checkpoint()`` as Parquet, which is several times faster to write, can be read in
+    part, and tells the planner its true size. The files last as long as the application.
+    """
     spark = rows.sparkSession
-    path = Workspace.create(spark).path("stash")
+    path = folders.reserve_temporary(spark, Workspace.create(spark).root) + "/frozen"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

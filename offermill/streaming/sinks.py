@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from offermill.session import shuffle_partitions
 from offermill.sources import folders
+from offermill.sources.tables import registered_location
 
 # State that grows with the data belongs on the executors' disks, not on their heaps.
 _DISK_STATE = {
@@ -16,6 +17,7 @@ _DISK_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # Every state partition commits files on every trigger, even if it holds nothing.
 _SUMMARY_STATE_PARTITIONS = 4
@@ -46,15 +48,18 @@ class Target:
 def append_to_table(stream: DataFrame, target: Target, name: str) -> StreamingQuery:
     """Append rows to a named table, exactly once. Its readers see whole triggers only."""
     spark = stream.sparkSession
+    path = folders.qualified(spark, target.path)
+    # Spark would ignore the path and append to whatever table already has the name.
+    if spark.catalog.tableExists(name) and registered_location(spark, name) != path:
+        raise ValueError(f"{name} names a table that is not at {path}")
     with _settings(spark, _unless_chosen(spark, _DISK_STATE)):
-        path = folders.qualified(spark, target.path)
         return _writer(stream, target, "append").toTable(name, format="parquet", path=path)
 
 
 def publish_summary(
     summary: DataFrame, target: Target, write: Callable[[DataFrame, str], None]
 ) -> StreamingQuery:
-    """After every trigger, ``write`` the whole of a small running aggregate to the target's path."""
+    """After every trigger, ``write`` all of a small running aggregate to the target's path."""
     spark = summary.sparkSession
     partitions = min(shuffle_partitions(spark), _SUMMARY_STATE_PARTITIONS)
     with _settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):

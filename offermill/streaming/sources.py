@@ -21,17 +21,17 @@ def csv_stream(
     spark: SparkSession,
     folder: str,
     schema: StructType = CURATED,
-    pattern: str = LIVE_FILES,
+    pattern: str | None = LIVE_FILES,
     max_files: int | None = 1,
     header: bool = False,
     with_file_name: bool = False,
 ) -> DataFrame:
-    """Watch a folder for CSV files whose names match a glob, parsing them as ``read_feed`` does.
+    """Watch a folder for CSV files, or those matching a glob, and parse them like ``read_feed``.
 
     Each trigger takes ``max_files`` files or, if that is None, as many as keep all cores busy.
     """
     reader = _file_reader(spark, max_files).options(**FEED_DIALECT)
-    text = reader.csv(f"{folder}/{pattern}", as_text(schema), header=header)
+    text = reader.csv(f"{folder}/{pattern}" if pattern else folder, as_text(schema), header=header)
     file_name = landed_file_name(F.col("_metadata.file_path")).alias("file_name")
     return text.select(*([file_name] if with_file_name else []), *typed_columns(schema))
 

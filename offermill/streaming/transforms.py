@@ -1,29 +1,30 @@
 """What is computed from live offers. Each function gives the same rows on a batch.
 
 Offers carry no event time, so there are no watermarks: no row is too late and no key is forgotten.
-All state is in Spark's own aggregates, which reduce each task's rows before the shuffle.
+All state is in Spark's own operators, and each task reduces its rows before they are shuffled.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offermill.functions.measures import conversion_count, offer_count, response_count, total_spend
 from offermill.operators.curation import keyed_results, tidy
-from offermill.operators.feeds import cast_money, merge_feeds
+from offermill.operators.feeds import cast_money, conform, merge_feeds
 from offermill.operators.joins import salted_join
-from offermill.schemas import CURATED, OFFER_COLUMNS
+from offermill.schemas import CURATED, OFFER_COLUMNS, OFFER_FEED
 
 
 def live_rows(offers: DataFrame) -> DataFrame:
     """Offers in the layout of the analysts' table, with money rounded and nothing else cleaned."""
-    return cast_money(offers.select(CURATED.names))
+    return conform(offers, CURATED)
 
 
 def clean_offers(offers: DataFrame) -> DataFrame:
-    """The batch cleaning rules, in the same order: round, keep identical rows once, fix spelling."""
-    return tidy(live_rows(offers).dropDuplicates())
+    """The batch cleaning rules in their order: round, keep identical rows once, fix spelling."""
+    return tidy(_first_arrivals(live_rows(offers)))
 
 
 def curate_feeds(
@@ -34,7 +35,7 @@ def curate_feeds(
     Spark does not split skewed joins in stateful streams, and a stream cannot be measured ahead.
     ``salts`` is therefore ``plan_salts`` of any recent offers, where the same accounts are hot.
     """
-    offers = cast_money(merge_feeds(web, app)).dropDuplicates()
+    offers = _first_arrivals(conform(merge_feeds(web, app), OFFER_FEED))
     return tidy(salted_join(offers, keyed_results(results).distinct(), ["customer"], salts=salts))
 
 
@@ -86,5 +87,20 @@ def pending_outcomes(offers: DataFrame) -> DataFrame:
     )
 
 
+def _first_arrivals(rows: DataFrame) -> DataFrame:
+    """Keep identical rows once, however far apart they arrive.
+
+    On a stream ``dropDuplicates`` shuffles every copy, so a row resent millions of times would
+    swamp one task. Dropping repeats within each Arrow batch first thins them a thousandfold.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates()
+
+
 def _with_customer(offers: DataFrame) -> DataFrame:
     return cast_money(offers.where(F.col("customer").isNotNull()))
