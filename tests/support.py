@@ -1,11 +1,13 @@
-"""Comparing DataFrames with expected rows and with DuckDB's answers."""
+"""Helpers shared by the tests, mostly for comparing DataFrames with expected rows."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _DUCKDB_TYPES = {"integer": "int", "varchar": "string"}
 
@@ -39,6 +41,36 @@ def assert_same_rows(
     assert len(actual_rows) == len(expected_rows)
 
 
+@contextmanager
+def spark_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change one session setting for the length of a block."""
+    earlier = spark.conf.get(key)
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, earlier)
+
+
+def write_lines(file: Path, *lines: str) -> str:
+    """Write a text file, and return the folder that holds it."""
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(file.parent)
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same columns, from tasks that fail while they run."""
+    never = F.hash(*rows.columns) == F.hash(*rows.columns, F.lit(1))
+    return rows.where(F.assert_true(never, "made-up failure").isNull())
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task produces."""
+    sizes = [size for _, size in rows.select(F.spark_partition_id()).groupBy(1).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def pair_auc(scores: Iterable[tuple[float, int]]) -> float:
     """The share of positive-negative pairs that the scores order rightly, ties counting half."""
     counts: dict[float, list[int]] = {}
