@@ -1,12 +1,13 @@
 """The model's feature stages: bin, index, one-hot encode, assemble and scale.
 
-The fitted stages are Spark ML's own and are saved as an ordinary ``PipelineModel``. Its binning and
-indexing estimators take no weights, so their statistics are gathered here, from counted profiles.
+The fitted stages are Spark ML's own and are saved as an ordinary ``PipelineModel``. Its estimators
+take no weights and each make their own pass, so the statistics are gathered here instead, from
+counted profiles.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import cached_property
@@ -23,7 +24,7 @@ from pyspark.ml.feature import (
     StringIndexerModel,
     VectorAssembler,
 )
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ from offermill.operators.cumulative import Quantiles, exact_quantiles
 from offermill.operators.feeds import cast_money
 from offermill.operators.segments import totals_by_segment
 from offermill.schemas import CATEGORY_COLUMNS
+from offermill.session import small_frame
 from offermill.sources.tables import current_location, new_version
 from offermill.sources.workspace import freeze
 
@@ -42,6 +44,8 @@ FEATURES = "features"
 # Every category is a vector entry that every task must know; a forest cannot use more than this.
 MAX_CATEGORIES = 200_000
 
+_UNSCALED = "_unscaled"
+
 Stage = TypeVar("Stage", bound=Transformer)
 
 
@@ -73,15 +77,17 @@ class FeatureStages:
             quantiles = exact_quantiles(profiles, SPEND, bins, "offers")
             stages.append(_binner(quantiles.cuts))
             counts[SPEND_BIN] = _bin_counts(quantiles)
-        categories = _category_counts(profiles)
-        if not categories:
+        lowest, highest, offers = profiles.agg(F.min(SPEND), F.max(SPEND), F.sum("offers")).first()
+        if not offers:
             return cls([*stages, _assembler([SPEND], FEATURES)])
-        counts |= {feature: categories[feature] for feature in CATEGORY_COLUMNS}
-        labels = {name: found for name in counts if (found := _labels(name, counts[name]))}
-        stages += _encoding_stages(labels) if labels else []
-        stages.append(_assembler([SPEND, *_working("vector", labels)], "_unscaled"))
-        stages.append(MinMaxScaler(inputCol="_unscaled", outputCol=FEATURES))
-        return cls(Pipeline(stages=stages).fit(profiles).stages)
+        counts |= _category_counts(profiles)
+        counts = {feature: _commonest_first(found) for feature, found in counts.items() if found}
+        stages += _encoding_stages(counts) if counts else []
+        stages.append(_assembler([SPEND, *_working("vector", counts)], _UNSCALED))
+        # An indicator ranges from 0 to 1, unless every offer sets it.
+        indicators = [(count // offers, 1) for found in counts.values() for count in found.values()]
+        scaler = _scaler(profiles.sparkSession, [(lowest, highest), *indicators])
+        return cls([*Pipeline(stages=stages).fit(profiles).stages, scaler])
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureStages":
@@ -189,45 +195,45 @@ def _bin_counts(quantiles: Quantiles) -> dict[str, int]:
     return {str(number): end - start for number, (start, end) in enumerate(bounds) if end > start}
 
 
-def _category_counts(profiles: DataFrame) -> dict[str, dict[str | None, int]]:
+def _category_counts(profiles: DataFrame) -> dict[str, dict[str, int]]:
     totals = totals_by_segment(profiles, CATEGORY_COLUMNS, [F.sum("offers").alias("offers")])
-    segments = totals.limit(MAX_CATEGORIES + 1).collect()
+    segments = totals.dropna(subset="segment").take(MAX_CATEGORIES + 1)
     if len(segments) > MAX_CATEGORIES:
         raise ValueError(f"over {MAX_CATEGORIES} categories: clean free text before encoding it")
-    counts = defaultdict(dict)
+    counts = {feature: {} for feature in CATEGORY_COLUMNS}
     for feature, category, offers in segments:
         counts[feature][category] = offers
     return counts
 
 
-def _labels(feature: str, counts: Mapping[str | None, int]) -> list[str]:
-    """Indexer labels, commonest first. The prefix keeps empty text from breaking the encoder."""
-    known = [category for category in counts if category is not None]
-    return [f"{feature}={text}" for text in sorted(known, key=lambda text: (-counts[text], text))]
+def _commonest_first(counts: Mapping[str, int]) -> dict[str, int]:
+    return dict(sorted(counts.items(), key=lambda item: (-item[1], item[0])))
 
 
-def _encoding_stages(labels: Mapping[str, list[str]]) -> list:
-    values = {name: f"int({name})" if name == SPEND_BIN else name for name in labels}
-    labelled = ", ".join(f"'{name}=' || string({values[name]}) AS _label_{name}" for name in labels)
+def _encoding_stages(categories: Mapping[str, Iterable[str]]) -> list:
+    """Label, index and encode. Labels are ``feature=category``: the encoder rejects empty ones."""
+    values = {name: f"int({name})" if name == SPEND_BIN else name for name in categories}
+    labels = ", ".join(f"'{name}=' || string({values[name]}) AS _label_{name}" for name in values)
+    labeller = SQLTransformer(statement=f"SELECT *, {labels} FROM __THIS__")
     # The encoder drops the last index, which is the indexer's spare for null and unseen values.
     encoder = OneHotEncoder(
-        inputCols=_working("index", labels), outputCols=_working("vector", labels), dropLast=True
+        inputCols=_working("index", categories), outputCols=_working("vector", categories)
     )
-    labeller = SQLTransformer(statement=f"SELECT *, {labelled} FROM __THIS__")
-    return [labeller, _indexer(labels), encoder]
+    return [labeller, _indexer(categories), encoder]
 
 
-def _indexer(labels: Mapping[str, list[str]]) -> StringIndexerModel:
+def _indexer(categories: Mapping[str, Iterable[str]]) -> StringIndexerModel:
     """Like ``from_arrays_of_labels``, which pads lists of unequal length with null labels."""
     gateway = SparkSession.active().sparkContext._gateway
-    text = gateway.jvm.java.lang.String
-    arrays = gateway.new_array(text, len(labels), 0)
-    for position, values in enumerate(labels.values()):
-        arrays[position] = StringIndexerModel._new_java_array(values, text)
+    string = gateway.jvm.java.lang.String
+    arrays = gateway.new_array(string, len(categories), 0)
+    for position, (feature, texts) in enumerate(categories.items()):
+        labels = [f"{feature}={text}" for text in texts]
+        arrays[position] = StringIndexerModel._new_java_array(labels, string)
     return (
         StringIndexerModel(gateway.jvm.org.apache.spark.ml.feature.StringIndexerModel(arrays))
-        .setInputCols(_working("label", labels))
-        .setOutputCols(_working("index", labels))
+        .setInputCols(_working("label", categories))
+        .setOutputCols(_working("index", categories))
         .setHandleInvalid("keep")
     )
 
@@ -236,5 +242,14 @@ def _assembler(columns: list[str], output: str) -> VectorAssembler:
     return VectorAssembler(inputCols=columns, outputCol=output, handleInvalid="keep")
 
 
-def _working(kind: str, features: Mapping[str, object]) -> list[str]:
+def _scaler(spark: SparkSession, ranges: Sequence[tuple]) -> MinMaxScalerModel:
+    """The scaler for known ranges, fitted on the vector of minima and the vector of maxima."""
+    extremes = [([float(end) for end in ends],) for ends in zip(*ranges)]
+    vectors = small_frame(spark, extremes, "ends array<double>").select(
+        array_to_vector("ends").alias(_UNSCALED)
+    )
+    return MinMaxScaler(inputCol=_UNSCALED, outputCol=FEATURES).fit(vectors)
+
+
+def _working(kind: str, features: Iterable[str]) -> list[str]:
     return [f"_{kind}_{feature}" for feature in features]

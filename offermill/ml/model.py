@@ -15,7 +15,7 @@ from offermill.ml.evaluation import DECISION_THRESHOLD
 from offermill.ml.features import SPEND_BIN, FeatureStages
 from offermill.ml.profiles import FEATURE_COLUMNS, SPEND, answer_by_profile, spend_step
 from offermill.operators.feeds import cast_money
-from offermill.session import shuffle_partitions
+from offermill.session import over_all_cores
 from offermill.sources.tables import current_location, new_version
 
 _UNDECIDED = 0.5
@@ -117,15 +117,11 @@ class PurchaseModel:
         candidates = F.lit(known).cast("array<int>")
         audience = [column for column in profiles.columns if column != "campaign"]
         shown_or_candidate = F.array_append(candidates, F.col("campaign"))
-        trials = (
-            profiles.withColumn("campaign", F.explode(shown_or_candidate))
-            .repartition(shuffle_partitions(profiles.sparkSession), *audience)
-            .distinct()
-        )
+        trials = profiles.withColumn("campaign", F.explode(shown_or_candidate))
         preference = F.struct((-F.col("probability")).alias("loss"), "campaign")
         best = F.min(F.when(F.array_contains(candidates, F.col("campaign")), preference))
         return (
-            self.score_each(trials)
+            self.score_each(over_all_cores(trials, audience).distinct())
             .withColumn("best", best.over(Window.partitionBy(audience)))
             .select(
                 *profiles.columns,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from offermill.functions.measures import offer_count
 from offermill.operators.joins import lookup_join
 from offermill.schemas import CATEGORY_COLUMNS
-from offermill.session import shuffle_partitions
+from offermill.session import over_all_cores
 from offermill.sources.workspace import freeze
 
 SPEND = "previous_spend"
@@ -45,11 +45,6 @@ def answer_by_profile(
     """
     keys = [_STEP, *CATEGORY_COLUMNS]
     stepped = offers.withColumn(_STEP, step)
-    profiles = (
-        stepped.select(keys)
-        .distinct()
-        .repartition(shuffle_partitions(offers.sparkSession))
-        .withColumnRenamed(_STEP, SPEND)
-    )
+    profiles = over_all_cores(stepped.select(keys).distinct(), keys).withColumnRenamed(_STEP, SPEND)
     answers = answer(profiles).withColumnRenamed(SPEND, _STEP)
     return lookup_join(stepped, answers, keys).drop(_STEP)

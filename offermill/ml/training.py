@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.functions.measures import is_labelled
@@ -72,11 +72,7 @@ class Holdout:
     @classmethod
     def draw(cls, history: DataFrame, seed: int = SEED) -> "Holdout":
         """Split and balance the usable rows of the analysts' table."""
-        return cls.from_sides(assign_sides(usable_offers(history), seed), seed)
-
-    @classmethod
-    def from_sides(cls, sided: DataFrame, seed: int = SEED) -> "Holdout":
-        """Use the result of ``assign_sides``."""
+        sided = assign_sides(usable_offers(history), seed)
         return cls(count_profiles(sided, LABEL, "side"), seed)
 
     def side(self, name: str) -> DataFrame:
@@ -127,9 +123,14 @@ def train_on_all(history: DataFrame, settings: ForestSettings, seed: int = SEED)
 
 
 def validate(model: PurchaseModel, profiles: DataFrame) -> Validation:
-    """Judge a model on labelled profiles. Both areas are None if a class is missing."""
-    scored = model.score_each(model.merge_alike(profiles)).select("probability", LABEL, "offers")
-    judged = judged_scores(freeze(scored), "probability", "offers")
+    """Judge a model on labelled profiles."""
+    return validation_areas(model.score_each(model.merge_alike(profiles)), F.col("offers"))
+
+
+def validation_areas(scored: DataFrame, offers: Column) -> Validation:
+    """Judge scored rows that each stand for some ``offers``; both areas need both classes."""
+    tally = freeze(scored.groupBy("probability", LABEL).agg(F.sum(offers).alias("offers")))
+    judged = judged_scores(tally, "probability", "offers")
     reported = prediction_auc(judged, by=[]).first().auc_reported
     if reported is None:
         return Validation(None, None)

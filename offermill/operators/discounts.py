@@ -14,6 +14,7 @@ from offermill.functions.measures import is_conversion, response_count
 from offermill.functions.ratios import ratio, ratio_exceeds
 from offermill.operators.segments import summed, totals_by_segment
 from offermill.session import small_frame
+from offermill.sources.workspace import freeze
 
 # Discounts under this amount are the low side of every comparison.
 LOW_DISCOUNT_LIMIT = 15
@@ -69,7 +70,7 @@ def winning_combinations(
 ) -> DataFrame:
     """Every combination of attribute values where low discounts do better; null means 'any'."""
     return (
-        _all_slices(offers, attributes, limit, min_responses)
+        _all_slices(_cells(offers, attributes, limit), attributes, min_responses)
         .dropna(how="all", subset=list(attributes))
         .where(_lower_does_better())
         .select(*attributes, *_side_figures())
@@ -88,10 +89,11 @@ def drill_down(
     slices. One aggregation finds them all; the walk through them then needs no further scans and
     can compare leads as exact fractions.
     """
-    everyone = _responses(offers).agg(*_side_totals(limit)).first()
+    cells = freeze(_cells(offers, attributes, limit))
+    everyone = cells.agg(*summed(cells, attributes)).fillna(0).first()
     all_responses = everyone.low_responses + everyone.high_responses
     eligible = (
-        _all_slices(offers, attributes, limit, min_responses)
+        _all_slices(cells, attributes, min_responses)
         .where((F.col("low_responses") + F.col("high_responses")) * 100 >= all_responses)
         .withColumns({name: F.col(name).cast("string") for name in attributes})
     )
@@ -198,14 +200,15 @@ def _lower_does_better() -> Column:
     return by_rate | by_spend
 
 
-def _all_slices(
-    offers: DataFrame, attributes: Sequence[str], limit: int, min_responses: int
-) -> DataFrame:
+def _cells(offers: DataFrame, attributes: Sequence[str], limit: int) -> DataFrame:
+    return _responses(offers).groupBy(*attributes).agg(*_side_totals(limit))
+
+
+def _all_slices(cells: DataFrame, attributes: Sequence[str], min_responses: int) -> DataFrame:
     """Side totals for every way of fixing attributes to non-null values, or fixing none.
 
     The cube multiplies its input 32-fold, so it runs on the occurring combinations, not on rows.
     """
-    cells = _responses(offers).groupBy(*attributes).agg(*_side_totals(limit))
     fixed_to_null = [(F.grouping(name) == 0) & F.col(name).isNull() for name in attributes]
     return (
         cells.cube(*attributes)

@@ -12,7 +12,7 @@ from offermill.operators.feeds import merge_feeds
 from offermill.operators.joins import equi_join, heavy_slots, key_slot
 from offermill.operators.sampling import SEED
 from offermill.operators.spend import conversion_report
-from offermill.session import shuffle_partitions
+from offermill.session import over_all_cores
 
 # 2**15 HyperLogLog registers give a standard error of 0.6%.
 _REACH_PRECISION = 15
@@ -109,15 +109,11 @@ def _resampled_means(purchases: DataFrame, resamples: int, seed: int) -> DataFra
     """
     rows = F.col("rows")
     drawn_singly = F.when(rows < _NORMAL_FROM, F.array_repeat(F.lit(1), rows.cast("int")))
-    lots = (
-        purchases.groupBy("campaign", "spend")
-        .agg(F.count("*").alias("rows"))
-        .repartition(shuffle_partitions(purchases.sparkSession), "campaign", "spend")
-        .select(
-            "campaign",
-            F.col("spend").cast("double"),
-            F.posexplode(drawn_singly.otherwise(F.array(rows))).alias("lot", "rows"),
-        )
+    amounts = purchases.groupBy("campaign", "spend").agg(F.count("*").alias("rows"))
+    lots = over_all_cores(amounts, ["campaign", "spend"]).select(
+        "campaign",
+        F.col("spend").cast("double"),
+        F.posexplode(drawn_singly.otherwise(F.array(rows))).alias("lot", "rows"),
     )
     key = F.xxhash64("campaign", "spend", "lot", "resample")
     weight = F.when(rows == 1, poisson_one(uniform(key, seed, "bootstrap"))).otherwise(

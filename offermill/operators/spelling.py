@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from offermill.operators.cumulative import running_totals
 from offermill.operators.joins import salted_join
 from offermill.operators.segments import totals_by_segment
-from offermill.session import shuffle_partitions
+from offermill.session import over_all_cores
 from offermill.sources.workspace import freeze
 
 _MAX_EDITS = 2
@@ -87,7 +87,7 @@ def _forks(values: DataFrame) -> DataFrame:
     # A hash collision between stems can only add a needless fork.
     stem = F.bit_xor(F.xxhash64("depth", "letter")).over(read_so_far)
     steps = (
-        _spread(values)
+        over_all_cores(values, _VALUE_KEY)
         .select(
             *_VALUE_KEY,
             F.posexplode(F.array("text", F.reverse("text"))).alias("backwards", "reading"),
@@ -123,7 +123,7 @@ def _patterns(forked: DataFrame) -> DataFrame:
     )
     digest = F.md5(F.concat_ws(":", "column_name", head, tail, kept))
     return (
-        _spread(forked)
+        over_all_cores(forked, _VALUE_KEY)
         .withColumn("head", F.explode(heads))
         .withColumn("tail", F.explode(tails))
         .withColumn("first_gap", _zero_or_one())
@@ -135,8 +135,3 @@ def _patterns(forked: DataFrame) -> DataFrame:
 
 def _zero_or_one() -> Column:
     return F.explode(F.lit([0, 1]))
-
-
-def _spread(values: DataFrame) -> DataFrame:
-    """Use all tasks for rows that are few but about to fan out."""
-    return values.repartition(shuffle_partitions(values.sparkSession), *_VALUE_KEY)

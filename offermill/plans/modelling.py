@@ -10,8 +10,16 @@ from offermill.functions.measures import offer_count
 from offermill.ml.experiments import PARAMETER_KEYS, ExperimentLog, utc_now
 from offermill.ml.features import FEATURES, SPEND_BIN, FeatureStages
 from offermill.ml.model import LARGE_FOREST, SMALL_FOREST, ForestSettings, PurchaseModel
-from offermill.ml.profiles import FEATURE_COLUMNS, SPEND
-from offermill.ml.training import Holdout, Validation, assign_sides, usable_offers
+from offermill.ml.profiles import FEATURE_COLUMNS, SPEND, count_profiles
+from offermill.ml.training import (
+    LABEL,
+    Holdout,
+    Validation,
+    assign_sides,
+    train_models,
+    usable_offers,
+    validation_areas,
+)
 from offermill.operators.curation import fix_locations
 from offermill.operators.sampling import KEEP_SHARES
 from offermill.sources.tables import write_table
@@ -28,12 +36,12 @@ def train_and_validate(
 ) -> tuple[DataFrame, Validation]:
     """Every usable row with its ``side``, validation rows scored; and the validation areas."""
     sided = freeze(assign_sides(usable_offers(history, "customer")))
-    holdout = Holdout.from_sides(sided)
-    model = holdout.train(settings)
-    validation = holdout.validate(model)
-    log.info("%s has a validation AUC of %s", settings, validation.auc_label)
+    training = count_profiles(sided.where(F.col("side") == "train"), LABEL)
+    (model,) = train_models(training, [settings])
     held_out = F.col("side") == "validation"
     scored = model.score(sided.where(held_out))
+    validation = validation_areas(scored, offers=F.lit(1))
+    log.info("%s has a validation AUC of %s (%s)", settings, validation.auc_label, validation)
     return scored.unionByName(sided.where(~held_out), allowMissingColumns=True), validation
 
 

@@ -23,11 +23,21 @@ def get_session(app_name: str = "offermill") -> SparkSession:
     )
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs without a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def over_all_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spread rows that are few but costly; going by their size, Spark would use a single task."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """Turn a few computed rows into a DataFrame, through Arrow so that no Python worker starts."""
     fields = StructType.fromDDL(schema)

@@ -10,6 +10,7 @@ from offermill.sources import folders
 from offermill.sources.tables import new_version, versions
 
 _CHANGES_ONLY = "_CHANGES_ONLY"
+_MAX_CHANGE_SETS = 100
 
 
 @dataclass(frozen=True)
@@ -18,7 +19,7 @@ class KeyedTable:
 
     Rewriting a large table on every trigger would cost far more than the trigger's own rows. An
     upsert therefore stores just its changes, which readers see at once, and the table is rewritten
-    when the changes have grown to ``rewrite_share`` of its size.
+    when the changes have grown to ``rewrite_share`` of its size, or too many to list quickly.
     """
 
     path: str
@@ -35,7 +36,7 @@ class KeyedTable:
             if not is_first:
                 folders.mark(spark, f"{folder}/{_CHANGES_ONLY}")
         *changes, base = [folders.size_in_bytes(spark, part) for part in self._parts(spark)]
-        if changes and sum(changes) >= self.rewrite_share * base:
+        if len(changes) >= _MAX_CHANGE_SETS or sum(changes) > self.rewrite_share * base:
             merged = self.read(spark)
             with new_version(spark, self.path) as folder:
                 merged.write.parquet(folder)

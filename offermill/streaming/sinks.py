@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from offermill.session import shuffle_partitions
+from offermill.session import is_single_machine, shuffle_partitions
 from offermill.sources import folders
 from offermill.sources.tables import registered_location
 
@@ -20,6 +20,7 @@ _DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # Every state partition commits files on every trigger, even if it holds nothing.
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _SUMMARY_STATE_PARTITIONS = 4
 
 
@@ -52,7 +53,7 @@ def append_to_table(stream: DataFrame, target: Target, name: str) -> StreamingQu
     # Spark would ignore the path and append to whatever table already has the name.
     if spark.catalog.tableExists(name) and registered_location(spark, name) != path:
         raise ValueError(f"{name} names a table that is not at {path}")
-    with _settings(spark, _unless_chosen(spark, _DISK_STATE)):
+    with _settings(spark, _state_settings(spark)):
         return _writer(stream, target, "append").toTable(name, format="parquet", path=path)
 
 
@@ -62,7 +63,7 @@ def publish_summary(
     """After every trigger, ``write`` all of a small running aggregate to the target's path."""
     spark = summary.sparkSession
     partitions = min(shuffle_partitions(spark), _SUMMARY_STATE_PARTITIONS)
-    with _settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+    with _settings(spark, {_PARTITIONS: str(partitions)}):
         writer = _writer(summary, target, "complete")
         return writer.foreachBatch(lambda rows, _: write(rows, target.path)).start()
 
@@ -72,7 +73,7 @@ def publish_changes(
 ) -> StreamingQuery:
     """After every trigger, ``write`` its new and changed rows; the second argument numbers it."""
     spark = stream.sparkSession
-    with _settings(spark, _unless_chosen(spark, _DISK_STATE)):
+    with _settings(spark, _state_settings(spark)):
         return _writer(stream, target, "update").foreachBatch(write).start()
 
 
@@ -104,7 +105,11 @@ def _writer(stream: DataFrame, target: Target, mode: str) -> DataStreamWriter:
     return writer.trigger(processingTime=target.interval)
 
 
-def _unless_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults for streams with state per row or customer, where the session has not chosen."""
+    defaults = dict(_DISK_STATE)
+    if is_single_machine(spark):
+        defaults[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
