@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.functions.measures import is_labelled
+from offermill.functions.ratios import whole_quotient
 from offermill.ml.evaluation import judged_scores, prediction_auc
 from offermill.ml.features import FEATURES, FeatureStages
 from offermill.ml.model import LARGE_FOREST, SMALL_FOREST, ForestSettings, PurchaseModel
@@ -213,12 +214,10 @@ def _weighted_examples(profiles: DataFrame) -> DataFrame:
     """
     offers, distinct = profiles.agg(F.sum("offers"), F.count("*")).first()
     shares = F.ceil(F.col("offers") / max(1, offers // _LEAST_EXAMPLES))
-    examples = profiles.select(
-        *FEATURE_COLUMNS,
-        LABEL,
-        (F.col("offers") / shares).alias("weight"),
-        F.explode(F.sequence(F.lit(1), shares)).alias("share"),
-    )
+    # Whole weights add up without error, in whichever order tasks finish.
+    weight = whole_quotient(F.col("offers") + F.col("share"), shares).alias("weight")
+    numbered = profiles.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    examples = numbered.select(*FEATURE_COLUMNS, LABEL, weight, "share")
     tasks = max(_LEAST_TASKS, distinct // _EXAMPLES_PER_TASK)
     return examples.repartition(tasks, *examples.columns).sortWithinPartitions(examples.columns)
 

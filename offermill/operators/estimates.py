@@ -18,7 +18,7 @@ from offermill.session import over_all_cores
 _REACH_PRECISION = 15
 # A quantile's rank is off by at most one row in this many.
 _QUANTILE_ACCURACY = 5_000
-# From this mean on, a Poisson draw is as good as a normal one.
+# From this mean on, a Poisson draw is as good as a rounded normal one.
 _NORMAL_FROM = 30
 
 
@@ -117,7 +117,7 @@ def _resampled_means(purchases: DataFrame, resamples: int, seed: int) -> DataFra
     )
     key = F.xxhash64("campaign", "spend", "lot", "resample")
     weight = F.when(rows == 1, poisson_one(uniform(key, seed, "bootstrap"))).otherwise(
-        F.greatest(rows + F.sqrt(rows) * normal(key, seed), F.lit(0))
+        F.greatest(F.rint(rows + F.sqrt(rows) * normal(key, seed)), F.lit(0))
     )
     return (
         lots.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))

@@ -11,7 +11,12 @@ from offermill.ml.features import SPEND_BIN
 from offermill.ml.model import PurchaseModel
 from offermill.operators.feeds import cast_money
 from offermill.operators.spend import conversion_report
-from offermill.operators.upsert import CORRECTION_KEY, CORRECTION_ORDER, usable_corrections
+from offermill.operators.upsert import (
+    CORRECTION_KEY,
+    CORRECTION_ORDER,
+    latest_per_key,
+    usable_corrections,
+)
 from offermill.schemas import OFFER_COLUMNS
 from offermill.sources.csv_files import write_csv
 from offermill.sources.tables import write_table
@@ -83,9 +88,11 @@ def start_live_report(offers: DataFrame, target: Target) -> StreamingQuery:
 def start_result_upserts(corrections: DataFrame, target: Target) -> StreamingQuery:
     """Keep each customer's latest correction. The table is the only state."""
     table = KeyedTable(target.path, CORRECTION_KEY, CORRECTION_ORDER)
-    return publish_changes(
-        usable_corrections(corrections), target, lambda rows, _: table.upsert(rows)
-    )
+
+    def store(arrived: DataFrame, _trigger: int) -> None:
+        table.upsert(latest_per_key(arrived, CORRECTION_KEY, CORRECTION_ORDER))
+
+    return publish_changes(usable_corrections(corrections), target, store)
 
 
 def read_current_results(spark: SparkSession, path: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from offermill.functions.parsing import is_blank
 from offermill.operators.joins import lookup_join
 from offermill.schemas import FEEDS
+from offermill.session import shuffle_partitions
 from offermill.sources import folders
 from offermill.sources.workspace import freeze
 
@@ -20,6 +21,8 @@ from offermill.sources.workspace import freeze
 RESTORED_FILE = "file_name="
 
 _PART = ("feed", "file_name", "part")
+_LEAST_PART_LINES = 20_000
+_MOST_PART_LINES = 2_000_000
 
 
 def restore_feeds(
@@ -27,7 +30,7 @@ def restore_feeds(
     root: str,
     feeds: Sequence[str],
     fill_headers: bool = True,
-    lines_per_part: int = 2_000_000,
+    lines_per_part: int | None = None,
 ) -> dict[str, str]:
     """Write archived lines back as CSV files under ``root``; returns each feed's folder.
 
@@ -36,6 +39,7 @@ def restore_feeds(
     header; ``fill_headers`` gives files with a blank or missing line 1 the feed's standard header,
     so that their first data line is not lost.
     """
+    lines_per_part = lines_per_part or _even_part_size(lines)
     standard_header = F.coalesce(
         *[F.when(F.col("feed") == feed, FEEDS[feed].header).cast("string") for feed in feeds]
     )
@@ -105,6 +109,12 @@ def landed_file_name(path: Column) -> Column:
     )
 
 
+def _even_part_size(lines: DataFrame) -> int:
+    """Lines per part that give every task several parts, neither tiny nor huge."""
+    even = lines.count() // (4 * shuffle_partitions(lines.sparkSession))
+    return min(max(even, _LEAST_PART_LINES), _MOST_PART_LINES)
+
+
 def _part_headers(placed: DataFrame, fallback: Column) -> DataFrame:
     """The opening line of each part: its file's line 1, or the fallback if that has no text."""
     text = F.col("line_text")

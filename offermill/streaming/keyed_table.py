@@ -28,11 +28,14 @@ class KeyedTable:
     rewrite_share: float = 0.1
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert new keys and update those for which ``rows`` are later. Replays change nothing."""
+        """Insert new keys and update those for which ``rows`` are later.
+
+        ``rows`` hold each key at most once. Upserting the same rows again changes nothing.
+        """
         spark = rows.sparkSession
         is_first = next(versions(spark, self.path), None) is None
         with new_version(spark, self.path) as folder:
-            latest_per_key(rows, self.keys, self.order).write.parquet(folder)
+            rows.write.parquet(folder)
             if not is_first:
                 folders.mark(spark, f"{folder}/{_CHANGES_ONLY}")
         *changes, base = [folders.size_in_bytes(spark, part) for part in self._parts(spark)]

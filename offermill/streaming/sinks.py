@@ -1,5 +1,6 @@
 """Starting and stopping streams. Every sink can resume from its checkpoint without repeats."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,9 +20,9 @@ _DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# Every state partition commits files on every trigger, even if it holds nothing.
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _SUMMARY_STATE_PARTITIONS = 4
+_SETTINGS_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ def append_to_table(stream: DataFrame, target: Target, name: str) -> StreamingQu
     # Spark would ignore the path and append to whatever table already has the name.
     if spark.catalog.tableExists(name) and registered_location(spark, name) != path:
         raise ValueError(f"{name} names a table that is not at {path}")
-    with _settings(spark, _state_settings(spark)):
+    with _settings(spark, _large_state):
         return _writer(stream, target, "append").toTable(name, format="parquet", path=path)
 
 
@@ -61,9 +62,7 @@ def publish_summary(
     summary: DataFrame, target: Target, write: Callable[[DataFrame, str], None]
 ) -> StreamingQuery:
     """After every trigger, ``write`` all of a small running aggregate to the target's path."""
-    spark = summary.sparkSession
-    partitions = min(shuffle_partitions(spark), _SUMMARY_STATE_PARTITIONS)
-    with _settings(spark, {_PARTITIONS: str(partitions)}):
+    with _settings(summary.sparkSession, _small_state):
         writer = _writer(summary, target, "complete")
         return writer.foreachBatch(lambda rows, _: write(rows, target.path)).start()
 
@@ -72,8 +71,7 @@ def publish_changes(
     stream: DataFrame, target: Target, write: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
     """After every trigger, ``write`` its new and changed rows; the second argument numbers it."""
-    spark = stream.sparkSession
-    with _settings(spark, _state_settings(spark)):
+    with _settings(stream.sparkSession, _large_state):
         return _writer(stream, target, "update").foreachBatch(write).start()
 
 
@@ -105,7 +103,12 @@ def _writer(stream: DataFrame, target: Target, mode: str) -> DataStreamWriter:
     return writer.trigger(processingTime=target.interval)
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
+def _small_state(spark: SparkSession) -> dict[str, str]:
+    """Every state partition commits files on every trigger, so a few rows get few partitions."""
+    return {_PARTITIONS: str(min(shuffle_partitions(spark), _SUMMARY_STATE_PARTITIONS))}
+
+
+def _large_state(spark: SparkSession) -> dict[str, str]:
     """Defaults for streams with state per row or customer, where the session has not chosen."""
     defaults = dict(_DISK_STATE)
     if is_single_machine(spark):
@@ -114,16 +117,21 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
 
 
 @contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _settings(spark: SparkSession, choose: Callable[[SparkSession], dict]) -> Iterator[None]:
     """A stream copies the session's settings as it starts; the caller then gets theirs back."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
+    with _SETTINGS_LOCK:
+        settings = choose(spark)
+        earlier = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            _apply(spark, settings)
+            yield
+        finally:
+            _apply(spark, earlier)
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
             spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

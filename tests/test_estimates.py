@@ -84,7 +84,9 @@ def test_error_bars_hold_for_few_distinct_amounts(spark):
     amounts = {None: [10, 20, -5] * 400, 5: [7] * 150, 10: [1] * 99, 15: [0] * 500 + [90] * 20}
     rows = [(campaign, 1, spend) for campaign, values in amounts.items() for spend in values]
     history = small_frame(spark, [*rows, (20, 1, None)], "campaign int, conversion int, spend long")
-    assert_sound_error_bars(bootstrap_report(history), history)
+    report = bootstrap_report(history)
+    assert_sound_error_bars(report, history)
+    assert report.where("campaign = 5").first()[-3:] == (0, 7, 7)
 
 
 def test_estimated_auc_is_close_to_the_exact_one(spark, data_dir):

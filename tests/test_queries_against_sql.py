@@ -13,6 +13,7 @@ from offermill.queries import (
     publishing,
     reports,
 )
+from offermill.session import run_concurrently
 from tests.support import assert_matches_sql
 
 SQL_BY_QUERY = {
@@ -86,9 +87,14 @@ SQL_BY_QUERY = {
 }
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("query", SQL_BY_QUERY)
-def test_query_matches_its_sql(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), SQL_BY_QUERY[query], data_dir)
+def test_query_matches_its_sql(spark, small_dir, odd_dir, empty_dir, query):
+    def compare(data_dir):
+        try:
+            assert_matches_sql(query(spark, data_dir), SQL_BY_QUERY[query], data_dir)
+        except Exception as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
+
+    run_concurrently(spark, compare, [small_dir, odd_dir, empty_dir])
     assert not spark.streams.active

@@ -1,6 +1,7 @@
 """Live jobs: triggers, restarts, replayed input and what readers see in between."""
 
 from datetime import datetime
+from functools import partial
 from os import utime
 
 import pytest
@@ -105,6 +106,26 @@ def test_a_keyed_table_reads_the_same_whether_or_not_it_was_rewritten(
     assert len(list(versions(spark, table.path))) == stored_versions
 
 
+def test_corrections_replayed_from_the_start_leave_the_table_unchanged(spark, odd_dir, tmp_path):
+    corrections, path = load(spark, odd_dir, "late_results"), str(tmp_path / "table")
+    seen = []
+    for run, recorded in enumerate([corrections, corrections.where("delivery = 1")]):
+        target = Target(path, f"{tmp_path}/checkpoint-{run}")
+        start = partial(live.start_result_upserts, target=target)
+        Replay(recorded, f"{tmp_path}/replay-{run}").run(start, lots=1)
+        seen.append(live.read_current_results(spark, path).collect())
+    assert_same_rows(*seen)
+
+
+def test_a_row_resent_very_often_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    folder = write_lines(tmp_path / "in" / "part-0", *[line(1)] * 30_000, line(2))
+    target = Target.under(str(tmp_path / "job"))
+    query = live.start_clean_table(csv_stream(spark, folder), target, "often_resent")
+    run_to_end(query)
+    assert snapshot(spark, "often_resent").count() == 2
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_the_campaign_ranking_descends(spark, odd_dir):
     responses = [row.responses for row in stream_campaign_counts(spark, odd_dir).collect()]
     assert responses == sorted(responses, reverse=True)
