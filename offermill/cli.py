@@ -1,7 +1,6 @@
 """The command line: ``python -m offermill <command> --option value ...``."""
 
 import argparse
-import importlib
 import inspect
 import logging
 from collections.abc import Sequence
@@ -16,6 +15,7 @@ from offermill.plans.daily import DailyLocations, refresh_report, run_day
 from offermill.plans.live import start_live_table
 from offermill.plans.load import correct_results, load_strictly, merge_wave, publish_csv_wave
 from offermill.plans.modelling import run_experiment, score_to_table, train_and_save
+from offermill.queries import queries_by_name
 from offermill.session import get_session
 from offermill.sources.archive import archive_feeds
 from offermill.sources.tables import read_table, write_table
@@ -107,10 +107,11 @@ def stream(
 
 
 def query(spark: SparkSession, name: str, data_dir: str, out: str = "") -> None:
-    """Run a ready-made query, such as reports.spend_by_channel, and show or store its result."""
-    module, _, function = name.partition(".")
-    queries = importlib.import_module(f"offermill.queries.{module}")
-    rows = getattr(queries, function)(spark, data_dir)
+    """Run a ready-made query, such as spend_by_channel, and show or store its result."""
+    known = queries_by_name()
+    if name not in known:
+        raise SystemExit(f"there is no query {name}; choose from {', '.join(sorted(known))}")
+    rows = known[name](spark, data_dir)
     if out:
         write_table(rows, out)
     else:

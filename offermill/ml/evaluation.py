@@ -1,6 +1,6 @@
 """How well do scores rank and describe purchases?
 
-The measures take *judged scores* (see ``judged_scores``) and the columns that tell models apart.
+The measures take the result of ``labelled_scores`` and the columns that tell models apart.
 """
 
 from collections.abc import Sequence
@@ -21,7 +21,9 @@ BY_MODEL = ("model_name",)
 _CLASSES = ("positives", "negatives")
 
 
-def judged_scores(scored: DataFrame, score: str = "score", weight: str | None = None) -> DataFrame:
+def labelled_scores(
+    scored: DataFrame, score: str = "score", weight: str | None = None
+) -> DataFrame:
     """Keep rows with a 0/1 outcome and a score in [0, 1]; add ``positives`` and ``negatives``.
 
     A row stands for one offer, or for as many as its ``weight`` column says.
@@ -36,9 +38,9 @@ def judged_scores(scored: DataFrame, score: str = "score", weight: str | None =
     )
 
 
-def roc_curve(judged: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
+def roc_curve(labelled: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
     """For each distinct score, what targeting everyone at or above it would catch."""
-    return _from_best_score(judged, by).select(
+    return _from_best_score(labelled, by).select(
         *by,
         F.col("score").alias("threshold"),
         F.col("positives_through").alias("true_positives"),
@@ -48,23 +50,23 @@ def roc_curve(judged: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
     )
 
 
-def exact_auc(judged: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
+def exact_auc(labelled: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
     """``prediction_auc`` with ``auc_score``, the exact area under the curve of the scores."""
-    steps = _from_best_score(judged, by)
+    steps = _from_best_score(labelled, by)
     return _with_prediction_auc(steps.groupBy(*by).agg(*_confusion(), _area().alias("auc_score")))
 
 
-def prediction_auc(judged: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
+def prediction_auc(labelled: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
     """The area under the ROC curve of the yes/no predictions; null where a class is missing.
 
     ``auc_label`` is the mean of the true-positive and true-negative rates, and ``auc_reported``
     is the same to two decimals.
     """
-    return _with_prediction_auc(judged.groupBy(*by).agg(*_confusion()))
+    return _with_prediction_auc(labelled.groupBy(*by).agg(*_confusion()))
 
 
 def approximate_auc(
-    judged: DataFrame, by: Sequence[str] = BY_MODEL, groups: int = 1000
+    labelled: DataFrame, by: Sequence[str] = BY_MODEL, groups: int = 1000
 ) -> DataFrame:
     """The area under a coarse ROC curve, off by about ``1 / groups`` at most. Shuffles no rows.
 
@@ -73,8 +75,8 @@ def approximate_auc(
     """
     shares = F.lit(np.arange(1, groups + 1) / groups)
     quantiles = F.percentile_approx("score", shares, 2 * groups)
-    edges = judged.groupBy(*by).agg(F.array_distinct(quantiles).alias("edges"))
-    placed = lookup_join(judged.select(*by, "score", *_CLASSES), edges, by)
+    edges = labelled.groupBy(*by).agg(F.array_distinct(quantiles).alias("edges"))
+    placed = lookup_join(labelled.select(*by, "score", *_CLASSES), edges, by)
     # Binary search for the number of edges below the score.
     below = F.col("below")
     placed = placed.withColumn("below", F.lit(0))
@@ -92,7 +94,7 @@ def approximate_auc(
     )
 
 
-def gains_by_decile(judged: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
+def gains_by_decile(labelled: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
     """Buyers reached, and lift, in each tenth from the best scores down. Ties stay together."""
     offers = F.col("positives") + F.col("negatives")
     scored_higher = F.col("positives_through") + F.col("negatives_through") - offers
@@ -100,7 +102,7 @@ def gains_by_decile(judged: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFram
     decile = (whole_quotient(scored_higher * 10, all_offers) + 1).cast("int").alias("decile")
     overall_rate = F.max(ratio("positives_total", all_offers))
     return (
-        _from_best_score(judged, by)
+        _from_best_score(labelled, by)
         .groupBy(*by, decile)
         .agg(
             F.sum(offers).alias("offers"),
@@ -111,13 +113,13 @@ def gains_by_decile(judged: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFram
     )
 
 
-def calibration(judged: DataFrame, by: Sequence[str] = BY_MODEL, bands: int = 10) -> DataFrame:
+def calibration(labelled: DataFrame, by: Sequence[str] = BY_MODEL, bands: int = 10) -> DataFrame:
     """Claimed against observed purchase rates in equal score bands, with the Brier score."""
     score, positives, negatives = F.col("score"), F.col("positives"), F.col("negatives")
     offers = F.sum(positives + negatives)
     band = F.least(F.floor(score * bands), F.lit(bands - 1)).cast("int").alias("band")
     squared_error = positives * (1 - score) * (1 - score) + negatives * score * score
-    return judged.groupBy(*by, band).agg(
+    return labelled.groupBy(*by, band).agg(
         offers.alias("offers"),
         ratio(F.sum(score * (positives + negatives)), offers).alias("mean_score"),
         ratio(F.sum(positives), offers).alias("conversion_rate"),
@@ -125,8 +127,8 @@ def calibration(judged: DataFrame, by: Sequence[str] = BY_MODEL, bands: int = 10
     )
 
 
-def _from_best_score(judged: DataFrame, by: Sequence[str]) -> DataFrame:
-    return cumulative_histogram(judged, by, "score", _CLASSES, descending=True)
+def _from_best_score(labelled: DataFrame, by: Sequence[str]) -> DataFrame:
+    return cumulative_histogram(labelled, by, "score", _CLASSES, descending=True)
 
 
 def _class_totals() -> list[Column]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from offermill.functions.measures import is_labelled
 from offermill.functions.ratios import whole_quotient
-from offermill.ml.evaluation import judged_scores, prediction_auc
+from offermill.ml.evaluation import labelled_scores, prediction_auc
 from offermill.ml.features import FEATURES, FeatureStages
 from offermill.ml.model import LARGE_FOREST, SMALL_FOREST, ForestSettings, PurchaseModel
 from offermill.ml.profiles import FEATURE_COLUMNS, SPEND, count_profiles
@@ -89,7 +89,7 @@ class Holdout:
         return train_models(self.side("train"), [settings], self.seed)[0]
 
     def validate(self, model: PurchaseModel) -> Validation:
-        """Judge a model on the validation side."""
+        """Evaluate a model on the validation side."""
         return validate(model, self.side("validation"))
 
 
@@ -124,27 +124,27 @@ def train_on_all(history: DataFrame, settings: ForestSettings, seed: int = SEED)
 
 
 def validate(model: PurchaseModel, profiles: DataFrame) -> Validation:
-    """Judge a model on labelled profiles."""
+    """Evaluate a model on labelled profiles."""
     return validation_areas(model.score_each(model.merge_alike(profiles)), F.col("offers"))
 
 
 def validation_areas(scored: DataFrame, offers: Column) -> Validation:
-    """Judge scored rows that each stand for some ``offers``; both areas need both classes."""
+    """Evaluate scored rows that each stand for some ``offers``; both areas need both classes."""
     tally = freeze(scored.groupBy("probability", LABEL).agg(F.sum(offers).alias("offers")))
-    judged = judged_scores(tally, "probability", "offers")
-    reported = prediction_auc(judged, by=[]).first().auc_reported
+    labelled = labelled_scores(tally, "probability", "offers")
+    reported = prediction_auc(labelled, by=[]).first().auc_reported
     if reported is None:
         return Validation(None, None)
     whole_curve = BinaryClassificationEvaluator(
         rawPredictionCol="probability", labelCol=LABEL, weightCol="offers", numBins=0
     )
-    return Validation(whole_curve.evaluate(judged), float(reported))
+    return Validation(whole_curve.evaluate(labelled), float(reported))
 
 
 def compare_settings(
     holdout: Holdout, settings: Sequence[ForestSettings] = (SMALL_FOREST, LARGE_FOREST)
 ) -> DataFrame:
-    """One row per forest, all trained on the same rows and judged on the same holdout."""
+    """One row per forest, all trained on the same rows and evaluated on the same holdout."""
     spark = holdout.profiles.sparkSession
     sizes = holdout.sizes()
     counts = (sum(sizes.values()), sizes["train"], sizes["validation"])
@@ -176,12 +176,12 @@ def search_settings(
     profiles = count_profiles(drawn, LABEL, "fold", "kept")
     sizes = _offers_by(profiles, "fold")
 
-    def judge(fold: int) -> list[float | None]:
+    def fold_areas(fold: int) -> list[float | None]:
         held_out = profiles.where(F.col("fold") == fold).drop("kept")
         models = train_models(profiles.where((F.col("fold") != fold) & F.col("kept")), grid, seed)
         return run_concurrently(spark, lambda model: validate(model, held_out).auc_score, models)
 
-    areas = dict(zip(grid, zip(*run_concurrently(spark, judge, range(1, folds + 1)))))
+    areas = dict(zip(grid, zip(*run_concurrently(spark, fold_areas, range(1, folds + 1)))))
 
     def preference(setting: ForestSettings) -> tuple:
         measured = [area for area in areas[setting] if area is not None]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offermill.operators.feeds import conform, merge_feeds
-from offermill.operators.joins import plan_salts, salted_join
+from offermill.operators.joins import equi_join, find_hot_keys, salted_join
 from offermill.schemas import CURATED, OFFER_FEED, RESULT_FEED
 
 # Location spellings that name the same place, and the one to keep.
@@ -32,13 +32,16 @@ def distinct_outcomes(offers: DataFrame, results: DataFrame) -> DataFrame:
     """The distinct rows of ``attach_results``, each with its number of ``copies`` there.
 
     Removing repeats from both sides first gives the same rows as removing them after the join, but
-    they never multiply each other, and that shuffle is spread by whole rows, not by customer.
+    they never multiply each other. Most offers are shuffled once, by customer, which serves both
+    steps. Those of hot accounts are first spread by whole rows and then joined with salt.
     """
     offers = conform(offers, OFFER_FEED)
-    offer_copies = _count_copies(offers, "offer_copies")
-    result_copies = _count_copies(keyed_results(results), "result_copies")
-    joined = salted_join(
-        offer_copies, result_copies, ["customer"], salts=plan_salts(offers, ["customer"])
+    hot = find_hot_keys(offers, ["customer"])
+    outcomes = _count_copies(keyed_results(results), "result_copies")
+    ordinary = _count_copies(offers.where(~hot.matches()).repartition("customer"), "offer_copies")
+    shared = _count_copies(offers.where(hot.matches()), "offer_copies")
+    joined = equi_join(ordinary, outcomes, ["customer"]).union(
+        salted_join(shared, outcomes.where(hot.matches()), ["customer"], hot=hot)
     )
     copies = F.col("offer_copies") * F.coalesce("result_copies", F.lit(1))
     return joined.withColumn("copies", copies).drop("offer_copies", "result_copies")

@@ -9,13 +9,15 @@ from offermill.functions.draws import normal, poisson_one, uniform
 from offermill.functions.measures import conversion_count, is_conversion, offer_count
 from offermill.functions.ratios import ratio
 from offermill.operators.feeds import merge_feeds
-from offermill.operators.joins import equi_join, heavy_slots, key_slot
+from offermill.operators.joins import equi_join, find_hot_keys
 from offermill.operators.sampling import SEED
 from offermill.operators.spend import conversion_report
 from offermill.session import over_all_cores
+from offermill.sources.workspace import freeze
 
 # 2**15 HyperLogLog registers give a standard error of 0.6%.
 _REACH_PRECISION = 15
+_SKETCH_MERGERS = 256
 # A quantile's rank is off by at most one row in this many.
 _QUANTILE_ACCURACY = 5_000
 # From this mean on, a Poisson draw is as good as a rounded normal one.
@@ -25,19 +27,21 @@ _NORMAL_FROM = 30
 def campaign_reach(*offer_tables: DataFrame) -> DataFrame:
     """Exact ``offers`` and estimated distinct customers (``reach``), per campaign and in total.
 
-    The total merges the campaigns' sketches, so the tables are read once.
+    The total merges the campaigns' sketches, so the tables are read once. Each scan task yields a
+    sketch per campaign; those are merged in two steps so that no task receives all of them.
     """
     offers = merge_feeds(*[table.select("campaign", "customer") for table in offer_tables])
-    campaigns = offers.groupBy("campaign").agg(
-        F.lit("campaign").alias("grain"),
-        offer_count(),
-        F.hll_sketch_agg("customer", _REACH_PRECISION).alias("customers"),
+    partial = (
+        offers.withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy("campaign", "merger")
+        .agg(offer_count(), F.hll_sketch_agg("customer", _REACH_PRECISION).alias("customers"))
     )
-    total = campaigns.agg(
-        F.lit("total").alias("grain"),
+    merged = [
         F.zeroifnull(F.sum("offers")).alias("offers"),
         F.hll_union_agg("customers").alias("customers"),
-    )
+    ]
+    campaigns = freeze(partial.groupBy("campaign").agg(F.lit("campaign").alias("grain"), *merged))
+    total = campaigns.agg(F.lit("total").alias("grain"), *merged)
     return campaigns.unionByName(total, allowMissingColumns=True).select(
         "grain", "campaign", "offers", F.hll_sketch_estimate("customers").alias("reach")
     )
@@ -56,21 +60,19 @@ def spend_quantiles(offers: DataFrame, percents: Sequence[int] = (50, 90, 99)) -
     )
 
 
-def heavy_customers(offers: DataFrame, share: float = 0.001) -> DataFrame:
-    """The accounts holding at least ``share`` of all offers to known customers.
+def heavy_customers(offers: DataFrame, one_in: int = 1000) -> DataFrame:
+    """The accounts that hold at least one in ``one_in`` of all offers to known customers.
 
-    A one-row count-min sketch, which can only overestimate, rules out nearly every customer. The
-    few left are then counted, so the answer has no error and no shuffle grows with the table.
+    A sketch that can only overestimate rules out nearly every customer. The few left are then
+    counted, so the answer has no error.
     """
     known = offers.where(F.col("customer").isNotNull())
-    # Shaved so that floating-point error cannot exclude an account that is exactly on the line.
-    share *= 1 - 1e-12
-    suspects, total = heavy_slots(known, ["customer"], share)
+    suspects = find_hot_keys(known, ["customer"], one_in)
     return (
-        known.where(key_slot(["customer"]).isin(*suspects))
+        known.where(suspects.matches())
         .groupBy("customer")
         .agg(F.count("*").alias("estimated_offers"))
-        .where(F.col("estimated_offers") >= share * total)
+        .where(F.col("estimated_offers") * one_in >= suspects.rows)
     )
 
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -13,42 +14,53 @@ from offermill.sources.workspace import freeze
 
 BROADCAST_BYTES = 64 * 2**20
 
-# Keys are tallied in this many hash slots, so a tally is small however many keys there are.
-_KEY_SLOTS = 2**15
-# A slot is called hot only above this share, well clear of what evenly spread keys give it.
-_LEAST_HOT_SHARE = 8 / _KEY_SLOTS
+# Slots are so many that evenly spread keys fill each to a sixteenth of the hot share.
+_SLOTS_PER_HOT_SHARE = 16
+_MOST_PIECES = 200_000
 _SALT = "_salt"
 
 
-def key_slot(keys: Sequence[str]) -> Column:
-    """The hash slot of a row's key."""
-    return F.pmod(F.xxhash64(*keys), F.lit(_KEY_SLOTS)).cast("int")
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that hold many of a table's ``rows``, known by the hash slots that they fall in.
 
+    ``pieces`` says how many ways each hot slot must be split. The few ordinary keys that share a
+    slot with a hot one count as hot too.
+    """
 
-def heavy_slots(rows: DataFrame, keys: Sequence[str], share: float) -> tuple[dict[int, int], int]:
-    """Row counts of the slots holding at least ``share`` of the rows, and the total row count.
+    keys: Sequence[str]
+    slots: int
+    pieces: Mapping[int, int]
+    rows: int
 
-    Every key with that share lies in one of them. This takes one scan of the key columns; at most
-    ``1 / share`` slots can qualify, which bounds what is collected.
-    """
-    tally = (
-        rows.select(key_slot(keys).alias("slot"))
-        .rollup("slot")
-        .count()
-        .orderBy(F.desc("count"), "slot")
-        .take(math.ceil(1 / share) + 1)
-    )
-    counts = dict(tally)
-    total = counts.pop(None, 0)
-    return {slot: count for slot, count in counts.items() if count >= share * total}, total
+    def matches(self) -> Column:
+        """Whether a row's key is hot."""
+        return _slot(self.keys, self.slots).isin(*self.pieces)
 
+    def piece_count(self) -> Column:
+        """How many ways a row's key is split."""
+        by_slot = F.create_map(*map(F.lit, chain.from_iterable(self.pieces.items())))
+        pieces = by_slot.cast("map<long, long>")[_slot(self.keys, self.slots)]
+        return F.when(self.matches(), pieces).otherwise(1)
 
-def plan_salts(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """How many ways to split each hot slot so that no piece exceeds a quarter of a task's share."""
-    piece = 1 / (4 * shuffle_partitions(rows.sparkSession))
-    counts, total = heavy_slots(rows, keys, max(piece, _LEAST_HOT_SHARE))
-    piece = max(piece, 1 / _KEY_SLOTS)
-    return {slot: math.ceil(count / total / piece) for slot, count in counts.items()}
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], one_in: int | None = None) -> HotKeys:
+    """Find every key that holds at least one row in ``one_in``: by default a quarter of a task.
+
+    This is one scan of the key columns into a one-row count-min sketch. At most ``one_in`` slots
+    can be hot, which bounds what is collected however many keys there are.
+    """
+    one_in = one_in or min(4 * shuffle_partitions(rows.sparkSession), _MOST_PIECES)
+    slots = _SLOTS_PER_HOT_SHARE * one_in
+    tally = rows.select(_slot(keys, slots).alias("slot")).rollup("slot").count()
+    counts = dict(tally.orderBy(F.desc("count"), "slot").take(one_in + 1))
+    total = counts.pop(None, 0)
+    pieces = {
+        slot: math.ceil(count * one_in / total)
+        for slot, count in counts.items()
+        if count * one_in >= total
+    }
+    return HotKeys(tuple(keys), slots, pieces, total)
 
 
 def spread_key(rows: DataFrame) -> Column:
@@ -62,12 +74,12 @@ def salted_join(
     keys: Sequence[str],
     how: str = "left",
     nulls_match: bool = False,
-    salts: Mapping[int, int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join on same-named keys, spreading the left side's hot keys over many tasks.
 
     Left rows of a hot key each pick one salt, and the right rows of that key are repeated for
-    every salt; the result is that of a plain join. ``salts`` is measured on ``left`` unless given,
+    every salt; the result is that of a plain join. ``hot`` is measured on ``left`` unless given,
     which callers do when ``left`` is a stream or is costly to compute.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -75,15 +87,13 @@ def salted_join(
     for key in keys:
         if left.schema[key].dataType != right.schema[key].dataType:
             raise TypeError(f"key {key} must have the same type on both sides")
-    if salts is None:
-        salts = plan_salts(left, keys)
-    if not salts:
+    hot = hot or find_hot_keys(left, keys)
+    if not set(hot.keys) <= set(keys):
+        raise ValueError(f"hot keys {hot.keys} must be among the join keys")
+    if not hot.pieces:
         return equi_join(left, right, keys, how, nulls_match)
-    slot = key_slot(keys)
-    ways_by_slot = F.create_map(*map(F.lit, chain.from_iterable(salts.items())))
-    ways = F.when(slot.isin(*salts), ways_by_slot[slot]).otherwise(1).cast("long")
-    salted = left.withColumn(_SALT, F.pmod(spread_key(left), ways))
-    repeated = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
+    salted = left.withColumn(_SALT, F.pmod(spread_key(left), hot.piece_count()))
+    repeated = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.piece_count() - 1)))
     return equi_join(salted, repeated, [*keys, _SALT], how, nulls_match).drop(_SALT)
 
 
@@ -124,3 +134,7 @@ def lookup_join(
     if small:
         return equi_join(rows, F.broadcast(table), keys, nulls_match=True)
     return salted_join(rows, table, keys, nulls_match=True)
+
+
+def _slot(keys: Sequence[str], slots: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(slots))

@@ -1,6 +1,6 @@
 """Checks of landed CSV files, line by line: layout, column types and strict loading.
 
-All take the line archive (``feed, file_name, line_no, line_text``). Lines are judged where they
+All take the line archive (``feed, file_name, line_no, line_text``). Lines are checked where they
 lie and only counts are shuffled, so one huge file costs no more than many small ones.
 """
 
@@ -25,13 +25,13 @@ def check_layout(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     is_header = header.isNotNull() & (F.col("line_no") == 1)
     extra_fields = F.size(split_fields(text)) - _per_feed(lambda layout: len(layout.schema))
-    judged = lines.where(F.col("feed").isin(*FEEDS)).select(
+    checked = lines.where(F.col("feed").isin(*FEEDS)).select(
         *_FILE,
         F.when(header.isNotNull(), is_header & (text == header)).alias("good_header"),
         (~is_header & is_blank(text)).alias("blank"),
         F.when(~is_header & ~is_blank(text), extra_fields).alias("extra_fields"),
     )
-    return judged.groupBy(_FILE).agg(
+    return checked.groupBy(_FILE).agg(
         F.bool_or("good_header").alias("header_ok"),
         F.count("extra_fields").alias("data_lines"),
         F.count_if("blank").alias("blank_lines"),

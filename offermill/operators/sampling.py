@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from offermill.functions.draws import uniform
 from offermill.functions.measures import conversion_count, offer_count
+from offermill.operators.joins import spread_key
 from offermill.session import shuffle_partitions
 
 # The team's standard sampling: its seed, the training share, and the share kept of each outcome.
@@ -33,11 +34,10 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     kept = [column for column in rows.columns if column != times]
     block = F.greatest(F.ceil(F.sqrt(times)), F.lit(_COPIES_PER_BLOCK))
     first = F.col("_first")
-    return (
-        rows.withColumn("_first", F.explode(F.sequence(F.lit(1), times, block)))
-        .repartition(shuffle_partitions(rows.sparkSession), *kept, first)
-        .select(*kept, F.explode(F.sequence(first, F.least(first + block - 1, times))).alias(COPY))
-    )
+    blocks = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), times, block)))
+    numbers = F.sequence(first, F.least(first + block - 1, times))
+    spread = blocks.repartition(shuffle_partitions(rows.sparkSession), spread_key(blocks))
+    return spread.select(*kept, F.explode(numbers).alias(COPY))
 
 
 def with_row_keys(rows: DataFrame) -> DataFrame:

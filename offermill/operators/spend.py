@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offermill.functions.measures import (
@@ -22,6 +22,10 @@ from offermill.sources.workspace import freeze
 
 SPEND_DIMENSIONS = ("customer_location", "previous_spend", "mens", "womens", "newbie")
 
+_CELL = ["channel", "campaign"]
+# Coarsest first, so that the window of each later grain can reuse the first one's shuffle.
+_GRAINS = {"total": [], "channel": ["channel"], "campaign": ["campaign"], "cell": _CELL}
+
 
 def spend_by(offers: DataFrame, column: str) -> DataFrame:
     """Total spend for each value of a column, smallest first."""
@@ -50,37 +54,13 @@ def spend_crosstab(offers: DataFrame) -> DataFrame:
     Distinct customers do not add up across cells. Instead of shuffling the table once per grain,
     each customer is counted in just one of their cells for each coarser grain, which does add up.
     """
-    cell = ["channel", "campaign"]
-    visits = offers.groupBy(*cell, "customer").agg(*outcome_totals())
-    # These windows share one shuffle, and see one row per cell even for the guest account.
-    counted_here = {
-        f"{grain}_customers": F.col("customer").isNotNull()
-        & (F.row_number().over(Window.partitionBy("customer", *within).orderBy(cell)) == 1)
-        for grain, within in (("total", []), ("channel", ["channel"]), ("campaign", ["campaign"]))
-    }
-    counted_here["cell_customers"] = F.col("customer").isNotNull()
-    flagged = visits.withColumns({name: flag.cast("long") for name, flag in counted_here.items()})
-    cells = freeze(flagged.groupBy(cell).agg(*summed(flagged, [*cell, "customer"])))
-
-    grain = F.get(F.lit(["cell", "channel", "campaign"]), F.grouping_id().cast("int"))
-    subtotals = cells.groupingSets([cell, ["channel"], ["campaign"]], *cell).agg(
-        grain.alias("grain"), *summed(cells, cell)
-    )
-    # Unlike a grouping set, a plain aggregate gives its row even for an empty table.
-    grand_total = cells.agg(F.lit("total").alias("grain"), *summed(cells, cell))
-    customers = F.coalesce(
-        *[
-            F.when(F.col("grain") == name.removesuffix("_customers"), F.col(name))
-            for name in counted_here
-        ]
-    )
-    counts = ["offers", "responses", "conversions"]
-    return (
-        subtotals.unionByName(grand_total, allowMissingColumns=True)
-        .select("grain", *cell, *counts, customers.alias("customers"), "spend")
-        .fillna(0, [*counts, "customers"])
-        .withColumn("conversion_rate", ratio("conversions", "responses"))
+    visits = offers.groupBy(*_CELL, "customer").agg(*outcome_totals())
+    counted = visits.withColumns(
+        {f"{grain}_customers": _counts_customer(columns) for grain, columns in _GRAINS.items()}
     )
+    cells = freeze(counted.groupBy(_CELL).agg(*summed(counted, [*_CELL, "customer"])))
+    crosstab = merge_tagged({grain: _roll_up(cells, grain) for grain in _GRAINS}, "grain")
+    return crosstab.withColumn("conversion_rate", ratio("conversions", "responses"))
 
 
 def previous_spend_bands(offers: DataFrame, bands: int = 5) -> DataFrame:
@@ -138,3 +118,24 @@ def compare_campaigns(tables: Mapping[str, DataFrame]) -> DataFrame:
     ]
     compared = merge_tagged(sources, "source").groupBy("campaign").agg(*side_by_side)
     return compared.fillna(0, [f"{source}_responses" for source in sources])
+
+
+def _counts_customer(grain_columns: list[str]) -> Column:
+    """1 in one of a customer's cells per group of the grain. Even a hot account has few cells."""
+    counts = F.col("customer").isNotNull()
+    if grain_columns != _CELL:
+        own_cells = Window.partitionBy("customer", *grain_columns).orderBy(_CELL)
+        counts &= F.row_number().over(own_cells) == 1
+    return counts.cast("long")
+
+
+def _roll_up(cells: DataFrame, grain: str) -> DataFrame:
+    counts = {name: name for name in ("offers", "responses", "conversions")}
+    counts["customers"] = f"{grain}_customers"
+    totals = cells.groupBy(_GRAINS[grain]).agg(
+        *[F.zeroifnull(F.sum(source)).alias(name) for name, source in counts.items()],
+        *summed(cells.select("spend"), []),
+    )
+    left_out = [name for name in _CELL if name not in _GRAINS[grain]]
+    blanks = {name: F.lit(None).cast(cells.schema[name].dataType) for name in left_out}
+    return totals.withColumns(blanks).select(*_CELL, *counts, "spend")

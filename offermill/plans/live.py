@@ -1,6 +1,6 @@
 """Live jobs. Each ``start_`` function starts one stream from its checkpoint and returns it."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from offermill.ml.features import SPEND_BIN
 from offermill.ml.model import PurchaseModel
 from offermill.operators.feeds import cast_money
+from offermill.operators.joins import HotKeys
 from offermill.operators.spend import conversion_report
 from offermill.operators.upsert import (
     CORRECTION_KEY,
@@ -38,15 +39,10 @@ def start_clean_table(offers: DataFrame, target: Target, name: str) -> Streaming
 
 
 def start_curation(
-    web: DataFrame,
-    app: DataFrame,
-    results: DataFrame,
-    target: Target,
-    name: str,
-    salts: Mapping[int, int],
+    web: DataFrame, app: DataFrame, results: DataFrame, target: Target, name: str, hot: HotKeys
 ) -> StreamingQuery:
-    """Run the load continuously; see ``transforms.curate_feeds`` for ``salts``."""
-    return append_to_table(transforms.curate_feeds(web, app, results, salts), target, name)
+    """Run the load continuously, spreading the join for the ``hot`` customers."""
+    return append_to_table(transforms.curate_feeds(web, app, results, hot), target, name)
 
 
 def start_scoring(

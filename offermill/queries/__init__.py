@@ -6,3 +6,22 @@ a query that publishes something does so in a fresh workspace and returns what i
 Where a result can be stated exactly, a ``*_SQL`` constant beside the query states it in DuckDB's
 SQL. The library never runs these; the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def queries_by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries: the public functions of every module here except ``inputs``."""
+    topics = {module.name for module in pkgutil.iter_modules(__path__)} - {"inputs"}
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in sorted(topics)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

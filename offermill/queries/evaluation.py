@@ -1,4 +1,4 @@
-"""Queries that judge the models in the serving log."""
+"""Queries that evaluate the models in the serving log."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +10,7 @@ SELECT * FROM scored_offers WHERE conversion IN (0, 1) AND score BETWEEN 0 AND 1
 
 
 def _load_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.judged_scores(load(spark, data_dir, "scored_offers"))
+    return evaluation.labelled_scores(load(spark, data_dir, "scored_offers"))
 
 
 def auc_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:

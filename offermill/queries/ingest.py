@@ -12,7 +12,14 @@ from offermill.plans.load import (
     publish_csv_wave,
     read_inferred,
 )
-from offermill.queries.inputs import SPLIT_LINES_SQL, csv_rows_sql, curated_sql, field_sql, load
+from offermill.queries.inputs import (
+    SPLIT_LINES_SQL,
+    csv_rows_sql,
+    curated_sql,
+    field_sql,
+    landed_folder,
+    load,
+)
 from offermill.schemas import BATCH_FEEDS, FEEDS, OFFER_FEED, RESULT_FEED
 from offermill.sources import folders
 from offermill.sources.archive import archive_feeds, restore_feeds
@@ -22,12 +29,6 @@ from offermill.sources.workspace import Workspace
 from offermill.streaming.sinks import Target, snapshot
 
 
-def landed_folder(spark: SparkSession, data_dir: str, feed: str) -> str:
-    """Restore one feed's archived files to a fresh folder."""
-    root = Workspace.create(spark).path("landed")
-    return restore_feeds(load(spark, data_dir, "feed_lines"), root, [feed])[feed]
-
-
 def ingest_web_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the web files with the declared schema, cleaning nothing."""
     offers = read_feed(spark, landed_folder(spark, data_dir, "web"), OFFER_FEED)

@@ -5,7 +5,9 @@ from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from offermill.operators.feeds import merge_tagged
 from offermill.schemas import OFFER_COLUMNS
+from offermill.sources.archive import restore_feeds
 from offermill.sources.tables import read_table
+from offermill.sources.workspace import Workspace
 
 WAVE_TABLES = ("web_offers", "app_offers", "offer_results")
 
@@ -41,6 +43,12 @@ def load_wave(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
     return *load_feeds(spark, data_dir), load(spark, data_dir, "offer_results")
 
 
+def landed_folder(spark: SparkSession, data_dir: str, feed: str) -> str:
+    """Restore one feed's archived CSV files to a fresh folder."""
+    root = Workspace.create(spark).path("landed")
+    return restore_feeds(load(spark, data_dir, "feed_lines"), root, [feed])[feed]
+
+
 def money_sql(amount: str) -> str:
     """SQL that rounds a double to money."""
     return f"TRY_CAST(round({amount}) AS DECIMAL(10, 0))"

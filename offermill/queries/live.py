@@ -14,16 +14,16 @@ from offermill.ml.model import SMALL_FOREST, PurchaseModel
 from offermill.ml.profiles import FEATURE_COLUMNS
 from offermill.ml.training import Holdout
 from offermill.operators.feeds import merge_feeds
-from offermill.operators.joins import plan_salts
+from offermill.operators.joins import find_hot_keys
 from offermill.plans import live
 from offermill.plans.daily import FULL_REPORT
-from offermill.queries.ingest import landed_folder
 from offermill.queries.inputs import (
     CURATED_WAVE_SQL,
     OFFER_COLUMNS_SQL,
     ROUNDED_STREAM_SQL,
     average_sql,
     csv_rows_sql,
+    landed_folder,
     load,
     load_history,
     load_wave,
@@ -170,11 +170,11 @@ def stream_curate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.create(spark)
     target, name = Target.under(workspace.path("job")), workspace.table_name("campaigns")
     web, app, results = load_wave(spark, data_dir)
-    salts = plan_salts(merge_feeds(web, app), ["customer"])
+    hot = find_hot_keys(merge_feeds(web, app), ["customer"])
     replays = Replay(web, workspace.path("web")), Replay(app, workspace.path("app"))
     for _ in zip(*(replay.lots(2) for replay in replays)):
         streams = [replay.stream() for replay in replays]
-        run_to_end(live.start_curation(*streams, results, target, name, salts))
+        run_to_end(live.start_curation(*streams, results, target, name, hot))
     return snapshot(spark, name)
 
 

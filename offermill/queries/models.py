@@ -31,7 +31,7 @@ def forest_param_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_param_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune the number and depth of trees, judging each setting on three folds."""
+    """Tune the number and depth of trees, evaluating each setting on three folds."""
     return search_settings(load_history(spark, data_dir)).drop("max_bins")
 
 

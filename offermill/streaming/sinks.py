@@ -54,6 +54,7 @@ def append_to_table(stream: DataFrame, target: Target, name: str) -> StreamingQu
     # Spark would ignore the path and append to whatever table already has the name.
     if spark.catalog.tableExists(name) and registered_location(spark, name) != path:
         raise ValueError(f"{name} names a table that is not at {path}")
+    folders.create(spark, path)
     with _settings(spark, _large_state):
         return _writer(stream, target, "append").toTable(name, format="parquet", path=path)
 

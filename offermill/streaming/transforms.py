@@ -4,7 +4,7 @@ Offers carry no event time, so there are no watermarks: no row is too late and n
 All state is in Spark's own operators, and each task reduces its rows before they are shuffled.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from offermill.functions.measures import conversion_count, offer_count, response_count, total_spend
 from offermill.operators.curation import keyed_results, tidy
 from offermill.operators.feeds import cast_money, conform, merge_feeds
-from offermill.operators.joins import salted_join
+from offermill.operators.joins import HotKeys, salted_join
 from offermill.schemas import CURATED, OFFER_COLUMNS, OFFER_FEED
 
 
@@ -27,16 +27,14 @@ def clean_offers(offers: DataFrame) -> DataFrame:
     return tidy(_first_arrivals(live_rows(offers)))
 
 
-def curate_feeds(
-    web: DataFrame, app: DataFrame, results: DataFrame, salts: Mapping[int, int]
-) -> DataFrame:
+def curate_feeds(web: DataFrame, app: DataFrame, results: DataFrame, hot: HotKeys) -> DataFrame:
     """Curate two offer streams against a stored results table.
 
     Spark does not split skewed joins in stateful streams, and a stream cannot be measured ahead.
-    ``salts`` is therefore ``plan_salts`` of any recent offers, where the same accounts are hot.
+    The caller therefore finds the ``hot`` customers in any recent offers.
     """
     offers = _first_arrivals(conform(merge_feeds(web, app), OFFER_FEED))
-    return tidy(salted_join(offers, keyed_results(results).distinct(), ["customer"], salts=salts))
+    return tidy(salted_join(offers, keyed_results(results).distinct(), ["customer"], hot=hot))
 
 
 def running_count(offers: DataFrame) -> DataFrame:

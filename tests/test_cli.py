@@ -63,10 +63,15 @@ def test_live_files_are_streamed_to_a_table(spark, tmp_path):
 
 
 def test_a_query_is_shown(spark, small_dir, capsys):
-    run("query", name="reports.spend_by_channel", data_dir=small_dir)
+    run("query", name="spend_by_channel", data_dir=small_dir)
     assert "Web" in capsys.readouterr().out
 
 
+def test_an_unknown_query_lists_the_known_ones(spark, small_dir):
+    with pytest.raises(SystemExit, match="no query load_history; choose from .*spend_by_channel"):
+        run("query", name="load_history", data_dir=small_dir)
+
+
 def test_a_missing_option_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         run("report", table="somewhere")

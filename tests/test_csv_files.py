@@ -48,7 +48,7 @@ def test_inferred_and_declared_reads_find_the_same_lines(spark, odd_dir):
 
 @pytest.mark.parametrize(("sep", "header"), [("\t", True), (",", False)])
 def test_any_text_survives_an_export(spark, tmp_path, sep, header):
-    pieces = [" ", "\t", ",", '"', "\\", "\n", "\r", "#", "é", "null"]
+    pieces = [" ", "\t", ",", '"', "\\", "\n", "\r", "\0", "#", "é", "null"]
     texts = ["".join(parts) for size in (1, 2, 3) for parts in product(pieces, repeat=size)]
     schema = "first string, number int, last string"
     rows = [(None, None, None), *((text, 1, text) for text in texts), (None, None, None)]

@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from offermill.ml.evaluation import approximate_auc, exact_auc, judged_scores
+from offermill.ml.evaluation import approximate_auc, exact_auc, labelled_scores
 from offermill.operators.estimates import bootstrap_report, heavy_customers
 from offermill.queries import evaluation, reports
 from offermill.queries.inputs import load, load_history
@@ -101,13 +101,13 @@ def test_estimated_auc_is_close_to_the_exact_one(spark, data_dir):
 def test_estimated_auc_tells_rare_buyers_from_a_common_score_beside_them(spark):
     rows = [("m", 0.5, 0)] * 20_000 + [("m", 0.4999, 1), ("m", 0.5001, 1), ("m", 0.5002, 1)]
     scores = small_frame(spark, rows, "model_name string, score double, conversion int")
-    assert approximate_auc(judged_scores(scores)).first().auc_estimate == pytest.approx(2 / 3)
+    assert approximate_auc(labelled_scores(scores)).first().auc_estimate == pytest.approx(2 / 3)
 
 
 def test_exact_auc_copes_with_trillions_of_offers(spark):
     rows = [(0.9, 1, 1), (0.1, 1, 3), (0.1, 0, 4)]
     scores = small_frame(spark, rows, "score double, conversion int, n long")
-    judged = judged_scores(scores.withColumn("n", F.col("n") * 10**12), weight="n")
-    areas = exact_auc(judged, by=[]).first()
+    labelled = labelled_scores(scores.withColumn("n", F.col("n") * 10**12), weight="n")
+    areas = exact_auc(labelled, by=[]).first()
     assert (areas.auc_score, areas.auc_label) == pytest.approx((0.625, 0.625), rel=1e-15)
     assert str(areas.auc_reported) == "0.63"

@@ -56,7 +56,7 @@ def test_the_model_job_keeps_every_usable_row_and_ranks_the_holdout(spark, mediu
     assert pair_auc((row.probability, row.conversion) for row in held_out) >= 0.70
 
 
-def test_both_forests_are_judged_on_one_holdout(spark, medium_dir, usable_rows):
+def test_both_forests_are_evaluated_on_one_holdout(spark, medium_dir, usable_rows):
     small, large = models.forest_param_compare(spark, medium_dir).collect()
     assert (small[:3], large[:3]) == ((25, 5, 5), (30, 10, 10))
     assert small[3:6] == large[3:6] and small.usable_rows == usable_rows
@@ -99,8 +99,8 @@ def test_a_saved_model_ranks_live_offers(spark, medium_dir):
     offers = cast_money(load(spark, medium_dir, "offer_stream"))
     assert_same_rows(scored.select(inputs), offers.select(inputs))
     assert scored.where("isnull(probability) != isnull(previous_spend)").isEmpty()
-    judged = scored.where("conversion IN (0, 1)").select("probability", "conversion").dropna()
-    assert pair_auc(judged.collect()) >= 0.70
+    labelled = scored.where("conversion IN (0, 1)").select("probability", "conversion").dropna()
+    assert pair_auc(labelled.collect()) >= 0.70
 
 
 def test_a_forecast_comes_close_to_outcomes_that_the_model_never_saw(spark, medium_dir):

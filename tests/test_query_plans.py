@@ -8,6 +8,7 @@ from offermill.operators.curation import curate
 from offermill.operators.spend import conversion_report
 from offermill.queries import audits, discounts, evaluation, features, ingest, reports
 from offermill.queries.inputs import load_history, load_wave
+from offermill.schemas import OFFER_FEED
 from tests.support import spark_setting
 
 
@@ -32,12 +33,11 @@ def test_the_report_reads_three_columns_and_only_conversions(spark, small_dir, p
     assert shuffles(plan) == 1
 
 
-def test_curation_scans_each_feed_once_and_never_shuffles_by_customer_alone(
-    spark, small_dir, plan_of
-):
+def test_curation_shuffles_ordinary_offers_once_and_salts_the_others(spark, small_dir, plan_of):
     plan = plan_of(curate(*load_wave(spark, small_dir)))
-    assert plan.count("ReadSchema") == 3
-    assert not re.search(r"hashpartitioning\(customer#\w+, \d+\)", plan)
+    exchanges = re.findall(r"Exchange\nInput.*last_purchase.*\nArguments: \w+\((.*), \d+\)", plan)
+    keys = [re.sub(r"#\w+", "", exchange).split(", ") for exchange in exchanges]
+    assert keys == [["customer"], OFFER_FEED.names, ["customer", "_salt"]]
 
 
 def test_a_preview_does_not_sort_the_table(spark, small_dir, plan_of):
