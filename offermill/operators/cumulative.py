@@ -19,6 +19,8 @@ from offermill.session import shuffle_partitions
 from offermill.sources.workspace import freeze
 
 _BLOCK = "_block"
+# Blocks reach tasks by hash, which evens out only when each task gets many.
+_BLOCKS_PER_TASK = 16
 _MAX_BLOCKS = 20_000
 
 
@@ -47,7 +49,7 @@ def cumulative_histogram(
     which saves the range shuffle. The sketch only balances the work; the result is exact.
     """
     histogram = freeze(rows.groupBy(*group, value).agg(*_sums(counts)))
-    blocks = min(4 * shuffle_partitions(rows.sparkSession), _MAX_BLOCKS)
+    blocks = min(_BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_BLOCKS)
     edges = histogram.approxQuantile(value, [k / blocks for k in range(1, blocks)], 0.5 / blocks)
     splits = [-math.inf, *sorted({0.0, *edges}), math.inf]
     blocked = Bucketizer(splits=splits, inputCol=value, outputCol=_BLOCK).transform(histogram)
