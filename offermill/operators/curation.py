@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from offermill.operators.feeds import conform, merge_feeds
 from offermill.operators.joins import equi_join, find_hot_keys, salted_join
+from offermill.operators.sampling import COPY, repeat_rows
 from offermill.schemas import CURATED, OFFER_FEED, RESULT_FEED
 
 # Location spellings that name the same place, and the one to keep.
 LOCATION_FIXES = {"Suburbs": "Suburban"}
 
+_KEY = ["customer"]
+
 
 def curate(web: DataFrame, app: DataFrame, results: DataFrame) -> DataFrame:
     """Merge the two offer feeds, attach their results and clean the rows."""
@@ -24,8 +27,16 @@ def curate(web: DataFrame, app: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def attach_results(offers: DataFrame, results: DataFrame) -> DataFrame:
-    """Every offer with every result of its customer, or with nulls; money rounded, repeats kept."""
-    return salted_join(conform(offers, OFFER_FEED), keyed_results(results), ["customer"])
+    """Every offer with every result of its customer, or with nulls; money rounded, repeats kept.
+
+    A customer who is hot among the results is joined to counted results, and the copies are then
+    made by many tasks.
+    """
+    offers, results = conform(offers, OFFER_FEED), keyed_results(results)
+    crowded = find_hot_keys(results, _KEY).matches()
+    ordinary = salted_join(offers.where(~crowded), results.where(~crowded), _KEY)
+    counted = salted_join(offers.where(crowded), _count_copies(results.where(crowded), "n"), _KEY)
+    return ordinary.union(repeat_rows(counted.fillna({"n": 1}), "n").drop(COPY))
 
 
 def distinct_outcomes(offers: DataFrame, results: DataFrame) -> DataFrame:
@@ -36,12 +47,12 @@ def distinct_outcomes(offers: DataFrame, results: DataFrame) -> DataFrame:
     steps. Those of hot accounts are first spread by whole rows and then joined with salt.
     """
     offers = conform(offers, OFFER_FEED)
-    hot = find_hot_keys(offers, ["customer"])
+    hot = find_hot_keys(offers, _KEY)
     outcomes = _count_copies(keyed_results(results), "result_copies")
-    ordinary = _count_copies(offers.where(~hot.matches()).repartition("customer"), "offer_copies")
+    ordinary = _count_copies(offers.where(~hot.matches()).repartition(*_KEY), "offer_copies")
     shared = _count_copies(offers.where(hot.matches()), "offer_copies")
-    joined = equi_join(ordinary, outcomes, ["customer"]).union(
-        salted_join(shared, outcomes.where(hot.matches()), ["customer"], hot=hot)
+    joined = equi_join(ordinary, outcomes, _KEY).union(
+        salted_join(shared, outcomes.where(hot.matches()), _KEY, hot=hot)
     )
     copies = F.col("offer_copies") * F.coalesce("result_copies", F.lit(1))
     return joined.withColumn("copies", copies).drop("offer_copies", "result_copies")

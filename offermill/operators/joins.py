@@ -125,7 +125,7 @@ def lookup_join(
 ) -> DataFrame:
     """Left-join a table that is usually tiny but has no fixed bound; null keys match each other.
 
-    The table is computed once and measured, unless the caller has done so and passes the verdict
+    The table is computed once and measured, unless the caller has done so and passes the answer
     of ``fits_broadcast`` as ``small``. It is broadcast if it fits and salted-joined if not.
     """
     if small is None:
