@@ -1,6 +1,7 @@
 """Language identification with a byte convolutional network."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +53,8 @@ class LanguageIdentifier:
         learned. Ties go to the first language. Every row is kept, and columns with the two names
         are replaced.
         """
-        return with_text_columns(documents, "text", self._predict, "lang_pred string, score double")
+        predict = partial(_predict, self.languages, self.network)
+        return with_text_columns(documents, "text", predict, "lang_pred string, score double")
 
     def keep_identified(
         self, documents: DataFrame, languages: list[str] | None = None, min_score: float = 0.3
@@ -63,16 +65,19 @@ class LanguageIdentifier:
         is_accepted = F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)
         return judged.where(is_accepted).select("document.*")
 
-    def _predict(self, texts: pa.StringArray) -> tuple[list[str], np.ndarray]:
-        if self.network is None:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        shares = self.network.class_shares(texts)
-        names = [
-            self.languages[best] if is_text else UNDETERMINED
-            for best, is_text in zip(shares.argmax(axis=1), has_letter)
-        ]
-        return names, shares.max(axis=1).clip(max=1) * has_letter
+
+def _predict(
+    languages: list[str], network: ByteNetwork | None, texts: pa.StringArray
+) -> tuple[list[str], np.ndarray]:
+    if network is None:
+        return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+    has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+    shares = network.class_shares(texts)
+    names = [
+        languages[best] if is_text else UNDETERMINED
+        for best, is_text in zip(shares.argmax(axis=1), has_letter)
+    ]
+    return names, shares.max(axis=1).clip(max=1) * has_letter
 
 
 def _training_sample(labelled: DataFrame, max_rows: int, excerpt_chars: int, seed: int) -> pa.Table:

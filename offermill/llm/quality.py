@@ -6,6 +6,7 @@ zero, so the line between good and bad is drawn at a quantile of the corpus's st
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -86,11 +87,8 @@ class QualityRanker:
 
     def rank(self, documents: DataFrame) -> DataFrame:
         """Add or replace ``strength``, which depends on ``text`` alone; null counts as empty."""
-        return with_text_columns(documents, "text", self._strengths, "strength double")
-
-    def _strengths(self, texts: pa.StringArray) -> list[np.ndarray]:
-        # A matrix product could round a row differently by its place in the slice.
-        return [(text_features(texts) * self.weights.astype(np.float64)).sum(axis=1)]
+        strengths = partial(_strengths, self.weights)
+        return with_text_columns(documents, "text", strengths, "strength double")
 
 
 def fit_bradley_terry(features: np.ndarray, pairs: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -190,6 +188,11 @@ def _measures(text: bytes, words: np.ndarray) -> list[float]:
     ]
 
 
+def _strengths(weights: np.ndarray, texts: pa.StringArray) -> list[np.ndarray]:
+    # A matrix product could round a row differently by its place in the slice.
+    return [(text_features(texts) * weights.astype(np.float64)).sum(axis=1)]
+
+
 def _packed_features(texts: pa.StringArray) -> list[list[bytes]]:
     return [[row.tobytes() for row in text_features(texts)]]
 
