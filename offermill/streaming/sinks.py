@@ -19,6 +19,9 @@ _DISK_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # An executor holds many stores: they share one memory budget and reserve no disk in advance.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _SUMMARY_STATE_PARTITIONS = 4
