@@ -1,17 +1,15 @@
 """Formatting conversations for fine-tuning, with a loss mask over what the assistant says."""
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from offermill.llm.chat_grammar import ChatTemplate, Turn
+from offermill.llm.row_streams import bounded_runs, map_rows
 
 _PARTS = (
     "conv_id long, section long, part int, formatted string, "
@@ -21,10 +19,6 @@ _READ_BACK = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
     "formatted_chars long"
 )
-_ROWS_PER_READ = 256
-_CHARS_PER_BATCH = 2**21
-# What a turn or an output row costs besides its text.
-_OVERHEAD_CHARS = 32
 
 
 def format_conversations(
@@ -50,7 +44,7 @@ def format_conversations(
     def render(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (conv_id, section), own in groupby(rows, itemgetter(0, 1)):
             in_order = (Turn(role, text) for *_, role, text in own)
-            for part, some in enumerate(_runs(in_order, part_chars)):
+            for part, some in enumerate(bounded_runs(in_order, part_chars)):
                 formatted, parsed = template.render(some)
                 spans = [(start, end) for turn, start, end in parsed if turn.role in trained_roles]
                 yield conv_id, section, part, formatted, spans
@@ -66,7 +60,7 @@ def format_conversations(
         .repartition("conv_id", "section")
         .sortWithinPartitions(*map(F.asc_nulls_last, ["conv_id", "turn", "role", "text"]))
     )
-    return _map_rows(ordered, render, _PARTS)
+    return map_rows(ordered, render, _PARTS)
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -95,36 +89,4 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     ordered = formatted.repartition("conv_id").sortWithinPartitions(
         "conv_id", F.asc_nulls_last("section"), "part"
     )
-    return _map_rows(ordered.select("conv_id", "formatted", "loss_spans"), describe, _READ_BACK)
-
-
-def _map_rows(
-    rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str
-) -> DataFrame:
-    """Stream each partition's rows through ``transform``, in Arrow batches of bounded size."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tuples = (
-            row
-            for batch in batches
-            for start in range(0, batch.num_rows, _ROWS_PER_READ)
-            for row in zip(*batch.slice(start, _ROWS_PER_READ).to_pydict().values())
-        )
-        for some in _runs(transform(tuples), _CHARS_PER_BATCH):
-            yield pa.record_batch(list(zip(*some)), schema=fields)
-
-    return rows.mapInArrow(run, schema)
-
-
-def _runs(rows: Iterable[tuple], budget: int) -> Iterator[list]:
-    """Consecutive rows, until their strings hold ``budget`` characters."""
-    run, chars = [], 0
-    for row in rows:
-        run.append(row)
-        chars += _OVERHEAD_CHARS + sum(len(value) for value in row if isinstance(value, str))
-        if chars >= budget:
-            yield run
-            run, chars = [], 0
-    if run:
-        yield run
+    return map_rows(ordered.select("conv_id", "formatted", "loss_spans"), describe, _READ_BACK)

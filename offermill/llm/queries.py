@@ -11,18 +11,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.llm.bpe import BpeCodec, round_trip
+from offermill.llm.exact_duplicates import exact_duplicate_groups
 from offermill.llm.language import LanguageIdentifier
 from offermill.llm.main_text import extract_main_text
+from offermill.llm.mixing import cyclic_weights, plan_mix
+from offermill.llm.near_duplicates import NearDuplicateSettings, near_duplicate_groups
 from offermill.llm.quality import (
     QualityRanker,
     cut_at_quantile,
     low_quality_share,
     preference_pairs,
 )
-from offermill.queries.inputs import load
+from offermill.llm.top_k import quantised, top_k_inner_products
+from offermill.queries.inputs import load, table_path
 from offermill.sources.workspace import freeze
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,17 +46,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of their decoded text."""
-    return token_digests(load(spark, data_dir, "documents"))
+    return tokenized(load(spark, data_dir, "documents")).drop("packed_ids")
 
 
-def token_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``document_tokens`` for any documents; the folder defaults to ``$TOKENIZER_DIR``."""
+def tokenized(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Any documents' ``packed_ids`` and their digests. The folder defaults to $TOKENIZER_DIR."""
     codec = BpeCodec(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     return round_trip(documents, codec).select(
         "doc_id",
         (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "packed_ids",
     )
 
 
@@ -66,5 +72,52 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 100, the ten others with the best inner product."""
+    vectors = quantised(load(spark, data_dir, "embeddings"))
+    return top_k_inner_products(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.vector, v.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id != v.vec_id WHERE q.vec_id % 100 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id, score
+FROM scored QUALIFY rank <= 10"""
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, linking those whose four-word shingles are at least 80% alike."""
+    settings = NearDuplicateSettings(shingle_words=4)
+    return near_duplicate_groups(load(spark, data_dir, "documents"), settings)
+
+
+def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the one that stays of all that differ from it only in white space."""
+    return exact_duplicate_groups(spark, table_path(data_dir, "documents")).drop("locator")
+
+
+EQUAL_TEXT_GROUPS_SQL = r"""
+SELECT doc_id, min(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
+    doc_id = min(doc_id) OVER equal AS kept, sha256(normalised) AS text_sha256
+FROM (
+    SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS normalised
+    FROM documents
+)
+WINDOW equal AS (PARTITION BY normalised)"""
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes in which sources weigh 5, 2 and 1 in turn."""
+    documents = load(spark, data_dir, "documents")
+    plan = plan_mix(documents, cyclic_weights(documents, SOURCE_WEIGHTS))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
