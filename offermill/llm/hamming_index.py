@@ -75,13 +75,11 @@ class HammingIndex:
 
     def _probes(self) -> Column:
         """Per probe, the places that must be equal."""
-        chunks = (range(at, at + self.chunk_symbols) for at in self._chunk_starts())
+        starts = range(0, self.symbols, self.chunk_symbols)
+        chunks = [range(start, start + self.chunk_symbols) for start in starts]
         kept = self.chunk_symbols - self.chunk_errors
-        probes = [list(places) for chunk in chunks for places in combinations(chunk, kept)]
-        return F.from_json(F.lit(str(probes)), "array<array<int>>")
-
-    def _chunk_starts(self) -> range:
-        return range(0, self.symbols, self.chunk_symbols)
+        probes = [", ".join(map(str, own)) for chunk in chunks for own in combinations(chunk, kept)]
+        return F.expr(f"array({', '.join(f'array({places})' for places in probes)})")
 
     def _places(self, probe: Column) -> list[Column]:
         return [probe[at] for at in range(self.chunk_symbols - self.chunk_errors)]

@@ -27,16 +27,17 @@ def with_sketches(documents: DataFrame, shingle_words: int, symbols: int, seed:
     return with_text_columns(documents, "text", sketch, _SKETCH)
 
 
-def may_be_similar(one: Column, other: Column, percent: int) -> Column:
-    """False only where two sketches prove that their sets are less than ``percent`` similar.
+def least_unshared(one: Column, other: Column) -> Column:
+    """A lower bound on the shingles that only one of two sets has: one per differing parity bit."""
+    differing = (one["parity"][at].bitwiseXOR(other["parity"][at]) for at in range(_PARITY_WORDS))
+    return reduce(add, map(F.bit_count, differing))
 
-    Each differing parity bit takes a shingle that only one of the sets has.
-    """
+
+def may_be_similar(one: Column, other: Column, percent: int) -> Column:
+    """False only where two sketches prove that their sets are less than ``percent`` similar."""
     sizes = one["n_shingles"], other["n_shingles"]
-    differing = (one["parity"][at].bitwiseXOR(other["parity"][at]) for at in range(_PARITY_WORDS))
-    least_unshared = reduce(add, map(F.bit_count, differing))
     return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (
-        (100 + percent) * least_unshared <= (100 - percent) * add(*sizes)
+        (100 + percent) * least_unshared(one, other) <= (100 - percent) * add(*sizes)
     )
 
 

@@ -4,8 +4,8 @@ The groups are those that would result from confirming every pair within the ind
 pairs that are already known to be connected are never formed:
 
 1. Documents with the same shingle set are represented by one of them.
-2. In each bucket of the index, every member is tried against one *centre*. This is linear, and
-   connects nearly all of a group of copies however large it is.
+2. Each bucket of the index has a *centre*, and each document is tried against three of its centres.
+   This is linear, and connects nearly all of a group of copies however large it is.
 3. Members outside a bucket's largest group are then compared with all other members, in tiles of
    bounded size. Only pairs that the sketches cannot rule out leave a tile.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from offermill.llm.components import connected_components, with_roots
 from offermill.llm.hamming_index import HammingIndex
-from offermill.llm.minhash import are_similar, may_be_similar, with_sketches
+from offermill.llm.minhash import are_similar, least_unshared, may_be_similar, with_sketches
 from offermill.llm.selection import key_filter
 from offermill.operators.joins import salted_join
 from offermill.session import shuffle_partitions
@@ -95,33 +95,37 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _bucket_members(sets: DataFrame, index: HammingIndex) -> DataFrame:
-    """The index entries whose key is shared, with their bucket's size and centre."""
+    """The index entries whose key is shared, with their bucket's centre."""
     # Each row turns into many entries, so the files' sizes would give too few tasks.
     spread = sets.drop("set_digest").repartition(shuffle_partitions(sets.sparkSession), "doc_id")
     entries = index.entries(spread)
-    # Of texts that share a passage, the shortest is the most like all the others.
-    shortness = F.shiftleft("n_shingles", 32) + F.hash("doc_id")
-    buckets = entries.groupBy("key").agg(
-        F.count("*").alias("bucket_size"), F.min_by("doc_id", shortness).alias("centre")
-    )
-    shared = freeze(buckets.where(F.col("bucket_size") > 1))
+    # Varied centres connect copies that drift apart. But of texts that merely share a passage the
+    # shortest is the most like all others, so every fourth probe prefers that.
+    size = F.when(F.col("probe") % 4 == 0, F.col("n_shingles")).otherwise(0)
+    centre = F.min_by("doc_id", F.shiftleft(size, 32) + F.hash("key", "doc_id"))
+    buckets = entries.groupBy("key").agg(F.count("*").alias("members"), centre.alias("centre"))
+    shared = freeze(buckets.where(F.col("members") > 1).drop("members"))
     return salted_join(entries.drop("n_shingles"), shared, ["key"], "inner")
 
 
 def _centre_candidates(
     members: DataFrame, profiles: DataFrame, settings: NearDuplicateSettings
 ) -> DataFrame:
+    """Per document, of the centres that may be similar: the nearest, the first and a random one."""
     pairs = members.select("centre", "doc_id").toDF("left", "right").where("left != right")
     sketched = _with_both_sides(pairs.distinct(), profiles, "sketch")
-    return sketched.where(_is_candidate(settings)).select("left", "right")
+    distance = least_unshared(F.col("left_sketch"), F.col("right_sketch"))
+    possible = sketched.where(_is_candidate(settings)).withColumn("distance", distance)
+    picks = F.array(*(F.min_by("left", by) for by in ("distance", "left", F.hash("left", "right"))))
+    picked = possible.groupBy("right").agg(F.array_distinct(picks).alias("picks"))
+    return picked.select(F.explode("picks").alias("left"), "right")
 
 
 def _tile_candidates(
     members: DataFrame, groups: DataFrame, profiles: DataFrame, settings: NearDuplicateSettings
 ) -> DataFrame:
-    """Every untried candidate pair from two different groups, once."""
-    untried = members.where((F.col("bucket_size") > 2) & (F.col("doc_id") != F.col("centre")))
-    labelled = untried.select("key", "probe", "doc_id", F.col("doc_id").alias("group"))
+    """Every candidate pair from two different groups, once."""
+    labelled = members.select("key", "probe", "doc_id", F.col("doc_id").alias("group"))
     blocked = _in_blocks(freeze(with_roots(labelled, "group", groups)), settings.tile_rows)
     rows = freeze(blocked).join(profiles.select("doc_id", "sketch"), "doc_id")
 

@@ -62,7 +62,7 @@ def test_groups_near_the_threshold_match_brute_force(spark):
 
 def test_the_tiles_find_every_link_even_if_no_centre_helps(spark, monkeypatch):
     bucket_members = near_duplicates._bucket_members
-    stranger = {"centre": F.lit(-1).cast("long"), "bucket_size": F.col("bucket_size") + 1}
+    stranger = {"centre": F.lit(-1).cast("long")}
     monkeypatch.setattr(
         near_duplicates, "_bucket_members", lambda *args: bucket_members(*args).withColumns(stranger)
     )
