@@ -7,17 +7,17 @@ from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from offermill.session import shuffle_partitions
 from offermill.sources.workspace import freeze
 
 BROADCAST_BYTES = 64 * 2**20
+SALT = "_salt"
 
 # Slots are so many that evenly spread keys fill each to a sixteenth of the hot share.
 _SLOTS_PER_HOT_SHARE = 16
 _MOST_PIECES = 200_000
-_SALT = "_salt"
 
 
 @dataclass(frozen=True)
@@ -43,6 +43,14 @@ class HotKeys:
         pieces = by_slot.cast("map<long, long>")[_slot(self.keys, self.slots)]
         return F.when(self.matches(), pieces).otherwise(1)
 
+    def salted(self, left: DataFrame) -> DataFrame:
+        """Add ``SALT``, which deals the rows of a hot key among its pieces."""
+        return left.withColumn(SALT, F.pmod(spread_key(left), self.piece_count()))
+
+    def repeated(self, right: DataFrame) -> DataFrame:
+        """Repeat each row for every ``SALT`` that its key has."""
+        return right.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.piece_count() - 1)))
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], one_in: int | None = None) -> HotKeys:
     """Find every key that holds at least one row in ``one_in``: by default a quarter of a task.
@@ -92,9 +100,8 @@ def salted_join(
         raise ValueError(f"hot keys {hot.keys} must be among the join keys")
     if not hot.pieces:
         return equi_join(left, right, keys, how, nulls_match)
-    salted = left.withColumn(_SALT, F.pmod(spread_key(left), hot.piece_count()))
-    repeated = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.piece_count() - 1)))
-    return equi_join(salted, repeated, [*keys, _SALT], how, nulls_match).drop(_SALT)
+    joined = equi_join(hot.salted(left), hot.repeated(right), [*keys, SALT], how, nulls_match)
+    return joined.drop(SALT)
 
 
 def equi_join(
@@ -115,15 +122,18 @@ def equi_join(
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table is small enough to hand to every executor."""
-    variable = [f.name for f in table.schema if not isinstance(f.dataType, NumericType)]
-    row_bytes = F.octet_length(F.to_json(F.struct(*variable))) + 16 * len(table.columns)
+    row_bytes = _width(F.struct(*table.columns), table.schema)
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], small: bool | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    small: bool | None = None,
+    how: str = "left",
 ) -> DataFrame:
-    """Left-join a table that is usually tiny but has no fixed bound; null keys match each other.
+    """Join a table that is usually tiny but has no fixed bound; null keys match each other.
 
     The table is computed once and measured, unless the caller has done so and passes the answer
     of ``fits_broadcast`` as ``small``. It is broadcast if it fits and salted-joined if not.
@@ -132,8 +142,24 @@ def lookup_join(
         table = freeze(table)
         small = fits_broadcast(table)
     if small:
-        return equi_join(rows, F.broadcast(table), keys, nulls_match=True)
-    return salted_join(rows, table, keys, nulls_match=True)
+        return equi_join(rows, F.broadcast(table), keys, how, nulls_match=True)
+    return salted_join(rows, table, keys, how, nulls_match=True)
+
+
+def _width(value: Column, kind: DataType) -> Column:
+    """At least the bytes that a value takes in a row, with its slot and any padding."""
+    content = F.lit(0)
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_width(value[field.name], field.dataType) for field in kind), content)
+    elif isinstance(kind, MapType):
+        content = _width(F.map_keys(value), ArrayType(kind.keyType))
+        content += _width(F.map_values(value), ArrayType(kind.valueType))
+    elif isinstance(kind, ArrayType):
+        start = F.lit(0).cast("long")
+        content = F.aggregate(value, start, lambda so_far, x: so_far + _width(x, kind.elementType))
+    return 16 + F.coalesce(content, F.lit(0)).cast("long")
 
 
 def _slot(keys: Sequence[str], slots: int) -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offermill.operators.feeds import cast_money
-from offermill.operators.joins import salted_join
+from offermill.operators.joins import lookup_join
+from offermill.operators.latest import latest_per_key
 
 WAVE_KEY = ("customer", "campaign")
 CORRECTION_KEY = ("customer_id",)
@@ -17,19 +18,12 @@ def replace_matching(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]
     """All incoming rows, plus the stored rows whose key is not among them. Null equals null.
 
     Keys may repeat on both sides without multiplying rows, and merging twice changes nothing.
+    The stored rows are not shuffled if the incoming keys measure small enough to be broadcast.
     """
-    incoming_keys = incoming.select(*keys).distinct()
-    kept = salted_join(stored, incoming_keys, keys, "left_anti", nulls_match=True)
+    kept = lookup_join(stored, incoming.select(*keys).distinct(), keys, how="left_anti")
     return kept.unionByName(incoming)
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's last row in the given order. Tasks reduce their own rows before the shuffle."""
-    others = [column for column in rows.columns if column not in (*keys, *order)]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("latest"))
-    return latest.select(*keys, "latest.*").select(rows.columns)
-
-
 def usable_corrections(corrections: DataFrame) -> DataFrame:
     """The corrections that name a customer, with money rounded. Works on streams too."""
     named = corrections.where(F.col("customer_id").isNotNull())

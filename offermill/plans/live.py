@@ -7,20 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from offermill.ml.features import SPEND_BIN
 from offermill.ml.model import PurchaseModel
 from offermill.operators.feeds import cast_money
 from offermill.operators.joins import HotKeys
+from offermill.operators.latest import latest_per_key
 from offermill.operators.spend import conversion_report
-from offermill.operators.upsert import (
-    CORRECTION_KEY,
-    CORRECTION_ORDER,
-    latest_per_key,
-    usable_corrections,
-)
+from offermill.operators.upsert import CORRECTION_KEY, CORRECTION_ORDER, usable_corrections
 from offermill.schemas import OFFER_COLUMNS
 from offermill.sources.csv_files import write_csv
-from offermill.sources.tables import write_table
+from offermill.sources.tables import read_table
 from offermill.streaming import transforms
 from offermill.streaming.keyed_table import KeyedTable
 from offermill.streaming.sinks import Target, append_to_table, publish_changes, publish_summary
@@ -33,23 +28,26 @@ def start_live_table(offers: DataFrame, target: Target, name: str) -> StreamingQ
     return append_to_table(transforms.live_rows(offers), target, name)
 
 
-def start_clean_table(offers: DataFrame, target: Target, name: str) -> StreamingQuery:
+def start_clean_table(
+    offers: DataFrame, target: Target, name: str, hot: HotKeys | None = None
+) -> StreamingQuery:
     """Append cleaned offers to a named table, leaving out those seen in any earlier run."""
-    return append_to_table(transforms.clean_offers(offers), target, name)
+    return append_to_table(transforms.clean_offers(offers, hot), target, name)
 
 
 def start_curation(
-    web: DataFrame, app: DataFrame, results: DataFrame, target: Target, name: str, hot: HotKeys
+    web: DataFrame, app: DataFrame, results: transforms.StoredResults, target: Target, name: str
 ) -> StreamingQuery:
-    """Run the load continuously, spreading the join for the ``hot`` customers."""
-    return append_to_table(transforms.curate_feeds(web, app, results, hot), target, name)
+    """Run the load continuously."""
+    return append_to_table(transforms.curate_feeds(web, app, results), target, name)
 
 
 def start_scoring(
     offers: DataFrame, target: Target, name: str, model: PurchaseModel
 ) -> StreamingQuery:
     """Append every offer to a named table with its ``probability`` and ``prediction``."""
-    return append_to_table(model.score_each(cast_money(offers)).drop(SPEND_BIN), target, name)
+    scored = model.score_each(cast_money(offers))
+    return append_to_table(scored.drop(*model.inputs.binned), target, name)
 
 
 def check_scores(scored: DataFrame, model: PurchaseModel) -> None:
@@ -62,23 +60,23 @@ def check_scores(scored: DataFrame, model: PurchaseModel) -> None:
 
 def start_row_count(offers: DataFrame, target: Target) -> StreamingQuery:
     """Keep a one-row table of the number of records read."""
-    return publish_summary(transforms.running_count(offers), target, write_table)
+    return publish_summary(transforms.running_count(offers), target)
 
 
 def start_campaign_counts(offers: DataFrame, target: Target) -> StreamingQuery:
     """Keep a table ranking the campaigns by responses."""
-    return publish_summary(transforms.campaign_counts(offers), target, write_table)
+    return publish_summary(transforms.campaign_counts(offers), target)
 
 
 def start_channel_spend(offers: DataFrame, target: Target) -> StreamingQuery:
     """Keep a table of offers and spend per channel."""
-    return publish_summary(transforms.channel_spend(offers), target, write_table)
+    return publish_summary(transforms.channel_spend(offers), target)
 
 
 def start_live_report(offers: DataFrame, target: Target) -> StreamingQuery:
     """Keep the headerless CSV report of average spend per conversion."""
     report = conversion_report(cast_money(offers))
-    return publish_summary(report, target, partial(write_csv, replace=True))
+    return publish_summary(report, target, partial(write_csv, folder=target.path, replace=True))
 
 
 def start_result_upserts(corrections: DataFrame, target: Target) -> StreamingQuery:
@@ -93,7 +91,7 @@ def start_result_upserts(corrections: DataFrame, target: Target) -> StreamingQue
 
 def read_current_results(spark: SparkSession, path: str) -> DataFrame:
     """The table kept by ``start_result_upserts``."""
-    return KeyedTable(path, CORRECTION_KEY, CORRECTION_ORDER).read(spark)
+    return read_table(spark, path)
 
 
 def start_customer_totals(offers: DataFrame, target: Target) -> StreamingQuery:
@@ -103,7 +101,7 @@ def start_customer_totals(offers: DataFrame, target: Target) -> StreamingQuery:
 
 def read_customer_totals(spark: SparkSession, path: str) -> DataFrame:
     """The table kept by ``start_customer_totals``."""
-    return KeyedTable(path, ["customer"], [_TRIGGER]).read(spark).drop(_TRIGGER)
+    return read_table(spark, path).drop(_TRIGGER)
 
 
 def start_pending_outcomes(offers: DataFrame, target: Target) -> StreamingQuery:
@@ -113,7 +111,7 @@ def start_pending_outcomes(offers: DataFrame, target: Target) -> StreamingQuery:
 
 def read_pending_outcomes(spark: SparkSession, path: str) -> DataFrame:
     """The table kept by ``start_pending_outcomes``."""
-    return KeyedTable(path, OFFER_COLUMNS, [_TRIGGER]).read(spark).drop(_TRIGGER)
+    return read_table(spark, path).drop(_TRIGGER)
 
 
 def _start_keyed_totals(totals: DataFrame, keys: Sequence[str], target: Target) -> StreamingQuery:

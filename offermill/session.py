@@ -1,17 +1,22 @@
 """Session set-up, and small helpers that depend on the session."""
 
-from collections.abc import Callable, Iterable, Sequence
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def get_session(app_name: str = "offermill") -> SparkSession:
     """A session for command-line jobs. Master, memory and partitions come from spark-submit."""
@@ -45,6 +50,34 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.table(columns), fields)
 
 
+def column_named(name: str) -> Column:
+    """A column by its exact name, which may hold dots and backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+@contextmanager
+def temporary_settings(
+    spark: SparkSession, choose: Callable[[SparkSession], Mapping[str, str]]
+) -> Iterator[None]:
+    """Change session settings for a block, after which the caller gets theirs back."""
+
+    def apply(settings: Mapping[str, str | None]) -> None:
+        for key, value in settings.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+    with _SETTINGS_LOCK:
+        chosen = choose(spark)
+        earlier = {key: spark.conf.get(key, None) for key in chosen}
+        try:
+            apply(chosen)
+            yield
+        finally:
+            apply(earlier)
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], workers: int = 4
 ) -> list[Result]:

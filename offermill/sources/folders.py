@@ -3,6 +3,8 @@
 Existing data cannot be deleted from here: what a job replaces is kept until its owner expires it.
 """
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -62,6 +64,20 @@ def mark(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(target)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file to a path that is still free."""
+    file_system, target = _resolve(spark, path)
+    with closing(file_system.create(target, False)) as file:
+        file.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file."""
+    file_system, target = _resolve(spark, path)
+    with closing(file_system.open(target)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename a file or folder to a path that is still free."""
     file_system, origin = _resolve(spark, source)

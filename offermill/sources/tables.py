@@ -4,18 +4,77 @@ Overwriting a Parquet folder empties it first, so a failed job loses the table a
 read what it replaces. Here every write goes to a new numbered folder under the table's path and
 counts once it is marked complete. Nothing is renamed or deleted, so this is atomic on object
 stores too, and running readers keep their files. A table has one writer at a time.
+
+Every version is a whole table. Streams may add change sets inside one, which readers merge in.
 """
 
 import json
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from offermill.operators.latest import latest_per_key
+from offermill.session import column_named
 from offermill.sources import folders
 
+CHANGES = "_changes"
+
 _VERSION_GLOB = "v" + "[0-9]" * 9
 _COMPLETE = "_COMPLETE"
+_LAYOUT = "_LAYOUT"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a version is stored. A change set also says by which ``keys`` and ``order`` it merges."""
+
+    fmt: str = "parquet"
+    partition_by: Sequence[str] = ()
+    schema: dict | None = None
+    keys: Sequence[str] = ()
+    order: Sequence[str] = ()
+
+
+class TableWriter:
+    """Adds versions to one table. It remembers the last, so that a write lists no others."""
+
+    def __init__(self, path: str):
+        self.path = path
+        self._last_number: int | None = None
+
+    def is_up_to_date(self, spark: SparkSession) -> bool:
+        """Whether this writer knows the last version, because nobody has added one since."""
+        return self._last_number is not None and not folders.exists(spark, self._next_folder())
+
+    def catch_up(self, spark: SparkSession) -> None:
+        """List the table's folder to learn the last version."""
+        taken = folders.names_in(spark, self.path, _VERSION_GLOB)
+        if not taken and folders.names_in(spark, self.path, "[!_.]*"):
+            raise FileExistsError(f"{self.path} holds other data; publish to a folder of its own")
+        self._last_number = int(taken[-1].removeprefix("v")) if taken else 0
+
+    @contextmanager
+    def new_version(self, spark: SparkSession) -> Iterator[str]:
+        """Yield an unused folder, which becomes the current version if the block succeeds."""
+        if not self.is_up_to_date(spark):
+            self.catch_up(spark)
+        yield self._next_folder()
+        folders.mark(spark, f"{self._next_folder()}/{_COMPLETE}")
+        self._last_number += 1
+
+    def write(self, rows: DataFrame, **layout_fields: object) -> str:
+        """Store rows as the next version, and return its folder."""
+        spark, layout = rows.sparkSession, Layout(schema=rows.schema.jsonValue(), **layout_fields)
+        with self.new_version(spark) as folder:
+            rows.write.format(layout.fmt).partitionBy(*layout.partition_by).save(folder)
+            folders.write_text(spark, f"{folder}/{_LAYOUT}", json.dumps(asdict(layout)))
+        return folder
+
+    def _next_folder(self) -> str:
+        return f"{self.path}/v{self._last_number + 1:09d}"
 
 
 def versions(spark: SparkSession, path: str) -> Iterator[str]:
@@ -30,29 +89,42 @@ def current_location(spark: SparkSession, path: str) -> str:
     return next(versions(spark, path), path)
 
 
-@contextmanager
-def new_version(spark: SparkSession, path: str) -> Iterator[str]:
-    """Yield an unused folder, which becomes the current version if the block succeeds."""
-    taken = folders.names_in(spark, path, _VERSION_GLOB)
-    if not taken and folders.names_in(spark, path, "[!_.]*"):
-        raise FileExistsError(f"{path} holds other data; publish to a folder of its own")
-    number = int(taken[-1].removeprefix("v")) + 1 if taken else 1
-    folder = f"{path}/v{number:09d}"
-    yield folder
-    folders.mark(spark, f"{folder}/{_COMPLETE}")
+def new_version(spark: SparkSession, path: str) -> AbstractContextManager[str]:
+    """``TableWriter.new_version``, for a single write."""
+    return TableWriter(path).new_version(spark)
+
+
+def table_layout(spark: SparkSession, path: str, fmt: str = "parquet") -> Layout:
+    """How the current data is stored; ``fmt`` stands in for plain files and folders."""
+    file = f"{current_location(spark, path)}/{_LAYOUT}"
+    is_described = folders.exists(spark, file)
+    return Layout(**json.loads(folders.read_text(spark, file))) if is_described else Layout(fmt)
 
 
 def write_table(
     rows: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()
 ) -> None:
     """Replace the table's content. ``rows`` may be derived from that same table."""
-    with new_version(rows.sparkSession, path) as folder:
-        rows.write.format(fmt).partitionBy(*partition_by).save(folder)
+    TableWriter(path).write(rows, fmt=fmt, partition_by=partition_by)
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Load a table by path: one written by ``write_table``, or any plain file or folder."""
-    return spark.read.format(fmt).load(current_location(spark, path))
+    """All current rows at a path: a table that this library wrote, or any plain file or folder."""
+    location = current_location(spark, path)
+    rows = _load(spark, [location], table_layout(spark, location, fmt))
+    change_sets = list(versions(spark, f"{location}/{CHANGES}"))
+    if not change_sets:
+        return rows
+    layout = table_layout(spark, change_sets[0])
+    return latest_per_key(
+        rows.unionByName(_load(spark, change_sets, layout)), layout.keys, layout.order
+    )
+
+
+def _load(spark: SparkSession, locations: list[str], layout: Layout) -> DataFrame:
+    schema = layout.schema and StructType.fromJson(layout.schema)
+    rows = spark.read.load(locations, layout.fmt, schema)
+    return rows.select(*map(column_named, schema.names)) if layout.partition_by else rows
 
 
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
@@ -60,11 +132,13 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     location = folders.qualified(spark, current_location(spark, path))
     if not folders.exists(spark, location):
         raise FileNotFoundError(location)
+    if folders.exists(spark, f"{location}/{CHANGES}"):
+        raise ValueError(f"a name cannot show the live changes at {path}; use read_table")
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType == "MANAGED":
             raise ValueError(f"{name} is a managed table; dropping the name would delete its data")
         spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-    spark.catalog.createTable(name, path=location, source=fmt)
+    spark.catalog.createTable(name, path=location, source=table_layout(spark, location, fmt).fmt)
     if folders.names_in(spark, location, "*=*"):
         spark.catalog.recoverPartitions(name)
 

@@ -1,31 +1,32 @@
 """A stored table with one current row per key, for streams that update as well as insert."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offermill.operators.upsert import latest_per_key
 from offermill.sources import folders
-from offermill.sources.tables import new_version, versions
+from offermill.sources.tables import CHANGES, TableWriter, read_table, versions
 
-_CHANGES_ONLY = "_CHANGES_ONLY"
 _MAX_CHANGE_SETS = 100
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """Of all rows ever upserted with the same ``keys``, the last in ``order`` is current.
 
     Rewriting a large table on every trigger would cost far more than the trigger's own rows. An
-    upsert therefore stores just its changes, which readers see at once, and the table is rewritten
-    when the changes have grown to ``rewrite_share`` of its size, or too many to list quickly.
+    upsert therefore adds just its changes to the current version, and ``read_table`` merges them
+    in. A new version is written when the changes have grown to ``rewrite_share`` of the table's
+    size, or too many to list quickly. Every version is a whole table.
     """
 
-    path: str
-    keys: Sequence[str]
-    order: Sequence[str]
-    rewrite_share: float = 0.1
+    def __init__(
+        self, path: str, keys: Sequence[str], order: Sequence[str], rewrite_share: float = 0.1
+    ):
+        self.path, self.keys, self.order, self.rewrite_share = path, keys, order, rewrite_share
+        self._whole = TableWriter(path)
+        self._changes: TableWriter | None = None
+        self._whole_bytes = 0
+        self._change_bytes: list[int] = []
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and update those for which ``rows`` are later.
@@ -33,28 +34,20 @@ class KeyedTable:
         ``rows`` hold each key at most once. Upserting the same rows again changes nothing.
         """
         spark = rows.sparkSession
-        is_first = next(versions(spark, self.path), None) is None
-        with new_version(spark, self.path) as folder:
-            rows.write.parquet(folder)
-            if not is_first:
-                folders.mark(spark, f"{folder}/{_CHANGES_ONLY}")
-        *changes, base = [folders.size_in_bytes(spark, part) for part in self._parts(spark)]
-        if len(changes) >= _MAX_CHANGE_SETS or sum(changes) > self.rewrite_share * base:
-            merged = self.read(spark)
-            with new_version(spark, self.path) as folder:
-                merged.write.parquet(folder)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current row of every key."""
-        parts = self._parts(spark)
-        rows = spark.read.parquet(*parts)
-        return rows if len(parts) == 1 else latest_per_key(rows, self.keys, self.order)
-
-    def _parts(self, spark: SparkSession) -> list[str]:
-        """The versions in force, newest first: those with changes, then the last whole one."""
-        parts = []
-        for version in versions(spark, self.path):
-            parts.append(version)
-            if not folders.exists(spark, f"{version}/{_CHANGES_ONLY}"):
-                return parts
-        raise FileNotFoundError(f"nothing has been stored at {self.path}")
+        if self._changes is None or not self._whole.is_up_to_date(spark):
+            self._whole.catch_up(spark)
+            current = next(versions(spark, self.path), None)
+            self._build_on(spark, current or self._whole.write(rows))
+            if current is None:
+                return
+        added = self._changes.write(rows, keys=self.keys, order=self.order)
+        self._change_bytes.append(folders.size_in_bytes(spark, added))
+        outgrown = sum(self._change_bytes) > self.rewrite_share * self._whole_bytes
+        if outgrown or len(self._change_bytes) >= _MAX_CHANGE_SETS:
+            self._build_on(spark, self._whole.write(read_table(spark, self._version)))
+
+    def _build_on(self, spark: SparkSession, version: str) -> None:
+        self._version, self._changes = version, TableWriter(f"{version}/{CHANGES}")
+        change_sets = versions(spark, self._changes.path)
+        self._change_bytes = [folders.size_in_bytes(spark, folder) for folder in change_sets]
+        self._whole_bytes = folders.size_in_bytes(spark, version) - sum(self._change_bytes)

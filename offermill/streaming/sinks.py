@@ -1,16 +1,15 @@
 """Starting and stopping streams. Every sink can resume from its checkpoint without repeats."""
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from offermill.session import is_single_machine, shuffle_partitions
+from offermill.session import is_single_machine, shuffle_partitions, temporary_settings
 from offermill.sources import folders
-from offermill.sources.tables import registered_location
+from offermill.sources.tables import TableWriter, registered_location
 
 # State that grows with the data belongs on the executors' disks, not on their heaps.
 _DISK_STATE = {
@@ -25,7 +24,6 @@ _DISK_STATE = {
 }
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _SUMMARY_STATE_PARTITIONS = 4
-_SETTINGS_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -58,24 +56,25 @@ def append_to_table(stream: DataFrame, target: Target, name: str) -> StreamingQu
     if spark.catalog.tableExists(name) and registered_location(spark, name) != path:
         raise ValueError(f"{name} names a table that is not at {path}")
     folders.create(spark, path)
-    with _settings(spark, _large_state):
+    with temporary_settings(spark, _large_state):
         return _writer(stream, target, "append").toTable(name, format="parquet", path=path)
 
 
 def publish_summary(
-    summary: DataFrame, target: Target, write: Callable[[DataFrame, str], None]
+    summary: DataFrame, target: Target, write: Callable[[DataFrame], object] | None = None
 ) -> StreamingQuery:
-    """After every trigger, ``write`` all of a small running aggregate to the target's path."""
-    with _settings(summary.sparkSession, _small_state):
+    """After every trigger, ``write`` all of a small running aggregate: by default as a table."""
+    write = write or TableWriter(target.path).write
+    with temporary_settings(summary.sparkSession, _small_state):
         writer = _writer(summary, target, "complete")
-        return writer.foreachBatch(lambda rows, _: write(rows, target.path)).start()
+        return writer.foreachBatch(lambda rows, _: write(rows)).start()
 
 
 def publish_changes(
     stream: DataFrame, target: Target, write: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
     """After every trigger, ``write`` its new and changed rows; the second argument numbers it."""
-    with _settings(stream.sparkSession, _large_state):
+    with temporary_settings(stream.sparkSession, _large_state):
         return _writer(stream, target, "update").foreachBatch(write).start()
 
 
@@ -118,24 +117,3 @@ def _large_state(spark: SparkSession) -> dict[str, str]:
     if is_single_machine(spark):
         defaults[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-
-
-@contextmanager
-def _settings(spark: SparkSession, choose: Callable[[SparkSession], dict]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts; the caller then gets theirs back."""
-    with _SETTINGS_LOCK:
-        settings = choose(spark)
-        earlier = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            _apply(spark, settings)
-            yield
-        finally:
-            _apply(spark, earlier)
-
-
-def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
-    for key, value in settings.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)

@@ -5,6 +5,7 @@ All state is in Spark's own operators, and each task reduces its rows before the
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,8 +14,31 @@ from pyspark.sql import functions as F
 from offermill.functions.measures import conversion_count, offer_count, response_count, total_spend
 from offermill.operators.curation import keyed_results, tidy
 from offermill.operators.feeds import cast_money, conform, merge_feeds
-from offermill.operators.joins import HotKeys, salted_join
+from offermill.operators.joins import SALT, HotKeys, equi_join
 from offermill.schemas import CURATED, OFFER_COLUMNS, OFFER_FEED
+from offermill.session import shuffle_partitions
+
+_RESULT_KEY = ["customer", SALT]
+
+
+@dataclass(frozen=True)
+class StoredResults:
+    """Results laid out once for a stream to join, so that no trigger shuffles them."""
+
+    table: DataFrame
+    hot: HotKeys
+
+    @classmethod
+    def prepare(cls, results: DataFrame, hot: HotKeys, path: str, name: str) -> "StoredResults":
+        """Store the distinct results as a new bucketed table, with the ``hot`` customers salted.
+
+        Spark does not split skewed joins in stateful streams, and a stream cannot be measured
+        ahead. The caller therefore finds the hot customers in any recent offers.
+        """
+        buckets = shuffle_partitions(results.sparkSession)
+        rows = hot.repeated(keyed_results(results).distinct()).repartition(buckets, *_RESULT_KEY)
+        rows.write.bucketBy(buckets, *_RESULT_KEY).sortBy(*_RESULT_KEY).saveAsTable(name, path=path)
+        return cls(results.sparkSession.table(name), hot)
 
 
 def live_rows(offers: DataFrame) -> DataFrame:
@@ -22,19 +46,18 @@ def live_rows(offers: DataFrame) -> DataFrame:
     return conform(offers, CURATED)
 
 
-def clean_offers(offers: DataFrame) -> DataFrame:
-    """The batch cleaning rules in their order: round, keep identical rows once, fix spelling."""
-    return tidy(_first_arrivals(live_rows(offers)))
+def clean_offers(offers: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """The batch cleaning rules in their order: round, keep identical rows once, fix spelling.
 
+    Naming the ``hot`` customers lets all other rows stay in the JVM; the result is the same.
+    """
+    return tidy(_first_arrivals(live_rows(offers), hot))
 
-def curate_feeds(web: DataFrame, app: DataFrame, results: DataFrame, hot: HotKeys) -> DataFrame:
-    """Curate two offer streams against a stored results table.
 
-    Spark does not split skewed joins in stateful streams, and a stream cannot be measured ahead.
-    The caller therefore finds the ``hot`` customers in any recent offers.
-    """
-    offers = _first_arrivals(conform(merge_feeds(web, app), OFFER_FEED))
-    return tidy(salted_join(offers, keyed_results(results).distinct(), ["customer"], hot=hot))
+def curate_feeds(web: DataFrame, app: DataFrame, results: StoredResults) -> DataFrame:
+    """Curate two offer streams against stored results."""
+    offers = _first_arrivals(conform(merge_feeds(web, app), OFFER_FEED), results.hot)
+    return tidy(equi_join(results.hot.salted(offers), results.table, _RESULT_KEY))
 
 
 def running_count(offers: DataFrame) -> DataFrame:
@@ -85,11 +108,12 @@ def pending_outcomes(offers: DataFrame) -> DataFrame:
     )
 
 
-def _first_arrivals(rows: DataFrame) -> DataFrame:
+def _first_arrivals(rows: DataFrame, hot: HotKeys | None) -> DataFrame:
     """Keep identical rows once, however far apart they arrive.
 
     On a stream ``dropDuplicates`` shuffles every copy, so a row resent millions of times would
     swamp one task. Dropping repeats within each Arrow batch first thins them a thousandfold.
+    Only a hot customer can have so many copies.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +121,12 @@ def _first_arrivals(rows: DataFrame) -> DataFrame:
             groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
 
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates()
+    if hot is None:
+        rows = rows.mapInArrow(thin, rows.schema)
+    elif hot.pieces:
+        thinned = rows.where(hot.matches()).mapInArrow(thin, rows.schema)
+        rows = rows.where(~hot.matches()).union(thinned)
+    return rows.dropDuplicates()
 
 
 def _with_customer(offers: DataFrame) -> DataFrame:

@@ -110,6 +110,18 @@ def test_merging_a_wave_is_repeatable_and_survives_a_failure(spark, odd_dir, tmp
     assert_same_rows(spark.table("merged_waves"), once)
 
 
+def test_a_merge_keeps_the_format_and_partitions_of_the_table(spark, wave_dir, tmp_path):
+    path, wave = str(tmp_path), curate(*load_wave(spark, wave_dir))
+    publish_table(wave.replace(5, 10, "campaign"), path, "laid_out", "orc", ["campaign"])
+    merge_wave(wave, path, "laid_out")
+    merged = read_table(spark, path)
+    assert merged.schema == CURATED and spark.table("laid_out").count() == 16
+    assert {(file.split("/")[-2], file[-3:]) for file in merged.inputFiles()} == {
+        ("campaign=5", "orc"),
+        ("campaign=10", "orc"),
+    }
+
+
 def test_corrections_are_repeatable_and_the_latest_wins_even_if_empty(spark, wave_dir, tmp_path):
     path = str(tmp_path)
     write_table(load(spark, wave_dir, "offer_results"), path)
