@@ -1,13 +1,15 @@
 """Fields and numbers as the CSV feeds write them."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, FractionalType, IntegralType, StringType
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
-# One field and its comma. Possessive repeats keep long quoted notes off the regex stack.
-_FIELD = r'("(?:[^"\\]++|\\"?)*+"|[^,]*+),'
+# Possessive repeats keep long quoted notes off the regex stack.
+_QUOTED_FIELD = r'"(?:[^"\\]++|\\"?)*+"'
 
 
 def parse_field(text: Column, data_type: DataType) -> Column:
@@ -34,14 +36,24 @@ def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 
 
-def split_fields(line: Column) -> Column:
-    """All comma-separated fields of a line, unquoted, however many there are.
+def lower_ascii(text: Column) -> Column:
+    """Lower A-Z and no other letters."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def split_fields(line: Column, sep: str = ",") -> Column:
+    """All fields of a line, however many. Quotes protect separators, and \\" in them is a quote.
 
-    ``from_csv`` pads or cuts to a schema, so it cannot tell how many fields a line had.
+    Spark's CSV parser cannot tell how many fields a line had, and fails on very wide lines.
     """
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    if not sep or '"' in sep or "\n" in sep:
+        raise ValueError("a separator cannot be empty or hold a quote or a line feed")
+    separator = "".join(char if char.isalnum() else f"\\{char}" for char in sep)
+    plain = f"[^{separator}]*+" if len(sep) == 1 else "(?s:.*?)"
+    field = F.lit(f"({_QUOTED_FIELD}|{plain}){separator}")
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(sep)), field)
     return F.when(line.contains('"'), F.transform(with_quotes, _unquote)).otherwise(
-        F.split(line, ",")
+        F.split(line, separator)
     )
 
 

@@ -8,23 +8,26 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from offermill.functions.parsing import is_blank, parse_field, split_fields
 from offermill.schemas import BATCH_FEEDS, FEEDS, OFFER_FEEDS, FeedLayout
 from offermill.sources.workspace import freeze
 
+# Why a line is rejected.
+FIELD_COUNT, BAD_NUMBER = "field_count", "bad_number"
+
 # Each type holds every value of those before it.
 _TYPES = ("int", "bigint", "double", "string")
 _FILE = ["feed", "file_name"]
 
 
-def check_layout(lines: DataFrame) -> DataFrame:
+def check_layout(lines: DataFrame, sep: str = ",") -> DataFrame:
     """Per file: whether its header is the expected one, and its blank, short and long lines."""
-    header = _per_feed(lambda layout: layout.header)
+    header = F.replace(_per_feed(lambda layout: layout.header), F.lit(","), F.lit(sep))
     text = F.col("line_text")
     is_header = header.isNotNull() & (F.col("line_no") == 1)
-    extra_fields = F.size(split_fields(text)) - _per_feed(lambda layout: len(layout.schema))
+    extra_fields = F.size(split_fields(text, sep)) - _per_feed(lambda layout: len(layout.schema))
     checked = lines.where(F.col("feed").isin(*FEEDS)).select(
         *_FILE,
         F.when(header.isNotNull(), is_header & (text == header)).alias("good_header"),
@@ -40,7 +43,7 @@ def check_layout(lines: DataFrame) -> DataFrame:
     )
 
 
-def infer_column_types(lines: DataFrame) -> DataFrame:
+def infer_column_types(lines: DataFrame, sep: str = ",") -> DataFrame:
     """For each header field of each file, the narrowest type that holds all its values.
 
     ``merged_type`` is the same over all files that get merged: both offer feeds, or all results.
@@ -48,14 +51,14 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     """
     lines = lines.where(F.col("feed").isin(*BATCH_FEEDS))
     is_offer_feed = F.col("feed").isin(*OFFER_FEEDS).alias("is_offer_feed")
-    by_file = freeze(_widest_types(lines, _FILE))
+    by_file = freeze(_widest_types(_split(lines, sep), _FILE))
     merged = by_file.groupBy(is_offer_feed, "position").agg(F.max("widest").alias("merged"))
     # Every part of a restored file repeats its header.
     headers = lines.where((F.col("line_no") == 1) & ~is_blank(F.col("line_text"))).distinct()
     header_fields = headers.select(
         *_FILE,
         is_offer_feed,
-        F.posexplode(split_fields(F.col("line_text"))).alias("position", "name"),
+        F.posexplode(split_fields(F.col("line_text"), sep)).alias("position", "name"),
     )
     return (
         header_fields.join(by_file, [*_FILE, "position"], "left")
@@ -70,22 +73,29 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def infer_schema(lines: DataFrame, names: Sequence[str]) -> StructType:
+def infer_schema(lines: DataFrame, names: Sequence[str], sep: str = ",") -> StructType:
     """One schema for files with headers: the given names, each with its narrowest fitting type."""
-    named = _widest_types(lines, []).where(F.col("position") < len(names))
-    types = dict(named.select("position", _type_name("widest")).collect())
-    return StructType.fromDDL(
-        ", ".join(f"`{name}` {types.get(at, 'string')}" for at, name in enumerate(names))
-    )
+    return StructType([*map(StructField, names, narrowest_types(_split(lines, sep), len(names)))])
+
+
+def narrowest_types(split: DataFrame, width: int) -> list[DataType]:
+    """For the first positions of the arrays in ``fields``, the types that hold all their values."""
+    needed = _widest_types(split, []).where(F.col("position") < width)
+    types = dict(needed.select("position", _type_name("widest")).collect())
+    return [DataType.fromDDL(types.get(position, "string")) for position in range(width)]
 
 
-def check_lines(lines: DataFrame, feed: str) -> DataFrame:
-    """Parse one feed's data lines strictly.
+def check_lines(lines: DataFrame, feed: str, sep: str = ",") -> DataFrame:
+    """``check_fields`` for one feed's data lines."""
+    return check_fields(data_lines(lines.where(F.col("feed") == feed)), FEEDS[feed].schema, sep)
+
+
+def check_fields(lines: DataFrame, schema: StructType, sep: str = ",") -> DataFrame:
+    """Parse each ``line_text`` strictly. Works on streams too.
 
     Adds ``record``, the typed fields, and ``reason``, which is null for a good line and otherwise
     'field_count' or 'bad_number'. For the latter, ``bad_column`` names the leftmost offender.
     """
-    schema = FEEDS[feed].schema
     text = {name: F.nullif(F.get("fields", at), F.lit("")) for at, name in enumerate(schema.names)}
     record = F.struct(*[parse_field(text[f.name], f.dataType).alias(f.name) for f in schema])
     bad_column = F.coalesce(
@@ -96,10 +106,9 @@ def check_lines(lines: DataFrame, feed: str) -> DataFrame:
         ]
     )
     miscounted = F.size("fields") != len(schema)
-    reason = F.when(miscounted, "field_count").when(bad_column.isNotNull(), "bad_number")
+    reason = F.when(miscounted, FIELD_COUNT).when(bad_column.isNotNull(), BAD_NUMBER)
     return (
-        data_lines(lines.where(F.col("feed") == feed))
-        .withColumn("fields", _once(split_fields(F.col("line_text"))))
+        lines.withColumn("fields", _once(split_fields(F.col("line_text"), sep)))
         .withColumn("record", _once(record))
         .withColumns({"reason": reason, "bad_column": F.when(~miscounted, bad_column)})
         .drop("fields")
@@ -122,7 +131,11 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") != 1) & ~is_blank(F.col("line_text")))
 
 
-def _widest_types(lines: DataFrame, group: Sequence[str]) -> DataFrame:
+def _split(lines: DataFrame, sep: str) -> DataFrame:
+    return data_lines(lines).withColumn("fields", split_fields(F.col("line_text"), sep))
+
+
+def _widest_types(split: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per group and field position, the place in ``_TYPES`` that its widest value needs."""
     value, whole = F.col("value"), F.col("whole")
     needed = (
@@ -132,8 +145,7 @@ def _widest_types(lines: DataFrame, group: Sequence[str]) -> DataFrame:
         .otherwise(_TYPES.index("string"))
     )
     return (
-        data_lines(lines)
-        .select(*group, F.posexplode(split_fields(F.col("line_text"))).alias("position", "value"))
+        split.select(*group, F.posexplode("fields").alias("position", "value"))
         .where(value != "")
         .withColumn("whole", parse_field(value, LongType()))
         .groupBy(*group, "position")

@@ -14,6 +14,7 @@ from offermill.operators.feeds import (
     require_columns,
     row_counts,
 )
+from offermill.operators.headers import profile_columns, read_by_header
 from offermill.operators.layout import (
     accepted_rows,
     check_lines,
@@ -23,7 +24,7 @@ from offermill.operators.layout import (
 )
 from offermill.operators.upsert import WAVE_KEY, apply_corrections, replace_matching
 from offermill.schemas import BATCH_FEEDS, FEEDS, OFFER_FEED, RESULT_FEED
-from offermill.session import run_concurrently
+from offermill.session import run_concurrently, temporary_settings
 from offermill.sources.archive import archive_feeds
 from offermill.sources.csv_files import read_feed
 from offermill.sources.tables import (
@@ -31,6 +32,7 @@ from offermill.sources.tables import (
     publish_table,
     read_table,
     register_table,
+    table_layout,
     write_table,
 )
 from offermill.sources.workspace import freeze
@@ -96,19 +98,33 @@ def publish_csv_wave(
     return publish_wave(*run_concurrently(spark, parse, folders), path, name)
 
 
-def read_inferred(spark: SparkSession, feed: str, folder: str) -> DataFrame:
+def read_inferred(spark: SparkSession, feed: str, folder: str, sep: str = ",") -> DataFrame:
     """Read a feed's CSV files with the narrowest types that hold all of each column's values."""
-    schema = infer_schema(archive_feeds(spark, {feed: folder}), FEEDS[feed].schema.names)
-    return read_feed(spark, folder, schema)
+    schema = infer_schema(archive_feeds(spark, {feed: folder}), FEEDS[feed].schema.names, sep)
+    return read_feed(spark, folder, schema, sep=sep)
 
 
-def load_strictly(lines: DataFrame, root: str) -> dict[str, int]:
+def load_by_header(spark: SparkSession, folder: str, path: str, sep: str = ",") -> DataFrame:
+    """Store CSV files of unknown layout as a typed table, and profile its columns as stored.
+
+    Without a single header there is no column, so nothing is stored and the profile is empty.
+    """
+    # Names such as "É" and "é" stay two columns, which Spark allows only with this setting.
+    with temporary_settings(spark, lambda _: {"spark.sql.caseSensitive": "true"}):
+        table = read_by_header(spark, folder, sep)
+        if table.columns:
+            write_table(table, path)
+            table = read_table(spark, path)
+        return freeze(profile_columns(table))
+
+
+def load_strictly(lines: DataFrame, root: str, sep: str = ",") -> dict[str, int]:
     """Write each feed's good lines to ``<root>/<feed>`` and all others to ``<root>/quarantine``.
 
     Returns the stored row counts, and fails unless they add up to the lines checked.
     """
     spark = lines.sparkSession
-    checked = {feed: check_lines(lines, feed) for feed in BATCH_FEEDS}
+    checked = {feed: check_lines(lines, feed, sep) for feed in BATCH_FEEDS}
     tables = {feed: accepted_rows(rows) for feed, rows in checked.items()}
     tables[QUARANTINE] = merge_feeds(*map(rejected_lines, checked.values()))
 
@@ -150,6 +166,7 @@ def correct_results(corrections: DataFrame, path: str, name: str | None = None)
 
 def _store_merged(merged: DataFrame, path: str, name: str | None) -> None:
     """Readers keep the earlier version until the merge is complete, and for good if it fails."""
-    write_table(merged, path)
+    layout = table_layout(merged.sparkSession, path)
+    write_table(merged, path, layout.fmt, layout.partition_by)
     if name is not None:
         register_table(merged.sparkSession, name, path)

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.functions.measures import conversion_count, total_spend
+from offermill.operators.feeds import merge_tagged
 from offermill.operators.layout import check_layout, infer_column_types
 from offermill.plans.load import (
     QUARANTINE,
+    load_by_header,
     load_new_results,
     load_strictly,
     publish_csv_wave,
@@ -17,11 +19,11 @@ from offermill.queries.inputs import (
     csv_rows_sql,
     curated_sql,
     field_sql,
+    land_in_lots,
     landed_folder,
     load,
 )
 from offermill.schemas import BATCH_FEEDS, FEEDS, OFFER_FEED, RESULT_FEED
-from offermill.sources import folders
 from offermill.sources.archive import archive_feeds, restore_feeds
 from offermill.sources.csv_files import as_text, read_feed
 from offermill.sources.tables import read_table, select_all
@@ -61,18 +63,20 @@ def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(archive_feeds(spark, landed))
 
 
-COLUMN_TYPES_SQL = rf"""
+_NEEDED_TYPE_SQL = r"""CASE
+    WHEN regexp_full_match(cell, '[+-]?[0-9]+') AND TRY_CAST(cell AS INT) NOTNULL THEN 1
+    WHEN regexp_full_match(cell, '[+-]?[0-9]+') AND TRY_CAST(cell AS BIGINT) NOTNULL THEN 2
+    WHEN regexp_full_match(cell, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN 3
+    ELSE 4 END"""
+
+COLUMN_TYPES_SQL = f"""
 WITH cells AS (
     SELECT feed, file_name, line_no, feed = 'results' AS family,
         unnest(fields) AS cell, generate_subscripts(fields, 1)::INT AS field_no
     FROM ({SPLIT_LINES_SQL})
     WHERE feed IN ('web', 'app', 'results') AND NOT blank
 ), needs AS (
-    SELECT *, CASE
-        WHEN regexp_full_match(cell, '[+-]?[0-9]+') AND TRY_CAST(cell AS INT) NOTNULL THEN 1
-        WHEN regexp_full_match(cell, '[+-]?[0-9]+') AND TRY_CAST(cell AS BIGINT) NOTNULL THEN 2
-        WHEN regexp_full_match(cell, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN 3
-        ELSE 4 END AS need
+    SELECT *, {_NEEDED_TYPE_SQL} AS need
     FROM cells WHERE line_no <> 1 AND cell <> ''
 )
 SELECT feed, file_name, field_no, nullif(cell, '') AS column_name,
@@ -86,6 +90,44 @@ LEFT JOIN (SELECT family, field_no, max(need) AS merged FROM needs GROUP BY ALL)
 WHERE line_no = 1"""
 
 
+def csv_load_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each feed's files by their own headers, and describe the columns that were stored."""
+    workspace, lines = Workspace.create(spark), load(spark, data_dir, "feed_lines")
+    landed = restore_feeds(lines, workspace.path("landed"), BATCH_FEEDS, fill_headers=False)
+    return merge_tagged(
+        {feed: load_by_header(spark, landed[feed], workspace.path(feed)) for feed in landed}
+    )
+
+
+HEADER_COLUMNS_SQL = f"""
+WITH lines AS (
+    SELECT * FROM ({SPLIT_LINES_SQL}) WHERE feed IN ('web', 'app', 'results') AND NOT blank
+    QUALIFY bool_or(line_no = 1) OVER (PARTITION BY feed, file_name)
+), cells AS (
+    SELECT feed, file_name, line_no, unnest(fields) AS cell, generate_subscripts(fields, 1) AS place
+    FROM lines
+), headers AS (
+    SELECT feed, file_name, min(place) AS place, if(cell = '', '_c' || (place - 1),
+        translate(cell, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) AS column_name
+    FROM cells WHERE line_no = 1 GROUP BY feed, file_name, column_name
+), filled AS (
+    SELECT feed, column_name, cell,
+        max({_NEEDED_TYPE_SQL}) OVER (PARTITION BY feed, column_name) AS need
+    FROM cells JOIN headers USING (feed, file_name, place) WHERE line_no <> 1 AND cell <> ''
+)
+SELECT feed, column_name,
+    ['int', 'bigint', 'double', 'string'][coalesce(max(need), 4)] AS column_type,
+    any_value(row_count) AS row_count, count(cell) AS filled_values,
+    count(DISTINCT TRY_CAST(cell AS BIGINT)) FILTER (need < 3)
+        + count(DISTINCT TRY_CAST(cell AS DOUBLE)) FILTER (need = 3)
+        + count(DISTINCT cell) FILTER (need = 4) AS distinct_values
+FROM (SELECT DISTINCT feed, column_name FROM headers)
+JOIN (SELECT feed, count(*) FILTER (line_no <> 1) AS row_count FROM lines GROUP BY feed)
+    USING (feed)
+LEFT JOIN filled USING (feed, column_name)
+GROUP BY feed, column_name"""
+
+
 def feed_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each file's header and field counts before feeds are merged by position."""
     return check_layout(load(spark, data_dir, "feed_lines"))
@@ -140,15 +182,11 @@ REJECTED_LINES_SQL = "\nUNION ALL".join(map(_rejected_lines_sql, BATCH_FEEDS))
 def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load result files as they land over three daily runs, and total the table per file."""
     workspace = Workspace.create(spark)
-    landed = landed_folder(spark, data_dir, "results")
-    inbox = folders.create(spark, workspace.path("inbox"))
-    name = workspace.table_name("loaded_results")
-    files = folders.names_in(spark, landed)
-    half = len(files) // 2
-    for lot in (files[:half], files[half:], []):
-        for file in lot:
-            folders.move(spark, f"{landed}/{file}", f"{inbox}/{file}")
-        load_new_results(spark, inbox, Target.under(workspace.path("results")), name)
+    inbox, name = workspace.path("inbox"), workspace.table_name("loaded_results")
+    target = Target.under(workspace.path("results"))
+    for _ in land_in_lots(spark, data_dir, "results", inbox):
+        load_new_results(spark, inbox, target, name)
+    load_new_results(spark, inbox, target, name)
     totals = [F.count("*").alias("loaded_rows"), conversion_count(), total_spend()]
     return snapshot(spark, name).groupBy("file_name").agg(*totals)
 

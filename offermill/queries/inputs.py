@@ -1,6 +1,9 @@
 """The tables of a data folder, and the SQL building blocks that describe them."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from offermill.operators.feeds import merge_tagged
@@ -49,6 +52,14 @@ def landed_folder(spark: SparkSession, data_dir: str, feed: str) -> str:
     return restore_feeds(load(spark, data_dir, "feed_lines"), root, [feed])[feed]
 
 
+def land_in_lots(spark: SparkSession, data_dir: str, feed: str, inbox: str) -> Iterator[None]:
+    """Restore a feed's files in two lots, to ``<inbox>/<lot>/feed=<feed>``; yield after each."""
+    lines = load(spark, data_dir, "feed_lines")
+    for lot in range(2):
+        restore_feeds(lines.where(F.crc32("file_name") % 2 == lot), f"{inbox}/{lot}", [feed])
+        yield
+
+
 def money_sql(amount: str) -> str:
     """SQL that rounds a double to money."""
     return f"TRY_CAST(round({amount}) AS DECIMAL(10, 0))"

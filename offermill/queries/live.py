@@ -17,12 +17,16 @@ from offermill.operators.feeds import merge_feeds
 from offermill.operators.joins import find_hot_keys
 from offermill.plans import live
 from offermill.plans.daily import FULL_REPORT
+from offermill.plans.intake import CheckedIntake
 from offermill.queries.inputs import (
     CURATED_WAVE_SQL,
     OFFER_COLUMNS_SQL,
     ROUNDED_STREAM_SQL,
+    SPLIT_LINES_SQL,
     average_sql,
     csv_rows_sql,
+    field_sql,
+    land_in_lots,
     landed_folder,
     load,
     load_history,
@@ -37,7 +41,8 @@ from offermill.sources.tables import read_table
 from offermill.sources.workspace import Workspace
 from offermill.streaming.replay import Replay
 from offermill.streaming.sinks import Target, run_to_end, running, snapshot
-from offermill.streaming.sources import LIVE_FILES, csv_stream, table_stream
+from offermill.streaming.sources import LIVE_FILES, csv_stream, line_stream, table_stream
+from offermill.streaming.transforms import StoredResults
 
 _WITHOUT_PAUSE = "0 seconds"
 
@@ -78,6 +83,36 @@ def stream_ingest_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 FINISHED_FILE_ROWS_SQL = csv_rows_sql(CURATED, "feed = 'stream' AND file_name LIKE 'part%'")
 
 
+def stream_checked_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check live lines as they arrive, across a restart, and account for those of every file."""
+    workspace = Workspace.create(spark)
+    inbox, intake = workspace.path("inbox"), CheckedIntake(Target.under(workspace.path("job")))
+    for _ in land_in_lots(spark, data_dir, "stream", inbox):
+        lines = line_stream(spark, inbox, f"*/*/{RESTORED_FILE}{LIVE_FILES}")
+        run_to_end(intake.start(lines, workspace.table_name("live")))
+    return intake.account(spark)
+
+
+def _file_accounts_sql() -> str:
+    values = {f.name: field_sql(f"fields[{at}]", f) for at, f in enumerate(CURATED, start=1)}
+    faults = [f"fields[{at}] <> '' AND {sql} ISNULL" for at, sql in enumerate(values.values(), 1)]
+    return f"""
+SELECT file_name, count(*) FILTER (class = 1) AS blank_lines,
+    count(*) FILTER (class = 2) AS wrong_width_lines,
+    count(*) FILTER (class = 3) AS bad_number_lines, count(*) FILTER (class = 4) AS accepted_rows,
+    count(*) FILTER (class = 4 AND {values["conversion"]} = 1) AS conversions,
+    (sum({values["spend"]}) FILTER (class = 4))::DECIMAL(20, 0) AS spend
+FROM (
+    SELECT *, CASE WHEN blank THEN 1 WHEN len(fields) <> {len(CURATED)} THEN 2
+        WHEN {" OR ".join(faults)} THEN 3 ELSE 4 END AS class
+    FROM ({SPLIT_LINES_SQL}) WHERE feed = 'stream' AND file_name LIKE 'part%'
+)
+GROUP BY file_name"""
+
+
+FILE_ACCOUNTS_SQL = _file_accounts_sql()
+
+
 def stream_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the live table across a stop and a restart, then restart once more with nothing new."""
     workspace = Workspace.create(spark)
@@ -156,7 +191,8 @@ FROM offer_stream GROUP BY delivery"""
 
 def stream_clean_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep resent rows and variant spellings out of the live table."""
-    return _replay_to_table(_load_live(spark, data_dir), live.start_clean_table)
+    offers = _load_live(spark, data_dir)
+    return _replay_to_table(offers, live.start_clean_table, find_hot_keys(offers, ["customer"]))
 
 
 CLEAN_LIVE_ROWS_SQL = f"""
@@ -171,10 +207,12 @@ def stream_curate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     target, name = Target.under(workspace.path("job")), workspace.table_name("campaigns")
     web, app, results = load_wave(spark, data_dir)
     hot = find_hot_keys(merge_feeds(web, app), ["customer"])
+    place = workspace.path("results"), workspace.table_name("results")
+    stored = StoredResults.prepare(results, hot, *place)
     replays = Replay(web, workspace.path("web")), Replay(app, workspace.path("app"))
     for _ in zip(*(replay.lots(2) for replay in replays)):
         streams = [replay.stream() for replay in replays]
-        run_to_end(live.start_curation(*streams, results, target, name, hot))
+        run_to_end(live.start_curation(*streams, stored, target, name))
     return snapshot(spark, name)
 
 

@@ -15,10 +15,13 @@ from offermill.operators.joins import lookup_join
 from offermill.schemas import FEEDS
 from offermill.session import shuffle_partitions
 from offermill.sources import folders
+from offermill.sources.csv_files import read_lines
 from offermill.sources.workspace import freeze
 
-# A restored file is the folder ``file_name=<name>``, holding one or more parts.
+# A restored file is the folder ``file_name=<name>.parts``. Without the ending, Spark would rename
+# the folder of an empty name and pass over that of a name like ``a._COPYING_``.
 RESTORED_FILE = "file_name="
+_RESTORED_ENDING = ".parts"
 
 _PART = ("feed", "file_name", "part")
 _LEAST_PART_LINES = 20_000
@@ -37,7 +40,8 @@ def restore_feeds(
     One file may hold a large share of all lines, so files are cut into parts that different tasks
     write, each opening with its file's header. Spark takes the first *non-blank* line for the
     header; ``fill_headers`` gives files with a blank or missing line 1 the feed's standard header,
-    so that their first data line is not lost.
+    so that their first data line is not lost. Lines end in CRLF, so that a carriage return at the
+    end of a line's own text survives.
     """
     lines_per_part = lines_per_part or _even_part_size(lines)
     standard_header = F.coalesce(
@@ -54,34 +58,39 @@ def restore_feeds(
     headers = _part_headers(
         placed.where(standard_header.isNotNull()), standard_header if fill_headers else F.lit("")
     )
+    text = F.col("line_text")
     (
         placed.where("is_data")
         .unionByName(headers)
         .repartition(*_PART)
         .withColumn("file_name", _encode_name(F.col("file_name")))
         .sortWithinPartitions(*_PART, "is_data", "line_no")
-        .select(*_PART, _keep_visible(F.col("line_text")))
+        .select(*_PART, F.when(standard_header.isNull(), text).otherwise(_keep_visible(text)))
         .write.partitionBy(*_PART)
-        .text(root)
+        .text(root, lineSep="\r\n")
     )
     return {feed: folders.create(lines.sparkSession, f"{root}/feed={feed}") for feed in feeds}
 
 
 def archive_feeds(spark: SparkSession, feed_folders: Mapping[str, str]) -> DataFrame:
-    """Read every line of every file in the feeds' folders, numbered from 1 within its file.
+    """Read every line of every file in the feeds' folders, numbered from 1 within its file."""
+    return numbered_lines(spark, feed_folders).drop("path")
+
+
+def numbered_lines(spark: SparkSession, feed_folders: Mapping[str, str]) -> DataFrame:
+    """The rows of ``archive_feeds`` with the ``path`` of their file.
 
     Large files are read in splits by many tasks. Each numbers its own lines, and only the line
     count of each split is exchanged to shift those numbers into place. The parts of a restored
     file are each numbered from 1.
     """
-    reader = spark.read.option("recursiveFileLookup", True)
     scans = [
-        reader.text(folder).select(
+        read_lines(spark.read, folder, header=False).select(
             F.lit(feed).alias("feed"),
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
+            "line_text",
         )
         for feed, folder in feed_folders.items()
     ]
@@ -94,15 +103,15 @@ def archive_feeds(spark: SparkSession, feed_folders: Mapping[str, str]) -> DataF
         .withColumn("shift", lines_through - F.col("last_position"))
         .withColumn("file_name", landed_file_name(F.col("path")))
     )
-    return lookup_join(text, splits, ["feed", "path", "split"]).select(
-        "feed", "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    line_no = (F.col("position") + F.col("shift")).alias("line_no")
+    shifted = lookup_join(text, splits, ["feed", "path", "split"])
+    return shifted.select("feed", "file_name", line_no, "line_text", "path")
 
 
 def landed_file_name(path: Column) -> Column:
     """The name of the landed or restored file that a ``_metadata.file_path`` belongs to."""
     marker = f"/{RESTORED_FILE}"
-    restored = F.substring_index(F.substring_index(path, marker, -1), "/", 1)
+    restored = F.substring_index(F.substring_index(path, marker, -1), f"{_RESTORED_ENDING}/", 1)
     landed = F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B"))
     return F.url_decode(
         F.when(path.contains(marker), F.translate(restored, "~", "%")).otherwise(landed)
@@ -130,7 +139,8 @@ def _part_headers(placed: DataFrame, fallback: Column) -> DataFrame:
 
 def _encode_name(name: Column) -> Column:
     """Percent-encode with ``~`` for ``%``, which every file system and URI leaves alone."""
-    return F.translate(F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A")), "%", "~")
+    encoded = F.translate(F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A")), "%", "~")
+    return F.concat(encoded, F.lit(_RESTORED_ENDING))
 
 
 def _keep_visible(line: Column) -> Column:

@@ -4,20 +4,16 @@ import posixpath
 import uuid
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
-from offermill.functions.parsing import parse_field
+from offermill.functions.parsing import is_blank, parse_field, split_fields
 from offermill.sources import folders
 
-# Feeds have one record per line. Within quotes \" is a quote; any other backslash is plain text.
-FEED_DIALECT = {
-    "quote": '"',
-    "escape": "\\",
-    "charToEscapeQuoteEscaping": "\0",
-    "recursiveFileLookup": True,
-}
+# Only the CSV source can skip headers. Given noncharacters to look for, it leaves lines whole.
+_WHOLE_LINES = {"sep": "\uffff\ufffe", "quote": "\ufdd0", "header": True}
 
 # Written files double their quotes (RFC 4180) and keep outer spaces, so any text survives.
 _WRITTEN_DIALECT = {
@@ -38,9 +34,27 @@ def as_text(schema: StructType) -> StructType:
     return StructType([StructField(name, StringType()) for name in schema.names])
 
 
-def typed_columns(schema: StructType) -> list[Column]:
-    """Expressions that convert the text columns of ``as_text(schema)`` to their declared types."""
-    return [parse_field(F.col(field.name), field.dataType).alias(field.name) for field in schema]
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str, header: bool) -> DataFrame:
+    """The ``line_text`` of every line under a path, as a batch or a stream.
+
+    A line ends at LF or CRLF; a carriage return anywhere else is text. With ``header``, each
+    file's first visible line is skipped, and so are all lines without a visible character.
+    """
+    reader = reader.options(lineSep="\n", recursiveFileLookup=True)
+    lines = reader.csv(path, "value string", **_WHOLE_LINES) if header else reader.text(path)
+    line = F.col("value")
+    ended = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return lines.select(ended.alias("line_text"))
+
+
+def parse_lines(lines: DataFrame, schema: StructType, sep: str = ",") -> DataFrame:
+    """Replace each non-blank ``line_text`` by its fields, as ``read_feed`` describes."""
+    filled = lines.where(~is_blank(F.col("line_text")))
+    # The explode keeps the optimizer from splitting a line again for every field.
+    split = filled.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text"), sep))))
+    texts = [F.nullif(F.get("fields", at), F.lit("")) for at in range(len(schema))]
+    typed = [parse_field(text, f.dataType).alias(f.name) for text, f in zip(texts, schema)]
+    return split.select(*lines.drop("line_text").columns, *typed)
 
 
 def read_feed(
@@ -52,8 +66,7 @@ def read_feed(
     extra fields dropped. An empty, missing or unparsable field becomes null and leaves the rest of
     its line intact. Text is not trimmed. Pass ``as_text(schema)`` to see fields as written.
     """
-    text = spark.read.options(**FEED_DIALECT).csv(folder, as_text(schema), sep=sep, header=header)
-    return text.select(typed_columns(schema))
+    return parse_lines(read_lines(spark.read, folder, header), schema, sep)
 
 
 def write_csv(

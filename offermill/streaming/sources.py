@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from offermill.schemas import CURATED
 from offermill.sources.archive import landed_file_name
-from offermill.sources.csv_files import FEED_DIALECT, as_text, typed_columns
+from offermill.sources.csv_files import parse_lines, read_lines
 
 # Finished live files have names like this; an upload in progress has another prefix.
 LIVE_FILES = "part*"
@@ -25,15 +25,27 @@ def csv_stream(
     max_files: int | None = 1,
     header: bool = False,
     with_file_name: bool = False,
+    sep: str = ",",
 ) -> DataFrame:
     """Watch a folder for CSV files, or those matching a glob, and parse them like ``read_feed``.
 
     Each trigger takes ``max_files`` files or, if that is None, as many as keep all cores busy.
     """
-    reader = _file_reader(spark, max_files).options(**FEED_DIALECT)
-    text = reader.csv(f"{folder}/{pattern}" if pattern else folder, as_text(schema), header=header)
+    rows = parse_lines(line_stream(spark, folder, pattern, max_files, header), schema, sep)
+    return rows if with_file_name else rows.drop("file_name")
+
+
+def line_stream(
+    spark: SparkSession,
+    folder: str,
+    pattern: str | None = LIVE_FILES,
+    max_files: int | None = None,
+    header: bool = False,
+) -> DataFrame:
+    """The ``file_name`` and ``line_text`` of the lines that ``csv_stream`` would parse."""
+    path = f"{folder}/{pattern}" if pattern else folder
     file_name = landed_file_name(F.col("_metadata.file_path")).alias("file_name")
-    return text.select(*([file_name] if with_file_name else []), *typed_columns(schema))
+    return read_lines(_file_reader(spark, max_files), path, header).select(file_name, "line_text")
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

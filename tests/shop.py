@@ -204,6 +204,8 @@ class _Shop(random.Random):
                 "Part-blank-first.csv": "",
                 "_no-first-line.csv": None,
                 "upload-part-0.csv": "id,,x",
+                "part-3.csv._COPYING_": 'É,é,"a.`b",ID,id,_c6,',
+                "": header,
             }
             for name, first in first_lines.items():
                 rows += [] if first is None else [(name, feed, 1, first)]
@@ -212,6 +214,8 @@ class _Shop(random.Random):
             tidy = ",".join(["3000000000", "1", "2.5", *["7"] * (len(layout.schema) - 3)])
             numbered = {1: header, 2: tidy, 5_000_000: tidy}
             rows += [("007", feed, number, text) for number, text in numbered.items()]
+            returns = [header, '1,a\rb,"c\rd"', tidy + "\r", "\r", "\0,\t"]
+            rows += [("part-returns", feed, number, text) for number, text in enumerate(returns, 1)]
             rows.append(("part-one-line.csv", feed, 1, header))
         self.shuffle(rows)
         return rows

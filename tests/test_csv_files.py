@@ -7,13 +7,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from offermill.plans.load import load_strictly, read_inferred
+from offermill.plans.load import load_by_header, load_new_results, load_strictly, read_inferred
 from offermill.queries.ingest import csv_scan_inferred, ingest_web_feed
 from offermill.schemas import FEEDS, RESULT_FEED
 from offermill.session import small_frame
 from offermill.sources.archive import archive_feeds, restore_feeds
 from offermill.sources.csv_files import read_csv, read_feed, write_csv
 from offermill.sources.tables import read_table
+from offermill.streaming.sinks import Target, snapshot
 from tests.support import assert_same_rows, failing, spark_setting, write_lines
 
 LINES = "feed string, file_name string, line_no long, line_text string"
@@ -27,6 +28,33 @@ def test_a_bad_field_leaves_the_rest_of_its_line(spark, tmp_path):
     assert_same_rows(rows, [(1, None, 3), (2, None, None), (3, 1, None)])
 
 
+def test_odd_lines_give_one_row_each_in_batches_and_streams(spark, tmp_path):
+    # The corrupted lines are made up for the test.
+    lines = ["head\rer\r", "1,1,5\r", "2,0\r1,6", '3,"\r",7', "4,1,8" + ",x" * 21_000, "\r"]
+    expected = [(1, 1, 5), (2, None, 6), (3, None, 7), (4, 1, 8)]
+    folder = write_lines(tmp_path / "in" / "a.csv", *lines)
+    assert_same_rows(read_feed(spark, folder, RESULT_FEED), expected)
+    load_new_results(spark, folder, Target.under(f"{tmp_path}/job"), "odd_lines")
+    assert_same_rows(snapshot(spark, "odd_lines").drop("file_name"), expected)
+
+
+def test_files_of_unknown_layout_bind_by_their_own_headers(spark, tmp_path):
+    write_lines(tmp_path / "in/a.csv", "ID;price;;id", "1;-0.0;x;9;extra", "", "01;0")
+    write_lines(tmp_path / "in/older/a.csv", "price;a.b;id", '2.5;"p;q";3000000000')
+    folder = write_lines(tmp_path / "in/headless.csv", " ", "7;7")
+    assert_same_rows(
+        load_by_header(spark, folder, f"{tmp_path}/table", sep=";"),
+        [
+            ("_c2", "string", 3, 1, 1),
+            ("a.b", "string", 3, 1, 1),
+            ("id", "bigint", 3, 3, 2),
+            ("price", "double", 3, 3, 2),
+        ],
+    )
+    stored = [("x", None, 1, 0.0), (None, None, 1, 0.0), (None, "p;q", 3_000_000_000, 2.5)]
+    assert_same_rows(read_table(spark, f"{tmp_path}/table"), stored)
+
+
 def test_inferred_types_hold_every_value_of_every_file(spark, tmp_path):
     header = FEEDS["web"].header
     write_lines(tmp_path / "a.csv", header, "1,2024-01-02,5,0,1,Urban,0,Web,5,")

@@ -20,6 +20,7 @@ SQL_BY_QUERY = {
     ingest.ingest_web_feed: ingest.TYPED_WEB_ROWS_SQL,
     ingest.csv_scan_strings: ingest.APP_ROWS_AS_TEXT_SQL,
     ingest.csv_infer_schema: ingest.COLUMN_TYPES_SQL,
+    ingest.csv_load_by_header: ingest.HEADER_COLUMNS_SQL,
     ingest.feed_layout_check: ingest.FILE_LAYOUT_SQL,
     ingest.feed_quarantine: ingest.REJECTED_LINES_SQL,
     ingest.incremental_file_load: ingest.RESULT_FILE_TOTALS_SQL,
@@ -73,6 +74,7 @@ SQL_BY_QUERY = {
     evaluation.gains_by_decile: evaluation.DECILE_GAINS_SQL,
     evaluation.score_calibration: evaluation.SCORE_BANDS_SQL,
     live.stream_ingest_to_table: live.FINISHED_FILE_ROWS_SQL,
+    live.stream_checked_intake: live.FILE_ACCOUNTS_SQL,
     live.stream_restart_resume: live.LIVE_ROWS_SQL,
     live.stream_row_count: live.LIVE_ROW_COUNT_SQL,
     live.stream_campaign_counts: live.LIVE_CAMPAIGN_COUNTS_SQL,

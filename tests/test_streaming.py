@@ -7,17 +7,21 @@ from os import utime
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
+from offermill.operators.feeds import FeedError
+from offermill.operators.upsert import CORRECTION_KEY, CORRECTION_ORDER
 from offermill.plans import live
-from offermill.plans.load import load_new_results
+from offermill.plans.intake import QUARANTINE, CheckedIntake
+from offermill.plans.load import correct_results, load_new_results
 from offermill.queries.inputs import load
 from offermill.queries.live import stream_campaign_counts
 from offermill.session import small_frame
-from offermill.sources.tables import versions
+from offermill.sources import folders
+from offermill.sources.tables import TableWriter, read_table, register_table, versions
 from offermill.streaming import transforms
 from offermill.streaming.keyed_table import KeyedTable
 from offermill.streaming.replay import Replay
 from offermill.streaming.sinks import Target, run_to_end, snapshot
-from offermill.streaming.sources import csv_stream
+from offermill.streaming.sources import csv_stream, line_stream
 from tests.support import assert_same_rows, failing, write_lines
 
 
@@ -90,7 +94,7 @@ def test_a_trigger_that_fails_after_writing_is_replayed_without_harm(
     assert_same_rows(read(spark, target.path), batch_version(offers))
 
 
-@pytest.mark.parametrize(("rewrite_share", "stored_versions"), [(0.1, 7), (100, 4)])
+@pytest.mark.parametrize(("rewrite_share", "stored_versions"), [(0.1, 4), (100, 1)])
 def test_a_keyed_table_reads_the_same_whether_or_not_it_was_rewritten(
     spark, tmp_path, rewrite_share, stored_versions
 ):
@@ -102,10 +106,79 @@ def test_a_keyed_table_reads_the_same_whether_or_not_it_was_rewritten(
         table.upsert(batch)
     with pytest.raises(PySparkException, match="made-up failure"):
         table.upsert(failing(batch))
-    assert_same_rows(table.read(spark).drop("at"), [(1, None), (None, "kept"), (3, "inserted")])
+    current = read_table(spark, table.path).drop("at")
+    assert_same_rows(current, [(1, None), (None, "kept"), (3, "inserted")])
     assert len(list(versions(spark, table.path))) == stored_versions
 
 
+def test_every_reader_and_writer_sees_a_keyed_table_whole(spark, tmp_path):
+    def corrections(customers, number):
+        return spark.range(customers).selectExpr(
+            "id AS customer_id",
+            "timestamp_ntz'2025-01-01' AS reported_at",
+            f"{number}L AS correction_id",
+            "1 AS conversion",
+            "decimal(5) AS spend",
+        )
+
+    path = str(tmp_path)
+    table = KeyedTable(path, CORRECTION_KEY, CORRECTION_ORDER)
+    table.upsert(corrections(100_000, 1))
+    table.upsert(corrections(10, 2))
+    assert len(list(versions(spark, path))) == 1
+    assert read_table(spark, path).count() == 100_000
+    with pytest.raises(ValueError, match="live changes"):
+        register_table(spark, "would_be_stale", path)
+
+    correct_results(corrections(3, 3), path)
+    table.upsert(corrections(1, 4))
+    counts = live.read_current_results(spark, path).groupBy("correction_id").count()
+    assert_same_rows(counts, [(1, 99_990), (2, 7), (3, 2), (4, 1)])
+
+
+def test_a_running_writer_never_lists_its_earlier_versions(spark, tmp_path, monkeypatch):
+    summary, keyed = TableWriter(f"{tmp_path}/a"), KeyedTable(f"{tmp_path}/b", ["id"], ["at"])
+    rows, listed, names_in = spark.range(2).selectExpr("id", "1 AS at"), set(), folders.names_in
+
+    def noting(session, folder, *pattern):
+        listed.add(folder)
+        return names_in(session, folder, *pattern)
+
+    for _ in range(3):
+        summary.write(rows)
+        keyed.upsert(rows)
+        monkeypatch.setattr(folders, "names_in", noting)
+    assert not listed & {summary.path, keyed.path}
+
+
+@pytest.mark.parametrize("sep", [",", "\t"])
+def test_the_intake_accounts_for_every_line_despite_a_failure(spark, tmp_path, monkeypatch, sep):
+    # The corrupted lines are made up for the test.
+    bad = [line("n/a"), line(3) + ",", ",,"]
+    texts = [text.replace(",", sep) for text in [line(1), line(1), "," * 10, " ", *bad]]
+    folder = write_lines(tmp_path / "in" / "part-0", *texts)
+    intake, name = CheckedIntake(Target.under(f"{tmp_path}/job")), f"checked_{ord(sep)}"
+    move = folders.move
+
+    def move_and_fail(*arguments):
+        move(*arguments)
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(folders, "move", move_and_fail)
+        run_to_end(intake.start(line_stream(spark, folder), name, sep))
+    write_lines(tmp_path / "in" / "part-1", "")
+    run_to_end(intake.start(line_stream(spark, folder), name, sep))
+
+    expected = [("part-0", 1, 2, 1, 3, 2, 40), ("part-1", 1, 0, 0, 0, 0, None)]
+    assert_same_rows(intake.account(spark), expected)
+    assert_same_rows(snapshot(spark, name).select("customer"), [(1,), (1,), (None,)])
+    assert_same_rows(intake.read(spark, QUARANTINE).select("line_text"), zip(texts[-3:]))
+    snapshot(spark, name).write.parquet(f"{intake.target.path}/rows/stray")
+    with pytest.raises(FeedError, match="part-0"):
+        intake.account(spark)
+
+
 def test_corrections_replayed_from_the_start_leave_the_table_unchanged(spark, odd_dir, tmp_path):
     corrections, path = load(spark, odd_dir, "late_results"), str(tmp_path / "table")
     seen = []
