@@ -12,23 +12,41 @@ from offermill.ml.model import LARGE_FOREST, ForestSettings, PurchaseModel
 from offermill.operators.curation import curate
 from offermill.operators.layout import check_layout, infer_column_types
 from offermill.plans.daily import DailyLocations, refresh_report, run_day
+from offermill.plans.intake import CheckedIntake
 from offermill.plans.live import start_live_table
-from offermill.plans.load import correct_results, load_strictly, merge_wave, publish_csv_wave
-from offermill.plans.modelling import run_experiment, score_to_table, train_and_save
+from offermill.plans.load import (
+    correct_results,
+    load_by_header,
+    load_strictly,
+    merge_wave,
+    publish_csv_wave,
+)
+from offermill.plans.modelling import (
+    refresh_model,
+    run_experiment,
+    score_to_table,
+    score_with_best_run,
+    train_and_save,
+)
 from offermill.queries import queries_by_name
 from offermill.session import get_session
 from offermill.sources.archive import archive_feeds
 from offermill.sources.tables import read_table, write_table
 from offermill.streaming.sinks import Target, run_to_end
-from offermill.streaming.sources import csv_stream
+from offermill.streaming.sources import csv_stream, line_stream
 
 
-def check(spark: SparkSession, web: str, app: str, results: str, out: str) -> None:
+def check(spark: SparkSession, web: str, app: str, results: str, out: str, sep: str = ",") -> None:
     """Check three folders of CSV files: layout, column types, good rows and quarantined lines."""
     lines = archive_feeds(spark, {"web": web, "app": app, "results": results})
-    write_table(check_layout(lines), f"{out}/layout")
-    write_table(infer_column_types(lines), f"{out}/column_types")
-    load_strictly(lines, out)
+    write_table(check_layout(lines, sep), f"{out}/layout")
+    write_table(infer_column_types(lines, sep), f"{out}/column_types")
+    load_strictly(lines, out, sep)
+
+
+def ingest(spark: SparkSession, folder: str, table: str, sep: str = ",") -> None:
+    """Store CSV files of any layout as a table, with names from headers and inferred types."""
+    load_by_header(spark, folder, table, sep).show(truncate=60)
 
 
 def load(
@@ -98,14 +116,39 @@ def score(spark: SparkSession, model: str, offers: str, out: str) -> None:
     score_to_table(read_table(spark, offers), PurchaseModel.load(spark, model), out)
 
 
+def best(spark: SparkSession, log: str, offers: str, out: str) -> None:
+    """Score a table of offers with the model of the best run in the experiment log."""
+    score_with_best_run(read_table(spark, offers), ExperimentLog(spark, log), out)
+
+
+def refresh(spark: SparkSession, history: str, wave: str, model: str) -> None:
+    """Retrain with a curated wave, and replace a saved model if the new one does better."""
+    refresh_model(read_table(spark, history), read_table(spark, wave), model)
+
+
 def stream(
-    spark: SparkSession, folder: str, out: str, name: str, interval: str = "", max_files: int = 1
+    spark: SparkSession,
+    folder: str,
+    out: str,
+    name: str,
+    interval: str = "",
+    max_files: int = 1,
+    sep: str = ",",
 ) -> None:
     """Append live CSV files to a table; without an interval, stop once all files are in."""
-    offers = csv_stream(spark, folder, max_files=max_files)
+    offers = csv_stream(spark, folder, max_files=max_files, sep=sep)
     run_to_end(start_live_table(offers, Target.under(out, interval or None), name))
 
 
+def intake(
+    spark: SparkSession, folder: str, out: str, name: str, interval: str = "", sep: str = ","
+) -> None:
+    """Like stream, but quarantine bad lines and account for the lines of every file."""
+    job = CheckedIntake(Target.under(out, interval or None))
+    run_to_end(job.start(line_stream(spark, folder), name, sep))
+    job.account(spark).show(truncate=60)
+
+
 def query(spark: SparkSession, name: str, data_dir: str, out: str = "") -> None:
     """Run a ready-made query, such as spend_by_channel, and show or store its result."""
     known = queries_by_name()
@@ -118,7 +161,11 @@ def query(spark: SparkSession, name: str, data_dir: str, out: str = "") -> None:
         rows.show(truncate=60)
 
 
-_COMMANDS = (check, load, merge, correct, report, daily, train, experiment, score, stream, query)
+_COMMANDS = (
+    *(check, ingest, load, merge, correct, report, daily),
+    *(train, experiment, score, best, refresh),
+    *(stream, intake, query),
+)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -9,8 +9,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offermill.functions.measures import is_labelled
+from offermill.functions.measures import is_labelled, offer_count
 from offermill.functions.ratios import ratio, whole_quotient, wide
+from offermill.functions.search import with_count_below
 from offermill.operators.cumulative import cumulative_histogram
 from offermill.operators.joins import lookup_join
 
@@ -19,6 +20,7 @@ DECISION_THRESHOLD = 0.5
 BY_MODEL = ("model_name",)
 
 _CLASSES = ("positives", "negatives")
+_SKETCH_MERGERS = 256
 
 
 def labelled_scores(
@@ -72,17 +74,19 @@ def approximate_auc(
 
     Scores are grouped between each model's own quantiles, so the bound holds however they are
     distributed. A score equal to a quantile may be very common and is a group by itself.
+    The scan tasks' sketches are merged in two steps, so that no task receives all of them.
     """
     shares = F.lit(np.arange(1, groups + 1) / groups)
-    quantiles = F.percentile_approx("score", shares, 2 * groups)
-    edges = labelled.groupBy(*by).agg(F.array_distinct(quantiles).alias("edges"))
+    rough = (
+        labelled.withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy(*by, "merger")
+        .agg(F.percentile_approx("score", shares, 2 * groups).alias("edges"), offer_count())
+        .select(*by, "offers", F.explode("edges").alias("edge"))
+    )
+    quantiles = F.sort_array(F.array_distinct(F.percentile("edge", shares, F.col("offers"))))
+    edges = rough.groupBy(*by).agg(quantiles.alias("edges"))
     placed = lookup_join(labelled.select(*by, "score", *_CLASSES), edges, by)
-    # Binary search for the number of edges below the score.
-    below = F.col("below")
-    placed = placed.withColumn("below", F.lit(0))
-    for stride in (2**bit for bit in reversed(range(groups.bit_length()))):
-        passed = F.get("edges", below + (stride - 1)) < F.col("score")
-        placed = placed.withColumn("below", F.when(passed, below + stride).otherwise(below))
+    placed, below = with_count_below(placed, "below", "edges", "score", groups), F.col("below")
     on_edge = F.get("edges", below).eqNullSafe(F.col("score")).alias("on_edge")
     from_best = Window.partitionBy(*by).orderBy(F.desc("below"), F.desc("on_edge"))
     return (

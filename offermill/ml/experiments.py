@@ -23,6 +23,8 @@ FINISHED = "FINISHED"
 # Report column, and the key under which runs log it.
 TAG_KEYS = {"domain_tag": "domain", "predict_tag": "predict"}
 PARAMETER_KEYS = {"num_trees": "numTrees", "max_depth": "maxDepth", "max_bins": "maxBins"}
+# The tag that says where a run's model is saved.
+MODEL_TAG = "offermill.model"
 
 
 def utc_now() -> datetime:
@@ -50,17 +52,22 @@ class ExperimentLog:
         metrics.write.parquet(f"{self.folder}/metrics", mode="append")
         runs.write.parquet(f"{self.folder}/runs", mode="append")
 
+    def artifact_path(self, run_id: int, name: str) -> str:
+        """Where a run keeps something that it made, such as its model."""
+        return folders.qualified(self.spark, f"{self.folder}/artifacts/{run_id}/{name}")
+
     def record(
         self,
+        run_id: int,
         experiment: str,
         started_at: datetime,
         tags: Mapping[str, object],
         params: Mapping[str, object],
         metrics: Mapping[str, float | None],
         status: str = FINISHED,
-    ) -> int:
-        """Add one run that has just ended, leaving out undefined metrics; returns its id."""
-        run_id, ended_at = self._unused_id(), utc_now()
+    ) -> None:
+        """Add one run that has just ended, leaving out undefined metrics."""
+        ended_at = utc_now()
         run = (run_id, experiment, status, started_at, ended_at, _entries(tags), _entries(params))
         values = [
             (run_id, name, value, 0, ended_at)
@@ -71,9 +78,9 @@ class ExperimentLog:
             small_frame(self.spark, [run], RUNS_SCHEMA),
             small_frame(self.spark, values, METRICS_SCHEMA),
         )
-        return run_id
 
-    def _unused_id(self) -> int:
+    def unused_id(self) -> int:
+        """The id for the next run."""
         # Metrics count too: those of a run that was never recorded must not be inherited.
         used = self.runs().select("run_id").union(self.metrics().select("run_id"))
         return (used.agg(F.max("run_id")).first()[0] or 0) + 1
@@ -106,6 +113,17 @@ def best_runs(runs: DataFrame, metrics: DataFrame) -> DataFrame:
     )
 
 
+def ranked_models(runs: DataFrame, metrics: DataFrame) -> DataFrame:
+    """The finished runs that saved a ``model``, highest ``auc`` first; ties go to the earliest."""
+    saved = runs.withColumn("model", _first_value("tags", MODEL_TAG))
+    saved = saved.where((F.col("status") == FINISHED) & F.col("model").isNotNull())
+    return (
+        _with_latest_auc(saved, metrics, "left")
+        .orderBy(F.desc("auc"), "started_at", "run_id")
+        .select("run_id", *PARAMETER_KEYS, "auc", "model")
+    )
+
+
 def parameter_effects(runs: DataFrame, metrics: DataFrame) -> DataFrame:
     """The ``auc`` that finished runs reached with each combination of forest parameters."""
     return (

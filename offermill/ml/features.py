@@ -1,255 +1,247 @@
 """The model's feature stages: bin, index, one-hot encode, assemble and scale.
 
-The fitted stages are Spark ML's own and are saved as an ordinary ``PipelineModel``. Its estimators
-take no weights and each make their own pass, so the statistics are gathered here instead, from
-counted profiles.
+Spark ML's own stages hold all categories in the memory of one process, take no weights and each
+make their own pass. These are fitted on counted profiles, and keep the categories in a table.
 """
 
-import math
-from collections import defaultdict
+import json
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
-from decimal import Decimal
-from functools import cached_property
-from itertools import pairwise
-from typing import NamedTuple, TypeVar
-
-from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import (
-    Bucketizer,
-    MinMaxScaler,
-    MinMaxScalerModel,
-    OneHotEncoder,
-    SQLTransformer,
-    StringIndexerModel,
-    VectorAssembler,
-)
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import asdict, dataclass
+from typing import NamedTuple
+
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from offermill.ml.profiles import SPEND, answer_by_profile, spend_step
-from offermill.operators.cumulative import Quantiles, exact_quantiles
+from offermill.ml.profiles import ALL_FEATURES, SPEND, FeatureSet, answer_by_profile, count_true
+from offermill.operators.cumulative import exact_quantiles, running_totals
 from offermill.operators.feeds import cast_money
+from offermill.operators.joins import equi_join, fits_broadcast, lookup_join
 from offermill.operators.segments import totals_by_segment
-from offermill.schemas import CATEGORY_COLUMNS
 from offermill.session import small_frame
+from offermill.sources import folders
 from offermill.sources.tables import current_location, new_version
 from offermill.sources.workspace import freeze
 
 SPEND_BIN = "previous_spend_binned"
-SPEND_BINS = 5
 FEATURES = "features"
 
-# Every category is a vector entry that every task must know; a forest cannot use more than this.
-MAX_CATEGORIES = 200_000
-
-_UNSCALED = "_unscaled"
-
-Stage = TypeVar("Stage", bound=Transformer)
+# What an entry that never varied in training is scaled to.
+_MIDDLE = 0.5
+_VOCABULARY = "label string, slot int, offers long"
 
 
 class Slot(NamedTuple):
-    """What one vector entry stands for. The scaled amount has no category."""
+    """What one vector entry stands for. A scaled number has no category."""
 
     feature: str
     category: str | None
 
 
-def bin_previous_spend(offers: DataFrame, bins: int = SPEND_BINS) -> DataFrame:
+def bin_previous_spend(offers: DataFrame, bins: int = ALL_FEATURES.bins) -> DataFrame:
     """Each distinct previous spend with its ``row_count`` and its quantile bin, from 0."""
     amounts = freeze(offers.groupBy(SPEND).agg(F.count("*").alias("row_count")))
-    binner = _binner(exact_quantiles(amounts, SPEND, bins, "row_count").cuts)
-    return binner.transform(amounts).withColumn(SPEND_BIN, F.col(SPEND_BIN).cast("int"))
+    return amounts.withColumn(SPEND_BIN, _bin(SPEND, _cuts(amounts, SPEND, bins, "row_count")))
+
+
+@dataclass(frozen=True)
+class Statistics:
+    """The few numbers that fitting yields besides the vocabulary."""
+
+    cuts: Mapping[str, Sequence[float]]
+    ranges: Mapping[str, Sequence[float | None]]
+    offers: int
+    width: int
+    constant_slots: Sequence[int]
+    small_vocabulary: bool
 
 
 @dataclass(frozen=True)
 class FeatureStages:
-    """Fitted stages that turn an offer into the scaled amount followed by indicators."""
+    """Fitted stages that turn an offer into its scaled numbers followed by indicators.
+
+    ``vocabulary`` gives each known ``label``, written ``feature=category``, its vector ``slot``:
+    feature after feature, the commonest category first.
+    """
 
-    stages: Sequence[Transformer]
+    features: FeatureSet
+    statistics: Statistics
+    vocabulary: DataFrame
 
     @classmethod
-    def fit(cls, profiles: DataFrame, bins: int | None = SPEND_BINS) -> "FeatureStages":
-        """Fit all stages on training profiles; ``bins=None`` leaves the amount's bins out."""
-        stages, counts = [], {}
-        if bins:
-            quantiles = exact_quantiles(profiles, SPEND, bins, "offers")
-            stages.append(_binner(quantiles.cuts))
-            counts[SPEND_BIN] = _bin_counts(quantiles)
-        lowest, highest, offers = profiles.agg(F.min(SPEND), F.max(SPEND), F.sum("offers")).first()
-        if not offers:
-            return cls([*stages, _assembler([SPEND], FEATURES)])
-        counts |= _category_counts(profiles)
-        counts = {feature: _commonest_first(found) for feature, found in counts.items() if found}
-        stages += _encoding_stages(counts) if counts else []
-        stages.append(_assembler([SPEND, *_working("vector", counts)], _UNSCALED))
-        # An indicator ranges from 0 to 1, unless every offer sets it.
-        indicators = [(count // offers, 1) for found in counts.values() for count in found.values()]
-        scaler = _scaler(profiles.sparkSession, [(lowest, highest), *indicators])
-        return cls([*Pipeline(stages=stages).fit(profiles).stages, scaler])
+    def fit(cls, profiles: DataFrame, features: FeatureSet = ALL_FEATURES) -> "FeatureStages":
+        """Fit all stages on training profiles."""
+        cuts = {n: _cuts(profiles, n, features.bins, "offers") for n in features.binned.values()}
+        extremes = [F.array(F.min(n), F.max(n)).cast("array<double>") for n in features.numeric]
+        offers, *ranges = profiles.agg(F.zeroifnull(F.sum("offers")), *extremes).first()
+        vocabulary = _vocabulary(profiles.withColumns(_bins(features, cuts)), features)
+        # A feature has at most one category that every offer is in, which bounds this list.
+        constant = F.collect_list(F.when(F.col("offers") == offers, F.col("slot")))
+        indicators, constant_slots = vocabulary.agg(F.count("*"), constant).first()
+        statistics = Statistics(
+            cuts,
+            dict(zip(features.numeric, ranges)),
+            offers,
+            len(features.numeric) + indicators,
+            constant_slots,
+            fits_broadcast(vocabulary),
+        )
+        return cls(features, statistics, vocabulary)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureStages":
         """Load the stages last saved under a path."""
-        return cls(PipelineModel.load(current_location(spark, path)).stages)
+        folder = current_location(spark, path)
+        features, statistics = json.loads(folders.read_text(spark, f"{folder}/stages.json"))
+        vocabulary = spark.read.schema(_VOCABULARY).parquet(f"{folder}/vocabulary")
+        return cls(FeatureSet(**features), Statistics(**statistics), vocabulary)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the stages as a new version under a path."""
         with new_version(spark, path) as folder:
-            PipelineModel(list(self.stages)).save(folder)
+            self.write(folder)
+
+    def write(self, folder: str) -> None:
+        """Write the stages into a folder that has none yet."""
+        self.vocabulary.write.parquet(f"{folder}/vocabulary")
+        described = json.dumps([asdict(self.features), asdict(self.statistics)])
+        folders.write_text(self.vocabulary.sparkSession, f"{folder}/stages.json", described)
 
     def transform(self, offers: DataFrame) -> DataFrame:
-        """Add ``features``, the amount's bin and ``known_categories``. Works on streams too.
+        """Add the bins, ``known_categories`` and the sparse ``features``. Works on streams too.
 
-        Null and unseen categories set no indicator. A null amount becomes a NaN entry.
+        Null and unseen categories set no indicator. A null number becomes a NaN entry.
         """
-        known = [
-            (F.col(f"_index_{feature}") < len(categories)).cast("int")
-            for feature, categories in self.categories.items()
-            if feature != SPEND_BIN
-        ]
-        binned = [F.col(SPEND_BIN).cast("int")] if self._stage(Bucketizer) else []
-        transformed = PipelineModel(list(self.stages)).transform(offers)
-        return transformed.select(
-            *offers.columns, *binned, sum(known, F.lit(0)).alias("known_categories"), FEATURES
+        numbers = [F.coalesce(number, F.lit(float("nan"))) for number in self._numbers()]
+        number_slots = F.lit(list(range(len(numbers)))).cast("array<int>")
+        parts = F.struct(
+            F.lit(0).alias("type"),
+            F.lit(self.statistics.width).alias("size"),
+            F.concat(number_slots, "_slots").alias("indices"),
+            F.concat(F.array(*numbers), F.transform("_slots", self._indicator)).alias("values"),
         )
+        # Reading it from JSON is the one way that SQL offers to make a sparse vector.
+        holder = StructType([StructField(FEATURES, VectorUDT())])
+        vector = F.from_json(F.to_json(F.struct(parts.alias(FEATURES))), holder)[FEATURES]
+        return self._indexed(offers).withColumn(FEATURES, vector).drop("_slots")
 
     def tabulate(self, offers: DataFrame) -> DataFrame:
-        """``transform`` for the raw offers that have an amount, with ``features`` as a plain array.
+        """``transform`` for the complete raw offers, with ``features`` as a plain array.
 
-        Its parts are also given as ``scaled_spend`` and ``scaled_indicators``. The indicators
-        depend only on bin and categories, so the stages run once per such combination.
+        Its parts are also given as ``scaled_numbers`` and ``scaled_indicators``. Indicators depend
+        only on bins and categories, so they are made once per such combination. Stages that were
+        fitted on nothing have no indicators, and no range to scale by, so their numbers are null.
         """
+        first, width = len(self.features.numeric), self.statistics.width
 
         def indicators(profiles: DataFrame) -> DataFrame:
-            rest = F.slice(vector_to_array(FEATURES), 2, len(self.slots))
-            return self.transform(profiles).withColumn("scaled_indicators", rest).drop(FEATURES)
+            entries = F.transform(
+                F.slice(F.sequence(F.lit(first), F.lit(width)), 1, width - first),
+                lambda slot: F.array_contains("_slots", slot).cast("int") * self._indicator(slot),
+            )
+            return self._indexed(profiles).withColumn("scaled_indicators", entries).drop("_slots")
 
-        # Stages fitted on nothing have no range to scale by.
-        priced = cast_money(offers).where(F.col(SPEND).isNotNull() & F.lit(not self.is_empty))
-        lowest, span = self._spend_range
-        scaled = (F.col(SPEND).cast("double") - lowest) / span if span else F.lit(0.5)
+        complete = cast_money(offers).where(self.features.is_complete())
         return (
-            answer_by_profile(priced, spend_step(self.cuts), indicators)
-            .withColumn("scaled_spend", scaled)
-            .withColumn(FEATURES, F.array_prepend("scaled_indicators", F.col("scaled_spend")))
+            answer_by_profile(complete, self.features, self.steps({}), indicators)
+            .withColumn("scaled_numbers", F.array(*self._numbers()).cast("array<double>"))
+            .withColumn(FEATURES, F.concat("scaled_numbers", "scaled_indicators"))
         )
 
+    def steps(self, thresholds: Mapping[int, Iterable[float]]) -> dict[str, Column]:
+        """Per numeric feature, a column that changes only at its cuts and its slot's thresholds."""
+        steps = {}
+        for slot, (name, scaled) in enumerate(zip(self.features.numeric, self._numbers())):
+            passed = count_true(scaled > threshold for threshold in thresholds.get(slot, ()))
+            steps[f"_step_{name}"] = _bin(name, self.statistics.cuts.get(name, ())) + passed
+        return steps
+
     @property
     def is_empty(self) -> bool:
-        """Whether there were no rows to fit on, in which case amounts pass through unscaled."""
-        return self._stage(MinMaxScalerModel) is None
-
-    @cached_property
-    def categories(self) -> dict[str, list[str]]:
-        """Each feature's known categories as text, in vector order."""
-        indexer = self._stage(StringIndexerModel)
-        categories = defaultdict(list)
-        for labels in indexer.labelsArray if indexer else []:
-            for label in labels:
-                feature, category = label.split("=", 1)
-                categories[feature].append(category)
-        return dict(categories)
+        """Whether there was nothing to fit on."""
+        return not (self.statistics.offers and self.statistics.width)
+
+    def categories(self, feature: str) -> DataFrame:
+        """Each known ``category`` of a feature, as text, with its ``slot``."""
+        own = self.vocabulary.where(F.col("label").startswith(f"{feature}="))
+        return own.select(F.substr("label", F.lit(len(feature) + 2)).alias("category"), "slot")
+
+    def describe(self, slots: Iterable[int]) -> dict[int, Slot]:
+        """The meaning of the given vector entries, and of all numeric ones."""
+        asked = self.vocabulary.where(F.col("slot").isin(sorted(set(slots)))).collect()
+        numbers = {slot: Slot(name, None) for slot, name in enumerate(self.features.numeric)}
+        return numbers | {row.slot: Slot(*row.label.split("=", 1)) for row in asked}
+
+    def first_whole_above(self, feature: str, scaled: float) -> int:
+        """The smallest whole value of a numeric feature that exceeds a threshold once scaled."""
+        lowest, highest = self.statistics.ranges[feature]
+        nearest = round(lowest + scaled * (highest - lowest))
+        # A threshold can fall right on a value, so this repeats the scaling's own arithmetic.
+        return nearest if (nearest - lowest) / (highest - lowest) > scaled else nearest + 1
+
+    def _numbers(self) -> list[Column]:
+        return [_scaled(name, *self.statistics.ranges[name]) for name in self.features.numeric]
+
+    def _indicator(self, slot: Column) -> Column:
+        return F.when(slot.isin(list(self.statistics.constant_slots)), _MIDDLE).otherwise(1.0)
+
+    def _indexed(self, offers: DataFrame) -> DataFrame:
+        """Add the bins, ``known_categories`` and ``_slots``, the indicators that are not 0."""
+        bins, small = _bins(self.features, self.statistics.cuts), self.statistics.small_vocabulary
+        rows = offers.withColumns(bins)
+        slots = {name: f"_slot_{name}" for name in (*bins, *self.features.categorical)}
+        for name, slot in slots.items():
+            rows = rows.withColumn("_label", _label(F.lit(name), F.col(name)))
+            lookup = self.vocabulary.select("label", "slot").toDF("_label", slot)
+            if rows.isStreaming and not small:
+                rows = equi_join(rows, lookup, ["_label"])
+            else:
+                rows = lookup_join(rows, lookup, ["_label"], small)
+        known = count_true(F.col(slots[name]).isNotNull() for name in self.features.categorical)
+        filled = F.array(*slots.values(), *map(F.lit, self.statistics.constant_slots))
+        return rows.select(
+            *offers.columns,
+            *bins,
+            known.alias("known_categories"),
+            F.sort_array(F.array_except(filled, F.lit([None]).cast("array<int>"))).alias("_slots"),
+        )
 
-    @property
-    def slots(self) -> list[Slot]:
-        """The meaning of each vector entry."""
-        indicators = [Slot(name, text) for name, texts in self.categories.items() for text in texts]
-        return [Slot(SPEND, None), *indicators]
 
-    @property
-    def cuts(self) -> list[int]:
-        """The amounts at which a new bin begins."""
-        binner = self._stage(Bucketizer)
-        return [math.ceil(split) for split in binner.getSplits()[1:-1]] if binner else []
-
-    def first_amount_above(self, scaled: float) -> int:
-        """The smallest whole amount whose scaled value exceeds a threshold."""
-        lowest, span = self._spend_range
-        nearest = round(lowest + scaled * span)
-        # A threshold can fall right on an amount, so this repeats the scaler's own arithmetic.
-        return nearest if (nearest - lowest) * (1 / span) > scaled else nearest + 1
-
-    @cached_property
-    def _spend_range(self) -> tuple[float, float]:
-        """The lowest fitted amount and its distance from the highest."""
-        scaler = self._stage(MinMaxScalerModel)
-        if scaler is None:
-            return 0.0, 0.0
-        lowest = float(scaler.originalMin[0])
-        return lowest, float(scaler.originalMax[0]) - lowest
-
-    def _stage(self, kind: type[Stage]) -> Stage | None:
-        return next((stage for stage in self.stages if isinstance(stage, kind)), None)
-
-
-def _binner(cuts: Sequence[Decimal]) -> Bucketizer:
-    inner = sorted({float(cut) for cut in cuts}) or [0.0]
-    return Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol=SPEND, outputCol=SPEND_BIN)
-
-
-def _bin_counts(quantiles: Quantiles) -> dict[str, int]:
-    starts = [quantiles.rows_below[cut] for cut in sorted(set(quantiles.cuts))]
-    bounds = pairwise([0, *starts, quantiles.rows])
-    return {str(number): end - start for number, (start, end) in enumerate(bounds) if end > start}
-
-
-def _category_counts(profiles: DataFrame) -> dict[str, dict[str, int]]:
-    totals = totals_by_segment(profiles, CATEGORY_COLUMNS, [F.sum("offers").alias("offers")])
-    segments = totals.dropna(subset="segment").take(MAX_CATEGORIES + 1)
-    if len(segments) > MAX_CATEGORIES:
-        raise ValueError(f"over {MAX_CATEGORIES} categories: clean free text before encoding it")
-    counts = {feature: {} for feature in CATEGORY_COLUMNS}
-    for feature, category, offers in segments:
-        counts[feature][category] = offers
-    return counts
-
-
-def _commonest_first(counts: Mapping[str, int]) -> dict[str, int]:
-    return dict(sorted(counts.items(), key=lambda item: (-item[1], item[0])))
-
-
-def _encoding_stages(categories: Mapping[str, Iterable[str]]) -> list:
-    """Label, index and encode. Labels are ``feature=category``: the encoder rejects empty ones."""
-    values = {name: f"int({name})" if name == SPEND_BIN else name for name in categories}
-    labels = ", ".join(f"'{name}=' || string({values[name]}) AS _label_{name}" for name in values)
-    labeller = SQLTransformer(statement=f"SELECT *, {labels} FROM __THIS__")
-    # The encoder drops the last index, which is the indexer's spare for null and unseen values.
-    encoder = OneHotEncoder(
-        inputCols=_working("index", categories), outputCols=_working("vector", categories)
-    )
-    return [labeller, _indexer(categories), encoder]
-
-
-def _indexer(categories: Mapping[str, Iterable[str]]) -> StringIndexerModel:
-    """Like ``from_arrays_of_labels``, which pads lists of unequal length with null labels."""
-    gateway = SparkSession.active().sparkContext._gateway
-    string = gateway.jvm.java.lang.String
-    arrays = gateway.new_array(string, len(categories), 0)
-    for position, (feature, texts) in enumerate(categories.items()):
-        labels = [f"{feature}={text}" for text in texts]
-        arrays[position] = StringIndexerModel._new_java_array(labels, string)
-    return (
-        StringIndexerModel(gateway.jvm.org.apache.spark.ml.feature.StringIndexerModel(arrays))
-        .setInputCols(_working("label", categories))
-        .setOutputCols(_working("index", categories))
-        .setHandleInvalid("keep")
-    )
+def _cuts(rows: DataFrame, column: str, bins: int, weight: str) -> list[float]:
+    return sorted({float(cut) for cut in exact_quantiles(rows, column, bins, weight).cuts})
 
 
-def _assembler(columns: list[str], output: str) -> VectorAssembler:
-    return VectorAssembler(inputCols=columns, outputCol=output, handleInvalid="keep")
+def _bin(column: str, cuts: Sequence[float]) -> Column:
+    value = F.col(column).cast("double")
+    return F.when(value.isNotNull(), count_true(value >= cut for cut in cuts))
 
 
-def _scaler(spark: SparkSession, ranges: Sequence[tuple]) -> MinMaxScalerModel:
-    """The scaler for known ranges, fitted on the vector of minima and the vector of maxima."""
-    extremes = [([float(end) for end in ends],) for ends in zip(*ranges)]
-    vectors = small_frame(spark, extremes, "ends array<double>").select(
-        array_to_vector("ends").alias(_UNSCALED)
-    )
-    return MinMaxScaler(inputCol=_UNSCALED, outputCol=FEATURES).fit(vectors)
+def _bins(features: FeatureSet, cuts: Mapping[str, Sequence[float]]) -> dict[str, Column]:
+    return {binned: _bin(name, cuts[name]) for binned, name in features.binned.items()}
+
 
+def _scaled(column: str, lowest: float | None, highest: float | None) -> Column:
+    if lowest == highest:
+        return F.lit(None if lowest is None else _MIDDLE).cast("double")
+    return (F.col(column).cast("double") - lowest) / (highest - lowest)
 
-def _working(kind: str, features: Iterable[str]) -> list[str]:
-    return [f"_{kind}_{feature}" for feature in features]
+
+def _label(feature: Column, category: Column) -> Column:
+    return F.concat(feature, F.lit("="), category.cast("string"))
+
+
+def _vocabulary(binned_profiles: DataFrame, features: FeatureSet) -> DataFrame:
+    indexed = [*features.binned, *features.categorical]
+    if not indexed:
+        return small_frame(binned_profiles.sparkSession, [], _VOCABULARY)
+    totals = totals_by_segment(binned_profiles, indexed, [F.sum("offers").alias("offers")])
+    place = F.array_position(F.lit(indexed), F.col("dimension"))
+    known = totals.dropna(subset="segment").withColumns({"place": place, "slots": F.lit(1)})
+    return freeze(
+        running_totals(known, [], ["place", F.desc("offers"), "segment"], ["slots"]).select(
+            _label(F.col("dimension"), F.col("segment")).alias("label"),
+            (F.col("slots_through") + (len(features.numeric) - 1)).cast("int").alias("slot"),
+            "offers",
+        )
+    )

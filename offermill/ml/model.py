@@ -1,21 +1,22 @@
 """A trained purchase model: scoring, explaining, saving and loading."""
 
-import re
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offermill.ml.evaluation import DECISION_THRESHOLD
-from offermill.ml.features import SPEND_BIN, FeatureStages
-from offermill.ml.profiles import FEATURE_COLUMNS, SPEND, answer_by_profile, spend_step
+from offermill.ml.features import FeatureStages
+from offermill.ml.profiles import FeatureSet, answer_by_profile, stand_ins
+from offermill.ml.trees import Leaf, read_leaves
 from offermill.operators.feeds import cast_money
 from offermill.session import over_all_cores
+from offermill.sources import folders
 from offermill.sources.tables import current_location, new_version
 
 _UNDECIDED = 0.5
@@ -50,30 +51,42 @@ class PurchaseModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PurchaseModel":
         """Load the model last saved under a path."""
-        stages = PipelineModel.load(current_location(spark, path)).stages
-        if isinstance(stages[-1], RandomForestClassificationModel):
-            return cls(FeatureStages(stages[:-1]), stages[-1])
-        return cls(FeatureStages(stages), None)
+        folder = current_location(spark, path)
+        features = FeatureStages.load(spark, folder)
+        if not folders.exists(spark, f"{folder}/forest"):
+            return cls(features, None)
+        return cls(features, RandomForestClassificationModel.load(f"{folder}/forest"))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Save features and forest as one ``PipelineModel``, in a new version under a path."""
-        stages = [*self.features.stages, *([self.forest] if self.forest else [])]
+        """Save features and forest together, as a new version under a path."""
         with new_version(spark, path) as folder:
-            PipelineModel(stages).save(folder)
+            self.features.write(folder)
+            if self.forest:
+                self.forest.save(f"{folder}/forest")
+
+    @property
+    def inputs(self) -> FeatureSet:
+        """The columns that the model reads."""
+        return self.features.features
+
+    @cached_property
+    def leaves(self) -> list[Leaf]:
+        """The leaves of all trees."""
+        return read_leaves(self.forest) if self.forest else []
 
     def score_each(self, offers: DataFrame) -> DataFrame:
         """Run every row through the model, as a stream must. Amounts must already be money.
 
-        Adds the amount's bin, ``probability`` and ``prediction``; all null without an amount.
+        Adds the bins, ``probability`` and ``prediction``; the last two null if a number is missing.
         """
         rows = self.features.transform(offers)
         probability = F.lit(_UNDECIDED)
         if self.forest:
             rows = self.forest.transform(rows)
             probability = vector_to_array(F.col(self.forest.getProbabilityCol()))[1]
-        probability = F.when(F.col(SPEND).isNotNull(), probability).alias("probability")
+        probability = F.when(self.inputs.is_complete(), probability).alias("probability")
         prediction = (F.col("probability") > DECISION_THRESHOLD).cast("int")
-        return rows.select(*offers.columns, SPEND_BIN, probability).withColumn(
+        return rows.select(*offers.columns, *self.inputs.binned, probability).withColumn(
             "prediction", prediction
         )
 
@@ -82,39 +95,48 @@ class PurchaseModel:
 
         The model can tell only some thousands of offers apart. Each of those is scored once.
         """
-        return answer_by_profile(cast_money(offers), self._spend_step, self.score_each)
+        return answer_by_profile(cast_money(offers), self.inputs, self._steps, self.score_each)
 
     def best_discounts(self, offers: DataFrame) -> DataFrame:
         """Add ``shown_probability``, and the known campaign that would convert best with its
         probability. Ties go to the smaller discount.
         """
-        return answer_by_profile(cast_money(offers), self._spend_step, self._try_every_campaign)
+        return answer_by_profile(cast_money(offers), self.inputs, self._steps, self._try_campaigns)
 
     def merge_alike(self, profiles: DataFrame) -> DataFrame:
         """Add up the ``offers`` of profiles whose amounts the model cannot tell apart."""
-        others = [column for column in profiles.columns if column != "offers"]
-        stepped = profiles.withColumn(SPEND, self._spend_step)
-        return stepped.groupBy(others).agg(F.sum("offers").alias("offers"))
+        return stand_ins(profiles, self.inputs, self._steps).drop(*self._steps)
 
     def importances(self) -> dict[str, float]:
         """Each source column's share of the forest's reduction in Gini impurity."""
-        shares = dict.fromkeys(FEATURE_COLUMNS, 0.0)
+        shares = dict.fromkeys(self.inputs.columns, 0.0)
         if self.forest:
-            for slot, share in zip(self.features.slots, self.forest.featureImportances.toArray()):
-                shares[SPEND if slot.feature == SPEND_BIN else slot.feature] += float(share)
+            by_slot = self.forest.featureImportances
+            for slot, (feature, _) in sorted(self.features.describe(self._thresholds).items()):
+                shares[self.inputs.binned.get(feature, feature)] += float(by_slot[slot])
         return shares
 
     @cached_property
-    def _spend_step(self) -> Column:
-        """One stand-in for all whole amounts between neighbouring bin cuts and tree splits."""
-        trees = self.forest.toDebugString if self.forest else ""
-        thresholds = set(re.findall(r"\(feature 0 <= (\S+)\)", trees))
-        splits = {self.features.first_amount_above(float(text)) for text in thresholds}
-        return spend_step([*splits, *self.features.cuts])
-
-    def _try_every_campaign(self, profiles: DataFrame) -> DataFrame:
-        known = [int(text) for text in self.features.categories.get("campaign", [])]
-        candidates = F.lit(known).cast("array<int>")
+    def _thresholds(self) -> dict[int, set[float]]:
+        """The vector slots that the forest tests, and the values that it compares them with."""
+        thresholds = defaultdict(set)
+        for split in {split for leaf in self.leaves for split in leaf.path}:
+            thresholds[split.slot].add(split.threshold)
+        return dict(thresholds)
+
+    @cached_property
+    def _steps(self) -> dict[str, Column]:
+        return self.features.steps(self._thresholds)
+
+    def _rival_campaigns(self) -> list[int]:
+        """The campaigns that the forest tests, and the smallest of the others, which all tie."""
+        tested_slot = F.when(F.col("slot").isin(list(self._thresholds)), F.col("slot"))
+        alike = self.features.categories("campaign").groupBy(tested_slot)
+        smallest = alike.agg(F.min(F.col("category").cast("int")))
+        return [campaign for _, campaign in smallest.collect()]
+
+    def _try_campaigns(self, profiles: DataFrame) -> DataFrame:
+        candidates = F.lit(self._rival_campaigns()).cast("array<int>")
         audience = [column for column in profiles.columns if column != "campaign"]
         shown_or_candidate = F.array_append(candidates, F.col("campaign"))
         trials = profiles.withColumn("campaign", F.explode(shown_or_candidate))

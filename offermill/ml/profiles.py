@@ -1,10 +1,14 @@
-"""Profiles: the distinct combinations of feature values among offers.
+"""The model's input columns, and profiles: the distinct combinations of their values.
 
-Profiles stop growing long before the table does. Fitting on counted profiles reads the table once
-instead of once per stage, and answering once per profile turns per-row model work into a lookup.
+Profiles stop growing long before the table does. Fitting the features on counted profiles reads the
+table once instead of once per stage, and answering once per profile turns per-row model work into
+a lookup.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,35 +20,77 @@ from offermill.session import over_all_cores
 from offermill.sources.workspace import freeze
 
 SPEND = "previous_spend"
-FEATURE_COLUMNS = (SPEND, *CATEGORY_COLUMNS)
 
-_STEP = "_spend_step"
 
+@dataclass(frozen=True)
+class FeatureSet:
+    """The columns that a model sees. Each numeric one is also cut into ``bins`` quantile bins."""
 
-def count_profiles(offers: DataFrame, *other_columns: str) -> DataFrame:
-    """The profiles that have an amount, frozen, with the number of ``offers`` behind each."""
-    priced = offers.where(F.col(SPEND).isNotNull())
-    return freeze(priced.groupBy(*FEATURE_COLUMNS, *other_columns).agg(offer_count()))
+    numeric: Sequence[str] = (SPEND,)
+    categorical: Sequence[str] = CATEGORY_COLUMNS
+    bins: int | None = 5
 
+    def __post_init__(self) -> None:
+        if not self.columns or len(set(self.columns)) < len(self.columns):
+            raise ValueError("name at least one feature column, and each only once")
 
-def spend_step(starts: Iterable[int]) -> Column:
-    """One stand-in amount for all whole amounts from each start up to the next."""
-    starts = sorted(set(starts)) or [0]
-    step = F.when(F.col(SPEND) < starts[0], starts[0] - 1)
-    for start in reversed(starts):
-        step = step.when(F.col(SPEND) >= start, start)
-    return step.cast("long")
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The numeric columns, then the categorical ones."""
+        return (*self.numeric, *self.categorical)
+
+    @property
+    def binned(self) -> dict[str, str]:
+        """For each column of bin numbers, the numeric column that it is made from."""
+        return {f"{name}_binned": name for name in self.numeric if self.bins}
+
+    def without(self, column: str) -> "FeatureSet":
+        """The same features, less one column and its bins."""
+        numeric = tuple(name for name in self.numeric if name != column)
+        categorical = tuple(name for name in self.categorical if name != column)
+        return replace(self, numeric=numeric, categorical=categorical)
+
+    def is_complete(self) -> Column:
+        """Whether a row has all numeric features. Categories may be null."""
+        return reduce(and_, (F.col(name).isNotNull() for name in self.numeric), F.lit(True))
+
+
+ALL_FEATURES = FeatureSet()
+FEATURE_COLUMNS = ALL_FEATURES.columns
+
+
+def count_profiles(
+    offers: DataFrame, *other_columns: str, features: FeatureSet = ALL_FEATURES
+) -> DataFrame:
+    """The complete profiles, frozen, with the number of ``offers`` behind each."""
+    complete = offers.where(features.is_complete())
+    return freeze(complete.groupBy(*features.columns, *other_columns).agg(offer_count()))
+
+
+def count_true(conditions: Iterable[Column]) -> Column:
+    """How many conditions hold; null if one of them is."""
+    return sum((condition.cast("int") for condition in conditions), F.lit(0))
 
 
 def answer_by_profile(
-    offers: DataFrame, step: Column, answer: Callable[[DataFrame], DataFrame]
+    offers: DataFrame,
+    features: FeatureSet,
+    steps: dict[str, Column],
+    answer: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Give every offer the columns that ``answer`` adds to its profile.
 
-    ``answer`` sees each amount replaced by its ``step``, so it must treat a step's amounts alike.
+    ``answer`` sees one stand-in for all numbers with equal ``steps``, so it must treat those alike.
     """
-    keys = [_STEP, *CATEGORY_COLUMNS]
-    stepped = offers.withColumn(_STEP, step)
-    profiles = over_all_cores(stepped.select(keys).distinct(), keys).withColumnRenamed(_STEP, SPEND)
-    answers = answer(profiles).withColumnRenamed(SPEND, _STEP)
-    return lookup_join(stepped, answers, keys).drop(_STEP)
+    keys = [*steps, *features.categorical]
+    profiles = stand_ins(offers.select(*features.columns), features, steps)
+    answers = answer(over_all_cores(profiles.drop("offers"), keys)).drop(*features.numeric)
+    return lookup_join(offers.withColumns(steps), answers, keys).drop(*steps)
+
+
+def stand_ins(rows: DataFrame, features: FeatureSet, steps: dict[str, Column]) -> DataFrame:
+    """Merge rows that differ only in numbers with equal ``steps``, adding up any ``offers``."""
+    others = [name for name in rows.columns if name not in ("offers", *features.numeric)]
+    offers = F.sum("offers" if "offers" in rows.columns else F.lit(1)).alias("offers")
+    smallest = [F.min(name).alias(name) for name in features.numeric]
+    return rows.withColumns(steps).groupBy(*steps, *others).agg(offers, *smallest)

@@ -1,10 +1,8 @@
 """The forest as readable rules: one SQL condition on the analysts' table for each leaf."""
 
 import math
-import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -12,30 +10,25 @@ from pyspark.sql import functions as F
 
 from offermill.functions.measures import is_conversion
 from offermill.functions.ratios import ratio
-from offermill.ml.features import SPEND_BIN, FeatureStages
+from offermill.ml.features import SPEND_BIN
 from offermill.ml.model import PurchaseModel
-from offermill.ml.profiles import FEATURE_COLUMNS, SPEND
+from offermill.ml.profiles import SPEND
+from offermill.ml.trees import Split
 from offermill.schemas import CURATED
 from offermill.session import small_frame
 
-_BRANCH = re.compile(r"( +)(If|Else) \(feature (\d+) (?:<=|>) (\S+)\)")
-_LEAF = re.compile(r" +Predict: (\d)")
 _RULES_SCHEMA = "tree int, leaf int, rule string, prediction int, needs_amount boolean"
 _COUNTS = ["offers", "responses", "conversions"]
 
 
-class _Split(NamedTuple):
-    slot: int
-    threshold: float
-    above: bool
-
-
 def export_rules(model: PurchaseModel, history: DataFrame) -> DataFrame:
     """One row per leaf: its ``rule``, its ``prediction`` and how it fares on the whole history.
 
     ``history.where(rule)`` selects exactly the ``offers`` counted here, and ``reach`` is their
     share of the table. Offers are sent down the trees rather than tested against every rule.
     """
+    if list(model.inputs.numeric) != [SPEND]:
+        raise ValueError(f"rules can be written only if {SPEND} is the one numeric feature")
     rules = small_frame(history.sparkSession, list(_rules(model)), _RULES_SCHEMA)
     if model.forest:
         reached = rules.join(_leaf_totals(model, history), ["tree", "leaf"], "left")
@@ -52,7 +45,7 @@ def export_rules(model: PurchaseModel, history: DataFrame) -> DataFrame:
 
 
 def _leaf_totals(model: PurchaseModel, history: DataFrame) -> DataFrame:
-    offers = history.select(*FEATURE_COLUMNS, "conversion", F.lit(1).alias("offers"))
+    offers = history.select(*model.inputs.columns, "conversion", F.lit(1).alias("offers"))
     vectors = model.features.transform(model.merge_alike(offers))
     routed = model.forest.copy().setLeafCol("leaves").transform(vectors)
     return (
@@ -68,39 +61,29 @@ def _leaf_totals(model: PurchaseModel, history: DataFrame) -> DataFrame:
 
 
 def _rules(model: PurchaseModel) -> Iterator[tuple]:
-    """Walk the forest's printout, the only view of its nodes that PySpark offers."""
-    writer = _RuleWriter(model.features)
-    for tree_number, tree in enumerate(model.forest.trees if model.forest else []):
-        path: dict[int, _Split] = {}
-        leaf_number = 0
-        for line in tree.toDebugString.splitlines():
-            if branch := _BRANCH.fullmatch(line):
-                indent, word, slot, threshold = branch.groups()
-                path = {depth: split for depth, split in path.items() if depth < len(indent)}
-                path[len(indent)] = _Split(int(slot), float(threshold), above=word == "Else")
-            elif leaf := _LEAF.match(line):
-                on_amount = writer.amount_conditions(list(path.values()))
-                conditions = [*on_amount, *writer.category_conditions(list(path.values()))]
-                rule = " AND ".join(conditions) or "TRUE"
-                yield tree_number, leaf_number, rule, int(leaf[1]), bool(on_amount)
-                leaf_number += 1
+    writer = _RuleWriter(model)
+    for leaf in model.leaves:
+        on_amount = writer.amount_conditions(leaf.path)
+        rule = " AND ".join([*on_amount, *writer.category_conditions(leaf.path)]) or "TRUE"
+        yield leaf.tree, leaf.number, rule, leaf.prediction, bool(on_amount)
 
 
 class _RuleWriter:
     """Restates splits on scaled vector entries as conditions on the source columns."""
 
-    def __init__(self, features: FeatureStages):
-        self._slots = features.slots
-        self._bin_starts = [-math.inf, *features.cuts, math.inf]
-        self._first_amount_above = features.first_amount_above
+    def __init__(self, model: PurchaseModel):
+        self._features = model.features
+        self._slots = model.features.describe(s.slot for leaf in model.leaves for s in leaf.path)
+        cuts = model.features.statistics.cuts.get(SPEND, ())
+        self._bin_starts = [-math.inf, *map(math.ceil, cuts), math.inf]
 
-    def amount_conditions(self, path: Sequence[_Split]) -> list[str]:
+    def amount_conditions(self, path: Sequence[Split]) -> list[str]:
         """The range ``low <= amount < high`` that the path allows, less the bins it rules out."""
         low, high, gaps = -math.inf, math.inf, []
         for split in path:
             feature, category = self._slots[split.slot]
             if feature == SPEND:
-                start, end = self._first_amount_above(split.threshold), math.inf
+                start, end = self._features.first_whole_above(SPEND, split.threshold), math.inf
             elif feature == SPEND_BIN:
                 start, end = self._bin_starts[int(category) : int(category) + 2]
             else:
@@ -123,7 +106,7 @@ class _RuleWriter:
             ),
         ]
 
-    def category_conditions(self, path: Sequence[_Split]) -> list[str]:
+    def category_conditions(self, path: Sequence[Split]) -> list[str]:
         """Per column, the one value that the path requires or else the values it rules out."""
         required, excluded = {}, defaultdict(list)
         for split in path:

@@ -1,8 +1,8 @@
 """Training, validating and tuning the purchase model."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from statistics import fmean
 from typing import NamedTuple
 
@@ -12,13 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.functions.measures import is_labelled
-from offermill.functions.ratios import whole_quotient
 from offermill.ml.evaluation import labelled_scores, prediction_auc
 from offermill.ml.features import FEATURES, FeatureStages
 from offermill.ml.model import LARGE_FOREST, SMALL_FOREST, ForestSettings, PurchaseModel
-from offermill.ml.profiles import FEATURE_COLUMNS, SPEND, count_profiles
+from offermill.ml.profiles import ALL_FEATURES, FeatureSet, count_profiles
 from offermill.operators.sampling import (
+    KEEP_SHARES,
+    ROW_KEY,
     SEED,
+    TRAIN_SHARE,
     fold_number,
     in_balanced_sample,
     in_training,
@@ -32,9 +34,8 @@ log = logging.getLogger(__name__)
 LABEL = "conversion"
 SEARCH_GRID = tuple(ForestSettings(trees, depth, 10) for trees in (25, 30) for depth in (5, 10))
 
-# No training example may carry more than one part in this many of the total weight.
-_LEAST_EXAMPLES = 100_000
-_EXAMPLES_PER_TASK = 100_000
+_EXAMPLES_PER_RUN = 2_000
+_EXAMPLES_PER_TASK = 500_000
 _LEAST_TASKS = 8
 # Declaring both classes spares a pass over the data, and holds when only one of them occurs.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -47,20 +48,39 @@ class Validation(NamedTuple):
     auc_label: float | None
 
 
-def usable_offers(history: DataFrame, *kept: str) -> DataFrame:
+@dataclass(frozen=True)
+class Sampling:
+    """The share of the rows that trains, the share of each label that stays there, and the seed."""
+
+    train_share: float = TRAIN_SHARE
+    keep_shares: Mapping[int, float] = field(default_factory=KEEP_SHARES.copy)
+    seed: int = SEED
+
+    def is_kept(self) -> Column:
+        """Whether a keyed row survives class balancing."""
+        return in_balanced_sample(self.keep_shares, self.seed)
+
+    def side(self) -> Column:
+        """A keyed row's side: 'validation', 'train', or 'dropped' to balance the classes."""
+        held_out = ~in_training(self.train_share, self.seed)
+        return F.when(held_out, "validation").when(self.is_kept(), "train").otherwise("dropped")
+
+
+def usable_offers(history: DataFrame, *kept: str, features: FeatureSet = ALL_FEATURES) -> DataFrame:
     """The rows that the model can learn from, with features, label and any ``kept`` columns."""
-    usable = history.where(is_labelled() & F.col(SPEND).isNotNull())
-    return usable.select(*kept, *FEATURE_COLUMNS, LABEL)
+    usable = history.where(is_labelled() & features.is_complete())
+    return usable.select(*kept, *features.columns, LABEL)
 
 
-def assign_sides(usable: DataFrame, seed: int = SEED) -> DataFrame:
-    """Add ``side``: 'validation', 'train', or 'dropped' from training to balance the classes."""
-    side = (
-        F.when(~in_training(seed=seed), "validation")
-        .when(in_balanced_sample(seed=seed), "train")
-        .otherwise("dropped")
-    )
-    return with_row_keys(usable).select(*usable.columns, side.alias("side"))
+def assign_sides(
+    history: DataFrame,
+    *kept: str,
+    features: FeatureSet = ALL_FEATURES,
+    sampling: Sampling = Sampling(),
+) -> DataFrame:
+    """``usable_offers`` with their ``side``, which does not depend on the columns chosen."""
+    usable = usable_offers(with_row_keys(history), ROW_KEY, *kept, features=features)
+    return usable.withColumn("side", sampling.side()).drop(ROW_KEY)
 
 
 @dataclass(frozen=True)
@@ -68,13 +88,19 @@ class Holdout:
     """Labelled profiles divided into sides, so that several models can share one split."""
 
     profiles: DataFrame
+    features: FeatureSet = ALL_FEATURES
     seed: int = SEED
 
     @classmethod
-    def draw(cls, history: DataFrame, seed: int = SEED) -> "Holdout":
+    def draw(
+        cls,
+        history: DataFrame,
+        features: FeatureSet = ALL_FEATURES,
+        sampling: Sampling = Sampling(),
+    ) -> "Holdout":
         """Split and balance the usable rows of the analysts' table."""
-        sided = assign_sides(usable_offers(history), seed)
-        return cls(count_profiles(sided, LABEL, "side"), seed)
+        sided = assign_sides(history, features=features, sampling=sampling)
+        return cls(count_profiles(sided, LABEL, "side", features=features), features, sampling.seed)
 
     def side(self, name: str) -> DataFrame:
         """The profiles of one side."""
@@ -84,9 +110,9 @@ class Holdout:
         """The number of offers on each side."""
         return {"train": 0, "dropped": 0, "validation": 0} | _offers_by(self.profiles, "side")
 
-    def train(self, settings: ForestSettings) -> PurchaseModel:
-        """Fit features and a forest on the training side."""
-        return train_models(self.side("train"), [settings], self.seed)[0]
+    def train(self, settings: ForestSettings, features: FeatureSet | None = None) -> PurchaseModel:
+        """Fit a model on the training side, with all of the holdout's features or only some."""
+        return train_models(self.side("train"), [settings], self.seed, features or self.features)[0]
 
     def validate(self, model: PurchaseModel) -> Validation:
         """Evaluate a model on the validation side."""
@@ -94,20 +120,21 @@ class Holdout:
 
 
 def train_models(
-    profiles: DataFrame, settings: Sequence[ForestSettings], seed: int = SEED
+    profiles: DataFrame,
+    settings: Sequence[ForestSettings],
+    seed: int = SEED,
+    features: FeatureSet = ALL_FEATURES,
 ) -> list[PurchaseModel]:
     """Fit the features once on labelled profiles, then one forest for each of the settings."""
-    features = FeatureStages.fit(profiles)
-    if features.is_empty:
+    stages = FeatureStages.fit(profiles, features)
+    if stages.is_empty:
         log.warning("no rows to train on: the model will be undecided about every offer")
-        return [PurchaseModel(features, None) for _ in settings]
-    examples = features.transform(_weighted_examples(profiles)).select(
-        FEATURES, F.col(LABEL).alias(LABEL, metadata=_BINARY_LABEL), "weight"
-    )
+        return [PurchaseModel(stages, None) for _ in settings]
+    examples = training_examples(profiles, stages)
 
     def fit(setting: ForestSettings) -> PurchaseModel:
         # A copy has no training summary, which would drag the session into every scoring task.
-        return PurchaseModel(features, _forest(setting, seed).fit(examples).copy())
+        return PurchaseModel(stages, _forest(setting, seed).fit(examples).copy())
 
     try:
         examples.persist()
@@ -116,11 +143,35 @@ def train_models(
         examples.unpersist()
 
 
-def train_on_all(history: DataFrame, settings: ForestSettings, seed: int = SEED) -> PurchaseModel:
+def training_examples(profiles: DataFrame, stages: FeatureStages) -> DataFrame:
+    """One labelled vector per offer, at every size.
+
+    Offers travel as short runs of equal ones, which are encoded once and unfolded in their task.
+    Their placement depends only on the data, so the same seed grows the same forest on any cluster.
+    """
+    identity = [*stages.features.columns, LABEL, "first", "offers"]
+    firsts = F.sequence(F.lit(0), F.col("offers") - 1, F.lit(_EXAMPLES_PER_RUN))
+    runs = profiles.withColumn("first", F.explode(firsts)).select(identity)
+    tasks = max(_LEAST_TASKS, stages.statistics.offers // _EXAMPLES_PER_TASK)
+    length = F.least(F.col("offers") - F.col("first"), F.lit(_EXAMPLES_PER_RUN))
+    return (
+        stages.transform(runs.repartition(tasks, *identity))
+        .sortWithinPartitions(identity)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), length)))
+        .select(FEATURES, F.col(LABEL).alias(LABEL, metadata=_BINARY_LABEL))
+    )
+
+
+def train_on_all(
+    history: DataFrame,
+    settings: ForestSettings,
+    features: FeatureSet = ALL_FEATURES,
+    sampling: Sampling = Sampling(),
+) -> PurchaseModel:
     """Fit on a balanced sample of all usable rows, holding none out."""
-    usable = with_row_keys(usable_offers(history))
-    profiles = count_profiles(usable.where(in_balanced_sample(seed=seed)), LABEL)
-    return train_models(profiles, [settings], seed)[0]
+    balanced = usable_offers(with_row_keys(history).where(sampling.is_kept()), features=features)
+    profiles = count_profiles(balanced, LABEL, features=features)
+    return train_models(profiles, [settings], sampling.seed, features)[0]
 
 
 def validate(model: PurchaseModel, profiles: DataFrame) -> Validation:
@@ -148,7 +199,7 @@ def compare_settings(
     spark = holdout.profiles.sparkSession
     sizes = holdout.sizes()
     counts = (sum(sizes.values()), sizes["train"], sizes["validation"])
-    models = train_models(holdout.side("train"), settings, holdout.seed)
+    models = train_models(holdout.side("train"), settings, holdout.seed, holdout.features)
     results = run_concurrently(spark, holdout.validate, models)
     return small_frame(
         spark,
@@ -158,6 +209,24 @@ def compare_settings(
     )
 
 
+def ablate_features(holdout: Holdout, settings: ForestSettings = SMALL_FOREST) -> DataFrame:
+    """The validation area with all features, and its loss when each one is ``left_out``."""
+    spark, sizes = holdout.profiles.sparkSession, holdout.sizes()
+    counts = (sum(sizes.values()), sizes["train"], sizes["validation"])
+    rivals = {"none": holdout.features}
+    rivals |= {column: holdout.features.without(column) for column in holdout.features.columns}
+
+    def area(features: FeatureSet) -> float | None:
+        return holdout.validate(holdout.train(settings, features)).auc_score
+
+    areas = run_concurrently(spark, area, rivals.values())
+    return small_frame(
+        spark,
+        [(left_out, *counts, auc) for left_out, auc in zip(rivals, areas)],
+        "left_out string, usable_rows long, train_rows long, validation_rows long, auc double",
+    ).withColumn("auc_loss", F.lit(areas[0]).cast("double") - F.col("auc"))
+
+
 def search_settings(
     history: DataFrame,
     grid: Sequence[ForestSettings] = SEARCH_GRID,
@@ -170,7 +239,7 @@ def search_settings(
     folds while leaving the held-out one whole. Ties prefer less depth, then fewer trees.
     """
     spark = history.sparkSession
-    drawn = with_row_keys(usable_offers(history)).withColumns(
+    drawn = usable_offers(with_row_keys(history), ROW_KEY).withColumns(
         {"fold": fold_number(folds, seed), "kept": in_balanced_sample(seed=seed)}
     )
     profiles = count_profiles(drawn, LABEL, "fold", "kept")
@@ -204,29 +273,10 @@ def _offers_by(profiles: DataFrame, column: str) -> dict:
     return dict(profiles.groupBy(column).sum("offers").collect())
 
 
-def _weighted_examples(profiles: DataFrame) -> DataFrame:
-    """Training examples whose weights add up to the offers of each profile.
-
-    A small table gives one example per offer. In a large one equal offers share an example, which
-    keeps the forest's many passes short. A common profile still gets many examples, because each
-    tree's bootstrap takes or leaves an example whole. Their placement depends only on the data,
-    so the same seed grows the same forest on any cluster.
-    """
-    offers, distinct = profiles.agg(F.sum("offers"), F.count("*")).first()
-    shares = F.ceil(F.col("offers") / max(1, offers // _LEAST_EXAMPLES))
-    # Whole weights add up without error, in whichever order tasks finish.
-    weight = whole_quotient(F.col("offers") + F.col("share"), shares).alias("weight")
-    numbered = profiles.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
-    examples = numbered.select(*FEATURE_COLUMNS, LABEL, weight, "share")
-    tasks = max(_LEAST_TASKS, distinct // _EXAMPLES_PER_TASK)
-    return examples.repartition(tasks, *examples.columns).sortWithinPartitions(examples.columns)
-
-
 def _forest(settings: ForestSettings, seed: int) -> RandomForestClassifier:
     return RandomForestClassifier(
         featuresCol=FEATURES,
         labelCol=LABEL,
-        weightCol="weight",
         probabilityCol="_class_probabilities",
         rawPredictionCol="_class_votes",
         predictionCol="_likeliest_class",

@@ -26,6 +26,11 @@ def curate(web: DataFrame, app: DataFrame, results: DataFrame) -> DataFrame:
     return tidy(distinct_outcomes(merge_feeds(web, app), results))
 
 
+def distinct_offers(web: DataFrame, app: DataFrame) -> DataFrame:
+    """The offers that curation keeps: money rounded, and resent ones only once."""
+    return conform(merge_feeds(web, app), OFFER_FEED).distinct()
+
+
 def attach_results(offers: DataFrame, results: DataFrame) -> DataFrame:
     """Every offer with every result of its customer, or with nulls; money rounded, repeats kept.
 

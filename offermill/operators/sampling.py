@@ -1,12 +1,13 @@
-"""Random splits and samples that depend on the rows and the seed, and on nothing else.
+"""Random splits and samples that depend on the input and the seed, and on nothing else.
 
-``randomSplit`` and ``sampleBy`` change with the file layout and the size of the cluster. Here each
-row gets a key from its values and its number among identical rows, and all draws are hashes of
-that key. Copies of a row draw independently, and a recomputed partition draws as it did before.
+``randomSplit`` and ``sampleBy`` change with the size of the cluster. Here each row gets a key, and
+all draws are hashes of that key. Copies of a row draw independently, a recomputed partition draws
+as it did before, and jobs that select different columns of one table get the same sides.
 """
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,17 +42,32 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
 
 
 def with_row_keys(rows: DataFrame) -> DataFrame:
-    """The same rows with ``ROW_KEY``, which differs even between exact copies."""
-    copies = F.col("_copies")
+    """The same rows with ``ROW_KEY``, which differs even between exact copies.
+
+    Rows read from Parquet are keyed by their file and their position in it, which needs no shuffle.
+    Others have no lasting position and are keyed by value. Rows that have a key keep it.
+    """
+    if ROW_KEY in rows.columns:
+        return rows
+    try:
+        origin = rows.metadataColumn("_metadata")
+        # The partitions of a table reuse file names, so the size helps to tell files apart.
+        position = [origin[field] for field in ("file_name", "file_size", "row_index")]
+        return rows.withColumn(ROW_KEY, F.xxhash64(*position))
+    except AnalysisException:
+        return with_value_keys(rows)
+
+
+def with_value_keys(rows: DataFrame) -> DataFrame:
+    """Key rows by their values and copy number, so that draws survive a rewrite of the table.
+
+    This shuffles the rows. Pass the result to any function here in place of the plain rows.
+    """
     groups = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
-    few = groups.where(copies <= _COPIES_PER_BLOCK).select(
-        *rows.columns, F.explode(F.sequence(F.lit(1), copies)).alias(COPY)
-    )
-    many = repeat_rows(groups.where(copies > _COPIES_PER_BLOCK), "_copies")
     # The hash skips nulls, so without flags (1, null) and (null, 1) would share their draws.
     null_flags = [F.col(column).isNull() for column in rows.columns]
     key = F.xxhash64(*rows.columns, *null_flags, COPY)
-    return few.union(many).select(*rows.columns, key.alias(ROW_KEY))
+    return repeat_rows(groups, "_copies").select(*rows.columns, key.alias(ROW_KEY))
 
 
 def in_training(train_share: float = TRAIN_SHARE, seed: int = SEED) -> Column:
@@ -75,7 +91,7 @@ def fold_number(folds: int, seed: int = SEED) -> Column:
 def split_rows(rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``side``: 'train' or 'validation', drawn for each row."""
     side = _side(in_training(train_share, seed))
-    return with_row_keys(rows).select(*rows.columns, side)
+    return with_row_keys(rows).select("*", side).drop(ROW_KEY)
 
 
 def balance_classes(
@@ -86,22 +102,26 @@ def balance_classes(
 ) -> DataFrame:
     """Add ``kept``: whether the row is in a sample that takes the given share of each label."""
     kept = in_balanced_sample(keep_shares, seed, label).alias("kept")
-    return with_row_keys(rows).select(*rows.columns, kept)
+    return with_row_keys(rows).select("*", kept).drop(ROW_KEY)
 
 
-def split_customers(history: DataFrame, train_percent: int = 70, seed: int = SEED) -> DataFrame:
-    """Give each known customer one side, with their ``offers`` and ``conversions``.
+def customer_trains(train_percent: int = 70, seed: int = SEED) -> Column:
+    """Whether a row's customer is on the training side; null without a customer.
 
     The side comes from the MD5 digest of ``<seed>:<customer>``, so any system can repeat it and
     new rows never move a customer.
     """
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("customer").cast("string")))
-    percentile = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % 100
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % 100 < train_percent
+
+
+def split_customers(history: DataFrame, train_percent: int = 70, seed: int = SEED) -> DataFrame:
+    """Give each known customer one side, with their ``offers`` and ``conversions``."""
     return (
         history.where(F.col("customer").isNotNull())
         .groupBy("customer")
         .agg(offer_count(), conversion_count())
-        .select("customer", _side(percentile < train_percent), "offers", "conversions")
+        .select("customer", _side(customer_trains(train_percent, seed)), "offers", "conversions")
     )
 
 

@@ -2,28 +2,42 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offermill.functions.measures import offer_count
-from offermill.ml.experiments import PARAMETER_KEYS, ExperimentLog, utc_now
+from offermill.ml.experiments import (
+    MODEL_TAG,
+    PARAMETER_KEYS,
+    ExperimentLog,
+    ranked_models,
+    utc_now,
+)
 from offermill.ml.features import FEATURES, SPEND_BIN, FeatureStages
 from offermill.ml.model import LARGE_FOREST, SMALL_FOREST, ForestSettings, PurchaseModel
-from offermill.ml.profiles import FEATURE_COLUMNS, SPEND, count_profiles
+from offermill.ml.profiles import ALL_FEATURES, SPEND, FeatureSet, count_profiles
 from offermill.ml.training import (
     LABEL,
     Holdout,
+    Sampling,
     Validation,
     assign_sides,
-    train_models,
+    train_on_all,
     usable_offers,
-    validation_areas,
+    validate,
 )
 from offermill.operators.curation import fix_locations
-from offermill.operators.sampling import KEEP_SHARES
+from offermill.operators.sampling import (
+    KEEP_SHARES,
+    ROW_KEY,
+    customer_trains,
+    with_row_keys,
+    with_value_keys,
+)
+from offermill.session import run_concurrently
 from offermill.sources.tables import write_table
-from offermill.sources.workspace import freeze
 
 log = logging.getLogger(__name__)
 
@@ -31,18 +45,30 @@ log = logging.getLogger(__name__)
 RUN_TAGS = {"domain": "marketing", "predict": "probability of purchase"}
 
 
+class Refresh(NamedTuple):
+    """The holdout areas of both models, and whether the retrained one took over."""
+
+    serving_auc: float | None
+    retrained_auc: float | None
+    replaced: bool
+
+
 def train_and_validate(
-    history: DataFrame, settings: ForestSettings = SMALL_FOREST
-) -> tuple[DataFrame, Validation]:
-    """Every usable row with its ``side``, validation rows scored; and the validation areas."""
-    sided = freeze(assign_sides(usable_offers(history, "customer")))
-    training = count_profiles(sided.where(F.col("side") == "train"), LABEL)
-    (model,) = train_models(training, [settings])
+    history: DataFrame,
+    settings: ForestSettings = SMALL_FOREST,
+    features: FeatureSet = ALL_FEATURES,
+    sampling: Sampling = Sampling(),
+) -> tuple[DataFrame, PurchaseModel, Validation]:
+    """Every usable row with its ``side``, validation rows scored; the model; and its areas."""
+    holdout = Holdout.draw(history, features, sampling)
+    model = holdout.train(settings)
+    sided = assign_sides(history, "customer", features=features, sampling=sampling)
     held_out = F.col("side") == "validation"
-    scored = model.score(sided.where(held_out))
-    validation = validation_areas(scored, offers=F.lit(1))
-    log.info("%s has a validation AUC of %s", settings, validation.auc_label)
-    return scored.unionByName(sided.where(~held_out), allowMissingColumns=True), validation
+    steps = [lambda: holdout.validate(model), lambda: model.score(sided.where(held_out))]
+    validation, scored = run_concurrently(history.sparkSession, lambda step: step(), steps)
+    areas = [area and round(area, 2) for area in validation]
+    log.info("%s: validation AUC %s from probabilities, %s from predictions", settings, *areas)
+    return scored.unionByName(sided.where(~held_out), allowMissingColumns=True), model, validation
 
 
 def run_experiment(
@@ -52,17 +78,67 @@ def run_experiment(
     settings: ForestSettings = LARGE_FOREST,
     tags: Mapping[str, str] = RUN_TAGS,
 ) -> int:
-    """Train and validate as one tracked run, which is recorded even if it fails; returns its id."""
-    started_at = utc_now()
+    """Train and validate as one tracked run, which is recorded even if it fails; returns its id.
+
+    The run keeps its ``model`` and its validation ``predictions`` as artifacts.
+    """
+    run_id, started_at = experiments.unused_id(), utc_now()
     params = {PARAMETER_KEYS[field]: value for field, value in settings._asdict().items()}
+    model_path = experiments.artifact_path(run_id, "model")
     try:
-        holdout = Holdout.draw(history)
-        validation = holdout.validate(holdout.train(settings))
+        rows, model, validation = train_and_validate(history, settings)
+        predictions = rows.where(F.col("side") == "validation").drop("side")
+        write_table(predictions, experiments.artifact_path(run_id, "predictions"))
+        model.save(history.sparkSession, model_path)
     except Exception:
-        experiments.record(name, started_at, tags, params, {}, status="FAILED")
+        experiments.record(run_id, name, started_at, tags, params, {}, status="FAILED")
         raise
     metrics = {"auc": validation.auc_label, "auc_score": validation.auc_score}
-    return experiments.record(name, started_at, tags, params, metrics)
+    experiments.record(run_id, name, started_at, {**tags, MODEL_TAG: model_path}, params, metrics)
+    return run_id
+
+
+def score_with_best_run(offers: DataFrame, experiments: ExperimentLog, table_path: str) -> None:
+    """``score_to_table`` with the model of the best logged run, whose figures each row carries."""
+    leaders = ranked_models(experiments.runs(), experiments.metrics())
+    if not (top_two := leaders.take(2)):
+        raise LookupError(f"no run in {experiments.folder} has a saved model")
+    winner, *others = top_two
+    figures = {f.name: F.lit(winner[f.name]).cast(f.dataType) for f in leaders.drop("model").schema}
+    figures["runner_up_auc"] = F.lit(others[0].auc if others else None).cast("double")
+    model = PurchaseModel.load(offers.sparkSession, winner.model)
+    score_to_table(offers.withColumns(figures), model, table_path)
+
+
+def split_wave(wave: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A curated wave's usable rows: those to learn from, and those of held-out customers."""
+    held_out = customer_trains().eqNullSafe(False)
+    return usable_offers(wave.where(~held_out)), usable_offers(wave.where(held_out))
+
+
+def refresh_model(
+    history: DataFrame, wave: DataFrame, serving_path: str, settings: ForestSettings = LARGE_FOREST
+) -> Refresh:
+    """Retrain on the history and a curated wave; serve the result only if it ranks better.
+
+    Both models are judged on the wave's held-out customers. The new one is saved last, as a new
+    version, so a refresh that fails at any point leaves the serving model in place.
+    """
+    spark = history.sparkSession
+    serving = PurchaseModel.load(spark, serving_path)
+    fresh, held_out = split_wave(wave)
+    # Each publication names its files anew, so the wave's draws go by value to be repeatable.
+    rows = usable_offers(with_row_keys(history), ROW_KEY).unionByName(with_value_keys(fresh))
+    retrained = train_on_all(rows, settings)
+    holdout = count_profiles(held_out, LABEL)
+    old, new = run_concurrently(
+        spark, lambda model: validate(model, holdout).auc_score, [serving, retrained]
+    )
+    refresh = Refresh(old, new, replaced=new is not None and new > old)
+    if refresh.replaced:
+        retrained.save(spark, serving_path)
+    log.info("refreshed %s: %s", serving_path, refresh)
+    return refresh
 
 
 def train_and_save(
@@ -97,7 +173,7 @@ def score_to_table(offers: DataFrame, model: PurchaseModel, table_path: str) ->
     """
     cleaned = fix_locations(offers.withColumn("raw_location", F.col("customer_location")))
     scored = model.score(cleaned).withColumns(
-        {"customer_location": F.col("raw_location"), "scored": F.col(SPEND).isNotNull()}
+        {"customer_location": F.col("raw_location"), "scored": model.inputs.is_complete()}
     )
     write_table(scored.select(*offers.columns, "scored", "probability", "prediction"), table_path)
 
@@ -111,7 +187,7 @@ def forecast_conversions(offers: DataFrame, model: PurchaseModel) -> DataFrame:
     buys = F.col("probability") / KEEP_SHARES[1]
     chance = buys / (buys + (1 - F.col("probability")) / KEEP_SHARES[0])
     return (
-        model.score(fix_locations(offers.select(*FEATURE_COLUMNS)))
+        model.score(fix_locations(offers))
         .groupBy("campaign")
         .agg(
             offer_count(),
@@ -127,5 +203,6 @@ def build_feature_table(
 ) -> None:
     """Apply saved feature stages to raw offers, without refitting, and store the result."""
     rows = FeatureStages.load(offers.sparkSession, stages_path).tabulate(offers)
-    columns = [*kept, SPEND, SPEND_BIN, "known_categories", "scaled_spend", FEATURES]
+    scaled_spend = F.col("scaled_numbers")[0].alias("scaled_spend")
+    columns = [*kept, SPEND, SPEND_BIN, "known_categories", scaled_spend, FEATURES]
     write_table(rows.select(columns), table_path)

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.ml import experiments
-from offermill.plans.modelling import run_experiment
-from offermill.queries.inputs import load, load_history
+from offermill.ml.model import LARGE_FOREST, SMALL_FOREST
+from offermill.ml.profiles import FEATURE_COLUMNS
+from offermill.plans.modelling import run_experiment, score_with_best_run
+from offermill.queries.inputs import load, load_history, load_tagged_offers
+from offermill.sources.tables import read_table
 from offermill.sources.workspace import Workspace
 
 
@@ -24,6 +27,18 @@ def experiment_log_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def best_run_to_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track a run of each forest, then score the current wave with the best one in the log."""
+    workspace = Workspace.create(spark)
+    log = experiments.ExperimentLog(spark, workspace.path("experiments"))
+    log.append(*_load_log(spark, data_dir))
+    for settings in (SMALL_FOREST, LARGE_FOREST):
+        run_experiment(load_history(spark, data_dir), log, settings=settings)
+    offers = load_tagged_offers(spark, data_dir).select("feed", "customer", *FEATURE_COLUMNS)
+    score_with_best_run(offers, log, workspace.path("scores"))
+    return read_table(spark, workspace.path("scores")).drop("scored", "prediction")
+
+
 def _entry_sql(entries: str, key: str) -> str:
     return f"[entry.value FOR entry IN {entries} IF entry.key = '{key}'][1]"
 

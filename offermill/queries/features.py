@@ -1,11 +1,12 @@
 """Queries that prepare offers for the purchase model: splits, encodings and feature tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offermill.functions.measures import is_labelled
 from offermill.ml.encoding import category_drift, index_categories, one_hot_slots
 from offermill.ml.features import FeatureStages, bin_previous_spend
-from offermill.ml.profiles import SPEND, count_profiles
+from offermill.ml.profiles import SPEND, FeatureSet, count_profiles
 from offermill.operators.sampling import balance_classes, split_customers, split_rows
 from offermill.plans.modelling import build_feature_table
 from offermill.queries.inputs import load, load_history, load_tagged_offers, segments_sql
@@ -115,9 +116,10 @@ GROUP BY feature"""
 
 def assemble_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give live offers one vector of amount and indicators, scaled by the history's ranges."""
-    stages = FeatureStages.fit(count_profiles(load_history(spark, data_dir)), bins=None)
-    rows = stages.tabulate(load(spark, data_dir, "offer_stream"))
-    return rows.select("customer", SPEND, "scaled_spend", "scaled_indicators")
+    stages = FeatureStages.fit(count_profiles(load_history(spark, data_dir)), FeatureSet(bins=None))
+    rows = stages.tabulate(load(spark, data_dir, "offer_stream").where(F.lit(not stages.is_empty)))
+    scaled_spend = F.col("scaled_numbers")[0].alias("scaled_spend")
+    return rows.select("customer", SPEND, scaled_spend, "scaled_indicators")
 
 
 def feature_stages_reuse(spark: SparkSession, data_dir: str) -> DataFrame:

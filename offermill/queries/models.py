@@ -1,19 +1,32 @@
 """Queries that train, tune, explain and apply the purchase model."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offermill.ml.baseline import odds_ratios
 from offermill.ml.model import LARGE_FOREST, SMALL_FOREST
 from offermill.ml.profiles import FEATURE_COLUMNS, SPEND
 from offermill.ml.rules import export_rules
-from offermill.ml.training import Holdout, compare_settings, search_settings, train_on_all
+from offermill.ml.training import (
+    Holdout,
+    ablate_features,
+    compare_settings,
+    search_settings,
+    train_on_all,
+    usable_offers,
+)
+from offermill.operators.curation import distinct_offers
+from offermill.operators.feeds import row_counts
+from offermill.plans.load import publish_wave
 from offermill.plans.modelling import (
     forecast_conversions,
+    refresh_model,
     score_to_table,
+    split_wave,
     train_and_save,
     train_and_validate,
 )
-from offermill.queries.inputs import load, load_history, load_tagged_offers
+from offermill.queries.inputs import load, load_feeds, load_history, load_tagged_offers, load_wave
 from offermill.session import small_frame
 from offermill.sources.tables import read_table
 from offermill.sources.workspace import Workspace
@@ -21,7 +34,7 @@ from offermill.sources.workspace import Workspace
 
 def conversion_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split, balance, build features, fit the small forest and score the holdout."""
-    rows, _ = train_and_validate(load_history(spark, data_dir))
+    rows, _, _ = train_and_validate(load_history(spark, data_dir))
     return rows
 
 
@@ -47,6 +60,35 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forest_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the small forest without each attribute in turn, to show which ones it needs."""
+    return ablate_features(Holdout.draw(load_history(spark, data_dir)))
+
+
+def feeds_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve a model of the history, publish the wave and retrain; tell which model then serves."""
+    workspace, history = Workspace.create(spark), load_history(spark, data_dir)
+    serving, table = workspace.path("serving"), workspace.path("wave")
+    train_on_all(history, LARGE_FOREST).save(spark, serving)
+    publish_wave(*load_wave(spark, data_dir), table, workspace.table_name("wave"))
+    wave = read_table(spark, table)
+    serving_auc, retrained_auc, replaced = refresh_model(history, wave, serving)
+
+    fresh, held_out = split_wave(wave)
+    parts = {"past": usable_offers(history), "fresh": fresh, "held_out": held_out}
+    parts["bought"] = held_out.where(F.col("conversion") == 1)
+    past_rows, fresh_rows, *holdout = row_counts(parts).values()
+    return small_frame(
+        spark,
+        [
+            ("current", past_rows, *holdout, serving_auc, not replaced),
+            ("retrained", past_rows + fresh_rows, *holdout, retrained_auc, replaced),
+        ],
+        "model string, training_rows long, holdout_rows long, holdout_conversions long, "
+        "auc double, serving boolean",
+    )
+
+
 def forest_rules_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the small forest out as SQL rules, each with its reach and rate in the history."""
     history = load_history(spark, data_dir)
@@ -70,9 +112,9 @@ def best_discount_per_offer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wave_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each campaign's conversions in the current wave from the large forest."""
+    """Forecast each campaign's conversions in the current wave, counting resent offers once."""
     model = train_on_all(load_history(spark, data_dir), LARGE_FOREST)
-    return forecast_conversions(load_tagged_offers(spark, data_dir), model)
+    return forecast_conversions(distinct_offers(*load_feeds(spark, data_dir)), model)
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,21 +14,26 @@ def run(command, **options):
     main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
 
 
-def test_files_are_checked_loaded_and_reported(spark, tmp_path):
+@pytest.mark.parametrize("sep", [",", "\t"])
+def test_files_are_checked_loaded_and_reported(spark, tmp_path, sep):
     lines = {
         "web": ["1,never,5.5,0,1,Suburbs,0,Web,10,", "too,short"],
         "app": ["2,never,0,1,0,Urban,1,App,10,A"],
         "results": ["1,1,10.2", "2,1,20.5"],
     }
+    texts = {feed: "\n".join([FEEDS[feed].header, *lines[feed]]) for feed in lines}
     feeds = {
-        feed: write_lines(tmp_path / feed / "today.csv", FEEDS[feed].header, *lines[feed])
-        for feed in lines
+        feed: write_lines(tmp_path / feed / "today.csv", text.replace(",", sep))
+        for feed, text in texts.items()
     }
-    run("check", **feeds, out=tmp_path / "checks")
-    run("load", **feeds, table=tmp_path / "table", name="cli_campaigns")
+    run("check", **feeds, out=tmp_path / "checks", sep=sep)
+    assert all(row.header_ok for row in read_table(spark, f"{tmp_path}/checks/layout").collect())
+    run("ingest", folder=feeds["results"], table=tmp_path / "ingested", sep=sep)
+    assert_same_rows(read_table(spark, f"{tmp_path}/ingested"), [(1, 1, 10.2), (1, 2, 20.5)])
+    run("load", **feeds, table=tmp_path / "table", name="cli_campaigns", sep=sep)
     run("report", table=tmp_path / "table", out=tmp_path / "report")
     quarantine = read_table(spark, f"{tmp_path}/checks/quarantine")
-    assert_same_rows(quarantine, [("web", "today.csv", 3, "field_count", None, "too,short")])
+    assert_same_rows(quarantine, [("web", "today.csv", 3, "field_count", None, f"too{sep}short")])
     assert_same_rows(spark.read.csv(f"{tmp_path}/report"), [("10", "15.5000")])
 
 
@@ -54,12 +59,17 @@ def test_a_model_is_tracked_saved_and_applied(spark, small_dir, tmp_path):
     run("score", model=tmp_path / "forest-3-2-10", offers=offers, out=tmp_path / "scores")
     assert ExperimentLog(spark, f"{tmp_path}/log").runs().first().experiment == "trial"
     assert read_table(spark, f"{tmp_path}/scores").count() == read_table(spark, offers).count()
+    run("best", log=tmp_path / "log", offers=offers, out=tmp_path / "best")
+    both = [read_table(spark, f"{tmp_path}/{out}") for out in ("best", "scores")]
+    assert_same_rows(*(scores.select("probability") for scores in both))
 
 
 def test_live_files_are_streamed_to_a_table(spark, tmp_path):
     folder = write_lines(tmp_path / "in" / "part-0.csv", "1,never,1.5,0,1,Suburbs,0,Web,5,1,2.4")
     run("stream", folder=folder, out=tmp_path / "job", name="cli_live")
     assert_same_rows(spark.table("cli_live"), [(1, "never", 2, 0, 1, "Suburbs", 0, "Web", 5, 1, 2)])
+    run("intake", folder=folder, out=tmp_path / "checked", name="cli_checked")
+    assert_same_rows(spark.table("cli_checked").drop("file_name"), spark.table("cli_live"))
 
 
 def test_a_query_is_shown(spark, small_dir, capsys):

@@ -5,10 +5,11 @@ from collections import Counter
 
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
-from offermill.ml import features
 from offermill.ml.features import FEATURES, FeatureStages
-from offermill.ml.profiles import count_profiles
+from offermill.ml.profiles import FeatureSet, count_profiles
+from offermill.operators import joins
 from offermill.operators.feeds import cast_money
 from offermill.queries.features import assemble_and_scale, feature_stages_reuse
 from offermill.queries.inputs import load, load_history, load_tagged_offers
@@ -101,7 +102,22 @@ def test_the_model_sees_the_same_vectors_as_the_feature_table(spark, odd_dir):
     )
 
 
-def test_too_many_categories_are_refused_rather_than_cut(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(features, "MAX_CATEGORIES", 20)
-    with pytest.raises(ValueError, match="over 20 categories"):
-        FeatureStages.fit(count_profiles(load_history(spark, odd_dir)), bins=None)
+def test_a_vocabulary_too_large_to_broadcast_gives_every_category_a_slot(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    features = FeatureSet(numeric=(), categorical=("note",))
+    notes = spark.range(250_000).withColumn("note", F.format_string("%06d", "id"))
+    stages = FeatureStages.fit(count_profiles(notes, features=features), features)
+    rows = stages.transform(notes.where("id % 50000 = 49999")).collect()
+    assert len(rows) == 5
+    assert all((row.features.size, *row.features.indices) == (250_000, row.id) for row in rows)
+
+
+def test_a_history_without_amounts_drops_no_offer_from_the_feature_table(spark, tmp_path):
+    tables = {
+        "campaign_history": [(1, None, None, 0, 1, "Urban", 0, "Web", 5, 0, 0)],
+        "offer_stream": [(2, None, 9.0, 0, 1, "Urban", 0, "Web", 5, 0, 0.0, 1)],
+        "web_offers": [(3, None, 7.4, 0, 1, "Urban", 0, "Web", 5, None)],
+    }
+    data_dir = write_tables(tmp_path, tables)
+    assert_same_rows(feature_stages_reuse(spark, data_dir), [("web", 3, 7, 0, 0, None, [None])])
+    assert assemble_and_scale(spark, data_dir).isEmpty()

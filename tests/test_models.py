@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from statistics import fmean
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -10,17 +11,25 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from offermill.ml import training
-from offermill.ml.experiments import ExperimentLog, run_overview
+from offermill.ml.experiments import MODEL_TAG, ExperimentLog, ranked_models, run_overview, utc_now
+from offermill.ml.features import FeatureStages
 from offermill.ml.model import LARGE_FOREST, SMALL_FOREST, ForestSettings, PurchaseModel
-from offermill.ml.profiles import FEATURE_COLUMNS
+from offermill.ml.profiles import FEATURE_COLUMNS, FeatureSet
 from offermill.ml.rules import export_rules
-from offermill.ml.training import Holdout, train_on_all, usable_offers
+from offermill.ml.training import Holdout, Sampling, train_on_all, training_examples, usable_offers
+from offermill.ml.trees import read_leaves
+from offermill.operators.curation import curate
 from offermill.operators.feeds import cast_money
-from offermill.plans.modelling import forecast_conversions, run_experiment, score_to_table
-from offermill.queries import experiments, live, models
-from offermill.queries.inputs import load, load_history, load_tagged_offers
-from offermill.sources.tables import read_table
+from offermill.operators.sampling import split_customers
+from offermill.plans.modelling import (
+    forecast_conversions,
+    refresh_model,
+    run_experiment,
+    score_to_table,
+)
+from offermill.queries import experiments, features, live, models
+from offermill.queries.inputs import load, load_history, load_tagged_offers, load_wave
+from offermill.sources.tables import read_table, versions
 from tests.support import assert_same_rows, failing, pair_auc
 
 
@@ -55,6 +64,9 @@ def test_the_model_job_keeps_every_usable_row_and_ranks_the_holdout(spark, mediu
     assert {row.previous_spend_binned for row in held_out} == {0, 1, 2, 3, 4}
     assert pair_auc((row.probability, row.conversion) for row in held_out) >= 0.70
 
+    split = features.train_test_split(spark, medium_dir).where("side = 'validation'")
+    assert_same_rows([row[:9] for row in held_out], usable_offers(split, "customer"))
+
 
 def test_both_forests_are_evaluated_on_one_holdout(spark, medium_dir, usable_rows):
     small, large = models.forest_param_compare(spark, medium_dir).collect()
@@ -113,8 +125,17 @@ def test_a_forecast_comes_close_to_outcomes_that_the_model_never_saw(spark, medi
         assert row.expected_rate == pytest.approx(observed[row.campaign], abs=0.03)
 
 
-def test_a_forecast_covers_every_offer(spark, odd_dir):
-    offers = cast_money(load_tagged_offers(spark, odd_dir))
+def test_the_wave_forecast_comes_close_to_the_answered_offers(spark, medium_dir):
+    answered = curate(*load_wave(spark, medium_dir)).where("conversion IN (0, 1)")
+    observed = dict(answered.groupBy("campaign").avg("conversion").collect())
+    large = models.wave_forecast(spark, medium_dir).where("scored_offers > 1000").collect()
+    assert len(large) >= 4
+    for row in large:
+        assert row.expected_rate == pytest.approx(observed[row.campaign], abs=0.03)
+
+
+def test_a_forecast_covers_every_offer_and_resent_ones_once(spark, odd_dir):
+    offers = cast_money(load_tagged_offers(spark, odd_dir)).drop("feed").distinct()
     assert_same_rows(
         models.wave_forecast(spark, odd_dir).select("campaign", "offers", "scored_offers"),
         offers.groupBy("campaign").agg(F.count("*"), F.count("previous_spend")),
@@ -215,12 +236,93 @@ def test_the_same_rows_give_the_same_forest_in_any_layout(spark, odd_dir, odd_mo
     assert again.importances() == pytest.approx(odd_model.importances())
 
 
-def test_weighted_examples_learn_as_well_as_single_offers(spark, medium_dir, monkeypatch):
-    holdout = Holdout.draw(load_history(spark, medium_dir))
-    singly = holdout.validate(holdout.train(SMALL_FOREST))
-    monkeypatch.setattr(training, "_LEAST_EXAMPLES", 1000)
-    weighted = holdout.validate(holdout.train(SMALL_FOREST))
-    assert weighted.auc_score == pytest.approx(singly.auc_score, abs=0.02)
+def test_a_large_table_still_gives_one_example_per_offer(odd_holdout):
+    profiles = odd_holdout.side("train").withColumn("offers", F.col("offers") * 201)
+    offers = dict(profiles.groupBy("conversion").sum("offers").collect())
+    examples = training_examples(profiles, FeatureStages.fit(profiles))
+    assert sum(offers.values()) > 200_000
+    assert dict(examples.groupBy("conversion").count().collect()) == offers
+
+
+def test_a_forest_whose_printout_is_not_understood_is_refused(odd_model):
+    forest = odd_model.forest
+    reworded = SimpleNamespace(
+        toDebugString=forest.toDebugString.replace("feature 0 <=", "feature 0 at most"),
+        totalNumNodes=forest.totalNumNodes,
+        getNumTrees=forest.getNumTrees,
+    )
+    with pytest.raises(RuntimeError, match="unknown form"):
+        read_leaves(reworded)
+
+
+def test_features_and_sampling_can_be_chosen(spark, odd_dir, tmp_path):
+    history = load_history(spark, odd_dir).withColumn("share", F.col("campaign") / 100)
+    chosen = FeatureSet(numeric=["share", "previous_spend"], categorical=["newbie"], bins=3)
+    holdout = Holdout.draw(history, chosen, Sampling(0.5, {0: 1.0, 1: 1.0}, seed=7))
+    sizes = holdout.sizes()
+    assert sizes["dropped"] == 0 and sizes["train"] == pytest.approx(sizes["validation"], rel=0.1)
+    holdout.train(SMALL_FOREST).save(spark, str(tmp_path))
+    model = PurchaseModel.load(spark, str(tmp_path))
+    assert tuple(model.importances()) == chosen.columns
+    assert_same_rows(model.score(history), model.score_each(history))
+
+
+def test_leaving_out_previous_spend_or_newbie_costs_most(spark, medium_dir, usable_rows):
+    rows = models.forest_feature_ablation(spark, medium_dir).orderBy("auc_loss").collect()
+    (whole,) = [row for row in rows if row.left_out == "none"]
+    assert {row.left_out for row in rows} == {"none", *FEATURE_COLUMNS}
+    assert {row[1:4] for row in rows} == {(usable_rows, *whole[2:4])}
+    assert 0.70 <= whole.auc <= 0.85 and all(row.auc_loss == whole.auc - row.auc for row in rows)
+    assert {row.left_out for row in rows[-2:]} == {"previous_spend", "newbie"}
+    assert rows[-2].auc_loss > 0.02
+
+
+def test_the_better_model_on_held_out_customers_serves(spark, medium_dir, usable_rows):
+    current, retrained = models.feeds_to_model(spark, medium_dir).collect()
+    wave = usable_offers(curate(*load_wave(spark, medium_dir)), "customer")
+    held_out = split_customers(wave).where("side = 'validation'")
+    holdout = tuple(held_out.agg(F.sum("offers"), F.sum("conversions")).first())
+    assert current[:4] == ("current", usable_rows, *holdout)
+    assert retrained[:4] == ("retrained", usable_rows + wave.count() - holdout[0], *holdout)
+    assert all(0.70 <= model.auc <= 0.85 for model in (current, retrained))
+    assert retrained.serving == (retrained.auc > current.auc) != current.serving
+
+
+def test_a_refresh_replaces_only_a_worse_model_and_survives_failure(spark, odd_dir, tmp_path):
+    history, path = load_history(spark, odd_dir), str(tmp_path)
+    train_on_all(history.limit(0), SMALL_FOREST).save(spark, path)
+    with pytest.raises((PySparkException, Py4JJavaError), match="made-up failure"):
+        refresh_model(history, failing(history), path, SMALL_FOREST)
+    assert PurchaseModel.load(spark, path).forest is None
+    outcomes = [refresh_model(history, history, path, SMALL_FOREST).replaced for _ in range(2)]
+    assert outcomes == [True, False] and len(list(versions(spark, path))) == 2
+
+
+def test_only_runs_with_a_model_compete_and_ties_go_to_the_earlier(spark, tmp_path):
+    log = ExperimentLog(spark, str(tmp_path))
+    for run_id, auc in [(1, 0.9), (2, None), (4, 0.6), (3, 0.6)]:
+        tags = {MODEL_TAG: "somewhere"} if run_id > 1 else {}
+        log.record(run_id, "trial", utc_now(), tags, {}, {"auc": auc})
+    assert [row.run_id for row in ranked_models(log.runs(), log.metrics()).collect()] == [4, 3, 2]
+
+
+def test_the_best_logged_run_scores_the_wave(spark, medium_dir):
+    scored = experiments.best_run_to_scores(spark, medium_dir)
+    inputs = ["feed", "customer", *FEATURE_COLUMNS]
+    figures = ["run_id", "num_trees", "max_depth", "max_bins", "auc", "runner_up_auc"]
+    assert scored.columns == [*inputs, *figures, "probability"]
+    assert scored.count() == load_tagged_offers(spark, medium_dir).count()
+    (winner,) = scored.select(figures).distinct().collect()
+    assert winner.auc >= winner.runner_up_auc > 0.5
+    results = load(spark, medium_dir, "offer_results").where("conversion IN (0, 1)")
+    outcomes = scored.join(results, scored.customer == results.customer_id)
+    assert pair_auc(outcomes.select("probability", "conversion").dropna().collect()) >= 0.68
+
+
+def test_rural_offers_get_low_discounts_more_often_than_urban_ones(spark, large_dir):
+    best = models.best_discount_per_offer(spark, large_dir).groupBy("customer_location")
+    low = dict(best.agg(F.avg((F.col("best_campaign") < 15).cast("int"))).collect())
+    assert low["Rural"] > low["Urban"]
 
 
 @pytest.mark.parametrize("outcome", [0, 1])
@@ -245,6 +347,9 @@ def test_one_class_gives_a_constant_model_and_no_area(spark, odd_dir, outcome):
         (models.best_discount_per_offer, 0),
         (models.wave_forecast, 0),
         (models.logistic_baseline, 6),
+        (models.forest_feature_ablation, 8),
+        (models.feeds_to_model, 2),
+        (experiments.best_run_to_scores, 0),
         (experiments.experiment_log_run, 1),
         (live.stream_score_offers, 0),
     ],

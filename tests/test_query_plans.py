@@ -5,10 +5,13 @@ import re
 import pytest
 
 from offermill.operators.curation import curate
+from offermill.operators.joins import HotKeys
 from offermill.operators.spend import conversion_report
+from offermill.operators.upsert import WAVE_KEY, replace_matching
 from offermill.queries import audits, discounts, evaluation, features, ingest, reports
 from offermill.queries.inputs import load_history, load_wave
 from offermill.schemas import OFFER_FEED
+from offermill.streaming.transforms import StoredResults, curate_feeds
 from tests.support import spark_setting
 
 
@@ -45,6 +48,28 @@ def test_a_preview_does_not_sort_the_table(spark, small_dir, plan_of):
     assert "TakeOrderedAndProject" in plan and shuffles(plan) == 0
 
 
+@pytest.mark.parametrize("query", [features.train_test_split, features.class_balance])
+def test_random_draws_shuffle_nothing(spark, small_dir, plan_of, query):
+    assert shuffles(plan_of(query(spark, small_dir))) == 0
+
+
+def test_a_small_merge_does_not_shuffle_the_stored_table(spark, small_dir, plan_of):
+    history = load_history(spark, small_dir)
+    merged = replace_matching(history, history.where("customer % 100 = 0"), WAVE_KEY)
+    assert shuffles(plan_of(merged)) == 0
+
+
+def test_live_curation_neither_shuffles_results_nor_thins_ordinary_offers(
+    spark, small_dir, plan_of, tmp_path
+):
+    web, app, results = load_wave(spark, small_dir)
+    nobody = HotKeys(["customer"], slots=16, pieces={}, rows=0)
+    stored = StoredResults.prepare(results, nobody, f"{tmp_path}/results", "bucketed_results")
+    plan = plan_of(curate_feeds(web, app, stored))
+    assert "Bucketed: true" in plan and "InArrow" not in plan
+    assert not re.search(r"Exchange\nInput.*conversion", plan)
+
+
 def test_encoding_does_not_shuffle_the_offers(spark, small_dir, plan_of):
     assert shuffles(plan_of(features.one_hot_encode(spark, small_dir))) == 0
 

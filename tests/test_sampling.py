@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from offermill.operators.sampling import split_rows
+from offermill.operators.sampling import split_rows, with_value_keys
 from offermill.queries.features import class_balance, train_test_split
 from offermill.queries.inputs import load_history
 from tests.support import assert_same_rows
@@ -40,6 +40,19 @@ def test_a_split_depends_on_the_seed_but_not_on_the_layout(spark, odd_dir):
     assert split_rows(history, seed=1).exceptAll(split).count() > 1000
 
 
+def test_value_keys_survive_a_rewrite_of_the_table(spark, odd_dir, tmp_path):
+    history = load_history(spark, odd_dir)
+    history.repartition(3).write.parquet(f"{tmp_path}/copy")
+    copy = spark.read.parquet(f"{tmp_path}/copy")
+    assert_same_rows(split_rows(with_value_keys(copy)), split_rows(with_value_keys(history)))
+
+
+def test_a_split_does_not_depend_on_the_columns_selected(spark, odd_dir):
+    history = load_history(spark, odd_dir)
+    narrow = split_rows(history.select("customer"))
+    assert_same_rows(narrow, split_rows(history).select("customer", "side"))
+
+
 def test_copies_of_a_row_are_drawn_independently(spark):
     copies = spark.range(40_000).select(F.lit(1).alias("conversion"))
     assert abs(split_rows(copies).where("side = 'train'").count() - 28_000) < 400
