@@ -4,14 +4,14 @@
 a task that is run again after an executor is lost draws the same numbers.
 """
 
-import math
-from itertools import accumulate
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# P(X <= k) for a Poisson variable with mean 1; less than 1e-10 lies beyond the last entry.
-_POISSON_ONE_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(13)))
+from offermill.functions.search import with_count_below
+
+# A Poisson table reaches this many standard deviations out, beyond all that a double can draw.
+_POISSON_REACH = 9
+_MOST_POISSON_VALUES = 2**27 - 1
 
 
 def uniform(key: Column, seed: int, purpose: str) -> Column:
@@ -20,15 +20,31 @@ def uniform(key: Column, seed: int, purpose: str) -> Column:
     return F.shiftrightunsigned(bits, 11) * 2.0**-53
 
 
-def normal(key: Column, seed: int) -> Column:
-    """A standard normal draw (Box-Muller)."""
-    radius = F.sqrt(-2 * F.log1p(-uniform(key, seed, "radius")))
-    return radius * F.cos(2 * math.pi * uniform(key, seed, "angle"))
-
-
-def poisson_one(chance: Column) -> Column:
-    """Turn a uniform draw into a Poisson draw with mean 1."""
-    count = F.when(chance < _POISSON_ONE_CDF[0], 0)
-    for k, bound in enumerate(_POISSON_ONE_CDF[1:], start=1):
-        count = count.when(chance < bound, k)
-    return count.otherwise(len(_POISSON_ONE_CDF))
+def poisson_tables(means: DataFrame, mean: str) -> DataFrame:
+    """For each distinct positive mean: ``cumulative``, the chances P(X <= k) from k = ``lowest``.
+
+    Each chance is that of the value before times mean / k, so no factorial is needed. A table has
+    about 18 * sqrt(mean) entries.
+    """
+    reach = _POISSON_REACH * (F.sqrt(mean) + 2)
+    lowest = F.greatest(F.floor(F.col(mean) - reach), F.lit(0)).alias("lowest")
+    values = F.explode(F.sequence("lowest", F.ceil(F.col(mean) + reach)))
+    whole = Window.partitionBy(mean)
+    so_far = whole.orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    log_step = F.when(F.col("k") > F.col("lowest"), F.log(F.col(mean) / F.col("k"))).otherwise(0)
+    return (
+        means.select(mean, lowest)
+        .distinct()
+        .withColumn("k", values)
+        .withColumn("odds", F.exp(F.sum(log_step).over(so_far)))
+        .withColumn("chance", F.sum("odds").over(so_far) / F.sum("odds").over(whole))
+        .groupBy(mean, "lowest")
+        .agg(F.sort_array(F.collect_list("chance")).alias("cumulative"))
+    )
+
+
+def with_poisson_draw(rows: DataFrame, name: str, chance: Column) -> DataFrame:
+    """Turn a uniform draw into an exact Poisson draw, for rows joined to their Poisson table."""
+    drawn = rows.withColumn("_chance", chance)
+    placed = with_count_below(drawn, name, "cumulative", "_chance", _MOST_POISSON_VALUES)
+    return placed.withColumn(name, F.col(name) + F.col("lowest")).drop("_chance")

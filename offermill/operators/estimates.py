@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offermill.functions.draws import normal, poisson_one, uniform
-from offermill.functions.measures import conversion_count, is_conversion, offer_count
+from offermill.functions.draws import poisson_tables, uniform, with_poisson_draw
+from offermill.functions.measures import is_conversion, offer_count
 from offermill.functions.ratios import ratio
+from offermill.operators.cumulative import cumulative_histogram
 from offermill.operators.feeds import merge_feeds
-from offermill.operators.joins import equi_join, find_hot_keys
+from offermill.operators.joins import equi_join, find_hot_keys, lookup_join
 from offermill.operators.sampling import SEED
 from offermill.operators.spend import conversion_report
 from offermill.session import over_all_cores
@@ -18,10 +19,6 @@ from offermill.sources.workspace import freeze
 # 2**15 HyperLogLog registers give a standard error of 0.6%.
 _REACH_PRECISION = 15
 _SKETCH_MERGERS = 256
-# A quantile's rank is off by at most one row in this many.
-_QUANTILE_ACCURACY = 5_000
-# From this mean on, a Poisson draw is as good as a rounded normal one.
-_NORMAL_FROM = 30
 
 
 def campaign_reach(*offer_tables: DataFrame) -> DataFrame:
@@ -48,16 +45,18 @@ def campaign_reach(*offer_tables: DataFrame) -> DataFrame:
 
 
 def spend_quantiles(offers: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Each campaign's estimated percentiles of spend per conversion, as ``p<percent>``."""
-    shares = [percent / 100 for percent in percents]
-    estimates = F.percentile_approx("spend", shares, _QUANTILE_ACCURACY).alias("estimates")
-    return (
-        _purchases(offers)
-        .groupBy("campaign")
-        .agg(conversion_count(), estimates)
-        .withColumns({f"p{percent}": F.col("estimates")[at] for at, percent in enumerate(percents)})
-        .drop("estimates")
-    )
+    """Each campaign's percentiles of spend per conversion, as ``p<percent>``.
+
+    Money is in whole units, so its histogram is small and gives exact answers without a sketch.
+    """
+    purchases = _purchases(offers).withColumn("rows", F.lit(1))
+    through, total = F.col("rows_through"), F.col("rows_total")
+    percentiles = [
+        F.min(F.when(100 * through >= percent * total, F.col("spend"))).alias(f"p{percent}")
+        for percent in percents
+    ]
+    amounts = cumulative_histogram(purchases, ["campaign"], "spend", ["rows"])
+    return amounts.groupBy("campaign").agg(F.sum("rows").alias("conversions"), *percentiles)
 
 
 def heavy_customers(offers: DataFrame, one_in: int = 1000) -> DataFrame:
@@ -109,21 +108,13 @@ def _resampled_means(purchases: DataFrame, resamples: int, seed: int) -> DataFra
     Together, ``n`` equal amounts count Poisson(n) times, which is one draw. The work therefore
     follows the number of distinct amounts, not the number of purchases.
     """
-    rows = F.col("rows")
-    drawn_singly = F.when(rows < _NORMAL_FROM, F.array_repeat(F.lit(1), rows.cast("int")))
-    amounts = purchases.groupBy("campaign", "spend").agg(F.count("*").alias("rows"))
-    lots = over_all_cores(amounts, ["campaign", "spend"]).select(
-        "campaign",
-        F.col("spend").cast("double"),
-        F.posexplode(drawn_singly.otherwise(F.array(rows))).alias("lot", "rows"),
-    )
-    key = F.xxhash64("campaign", "spend", "lot", "resample")
-    weight = F.when(rows == 1, poisson_one(uniform(key, seed, "bootstrap"))).otherwise(
-        F.greatest(F.rint(rows + F.sqrt(rows) * normal(key, seed)), F.lit(0))
-    )
+    amounts = freeze(purchases.groupBy("campaign", F.col("spend").cast("double")).count())
+    spread = over_all_cores(amounts, ["campaign", "spend"])
+    tabled = lookup_join(spread, poisson_tables(amounts, "count"), ["count"])
+    trials = tabled.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+    chance = uniform(F.xxhash64("campaign", "spend", "resample"), seed, "bootstrap")
     return (
-        lots.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("weight", weight)
+        with_poisson_draw(trials, "weight", chance)
         .groupBy("campaign", "resample")
         .agg(ratio(F.sum(F.col("weight") * F.col("spend")), F.sum("weight")).alias("mean"))
     )

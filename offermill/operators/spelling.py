@@ -7,23 +7,26 @@ of each is one shared middle with at most one character on either side. So both
 
 A text fits a number of patterns that is quadratic in its length, but a longest common head can
 only end at a *fork*, a place where texts that agreed so far part ways, and likewise for tails.
-Even a long note has few forks, so only those patterns are made.
+At a fork, at least one of two texts *strays* from the most common way on, which a text can do only
+logarithmically often. So a value makes the patterns where it strays at the head or at the tail, and
+those where another value with the same head strays at both.
 """
 
-import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offermill.functions.parsing import lower_ascii
 from offermill.operators.cumulative import running_totals
-from offermill.operators.joins import salted_join
+from offermill.operators.joins import lookup_join
 from offermill.operators.segments import totals_by_segment
 from offermill.session import over_all_cores
 from offermill.sources.workspace import freeze
 
 _MAX_EDITS = 2
 _VALUE_KEY = ["column_name", "rank"]
+_PATTERN = ["pattern_high", "pattern_low"]
 
 
 def spelling_variants(
@@ -34,14 +37,14 @@ def spelling_variants(
     Outer spaces and ASCII case do not count as edits. Ties go to the first value by code point.
     """
     values = freeze(_ranked_values(rows, columns))
-    patterns = _patterns(freeze(values.join(_forks(values), _VALUE_KEY)))
+    patterns = freeze(_patterns(values, freeze(_forks(values))))
     commonest = (
-        patterns.groupBy("pattern")
+        patterns.groupBy(_PATTERN)
         .agg(F.min("rank").alias("suggested"), F.max("rank").alias("rarest"))
         .where(F.col("suggested") < F.col("rarest"))
     )
     choices = (
-        patterns.join(commonest, "pattern")
+        patterns.join(commonest, _PATTERN)
         .groupBy(_VALUE_KEY)
         .agg(F.min("suggested").alias("suggested"))
     )
@@ -66,7 +69,7 @@ def _ranked_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = totals_by_segment(rows, columns, [F.count("*").alias("rows")])
     known = counts.where(F.col("segment").isNotNull()).withColumn("values", F.lit(1))
     ranked = running_totals(known, ["dimension"], [F.desc("rows"), "segment"], ["values"])
-    text = F.translate(F.trim("segment"), string.ascii_uppercase, string.ascii_lowercase)
+    text = lower_ascii(F.trim("segment"))
     return ranked.select(
         F.col("dimension").alias("column_name"),
         F.col("values_through").alias("rank"),
@@ -77,7 +80,7 @@ def _ranked_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _forks(values: DataFrame) -> DataFrame:
-    """For each value, the ``heads`` and ``tails`` lengths at which it parts from another value."""
+    """Each ``depth``, from either end, at which a value forks, and whether it ``strays``."""
     letters = F.array_append(F.split("reading", ""), "")
     read_so_far = (
         Window.partitionBy(*_VALUE_KEY, "backwards")
@@ -95,43 +98,78 @@ def _forks(values: DataFrame) -> DataFrame:
         .select(*_VALUE_KEY, "backwards", F.posexplode(letters).alias("depth", "letter"))
         .withColumn("stem", F.xxhash64("column_name", "backwards", stem))
     )
+    steps = freeze(steps.withColumn("letter", F.xxhash64("letter")))
     forking = (
-        steps.groupBy("stem")
-        .agg((F.min(F.xxhash64("letter")) < F.max(F.xxhash64("letter"))).alias("forks"))
-        .where("forks")
+        steps.groupBy("stem", "letter")
+        .count()
+        .groupBy("stem")
+        .agg(F.count("*").alias("ways"), F.max_by("letter", "count").alias("usual"))
+        .where(F.col("ways") > 1)
     )
-    return (
-        salted_join(steps, forking, ["stem"], "left_semi")
-        .groupBy(_VALUE_KEY)
-        .agg(
-            F.collect_list(F.when(F.col("backwards") == 0, F.col("depth"))).alias("heads"),
-            F.collect_list(F.when(F.col("backwards") == 1, F.col("depth"))).alias("tails"),
-        )
+    forks = lookup_join(steps, forking, ["stem"], how="inner")
+    strays = (F.col("letter") != F.col("usual")).alias("strays")
+    return forks.select(*_VALUE_KEY, "backwards", "depth", "stem", strays)
+
+
+def _cuts(values: DataFrame, forks: DataFrame) -> DataFrame:
+    """Per value and ``head`` length, the ``tails`` lengths with which it could meet a close one."""
+    from_end, strays = F.col("backwards") == 1, F.col("strays")
+    ends = forks.where(from_end).groupBy(_VALUE_KEY)
+    ends = ends.agg(
+        F.collect_list("depth").alias("all_tails"),
+        F.collect_list(F.when(strays, F.col("depth"))).alias("stray_tails"),
     )
+    asked = (
+        forks.where(~from_end & strays)
+        .join(ends, _VALUE_KEY)
+        .select("stem", F.explode("stray_tails").alias("tail"))
+        .groupBy("stem")
+        .agg(F.collect_set("tail").alias("asked_tails"))
+    )
+    start = F.struct(F.col("depth").alias("head"), "strays", "asked_tails")
+    starts = lookup_join(forks.where(~from_end), asked, ["stem"]).groupBy(_VALUE_KEY)
+    starts = starts.agg(F.collect_list(start).alias("starts"))
+    described = values.join(starts, _VALUE_KEY, "left").join(ends, _VALUE_KEY, "left")
 
-
-def _patterns(forked: DataFrame) -> DataFrame:
-    """The digest of each pattern through which a value could meet a close one."""
-    text, length = F.col("text"), F.length("text")
-    head, tail = F.col("head"), F.col("tail")
     # Equal texts never fork; and after a pure insertion the common tail stops at the common head.
-    heads = F.array_union("heads", F.array(length))
-    tails = F.array_union("tails", F.sequence(length - head - _MAX_EDITS, length - head))
-    middle = length - head - tail - F.col("first_gap") - F.col("second_gap")
-    kept = F.concat(
-        F.left(text, head), text.substr(head + F.col("first_gap") + 1, middle), F.right(text, tail)
+    length, nothing_asked = F.col("length"), F.array().alias("asked_tails")
+    whole = F.struct(length.alias("head"), F.lit(False).alias("strays"), nothing_asked)
+    touching = F.sequence(length - F.col("head") - _MAX_EDITS, length - F.col("head"))
+    forked = F.when(strays, _listed("all_tails")).otherwise(
+        F.concat(_listed("stray_tails"), _listed("asked_tails"))
     )
-    digest = F.md5(F.concat_ws(":", "column_name", head, tail, kept))
     return (
-        over_all_cores(forked, _VALUE_KEY)
-        .withColumn("head", F.explode(heads))
-        .withColumn("tail", F.explode(tails))
+        over_all_cores(described, _VALUE_KEY)
+        .select("*", F.inline(F.concat(_listed("starts"), F.array(whole))))
+        .withColumn("tails", F.array_union(forked, touching))
+    )
+
+
+def _patterns(values: DataFrame, forks: DataFrame) -> DataFrame:
+    """The 128-bit hash of each pattern through which a value could meet a close one."""
+    # Four bytes for every character make a slice cost no more than its copy.
+    wide = values.withColumn("letters", F.encode("text", "UTF-32"))
+    head, tail, length = F.col("head"), F.col("tail"), F.col("length")
+    start, end = head + F.col("first_gap"), length - tail - F.col("second_gap")
+    kept = [_slice(F.lit(0), head), _slice(start, end), _slice(length - tail, length)]
+    halves = [F.xxhash64(F.lit(half), "column_name", *kept).alias(half) for half in _PATTERN]
+    return (
+        _cuts(wide.withColumn("length", F.length("text")), forks)
+        .withColumn("tail", F.explode("tails"))
         .withColumn("first_gap", _zero_or_one())
         .withColumn("second_gap", _zero_or_one())
-        .where((tail >= 0) & (middle >= 0))
-        .select(*_VALUE_KEY, digest.alias("pattern"))
+        .where((tail >= 0) & (start <= end))
+        .select(*_VALUE_KEY, *halves)
     )
 
 
+def _slice(start: Column, end: Column) -> Column:
+    return F.substring("letters", 4 * start + 1, 4 * (end - start))
+
+
+def _listed(column: str) -> Column:
+    return F.coalesce(column, F.array())
+
+
 def _zero_or_one() -> Column:
     return F.explode(F.lit([0, 1]))

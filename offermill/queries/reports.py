@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offermill.operators import estimates, spend
-from offermill.operators.curation import curate
+from offermill.operators.curation import curate, distinct_offers, keyed_results
+from offermill.operators.joins import find_hot_keys, salted_join
 from offermill.operators.ordering import preview
 from offermill.operators.upsert import apply_corrections
 from offermill.queries.inputs import (
@@ -20,6 +21,7 @@ from offermill.queries.inputs import (
 )
 from offermill.queries.publishing import CORRECTED_RESULTS_SQL
 from offermill.schemas import CURATED
+from offermill.sources.workspace import freeze
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,8 +149,13 @@ def late_results_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how late corrections change each campaign's figures for the current wave."""
     web, app, results = load_wave(spark, data_dir)
     corrected = apply_corrections(results, load(spark, data_dir, "late_results"))
+    offers = freeze(distinct_offers(web, app).select("customer", "campaign"))
+    hot = find_hot_keys(offers, ["customer"])
     return spend.compare_campaigns(
-        {"reported": curate(web, app, results), "restated": curate(web, app, corrected)}
+        {
+            name: salted_join(offers, keyed_results(outcomes).distinct(), ["customer"], hot=hot)
+            for name, outcomes in {"reported": results, "restated": corrected}.items()
+        }
     )
 
 

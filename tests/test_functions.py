@@ -2,12 +2,13 @@
 
 import math
 from decimal import Decimal
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
-from offermill.functions.draws import normal, poisson_one, uniform
+from offermill.functions.draws import poisson_tables, uniform, with_poisson_draw
 from offermill.functions.money import average_money, to_money
 from offermill.functions.parsing import parse_field, split_fields
 from offermill.functions.ratios import ratio_exceeds
@@ -84,15 +85,33 @@ def test_means_are_compared_beyond_double_precision(spark):
     assert rows.select(ratio_exceeds(("a", "b"), ("c", "d"))).first()[0]
 
 
-def test_draws_have_the_right_moments_and_are_independent(spark):
-    key = F.col("id")
-    draws = spark.range(100_000).select(
+@pytest.mark.parametrize("sep", ["\t", "|", "]", "s", "::", "§"])
+def test_lines_split_at_any_separator(spark, sep):
+    lines = [f"a{sep}{sep}b,c", f'"a{sep}b"{sep}c{sep}']
+    split = evaluate(spark, lambda line: split_fields(line, sep), lines, "string")
+    assert split == [["a", "", "b,c"], [f"a{sep}b", "c", ""]]
+
+
+def test_poisson_tables_are_exact_at_every_size(spark):
+    means = small_frame(spark, [(1,), (29,), (30,), (30,), (100_000,)], "mean long")
+    tables = poisson_tables(means, "mean").collect()
+    assert len(tables) == 4
+    for mean, lowest, cumulative in tables:
+        values = range(lowest, lowest + len(cumulative))
+        chances = [math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in values]
+        assert cumulative == pytest.approx(list(accumulate(chances)), abs=1e-9)
+
+
+@pytest.mark.parametrize("mean", [1, 400])
+def test_draws_have_the_right_moments_and_are_independent(spark, mean):
+    table = poisson_tables(small_frame(spark, [(mean,)], "mean long"), "mean")
+    rows, key = table.withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(100_000)))), F.col("id")
+    draws = with_poisson_draw(rows, "count", uniform(key, 1, "second")).select(
         uniform(key, 1, "first").alias("uniform"),
-        normal(key, 1).alias("normal"),
-        poisson_one(uniform(key, 1, "second")).alias("poisson"),
+        ((F.col("count") - mean) / math.sqrt(mean)).alias("poisson"),
     )
     moments = draws.agg(
         *[moment(name) for name in draws.columns for moment in (F.avg, F.variance)],
         F.corr("uniform", "poisson"),
     )
-    assert list(moments.first()) == pytest.approx([0.5, 1 / 12, 0, 1, 1, 1, 0], abs=0.02)
+    assert list(moments.first()) == pytest.approx([0.5, 1 / 12, 0, 1, 0], abs=0.02)

@@ -56,3 +56,11 @@ def test_thousands_of_nearly_equal_values_are_all_answered(spark):
     places = spark.range(10_001).select(F.format_string("Pickup point %04d", number).alias("place"))
     distances = spelling_variants(places, ["place"]).groupBy("suggestion", "distance").count()
     assert_same_rows(distances, [("Pickup point 0000", 1, 4 * 9), ("Pickup point 0000", 2, 6 * 81)])
+
+
+def test_a_thousand_variants_of_a_long_note_are_all_answered(spark):
+    # The note and its misspellings are made up for the test.
+    note = "".join(random.Random(0).choices(string.ascii_lowercase, k=2_000))
+    rows = [(note,)] * 2 + [(f"{note[:at]}#{note[at + 1 :]}",) for at in range(0, 2_000, 2)]
+    found = spelling_variants(small_frame(spark, rows, "place string"), ["place"])
+    assert_same_rows(found.groupBy("suggestion", "distance").count(), [(note, 1, 1_000)])
