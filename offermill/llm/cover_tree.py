@@ -19,6 +19,8 @@ _BASE = 1.3
 _LEAF_POINTS = 32
 _QUERIES_PER_STEP = 256
 _POINTS_PER_STEP = 2_048
+# Nothing can be pruned before there is a k-th score, so the first step is a short one.
+_FIRST_POINTS = 256
 # Covers the rounding in a bound, so that it never prunes a true result.
 _ROUNDING = 1e-9
 _NO_SCORE = np.iinfo(np.int64).min
@@ -104,7 +106,8 @@ class DualTreeSearch:
         self.scored_pairs = 0
         self._width = min(queries.points.shape[1], data.points.shape[1])
         # Doubles are faster, and exact for as long as no sum can reach 2**53.
-        self._exact_type = np.float64 if queries.norms.max() * data.norms.max() < 2**52 else np.int64
+        largest = queries.norms.max() * data.norms.max()
+        self._exact_type = np.float64 if largest < 2**52 else np.int64
         self._scores = np.full((len(queries.ids), k), _NO_SCORE)
         self._ids = np.zeros_like(self._scores)
 
@@ -125,16 +128,23 @@ class DualTreeSearch:
             elif widest_node >= 0:
                 children = self._unpruned(groups, data.opened(nodes))
                 waiting += [(groups, run) for run in data.runs(children, _POINTS_PER_STEP)[::-1]]
+            elif self._is_unfilled(groups) and len(runs := data.runs(nodes, _FIRST_POINTS)) > 1:
+                self._score_leaves(groups, runs[0])
+                waiting.append((groups, np.concatenate(runs[1:])))
             else:
                 self._score_leaves(groups, nodes)
         rows, places = np.nonzero(self._scores != _NO_SCORE)
         return queries.ids[rows], self._ids[rows, places], self._scores[rows, places]
 
+    def _is_unfilled(self, groups: np.ndarray) -> bool:
+        return bool((self._scores[self.queries.rows(groups), -1] == _NO_SCORE).any())
+
     def _bounds(self, groups: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The best possible score of each pair of nodes, or minus infinity where it is pruned."""
         own, theirs = self.queries.starts[groups], self.data.starts[nodes]
         own_norms, their_norms = self.queries.norms[own], self.data.norms[theirs]
-        reach = np.outer(own_norms + self.queries.radii[groups], their_norms + self.data.radii[nodes])
+        own_radii, their_radii = self.queries.radii[groups], self.data.radii[nodes]
+        reach = np.outer(own_norms + own_radii, their_norms + their_radii)
         slack = reach * (1 + _ROUNDING) - np.outer(own_norms, their_norms)
         bounds = self._products(own, theirs) + slack
         sizes = self.queries.sizes[groups]
@@ -151,6 +161,7 @@ class DualTreeSearch:
         needy = groups[np.isfinite(self._bounds(groups, nodes)).any(axis=1)]
         rows, columns = self.queries.rows(needy), self.data.rows(nodes)
         scores, ids = self._products(rows, columns), self.data.ids[columns]
+        self.scored_pairs += scores.size
         scores[self.queries.ids[rows, None] == ids] = _NO_SCORE
         place = max(len(columns) - self.k, 0)
         least = np.maximum(np.partition(scores, place)[:, place], self._scores[rows, -1])

@@ -202,10 +202,11 @@ class _ScoredPage:
 
 
 def _points(block: Block) -> float:
-    """One point for being a paragraph, one per comma and up to three for length."""
+    """One point for being a paragraph, one per comma and up to three for length; none for links."""
     commas = sum(map(block.text.count, ",，、،"))
     points = 1 + commas + min(len(block.text) / 100, 3)
-    return points * min(len(block.text) / _FULL_PARAGRAPH_CHARS, 1)
+    unlinked = len(block.text) - block.link_chars
+    return points * unlinked / max(len(block.text), _FULL_PARAGRAPH_CHARS)
 
 
 def _emphasis(element: Element) -> float:

@@ -66,16 +66,16 @@ def plan_mix(
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row, unchanged, as many times as the plan takes its document."""
-    copies = unused_name(documents, "copies")
-    counts = plan.where(F.col("copies") > 0).select("doc_id", "source", F.col("copies").alias(copies))
-    counted = lookup_join(documents, counts, ["doc_id", "source"])
+    keys, copies = ["doc_id", "source"], unused_name(documents, "copies")
+    counts = plan.where(F.col("copies") > 0).select(*keys, "copies").toDF(*keys, copies)
+    counted = lookup_join(documents, counts, keys)
     return counted.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
 
 
 def _targets(
     histogram: DataFrame, weights: DataFrame, budget_share: float, max_repeats: int
 ) -> DataFrame:
-    """Raise the tokens per unit of weight until the sources, each up to its cap, fill the budget."""
+    """Raise the tokens per unit of weight until the capped sources fill the budget."""
     tokens = F.sum(F.col("size") * F.col("count")).alias("source_size")
     positive = weights.where(F.col("weight") > 0).groupBy("source")
     sources = equi_join(
@@ -112,6 +112,7 @@ def _quotas(histogram: DataFrame, seed: int) -> DataFrame:
         passes, remainder = divmod(round(target), max(tokens, 1))
         extra = fit_budget(source["size"].to_numpy(), source["count"].to_numpy(), remainder, seed)
         quotas = source.select(["source", "size", "source_size", "target"])
-        return quotas.append_column("passes", [[passes] * len(extra)]).append_column("extra", [extra])
+        quotas = quotas.append_column("passes", [[passes] * len(extra)])
+        return quotas.append_column("extra", [extra])
 
     return histogram.groupBy("source").applyInArrow(fit, _QUOTAS)

@@ -68,7 +68,8 @@ def near_duplicate_groups(
     to_centres = _centre_candidates(members, profiles, settings)
     groups = connected_components(_confirmed(to_centres, profiles, settings))
     bridges = _confirmed(_tile_candidates(members, groups, profiles, settings), profiles, settings)
-    mergers = connected_components(bridges.select("left_group", "right_group").toDF("left", "right"))
+    bridges = bridges.select("left_group", "right_group").toDF("left", "right")
+    mergers = connected_components(bridges)
 
     represented = salted_join(
         sketches.select("doc_id", "n_shingles", "set_digest"),
@@ -157,7 +158,8 @@ def _tile_candidates(
 def _in_blocks(labelled: DataFrame, tile_rows: int) -> DataFrame:
     """Deal the members of mixed buckets into blocks; the largest group gets the last blocks."""
     sizes = labelled.groupBy("key", "group").count().groupBy("key")
-    buckets = sizes.agg(F.sum("count").alias("size"), F.max(F.struct("count", "group")).alias("top"))
+    top = F.max(F.struct("count", "group")).alias("top")
+    buckets = sizes.agg(F.sum("count").alias("size"), top)
     outer_blocks = F.ceil((F.col("size") - F.col("top.count")) / tile_rows)
     mixed = buckets.where(outer_blocks > 0).select(
         "key",

@@ -3,7 +3,7 @@
 import hashlib
 import random
 import struct
-from itertools import product
+from itertools import pairwise, product
 
 import pyarrow as pa
 import pytest
@@ -44,7 +44,7 @@ def test_any_merge_table_gives_the_tokens_of_replayed_merges(seed):
 
     def replayed(word: str) -> list[int]:
         tokens = ["ab".index(symbol) for symbol in word]
-        while found := [(ranks[p], at) for at, p in enumerate(zip(tokens, tokens[1:])) if p in ranks]:
+        while found := [(ranks[p], at) for at, p in enumerate(pairwise(tokens)) if p in ranks]:
             merged, at = min(found)
             tokens[at : at + 2] = [merged]
         return tokens

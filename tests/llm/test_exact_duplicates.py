@@ -30,10 +30,9 @@ def test_state_outlives_a_restart_and_a_replayed_trigger_changes_nothing(spark,
 
     firsts = index.decisions(spark).select("doc_id", "first_id")
     assert_same_rows(firsts, [(10, 10), (11, 11), (5, 10), (20, 11), (21, 21)])
-    assert_same_rows(
-        index.groups(spark).select("doc_id", "keep_id", "group_size", "kept"),
-        [(5, 5, 2, True), (10, 5, 2, False), (11, 11, 2, True), (20, 11, 2, False), (21, 21, 1, True)],
-    )
+    expected = [(5, 5, 2), (10, 5, 2), (11, 11, 2), (20, 11, 2), (21, 21, 1)]
+    groups = index.groups(spark).select("doc_id", "keep_id", "group_size", "kept")
+    assert_same_rows(groups, [(*row, row[0] == row[1]) for row in expected])
 
 
 def test_equal_digests_of_different_texts_are_told_apart(spark, tmp_path):
@@ -50,7 +49,8 @@ def test_equal_digests_of_different_texts_are_told_apart(spark, tmp_path):
 
 def test_odd_texts_match_the_sql(spark, tmp_path):
     long_text = "word " * 1_000_000
-    texts = [None, "", " ", "\t\r\n", "a b", "a\x0b\x0cb", " a b", "a b ", "A b", "a\xa0b", "a\x85b"]
+    texts = [None, "", " ", "\t\r\n", "a b", "a\x0b\x0cb", " a b", "a b "]
+    texts += ["A b", "a\xa0b", "a\x85b"]
     texts += [long_text, long_text.replace(" ", "\n"), long_text + "x", " " * 500_000]
     land(tmp_path / "documents.parquet", dict(enumerate(texts)))
     found = exact_duplicate_documents(spark, str(tmp_path))

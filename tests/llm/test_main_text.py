@@ -14,9 +14,10 @@ from tests.llm.corpus import table_rows
 from tests.support import assert_same_rows
 
 FIRST = "The harbour opened at dawn, and the boats, heavy with nets, left one after the other."
-SECOND = "By noon the wind had turned, so most crews came back early, tired and with little to sell."
+SECOND = "By noon the wind had turned, so most crews came back early, tired, with little to sell."
 STORY = f"<p>{FIRST}</p><p>{SECOND}</p>"
-CHATTER = "<p>" + "Well, I must say, having read it all, that I disagree, and strongly. " * 4 + "</p>"
+REMARK = "Well, I must say, having read it all, that I disagree, and strongly. "
+CHATTER = f"<p>{REMARK * 4}</p>"
 LINKS = "".join(f'<li><a href="/{n}">A long, long headline, number {n}</a>' for n in range(20))
 
 
@@ -29,7 +30,7 @@ LINKS = "".join(f'<li><a href="/{n}">A long, long headline, number {n}</a>' for
         f"<div>{STORY}</div><section><h3>12 Comments</h3>{CHATTER * 5}</section>",
         f'<article>{STORY}<section class="comments"><article>{CHATTER * 5}</article></section>',
         f'<div class="cookie-bar">{CHATTER}</div><main>{STORY}</main><aside>{CHATTER}</aside>',
-        f'<article><p>{FIRST}</p><div class="ad-slot">Buy, buy, buy!</div><p>{SECOND}</p></article>',
+        f'<article><p>{FIRST}</p><div class="ad-slot">Buy, buy!</div><p>{SECOND}</p></article>',
         f"<article>{STORY}<ul>{LINKS}</ul><form><label>Your name</label></form></article>",
         f'<form id="page"><div class="sidebar-layout"><main>{STORY}</main></div></form>',
         f'<div class="has-sidebar">{STORY}</div>',
@@ -78,7 +79,7 @@ def test_any_tag_soup_gives_trimmed_text(fragments):
 
 
 def test_null_empty_and_repeated_pages_keep_their_rows(spark):
-    rows = [(1, None, "old"), (2, "", "old"), (None, "<p>😀</p>", None), (None, "<p>😀</p>", None)]
+    rows = [(1, None, "old"), (2, "", "old"), *[(None, "<p>😀</p>", None)] * 2]
     pages = small_frame(spark, rows, "computed long, html string, text string")
     found = extract_main_text(pages).select("computed", "text", "n_chars")
     assert_same_rows(found, [(1, "", 0), (2, "", 0), (None, "😀", 1), (None, "😀", 1)])

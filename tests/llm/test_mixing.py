@@ -52,8 +52,8 @@ def test_the_excess_over_a_cap_is_reshared_until_none_is_above(spark):
     table = small_frame(spark, rows, DOCUMENTS).selectExpr("*", "0 AS size", "9 AS copies")
     plan = plan_mix(table, cyclic_weights(table, (5, 2, 1, 2)))
     totals = plan.groupBy("source", "source_size", "target").agg(F.sum("taken"))
-    expected = [("a", 2, 6.0, 6), ("b", 10, 30.0, 30), ("c", 58, 64 / 3, 21), (None, 30, 128 / 3, 30)]
-    assert_same_rows(totals, expected)
+    expected = [("a", 2, 6.0, 6), ("b", 10, 30.0, 30), ("c", 58, 64 / 3, 21)]
+    assert_same_rows(totals, [*expected, (None, 30, 128 / 3, 30)])
 
     mixed = apply_mix(table, plan)
     assert mixed.columns == table.columns
@@ -77,7 +77,8 @@ def test_the_seed_alone_picks_among_equally_long_documents(spark):
 def test_tables_without_words_and_a_very_long_text(spark):
     table = small_frame(spark, [(1, "a", ""), (2, "a", "w " * 500_000)], DOCUMENTS)
     plans = [plan_mix(rows, cyclic_weights(rows, (1,))) for rows in map(table.limit, range(3))]
-    assert [sorted(row.taken for row in plan.collect()) for plan in plans] == [[], [0], [0, 500_000]]
+    taken = [sorted(row.taken for row in plan.collect()) for plan in plans]
+    assert taken == [[], [0], [0, 500_000]]
 
 
 def test_the_query_comes_as_near_to_every_target_as_whole_documents_can(spark, medium_dir):

@@ -62,10 +62,11 @@ def test_groups_near_the_threshold_match_brute_force(spark):
 
 def test_the_tiles_find_every_link_even_if_no_centre_helps(spark, monkeypatch):
     bucket_members = near_duplicates._bucket_members
-    stranger = {"centre": F.lit(-1).cast("long")}
-    monkeypatch.setattr(
-        near_duplicates, "_bucket_members", lambda *args: bucket_members(*args).withColumns(stranger)
-    )
+
+    def around_a_stranger(*arguments):
+        return bucket_members(*arguments).withColumn("centre", F.lit(-1).cast("long"))
+
+    monkeypatch.setattr(near_duplicates, "_bucket_members", around_a_stranger)
     texts = tangled_texts()[:100]
     found = near_duplicate_groups(documents(spark, texts), NearDuplicateSettings(tile_rows=5))
     assert_same_rows(found, brute_force(dict(enumerate(texts)), 5))
@@ -74,7 +75,8 @@ def test_the_tiles_find_every_link_even_if_no_centre_helps(spark, monkeypatch):
 def test_odd_texts_and_the_exact_threshold(spark):
     words = made_up_words(random.Random(1), 200_000)
     long_text = " ".join(words)
-    texts = [None, "", " \t", None, "Hi there", " hi\x0bTHERE\n", "hi", "É a", "é a", "hi\xa0there"]
+    texts = [None, "", " \t", None, "Hi there", " hi\x0bTHERE\n", "hi"]
+    texts += ["É a", "é a", "hi\xa0there"]
     texts += ["x " * 5, "x " * 50, "x " * 4, long_text, long_text + " end"]
     texts += [" ".join(words[:count]) for count in (84, 104)]
     texts += [" ".join(words[-count:]) for count in (83, 104)]
@@ -112,7 +114,8 @@ def test_the_index_is_sized_for_the_similarity():
 
 def test_components_of_a_long_path_and_a_hub(spark):
     path = random.Random(2).sample(range(1_000, 1_040), 40)
-    links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(500)), (7, 7), (None, 3), (1, 500)]
+    links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(500))]
+    links += [(7, 7), (None, 3), (1, 500)]
     found = connected_components(small_frame(spark, links, "left long, right long"))
     expected = [(node, 0) for node in range(1, 501)] + [(n, 1_000) for n in range(1_001, 1_040)]
     assert_same_rows(found, expected)

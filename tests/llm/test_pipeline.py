@@ -8,7 +8,6 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from offermill.sources.workspace import freeze
-from tests.llm.corpus import made_up_words
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path):
@@ -16,7 +15,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path
     words = " ".join(corpus.filter(pc.field("lang") == "en")["text"].to_pylist()).split()
     clean = " ".join(random.Random(0).sample(words, 300))
     # Made up for the test: a clean text, its exact and near copies, and texts without letters.
-    texts = [clean, clean.replace(" ", "\n"), " ".join([clean, *made_up_words(random.Random(0), 2)])]
+    texts = [clean, clean.replace(" ", "\n"), clean + " and more"]
     planted = [{"doc_id": at, "text": text} for at, text in enumerate([*texts, "1 2", None], 9_000)]
     table = pa.concat_tables([corpus, pa.Table.from_pylist(planted, corpus.schema)])
     pq.write_table(table, tmp_path / "documents.parquet")

@@ -32,11 +32,11 @@ def points_of(kind: str) -> np.ndarray:
         return centres.repeat(200, axis=0) + random.integers(-20, 20, (6000, 8))
     if kind == "one hot vector":
         return np.vstack([np.full((700, 5), 9), random.integers(-9, 9, (1400, 5))])
-    limit, width = {"uniform": (1024, 32), "tied": (2, 4), "beyond doubles": (2**30, 4)}[kind]
+    limit, width = {"uniform": (1024, 32), "tied": (2, 4), "huge": (2**30, 4)}[kind]
     return random.integers(-limit, limit, (1500, width))
 
 
-@pytest.mark.parametrize("kind", ["clustered", "one hot vector", "uniform", "tied", "beyond doubles"])
+@pytest.mark.parametrize("kind", ["clustered", "one hot vector", "uniform", "tied", "huge"])
 def test_the_dual_tree_search_is_exact(kind):
     points = points_of(kind)
     ids = np.random.default_rng(2).permutation(len(points)) - 100
@@ -52,7 +52,7 @@ def test_most_pairs_are_pruned_where_the_data_has_structure():
     tree = CoverTree.build(points, np.arange(len(points)))
     search = DualTreeSearch(tree, tree, 5)
     search.run()
-    assert search.scored_pairs < 0.25 * len(points) ** 2
+    assert 0 < search.scored_pairs < 0.25 * len(points) ** 2
 
 
 def test_children_nest_in_their_parent_cover_it_and_are_separated():
