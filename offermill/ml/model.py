@@ -137,13 +137,14 @@ class PurchaseModel:
 
     def _try_campaigns(self, profiles: DataFrame) -> DataFrame:
         candidates = F.lit(self._rival_campaigns()).cast("array<int>")
-        audience = [column for column in profiles.columns if column != "campaign"]
+        audience = [*self._steps, *self.inputs.without("campaign").categorical]
         shown_or_candidate = F.array_append(candidates, F.col("campaign"))
         trials = profiles.withColumn("campaign", F.explode(shown_or_candidate))
+        trials = stand_ins(trials.select(*self.inputs.columns), self.inputs, self._steps)
         preference = F.struct((-F.col("probability")).alias("loss"), "campaign")
         best = F.min(F.when(F.array_contains(candidates, F.col("campaign")), preference))
         return (
-            self.score_each(over_all_cores(trials, audience).distinct())
+            self.score_each(over_all_cores(trials, audience))
             .withColumn("best", best.over(Window.partitionBy(audience)))
             .select(
                 *profiles.columns,

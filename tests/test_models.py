@@ -191,7 +191,7 @@ def test_suburbs_is_scored_as_suburban_but_stored_as_written(spark, odd_dir, odd
 def test_the_best_discount_equals_trying_each_on_each_offer(spark, odd_dir, odd_model):
     offers = cast_money(load(spark, odd_dir, "web_offers")).dropna(subset="previous_spend")
     numbered = offers.withColumn("number", F.monotonically_increasing_id())
-    campaigns = [int(text) for text in odd_model.features.categories["campaign"]]
+    campaigns = [int(row.category) for row in odd_model.features.categories("campaign").collect()]
     trials = defaultdict(list)
     with_each_campaign = numbered.withColumn("campaign", F.explode(F.lit(campaigns)))
     for row in odd_model.score_each(with_each_campaign).collect():
