@@ -57,9 +57,12 @@ class LanguageIdentifier:
         return with_text_columns(documents, "text", predict, "lang_pred string, score double")
 
     def keep_identified(
-        self, documents: DataFrame, languages: list[str] | None = None, min_score: float = 0.3
+        self, documents: DataFrame, languages: list[str] | None = None, min_score: float = 0.5
     ) -> DataFrame:
-        """The unchanged rows that reach ``min_score`` in one of ``languages`` (default: any)."""
+        """The unchanged rows that reach ``min_score`` in one of ``languages`` (default: any).
+
+        By default this rejects texts without letters and those in which no language prevails.
+        """
         wanted = self.languages if languages is None else languages
         judged = self.identify(documents.select("text", F.struct("*").alias("document")))
         is_accepted = F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)

@@ -6,6 +6,7 @@ are discounted by link density. The best container is kept, with the siblings th
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from itertools import accumulate
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from offermill.llm.page_tree import HEADINGS, PARAGRAPHS, Block, Element, PageTr
 from offermill.llm.texts import with_text_columns
 
 # Tags, roles, words in class names and section titles that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
     "search toolbar".split()
@@ -24,12 +25,14 @@ _ADVERT_WORDS = frozenset(
     "ad ads adsbygoogle adslot advert advertisement advertising adverts promo promoted sponsor "
     "sponsored".split()
 )
-_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
-    "aside banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies "
-    "copyright disqus foot footer gdpr login masthead menu modal nav navbar navigation newsletter "
-    "notice overlay pager pagination paywall popup rail recommended related replies reply respond "
-    "share sharing side sidebar signup social subscribe tags toolbar topbar trending widget".split()
+_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply respond".split())
+_SITE_WORDS = frozenset(
+    "aside banner breadcrumb breadcrumbs consent cookie cookies copyright foot footer gdpr login "
+    "masthead menu modal nav navbar navigation newsletter notice overlay pager pagination paywall "
+    "popup rail recommended related share sharing side sidebar signup social subscribe tags "
+    "toolbar topbar trending widget".split()
 )
+_FURNITURE_WORDS = _ADVERT_WORDS | _COMMENT_WORDS | _SITE_WORDS
 _FURNITURE_TITLE = re.compile(
     r"(\d+ )?((reader |user )?comments?|responses|replies|kommentare|commentaires|comentarios"
     r"|leave a (comment|reply)|related (articles|posts|stories)|advertisement|sponsored)"
@@ -39,14 +42,19 @@ _FURNITURE_TITLE = re.compile(
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 # Class names with these beginnings describe a state or a topic, as in "has-sidebar".
 _MODIFIERS = ("category-", "has-", "is-", "no-", "tag-", "with-")
+# Generated names such as "c3ad9f" mix digits into their letters, and mean nothing.
+_GENERATED_NAME = re.compile("(?<![A-Za-z0-9])[A-Za-z]*+[0-9]++[A-Za-z][A-Za-z0-9]*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 # Lists and the like are parts of a text; they pass on points without competing for them.
 _TEXT_PARTS = PARAGRAPHS | frozenset("blockquote dl figure hgroup ol tbody thead tr ul".split())
+_BESIDE_POSTS = HEADINGS | {"form"}
 _FULL_PARAGRAPH_CHARS = 25
 _LONG_PARAGRAPH_CHARS = 80
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _SIBLING_SHARE = 0.2
+_LEAST_SIBLING_SCORE = 10
+_BYLINE_CHARS = 50
 _LINK_LIST_DENSITY = 0.5
 
 
@@ -78,6 +86,7 @@ class _ScoredPage:
         tree = PageTree(html, lambda attributes: bool(_name_words(attributes) & _ADVERT_WORDS))
         self.blocks = tree.blocks
         self.is_live = [True] * len(self.blocks)
+        self.around_title = _with_ancestors(own for own in tree.elements if own.tag == "h1")
         self.elements = self._without_furniture(tree.elements)
         live = list(zip(self.blocks, self.is_live))
         self.chars_before = [0, *accumulate(len(block.text) * on for block, on in live)]
@@ -92,7 +101,7 @@ class _ScoredPage:
         best = self._widened(top)
         kept = [best]
         if best.parent is not None and not _is_article(best):
-            least = _SIBLING_SHARE * self.scores[top]
+            least = max(_SIBLING_SHARE * self.scores[top], _LEAST_SIBLING_SCORE)
             kept = [other for other in best.parent.children if self._continues(other, best, least)]
         for element in self.elements:
             covers_best = element.start <= best.start and best.end <= element.end
@@ -104,37 +113,60 @@ class _ScoredPage:
     def _without_furniture(self, elements: list[Element]) -> list[Element]:
         """Drop menus, notices and the like, unless the page's main part lies inside them."""
         around_main = _with_ancestors(element for element in elements if _is_main(element))
-        around_title = _with_ancestors(element for element in elements if element.tag == "h1")
+        around_content = _with_ancestors(filter(_announces_content, elements))
         long_before = [0, *accumulate(map(_is_long_paragraph, self.blocks))]
-        in_article = {elements[0]: False}
+        in_article, after_title = {elements[0]: False}, False
         for element in elements[1:]:
             if element.parent not in in_article or element.start == element.end:
                 continue
-            long_paragraphs = long_before[element.end] - long_before[element.start]
-            is_wrapper = element in around_main or (
-                element in around_title and 2 * long_paragraphs > long_before[-1]
-            )
-            if not is_wrapper and self._is_furniture(element, in_article[element.parent]):
+            earlier, through = long_before[element.start], long_before[element.end]
+            is_wrapper = element in around_content and 2 * (through - earlier) > long_before[-1]
+            if element not in around_main and (
+                ((earlier or after_title) and self._is_discussion(element))
+                or self._is_furniture(element, in_article[element.parent], is_wrapper)
+            ):
                 self._drop(element)
             else:
                 in_article[element] = in_article[element.parent] or _is_article(element)
+                after_title |= element.tag == "h1"
         return list(in_article)
 
-    def _is_furniture(self, element: Element, in_article: bool) -> bool:
+    def _is_discussion(self, element: Element) -> bool:
+        """Whether it is named as comments, or is a run of like posts that each have a byline."""
+        if element in self.around_title:
+            return False
+        if _name_words(element.attributes) & _COMMENT_WORDS:
+            return True
+        posts = [child for child in element.children if child.tag not in _BESIDE_POSTS]
+        kinds = {(post.tag, post.attributes.get("class")) for post in posts}
+        return len(posts) > 1 and len(kinds) == 1 and all(map(self._has_byline, posts))
+
+    def _has_byline(self, post: Element) -> bool:
+        if post.tag not in ("article", "div", "li") or post.end - post.start < 2:
+            return False
+        opening = self.blocks[post.start]
+        is_title = opening.element.tag in ("h1", "h2", "h3")
+        return len(opening.text) < _BYLINE_CHARS and not (is_title or opening.text.endswith("."))
+
+    def _is_furniture(self, element: Element, in_article: bool, is_wrapper: bool) -> bool:
+        """A form or a name does not count against a wrapper around most of the page's content."""
+        if element.tag in _FURNITURE_TAGS or element.attributes.get("role") in _FURNITURE_ROLES:
+            return True
+        if self._has_furniture_title(element):
+            return True
         words = _name_words(element.attributes)
+        # The header of an article holds its title; any other one belongs to the site.
+        is_header = "header" in (element.tag, *words) and not (in_article or words & _CONTENT_WORDS)
+        is_marked = element.tag == "form" or is_header or bool(words & _FURNITURE_WORDS)
+        return is_marked and not is_wrapper
+
+    def _has_furniture_title(self, element: Element) -> bool:
         opening = self.blocks[element.start]
-        return bool(
-            element.tag in _FURNITURE_TAGS
-            or element.attributes.get("role") in _FURNITURE_ROLES
-            or words & _FURNITURE_WORDS
-            # The header of an article holds its title; any other one belongs to the site.
-            or ("header" in (element.tag, *words) and not (in_article or words & _CONTENT_WORDS))
-            or (
-                element.tag in ("div", "section")
-                and element in (opening.element, opening.element.parent)
-                and _FURNITURE_TITLE.fullmatch(opening.text)
-                and (opening.element.tag in HEADINGS or element.end - element.start <= 2)
-            )
+        return (
+            element.tag in ("div", "section")
+            and element in (opening.element, opening.element.parent)
+            and (opening.element.tag in HEADINGS or element.end - element.start <= 2)
+            and bool(_FURNITURE_TITLE.fullmatch(opening.text))
         )
 
     def _scores(self) -> dict[Element, float]:
@@ -220,6 +252,13 @@ def _is_long_paragraph(block: Block) -> bool:
     return len(block.text) - block.link_chars >= _LONG_PARAGRAPH_CHARS
 
 
+def _announces_content(element: Element) -> bool:
+    if element.tag in ("article", "h1"):
+        return True
+    words = _name_words(element.attributes)
+    return bool(words) and words <= _CONTENT_WORDS
+
+
 def _is_main(element: Element) -> bool:
     return (
         "main" in (element.tag, element.attributes.get("role"))
@@ -236,10 +275,10 @@ def _name_words(attributes: dict[str, str | None]) -> set[str]:
         return set()
     names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
     telling = " ".join(name for name in names if not name.startswith(_MODIFIERS))
-    return {word.lower() for word in _NAME_WORD.findall(telling)}
+    return {word.lower() for word in _NAME_WORD.findall(_GENERATED_NAME.sub("", telling))}
 
 
-def _with_ancestors(elements) -> set[Element]:
+def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
     found: set[Element] = set()
     for element in elements:
         while element is not None and element not in found:

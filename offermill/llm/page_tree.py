@@ -6,6 +6,7 @@ however deeply a page is nested.
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -76,7 +77,7 @@ class PageTree(HTMLParser):
     lose their text, like scripts and hidden elements.
     """
 
-    def __init__(self, html: str, skip_inline) -> None:
+    def __init__(self, html: str, skip_inline: Callable[[dict], bool]) -> None:
         super().__init__()
         self.elements = [Element("body", None, {}, 0)]
         self.blocks: list[Block] = []

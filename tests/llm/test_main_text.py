@@ -33,6 +33,9 @@ LINKS = "".join(f'<li><a href="/{n}">A long, long headline, number {n}</a>' for
         f'<article><p>{FIRST}</p><div class="ad-slot">Buy, buy!</div><p>{SECOND}</p></article>',
         f"<article>{STORY}<ul>{LINKS}</ul><form><label>Your name</label></form></article>",
         f'<form id="page"><div class="sidebar-layout"><main>{STORY}</main></div></form>',
+        f"<div>{STORY}</div><div>{f'<div><b>anna, 3 May</b>{CHATTER}</div>' * 5}</div>",
+        f'<div class="sidebar-left"><div id="content">{STORY}</div></div>',
+        f'<div class="c3ad9f">{STORY}</div><div><p>We use cookies, like most sites.</p></div>',
         f'<div class="has-sidebar">{STORY}</div>',
         f'<div class="part"><p>{FIRST}</p></div><hr><div class="part"><p>{SECOND}</p></div>',
         f"<table><tr><td><ul>{LINKS}</ul><td>{FIRST}<br><br>{SECOND}</table>",
