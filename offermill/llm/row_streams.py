@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from offermill.llm.texts import SLICE_BYTES, limit_arrow_batches
+
 _ROWS_PER_READ = 256
-_BATCH_SIZE = 2**21
 # What a row counts for besides its strings.
 _ROW_SIZE = 32
 
@@ -17,6 +18,7 @@ def map_rows(
     rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str
 ) -> DataFrame:
     """Replace each partition's rows, in order, by those that ``transform`` makes of them."""
+    limit_arrow_batches(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -26,7 +28,7 @@ def map_rows(
             for start in range(0, batch.num_rows, _ROWS_PER_READ)
             for row in zip(*batch.slice(start, _ROWS_PER_READ).to_pydict().values())
         )
-        for some in bounded_runs(transform(tuples), _BATCH_SIZE):
+        for some in bounded_runs(transform(tuples), SLICE_BYTES):
             yield pa.record_batch(list(zip(*some)), schema=fields)
 
     return rows.mapInArrow(run, schema)

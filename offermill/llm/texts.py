@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,7 @@ from xxhash import xxh3_64_intdigest
 
 SLICE_BYTES = 2 * 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # What a row costs besides its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 512
 # The golden ratio as a 64-bit fraction: an odd multiplier that scatters bits well.
@@ -29,6 +30,7 @@ def with_text_columns(
     Null texts arrive as empty ones. Only the text leaves the JVM and nothing is shuffled. Columns
     that have the name of a result are replaced; all others pass through.
     """
+    limit_arrow_batches(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     fields = to_arrow_schema(result_type)
 
@@ -36,6 +38,8 @@ def with_text_columns(
         for batch in batches:
             for texts in bounded_slices(batch):
                 yield pa.record_batch(list(compute(texts)), schema=fields).to_struct_array()
+        # The worker lives on, and may sit idle while other workers need the memory.
+        pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimiser from running the function again for a filter on its result.
     function = F.arrow_udf(run, result_type).asNondeterministic()
@@ -47,6 +51,16 @@ def with_text_columns(
     )
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send about one slice at a time, unless the session has chosen a batch size.
+
+    The JVM and each Python worker keep several buffers as large as their largest batch, all outside
+    the heap. The setting has to stay, because it is read only when a result is computed.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A variant of ``name`` that no column has."""
     taken = {column.lower() for column in rows.columns}
@@ -58,7 +72,8 @@ def unused_name(rows: DataFrame, name: str) -> str:
 def bounded_slices(texts: pa.Array) -> Iterator[pa.StringArray]:
     """Cut texts into runs of about ``SLICE_BYTES``, never within a text; null becomes empty."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
-    for start, end in runs_of(sizes, SLICE_BYTES):
+    even_size = sizes.sum() // max(round(sizes.sum() / SLICE_BYTES), 1) + 1
+    for start, end in runs_of(sizes, even_size):
         yield texts[start:end].fill_null("").cast(pa.string())
 
 
