@@ -22,7 +22,8 @@ from tokenizers import Tokenizer
 from offermill.llm.prefix_encoder import PrefixEncoder
 from offermill.llm.texts import SLICE_BYTES, runs_of, utf8_bytes, with_text_columns
 
-_MOST_REMEMBERED_CHUNKS = 400_000
+_MOST_REMEMBERED_CHUNKS = 250_000
+_CHUNKS_PER_STEP = 16_384
 # Where a vocabulary marks word ends, a word's last symbol moves to this private-use block.
 _WORD_END_BLOCK = 0xE000
 
@@ -61,7 +62,7 @@ class BpeCodec:
         self._added = {token["content"]: array("i", [token["id"]]).tobytes() for token in added}
         longest_first = sorted(map(str.encode, self._added), key=len, reverse=True)
         self._added_pattern = re.compile(b"|".join(map(re.escape, longest_first)))
-        self._known = dict(self._added)
+        self._known = _id_table(self._added)
 
         self._restores_bytes = spec["decoder"] is not None
         spellings = {token: self._spelling(name) for name, token in vocabulary.items()}
@@ -75,8 +76,7 @@ class BpeCodec:
         chunks = pa.StringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content)
         ).dictionary_encode()
-        packed = self._packed_ids(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        id_bytes, ends = utf8_bytes(pa.array(packed, pa.binary()).take(chunks.indices))
+        id_bytes, ends = utf8_bytes(self._packed_ids(chunks.dictionary).take(chunks.indices))
         text_ends = (ends[np.searchsorted(cuts, offsets)] // 4).astype(np.int32)
         return pa.ListArray.from_arrays(text_ends, id_bytes.view(np.int32))
 
@@ -122,16 +122,25 @@ class BpeCodec:
         cut[offsets] = True
         return np.flatnonzero(cut).astype(np.int32)
 
-    def _packed_ids(self, chunks: list[str]) -> list[bytes]:
-        if len(self._known) > _MOST_REMEMBERED_CHUNKS:
-            self._known = dict(self._added)
+    def _packed_ids(self, chunks: pa.StringArray) -> pa.BinaryArray:
+        """The ids of distinct chunks. Those met first, and so the common ones, are remembered."""
         known = self._known
-        fresh = {chunk: self._words(chunk) for chunk in chunks if chunk not in known}
-        words = sorted(set(chain.from_iterable(fresh.values())))
+        places = pc.index_in(chunks, known["chunk"]).fill_null(-1).to_numpy().copy()
+        unknown = np.flatnonzero(places < 0)
+        unknown = unknown[pc.sort_indices(pc.ascii_lower(chunks.take(unknown))).to_numpy()]
+        places[unknown] = len(known) + np.arange(len(unknown))
+        steps = np.split(unknown, range(_CHUNKS_PER_STEP, len(unknown), _CHUNKS_PER_STEP))
+        fresh = [self._encode_chunks(chunks.take(step).to_pylist()) for step in steps]
+        known = pa.concat_batches([known, *fresh])
+        self._known = known[: len(self._added) + _MOST_REMEMBERED_CHUNKS]
+        return known["ids"].take(places)
+
+    def _encode_chunks(self, chunks: list[str]) -> pa.RecordBatch:
+        split = {chunk: self._words(chunk) for chunk in chunks}
+        words = sorted(set(chain.from_iterable(split.values())))
         encoded = zip(self._encoder.encode(words), words)
         ids = {word: array("i", tokens).tobytes() for tokens, word in encoded}
-        known.update((chunk, b"".join(map(ids.get, own))) for chunk, own in fresh.items())
-        return list(map(known.get, chunks))
+        return _id_table({chunk: b"".join(map(ids.get, own)) for chunk, own in split.items()})
 
     def _words(self, chunk: str) -> tuple[str, ...]:
         if self._normaliser is not None:
@@ -174,6 +183,11 @@ def round_trip(documents: DataFrame, codec: BpeCodec, column: str = "text") -> D
     return with_text_columns(documents, column, both_ways, "packed_ids binary, decoded string")
 
 
+def _id_table(packed: dict[str, bytes]) -> pa.RecordBatch:
+    fields = pa.schema({"chunk": pa.string(), "ids": pa.binary()})
+    return pa.record_batch([list(packed), list(packed.values())], schema=fields)
+
+
 def _check_supported(spec: dict) -> None:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     last_step = splitter.get("pretokenizers", [splitter])[-1]

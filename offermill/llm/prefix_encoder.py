@@ -8,11 +8,13 @@ No merge is ever replayed, and the time is linear in the length of the word.
 """
 
 import math
-from collections import deque
+from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 _NONE = -1
-_MOST_REMEMBERED_PAIRS = 500_000
+_MOST_REMEMBERED_PAIRS = 150_000
 
 
 class PrefixEncoder:
@@ -24,8 +26,7 @@ class PrefixEncoder:
     def __init__(self, alphabet: Mapping[str, int], merges: Sequence[tuple[int, int, int]]) -> None:
         self._size = 1 + max([*alphabet.values(), *(merged for _, _, merged in merges)])
         self._merge_ranks: dict[int, int] = {}
-        self._born = [_NONE] * self._size
-        self._parts = [(_NONE, _NONE)] * self._size
+        self._born, self._lefts, self._rights = (array("i", [_NONE]) * self._size for _ in range(3))
         self._verdicts: dict[int, bool] = {}
         spellings = {token: symbol for symbol, token in alphabet.items()}
         made = set(spellings)
@@ -37,9 +38,9 @@ class PrefixEncoder:
             if left in spellings and right in spellings and self.compatible(left, right):
                 spellings[merged] = spellings[left] + spellings[right]
             self._merge_ranks[left * self._size + right] = rank
-            self._born[merged], self._parts[merged] = rank, (left, right)
+            self._born[merged], self._lefts[merged], self._rights[merged] = rank, left, right
         self._lengths = [len(spellings.get(token, "")) for token in range(self._size)]
-        self._steps, self._fallbacks, self._endings = _suffix_automaton(spellings)
+        self._automaton = _suffix_automaton(spellings, self._size)
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether the text of two tokens encodes to just those two.
@@ -50,16 +51,16 @@ class PrefixEncoder:
         deadline = math.inf
         while self._merge_ranks.get(left * self._size + right, math.inf) >= deadline:
             if self._born[left] > self._born[right]:
-                deadline, left = self._born[left], self._parts[left][1]
+                deadline, left = self._born[left], self._rights[left]
             elif self._born[right] != _NONE:
-                deadline, right = self._born[right] + 1, self._parts[right][0]
+                deadline, right = self._born[right] + 1, self._lefts[right]
             else:
                 return True
         return False
 
     def encode(self, words: Iterable[str]) -> Iterator[list[int]]:
         """The tokens of each word. Sort the words: a shared prefix keeps its part of the table."""
-        steps, fallbacks, endings = self._steps, self._fallbacks, self._endings
+        steps, fallbacks, longest, shorter = self._automaton
         lengths, verdicts, size = self._lengths, self._verdicts, self._size
         states, last_tokens, previous = [0], [_NONE], ""
         for word in words:
@@ -71,17 +72,18 @@ class PrefixEncoder:
             del states[end + 1 :], last_tokens[end + 1 :]
             state, previous = states[end], word
             for symbol in word[end:]:
-                while state and symbol not in steps[state]:
+                moves = steps[symbol]
+                while state not in moves:
                     state = fallbacks[state]
-                state = steps[state][symbol]
-                end += 1
-                for token in endings[state]:
-                    before = last_tokens[end - lengths[token]]
-                    fits = before == _NONE or verdicts.get(before * size + token)
+                state, end = moves[state], end + 1
+                token = longest[state]
+                while (before := last_tokens[end - lengths[token]]) != _NONE:
+                    fits = verdicts.get(before * size + token)
                     if fits is None:
                         fits = verdicts[before * size + token] = self.compatible(before, token)
                     if fits:
                         break
+                    token = shorter[token]
                 states.append(state)
                 last_tokens.append(token)
             tokens = []
@@ -94,29 +96,30 @@ class PrefixEncoder:
             verdicts.clear()
 
 
-def _suffix_automaton(
-    spellings: Mapping[int, str],
-) -> tuple[list[dict[str, int]], list[int], list[tuple[int, ...]]]:
-    """An Aho-Corasick automaton: per state its steps, suffix link and tokens, longest first."""
-    steps: list[dict[str, int]] = [{}]
-    endings: list[tuple[int, ...]] = [()]
-    for token, spelling in spellings.items():
-        state = 0
-        for symbol in spelling:
-            state = steps[state].setdefault(symbol, len(steps))
-            if state == len(steps):
-                steps.append({})
-                endings.append(())
-        endings[state] = (token,)
-    fallbacks = [0] * len(steps)
-    waiting = deque(steps[0].values())
-    while waiting:
-        state = waiting.popleft()
-        for symbol, following in steps[state].items():
-            shorter = fallbacks[state]
-            while symbol not in steps[shorter]:
-                shorter = fallbacks[shorter]
-            fallbacks[following] = steps[shorter][symbol]
-            endings[following] += endings[fallbacks[following]]
-            waiting.append(following)
-    return steps, fallbacks, endings
+class _Automaton(NamedTuple):
+    """An Aho-Corasick automaton. Its states are the prefixes of tokens; 0 is the empty one.
+
+    ``steps[symbol][state]`` extends a prefix and ``fallbacks`` lead to its longest proper suffix.
+    The tokens that end in a state start with its ``longest`` and go on through ``shorter``.
+    """
+
+    steps: dict[str, dict[int, int]]
+    fallbacks: array
+    longest: array
+    shorter: array
+
+
+def _suffix_automaton(spellings: Mapping[int, str], size: int) -> _Automaton:
+    tokens = {spelling: token for token, spelling in spellings.items()}
+    prefixes = {spelling[:end] for spelling in tokens for end in range(1, len(spelling) + 1)}
+    states, steps = {"": 0}, defaultdict(dict)
+    fallbacks, longest, shorter = array("i", [0]), array("i", [_NONE]), array("i", [_NONE]) * size
+    for prefix in sorted(prefixes, key=len):
+        suffixes = (prefix[start:] for start in range(1, len(prefix) + 1))
+        fallback = next(states[suffix] for suffix in suffixes if suffix in states)
+        states[prefix] = steps[prefix[-1]][states[prefix[:-1]]] = len(states)
+        fallbacks.append(fallback)
+        longest.append(tokens.get(prefix, longest[fallback]))
+        if prefix in tokens:
+            shorter[tokens[prefix]] = longest[fallback]
+    return _Automaton(dict(steps), fallbacks, longest, shorter)
