@@ -4,6 +4,23 @@ import numpy as np
 
 # The part of a budget that is left to dynamic programming, besides two of the longest documents.
 _RESERVE = 2**15
+_TOLERANCE = 0.005
+
+
+def fit_target(
+    lengths: np.ndarray, counts: np.ndarray, target: int, max_repeats: int, seed: int = 0
+) -> np.ndarray:
+    """How many copies to take of the documents of each length, to come near ``target`` in total.
+
+    All documents are taken as often as fits, and some once more. Only where a few huge documents
+    make that miss by over half a percent may the repeats differ more, if that comes nearer.
+    """
+    passes, remainder = divmod(target, max(int(lengths @ counts), 1))
+    even = passes * counts + fit_budget(lengths, counts, remainder, seed)
+    if abs(even @ lengths - target) <= _TOLERANCE * target:
+        return even
+    uneven = fit_budget(lengths, max_repeats * counts, target, seed)
+    return min(even, uneven, key=lambda copies: abs(copies @ lengths - target))
 
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0) -> np.ndarray:

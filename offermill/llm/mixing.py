@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offermill.llm.knapsack import fit_budget
+from offermill.llm.knapsack import fit_target
 from offermill.llm.texts import unused_name, word_count
 from offermill.operators.cumulative import running_totals
 from offermill.operators.joins import equi_join, lookup_join
@@ -48,7 +48,7 @@ def plan_mix(
     sized = freeze(measured.groupBy("doc_id", "source").agg(F.sum("size").alias("size")))
     histogram = freeze(sized.groupBy("source", "size").count())
     targets = _targets(histogram, weights, budget_share, max_repeats)
-    quotas = _quotas(lookup_join(histogram, targets, ["source"]), seed)
+    quotas = _quotas(lookup_join(histogram, targets, ["source"]), max_repeats, seed)
 
     drawn = sized.withColumns({"draw": F.xxhash64(F.lit(seed), "doc_id"), "place": F.lit(1)})
     ranked = running_totals(drawn, ["source", "size"], ["draw", "doc_id"], ["place"])
@@ -100,7 +100,7 @@ def _targets(
         level = raised
 
 
-def _quotas(histogram: DataFrame, seed: int) -> DataFrame:
+def _quotas(histogram: DataFrame, max_repeats: int, seed: int) -> DataFrame:
     """Per source and size: the whole ``passes``, and how many documents get an ``extra`` copy.
 
     A task sees one row per distinct size; n tokens allow no more than sqrt(2n) + 1 of those.
@@ -108,11 +108,10 @@ def _quotas(histogram: DataFrame, seed: int) -> DataFrame:
 
     def fit(source: pa.Table) -> pa.Table:
         source = source.sort_by("size")
-        tokens, target = source["source_size"][0].as_py(), source["target"][0].as_py()
-        passes, remainder = divmod(round(target), max(tokens, 1))
-        extra = fit_budget(source["size"].to_numpy(), source["count"].to_numpy(), remainder, seed)
+        sizes, counts = source["size"].to_numpy(), source["count"].to_numpy()
+        target = round(source["target"][0].as_py())
+        passes, extra = divmod(fit_target(sizes, counts, target, max_repeats, seed), counts)
         quotas = source.select(["source", "size", "source_size", "target"])
-        quotas = quotas.append_column("passes", [[passes] * len(extra)])
-        return quotas.append_column("extra", [extra])
+        return quotas.append_column("passes", [passes]).append_column("extra", [extra])
 
     return histogram.groupBy("source").applyInArrow(fit, _QUOTAS)

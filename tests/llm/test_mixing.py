@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from offermill.llm.knapsack import fit_budget
+from offermill.llm.knapsack import fit_budget, fit_target
 from offermill.llm.mixing import apply_mix, cyclic_weights, plan_mix
 from offermill.llm.queries import source_mix
 from offermill.session import small_frame
@@ -38,6 +38,12 @@ def test_a_huge_budget_is_met_exactly_and_keeps_the_mix_of_lengths():
     assert taken / counts == pytest.approx(1 / 3, abs=1e-3)
 
 
+def test_repeats_are_uneven_only_where_a_huge_document_forces_it():
+    lengths, counts = np.array([10, 900]), np.array([10, 1])
+    assert fit_target(lengths, counts, 1_050, max_repeats=3).tolist() == [15, 1]
+    assert fit_target(lengths, counts, 1_250, max_repeats=3).tolist() == [30, 1]
+
+
 def test_weights_go_round_by_code_point_with_null_last(spark):
     sources = ["b", None, "😀", "B", "￿", "b"]
     table = small_frame(spark, [(source,) for source in sources], "source string")
