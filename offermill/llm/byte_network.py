@@ -47,9 +47,10 @@ class ByteNetwork:
     def train(
         cls, texts: pa.StringArray, labels: np.ndarray, settings: NetworkSettings
     ) -> "ByteNetwork":
-        """Minimise cross-entropy on random windows of non-empty texts, classes drawn evenly.
+        """Minimise cross-entropy on random windows of non-empty texts. Labels count from 0.
 
-        Labels count from 0. Some windows are cut short, as the end of a text would cut them.
+        A class is drawn by the square root of its size, so a stray label cannot claim an equal
+        share. Some windows are cut short, as the end of a text would cut them.
         """
         random = np.random.default_rng(settings.seed)
         widths = np.repeat(settings.widths, settings.filters_per_width)
@@ -62,7 +63,7 @@ class ByteNetwork:
             settings.window_bytes,
         )
         content, offsets = network._content(texts)
-        chances = 1 / (class_sizes[labels] * len(class_sizes))
+        chances = class_sizes[labels] ** -0.5 / np.sqrt(class_sizes).sum()
 
         def gradients() -> list[np.ndarray]:
             chosen = random.choice(len(labels), _WINDOWS_PER_STEP, p=chances)
