@@ -101,23 +101,24 @@ class DualTreeSearch:
     Sibling nodes are visited together, so that bounds and scores are matrix products.
     """
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int) -> None:
-        self.queries, self.data, self.k = queries, data, k
+    def __init__(self, queries: CoverTree, k: int) -> None:
+        self.queries, self.k = queries, k
         self.scored_pairs = 0
-        self._width = min(queries.points.shape[1], data.points.shape[1])
-        # Doubles are faster, and exact for as long as no sum can reach 2**53.
-        largest = queries.norms.max() * data.norms.max()
-        self._exact_type = np.float64 if largest < 2**52 else np.int64
         self._scores = np.full((len(queries.ids), k), _NO_SCORE)
         self._ids = np.zeros_like(self._scores)
 
-    def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query id, point id and score of every result."""
-        queries, data = self.queries, self.data
+    def results(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query id, point id and score of every result so far."""
+        rows, places = np.nonzero(self._scores != _NO_SCORE)
+        return self.queries.ids[rows], self._ids[rows, places], self._scores[rows, places]
+
+    def visit(self, data: CoverTree) -> None:
+        """Search one more tree. The scores found in earlier ones help to prune it."""
+        queries = self.queries
         waiting = [(np.array([0]), np.array([0]))]
         while waiting:
             groups, nodes = waiting.pop()
-            nodes = self._unpruned(groups, nodes)
+            nodes = self._unpruned(groups, data, nodes)
             if not len(nodes):
                 continue
             widest_group = queries.radii[groups][queries.child_counts[groups] > 0].max(initial=-1)
@@ -126,41 +127,39 @@ class DualTreeSearch:
                 runs = queries.runs(queries.opened(groups), _QUERIES_PER_STEP)
                 waiting += [(run, nodes) for run in runs]
             elif widest_node >= 0:
-                children = self._unpruned(groups, data.opened(nodes))
+                children = self._unpruned(groups, data, data.opened(nodes))
                 waiting += [(groups, run) for run in data.runs(children, _POINTS_PER_STEP)[::-1]]
             elif self._is_unfilled(groups) and len(runs := data.runs(nodes, _FIRST_POINTS)) > 1:
-                self._score_leaves(groups, runs[0])
+                self._score_leaves(groups, data, runs[0])
                 waiting.append((groups, np.concatenate(runs[1:])))
             else:
-                self._score_leaves(groups, nodes)
-        rows, places = np.nonzero(self._scores != _NO_SCORE)
-        return queries.ids[rows], self._ids[rows, places], self._scores[rows, places]
+                self._score_leaves(groups, data, nodes)
 
     def _is_unfilled(self, groups: np.ndarray) -> bool:
         return bool((self._scores[self.queries.rows(groups), -1] == _NO_SCORE).any())
 
-    def _bounds(self, groups: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    def _bounds(self, groups: np.ndarray, data: CoverTree, nodes: np.ndarray) -> np.ndarray:
         """The best possible score of each pair of nodes, or minus infinity where it is pruned."""
-        own, theirs = self.queries.starts[groups], self.data.starts[nodes]
-        own_norms, their_norms = self.queries.norms[own], self.data.norms[theirs]
-        own_radii, their_radii = self.queries.radii[groups], self.data.radii[nodes]
+        own, theirs = self.queries.starts[groups], data.starts[nodes]
+        own_norms, their_norms = self.queries.norms[own], data.norms[theirs]
+        own_radii, their_radii = self.queries.radii[groups], data.radii[nodes]
         reach = np.outer(own_norms + own_radii, their_norms + their_radii)
         slack = reach * (1 + _ROUNDING) - np.outer(own_norms, their_norms)
-        bounds = self._products(own, theirs) + slack
+        bounds = self._products(own, data, theirs) + slack
         sizes = self.queries.sizes[groups]
         kth_scores = self._scores[self.queries.rows(groups), -1]
         worst = np.minimum.reduceat(kth_scores, np.cumsum(sizes) - sizes)
         return np.where(bounds >= worst[:, None], bounds, -np.inf)
 
-    def _unpruned(self, groups: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    def _unpruned(self, groups: np.ndarray, data: CoverTree, nodes: np.ndarray) -> np.ndarray:
         """The nodes that can still improve some group, the most promising first."""
-        best = self._bounds(groups, nodes).max(axis=0)
+        best = self._bounds(groups, data, nodes).max(axis=0)
         return nodes[np.argsort(-best, kind="stable")[: np.isfinite(best).sum()]]
 
-    def _score_leaves(self, groups: np.ndarray, nodes: np.ndarray) -> None:
-        needy = groups[np.isfinite(self._bounds(groups, nodes)).any(axis=1)]
-        rows, columns = self.queries.rows(needy), self.data.rows(nodes)
-        scores, ids = self._products(rows, columns), self.data.ids[columns]
+    def _score_leaves(self, groups: np.ndarray, data: CoverTree, nodes: np.ndarray) -> None:
+        needy = groups[np.isfinite(self._bounds(groups, data, nodes)).any(axis=1)]
+        rows, columns = self.queries.rows(needy), data.rows(nodes)
+        scores, ids = self._products(rows, data, columns), data.ids[columns]
         self.scored_pairs += scores.size
         scores[self.queries.ids[rows, None] == ids] = _NO_SCORE
         place = max(len(columns) - self.k, 0)
@@ -174,10 +173,13 @@ class DualTreeSearch:
         best = order[firsts[:, None] + np.arange(self.k)]
         self._scores[rows], self._ids[rows] = all_scores[best], all_ids[best]
 
-    def _products(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        own = self.queries.points[rows, : self._width].astype(self._exact_type)
-        theirs = self.data.points[columns, : self._width].astype(self._exact_type)
-        return (own @ theirs.T).astype(np.int64)
+    def _products(self, rows: np.ndarray, data: CoverTree, columns: np.ndarray) -> np.ndarray:
+        width = min(self.queries.points.shape[1], data.points.shape[1])
+        own, theirs = self.queries.points[rows, :width], data.points[columns, :width]
+        # Doubles are faster, and exact for as long as no sum can reach 2**53.
+        if self.queries.norms[rows].max() * data.norms[columns].max() < 2**52:
+            return (own.astype(np.float64) @ theirs.T.astype(np.float64)).astype(np.int64)
+        return own @ theirs.T
 
 
 def _children(offsets: np.ndarray, radius: float) -> list[np.ndarray]:

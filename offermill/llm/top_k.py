@@ -1,11 +1,10 @@
 """Exact top-k inner product search with cover trees over blocks of queries and of data."""
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from offermill.llm.cover_tree import CoverTree, DualTreeSearch
@@ -29,13 +28,13 @@ def quantised(embeddings: DataFrame, scale: int = 1_024) -> DataFrame:
 
 
 def top_k_inner_products(
-    queries: DataFrame, data: DataFrame, k: int = 10, block_rows: int = 8_192
+    queries: DataFrame, data: DataFrame, k: int = 10, block_rows: int = 4_096, tile_trees: int = 32
 ) -> DataFrame:
     """Each query's ``k`` best rows of ``data``: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables are as ``quantised`` returns them. They are dealt by id into blocks of about
-    ``block_rows``, each block is indexed once, and each query tree is searched against each data
-    tree, so a task holds two trees at a time and emits ``k`` rows per query.
+    ``block_rows``, and each block is indexed once. A task searches up to ``tile_trees`` query
+    trees against as many data trees, and emits ``k`` rows per query.
 
     Scores are exact, and ties go to the smaller id. A query never finds its own id and gets fewer
     rows if there are fewer candidates. Shorter vectors count as filled up with zeros. Of rows with
@@ -43,28 +42,34 @@ def top_k_inner_products(
     """
     query_trees, query_blocks = _forest(queries, block_rows)
     data_trees, data_blocks = _forest(data, block_rows)
-    tasks = min(query_blocks * data_blocks, _MOST_TASKS)
-
-    def tiled(trees: DataFrame, side: str, other_side: str, other_blocks: int) -> DataFrame:
-        partners = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_blocks - 1)))
-        repeated = trees.toDF(f"{side}_block", side).withColumn(f"{other_side}_block", partners)
-        return repeated.repartition(tasks, "queries_block", "data_block").hint("merge")
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for stored in zip(batch["queries"], batch["data"]):
-                trees = [CoverTree.from_bytes(tree.as_py()) for tree in stored]
-                found = DualTreeSearch(*trees, k).run()
-                yield pa.record_batch(list(found), names=["query_id", "vec_id", "score"])
-
-    tiles = tiled(query_trees, "queries", "data", data_blocks).join(
-        tiled(data_trees, "data", "queries", query_blocks), ["queries_block", "data_block"]
+    query_lots = math.ceil(query_blocks / tile_trees)
+    spare_cores = data.sparkSession.sparkContext.defaultParallelism // query_lots
+    data_lots = max(math.ceil(data_blocks / tile_trees), min(data_blocks, spare_cores))
+    lots = {"query_lot": query_lots, "data_lot": data_lots}
+
+    def tiled(trees: DataFrame, own: str, other: str) -> GroupedData:
+        partners = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lots[other] - 1)))
+        repeated = trees.withColumn(own, F.col("block") % lots[own]).withColumn(other, partners)
+        return repeated.repartition(min(query_lots * data_lots, _MOST_TASKS), *lots).groupBy(*lots)
+
+    tiles = tiled(query_trees, *lots).cogroup(tiled(data_trees, *reversed(lots)))
+    found = tiles.applyInArrow(
+        lambda own, theirs: _search(own, theirs, k), "query_id long, vec_id long, score long"
     )
-    found = tiles.mapInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _search(queries: pa.Table, data: pa.Table, k: int) -> pa.Table:
+    found = [np.zeros((3, 0), np.int64)]
+    for query_tree in queries["tree"]:
+        search = DualTreeSearch(CoverTree.from_bytes(query_tree.as_py()), k)
+        for data_tree in data["tree"]:
+            search.visit(CoverTree.from_bytes(data_tree.as_py()))
+        found.append(search.results())
+    return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
+
+
 def _forest(vectors: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
     """One stored cover tree per block, and the number of blocks."""
     vectors = freeze(vectors.select("vec_id", "vector").dropna())

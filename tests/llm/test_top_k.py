@@ -40,8 +40,10 @@ def points_of(kind: str) -> np.ndarray:
 def test_the_dual_tree_search_is_exact(kind):
     points = points_of(kind)
     ids = np.random.default_rng(2).permutation(len(points)) - 100
-    data = CoverTree.from_bytes(CoverTree.build(points, ids).to_bytes())
-    found = DualTreeSearch(CoverTree.build(points[::30], ids[::30]), data, 7).run()
+    search = DualTreeSearch(CoverTree.build(points[::30], ids[::30]), 7)
+    for half in (slice(0, None, 2), slice(1, None, 2)):
+        search.visit(CoverTree.from_bytes(CoverTree.build(points[half], ids[half]).to_bytes()))
+    found = search.results()
     vectors = list(zip(ids.tolist(), points.tolist()))
     expected = brute_force(dict(vectors[::30]), dict(vectors), 7)
     assert sorted(zip(*found)) == sorted((query, hit, score) for query, _, hit, score in expected)
@@ -50,8 +52,8 @@ def test_the_dual_tree_search_is_exact(kind):
 def test_most_pairs_are_pruned_where_the_data_has_structure():
     points = points_of("clustered")
     tree = CoverTree.build(points, np.arange(len(points)))
-    search = DualTreeSearch(tree, tree, 5)
-    search.run()
+    search = DualTreeSearch(tree, 5)
+    search.visit(tree)
     assert 0 < search.scored_pairs < 0.25 * len(points) ** 2
 
 
@@ -76,7 +78,7 @@ def test_odd_vectors_over_many_blocks(spark):
     table = small_frame(spark, rows, "vec_id long, embedding array<double>")
     vectors = quantised(table.selectExpr("*", "1 AS vector")).selectExpr("*", "1 AS block")
     whole = {vec_id: [math.floor(1024 * x) for x in vector] for vec_id, vector in good.items()}
-    found = top_k_inner_products(vectors, vectors, k=4, block_rows=25)
+    found = top_k_inner_products(vectors, vectors, k=4, block_rows=2, tile_trees=12)
     assert_same_rows(found, brute_force(whole, whole, 4))
 
 
