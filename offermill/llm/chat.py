@@ -2,7 +2,7 @@
 
 import hashlib
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from offermill.llm.chat_grammar import ChatTemplate, Turn
 from offermill.llm.row_streams import bounded_runs, map_rows
 
 _PARTS = (
-    "conv_id long, section long, part int, formatted string, "
+    "conv_id long, section long, part int, whole boolean, formatted string, "
     "loss_spans array<struct<start: int, end: int>>"
 )
 _READ_BACK = (
@@ -30,11 +30,11 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as strings that parse back.
 
-    Returns ``conv_id``, ``section``, ``part``, ``formatted`` and ``loss_spans``, the code point
-    ranges that hold the texts of ``trained_roles``. A conversation is normally one row. A very long
-    one is cut between turns, and its rows in order of section (null last) and part concatenate to
-    the whole: sections, by turn number, go to different tasks, and parts of about ``part_chars``
-    bound a task's memory.
+    Returns ``conv_id``, ``section``, ``part``, ``whole``, ``formatted`` and ``loss_spans``, the
+    code point ranges that hold the texts of ``trained_roles``. A conversation is normally one
+    ``whole`` row. A very long one is cut between turns, and its rows in order of section (null
+    last) and part concatenate to it: sections, by turn number, go to different tasks, and parts of
+    about ``part_chars`` bound a task's memory.
 
     Turns go by ``turn``, then role, then text, with nulls last; repeated rows are repeated turns.
     A null text is empty, a null or unknown role is preserved, and null ids form one conversation.
@@ -43,22 +43,30 @@ def format_conversations(
 
     def render(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (conv_id, section), own in groupby(rows, itemgetter(0, 1)):
-            in_order = (Turn(role, text) for *_, role, text in own)
-            for part, some in enumerate(bounded_runs(in_order, part_chars)):
+            first = next(own)
+            goes_on_elsewhere = first[-1] is None
+            own = own if goes_on_elsewhere else chain([first], own)
+            runs = bounded_runs((Turn(role, text) for *_, role, text in own), part_chars)
+            for part, (some, more) in enumerate(pairwise(chain(runs, [None]))):
                 formatted, parsed = template.render(some)
                 spans = [(start, end) for turn, start, end in parsed if turn.role in trained_roles]
-                yield conv_id, section, part, formatted, spans
+                whole = section == 0 and not (goes_on_elsewhere or part or more)
+                yield conv_id, section, part, whole, formatted, spans
 
+    placed = turns.select(
+        F.col("conv_id").cast("long"),
+        F.floor(F.col("turn") / turns_per_section).alias("section"),
+        "turn",
+        "role",
+        F.coalesce("text", F.lit("")).alias("text"),
+    )
+    # A leading row without text tells section 0 that its conversation has other sections.
+    notices = placed.where(~F.col("section").eqNullSafe(0)).select("conv_id").distinct()
+    order = ["conv_id", "section", F.col("text").isNotNull(), "turn", "role", "text"]
     ordered = (
-        turns.select(
-            F.col("conv_id").cast("long"),
-            F.floor(F.col("turn") / turns_per_section).alias("section"),
-            "turn",
-            "role",
-            F.coalesce("text", F.lit("")).alias("text"),
-        )
+        placed.unionByName(notices.withColumn("section", F.lit(0)), allowMissingColumns=True)
         .repartition("conv_id", "section")
-        .sortWithinPartitions(*map(F.asc_nulls_last, ["conv_id", "turn", "role", "text"]))
+        .sortWithinPartitions(*map(F.asc_nulls_last, order))
     )
     return map_rows(ordered, render, _PARTS)
 
@@ -68,7 +76,8 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
 
     ``turns_sha256`` covers role (empty if null), line feed, text and line feed of all ``n_turns``.
     ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss spans. SHA-256 is
-    sequential, so the parts of one conversation stream through one task, one at a time.
+    sequential, so the parts of a long conversation stream through one task, one at a time. Whole
+    conversations are not shuffled.
     """
 
     def describe(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -86,7 +95,8 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
                     of_loss.update(trained.encode())
             yield conv_id, turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), chars
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions(
-        "conv_id", F.asc_nulls_last("section"), "part"
-    )
-    return map_rows(ordered.select("conv_id", "formatted", "loss_spans"), describe, _READ_BACK)
+    parts = formatted.where(~F.col("whole")).repartition("conv_id")
+    parts = parts.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
+    columns = ["conv_id", "formatted", "loss_spans"]
+    of_whole = map_rows(formatted.where("whole").select(columns), describe, _READ_BACK)
+    return of_whole.union(map_rows(parts.select(columns), describe, _READ_BACK))
