@@ -1,6 +1,7 @@
 """Shingle sets of whole texts: their sketches, and their exact Jaccard similarity."""
 
 import hashlib
+from collections.abc import Iterator
 from functools import partial, reduce
 from operator import add
 
@@ -58,6 +59,35 @@ def are_similar(one_text: Column, other_text: Column, shingle_words: int, percen
     return F.arrow_udf(compare, "boolean")(one_text.cast("binary"), other_text.cast("binary"))
 
 
+def too_individual(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The ``doc_id`` of each text that shares under ``percent`` of its shingles with all others.
+
+    Such a text cannot be similar to any of them. Finding these takes a count per shingle, no pairs.
+    """
+
+    def hashed_sets(texts: pa.StringArray) -> list[list[np.ndarray]]:
+        return [[shingles.view(np.int64) for shingles in _hashed_sets(texts, shingle_words)]]
+
+    sets = with_text_columns(documents, "text", hashed_sets, "shingles array<long>")
+    shingles = sets.select("doc_id", F.size("shingles").alias("size"), "shingles")
+    owner = [F.first(name).alias(name) for name in ("doc_id", "size")]
+    return (
+        shingles.withColumn("shingles", F.explode("shingles"))
+        .groupBy("shingles")
+        .agg(F.count("*").alias("texts"), *owner)
+        .where(F.col("texts") == 1)
+        .groupBy("doc_id", "size")
+        .count()
+        .where(100 * (F.col("size") - F.col("count")) < percent * F.col("size").cast("long"))
+        .select("doc_id")
+    )
+
+
+def _hashed_sets(texts: pa.StringArray, shingle_words: int) -> Iterator[np.ndarray]:
+    words = Words.of(texts)
+    return (shingle_hashes(words.hashes[own], shingle_words) for own in words.ranges)
+
+
 def _shingles(text: bytes | None, width: int) -> set[tuple[bytes, ...]]:
     words = (text or b"").lower().split()
     return set(zip(*(words[start:] for start in range(min(width, len(words))))))
@@ -66,8 +96,7 @@ def _shingles(text: bytes | None, width: int) -> set[tuple[bytes, ...]]:
 def _sketches(shingle_words: int, symbols: int, seed: int, texts: pa.StringArray) -> list[tuple]:
     # Multiplying by an odd number permutes the 32-bit hashes.
     permutations = np.random.default_rng(seed).integers(2**32, size=(symbols, 1), dtype="u4") | 1
-    words = Words.of(texts)
-    sets = (shingle_hashes(words.hashes[own], shingle_words) for own in words.ranges)
+    sets = _hashed_sets(texts, shingle_words)
     return list(zip(*(_sketch(shingles, permutations) for shingles in sets)))
 
 

@@ -7,7 +7,8 @@ pairs that are already known to be connected are never formed:
 2. Each bucket of the index has a *centre*, and each document is tried against three of its centres.
    This is linear, and connects nearly all of a group of copies however large it is.
 3. Members outside a bucket's largest group are then compared with all other members, in tiles of
-   bounded size. Only pairs that the sketches cannot rule out leave a tile.
+   bounded size. Only pairs that the sketches cannot rule out leave a tile. A bucket that is
+   crowded by a common passage first loses the members that provably match none of the others.
 """
 
 from dataclasses import dataclass
@@ -17,7 +18,13 @@ from pyspark.sql import functions as F
 
 from offermill.llm.components import connected_components, with_roots
 from offermill.llm.hamming_index import HammingIndex
-from offermill.llm.minhash import are_similar, least_unshared, may_be_similar, with_sketches
+from offermill.llm.minhash import (
+    are_similar,
+    least_unshared,
+    may_be_similar,
+    too_individual,
+    with_sketches,
+)
 from offermill.llm.selection import key_filter
 from offermill.operators.joins import salted_join
 from offermill.session import shuffle_partitions
@@ -127,8 +134,8 @@ def _tile_candidates(
 ) -> DataFrame:
     """Every candidate pair from two different groups, once."""
     labelled = members.select("key", "probe", "doc_id", F.col("doc_id").alias("group"))
-    blocked = _in_blocks(freeze(with_roots(labelled, "group", groups)), settings.tile_rows)
-    rows = freeze(blocked).join(profiles.select("doc_id", "sketch"), "doc_id")
+    blocked = _in_blocks(with_roots(labelled, "group", groups), settings.tile_rows)
+    rows = _thinned(blocked, profiles, settings).join(profiles.select("doc_id", "sketch"), "doc_id")
 
     def side(name: str, own: DataFrame, other_name: str, other_blocks: Column) -> DataFrame:
         return own.select(
@@ -155,8 +162,21 @@ def _tile_candidates(
     )
 
 
+def _thinned(blocked: DataFrame, profiles: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Clear the buckets with several outer blocks of texts that are too individual for a link."""
+    is_crowded = F.col("outer_blocks") > 1
+    crowded = blocked.where(is_crowded).select("key", "probe", "doc_id", "group")
+    if crowded.isEmpty():
+        return blocked
+    texts = profiles.join(key_filter(crowded.select("doc_id").distinct()), "doc_id", "left_semi")
+    loners = key_filter(too_individual(texts, settings.shingle_words, settings.percent))
+    remaining = _in_blocks(crowded.join(loners, "doc_id", "left_anti"), settings.tile_rows)
+    return blocked.where(~is_crowded).unionByName(remaining)
+
+
 def _in_blocks(labelled: DataFrame, tile_rows: int) -> DataFrame:
     """Deal the members of mixed buckets into blocks; the largest group gets the last blocks."""
+    labelled = freeze(labelled)
     sizes = labelled.groupBy("key", "group").count().groupBy("key")
     top = F.max(F.struct("count", "group")).alias("top")
     buckets = sizes.agg(F.sum("count").alias("size"), top)
@@ -171,7 +191,7 @@ def _in_blocks(labelled: DataFrame, tile_rows: int) -> DataFrame:
     block = F.when(F.col("group") != F.col("largest_group"), F.pmod(draw, outer)).otherwise(
         outer + F.pmod(draw, F.col("blocks") - outer)
     )
-    return salted_join(labelled, mixed, ["key"], "inner").withColumn("block", block)
+    return freeze(salted_join(labelled, mixed, ["key"], "inner").withColumn("block", block))
 
 
 def _is_candidate(settings: NearDuplicateSettings) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from offermill.llm import near_duplicates
 from offermill.llm.components import connected_components
 from offermill.llm.hamming_index import HammingIndex
+from offermill.llm.minhash import too_individual
 from offermill.llm.near_duplicates import (
     NearDuplicateSettings,
     drop_near_duplicates,
@@ -86,6 +87,13 @@ def test_odd_texts_and_the_exact_threshold(spark):
     assert_same_rows(found, expected)
 
 
+def test_a_text_is_ruled_out_only_if_over_a_fifth_of_it_is_its_own(spark):
+    chance = random.Random(3)
+    passage = made_up_words(chance, 84)
+    texts = [" ".join(passage + made_up_words(chance, own)) for own in (0, 20, 21, 300)]
+    assert_same_rows(too_individual(documents(spark, [*texts, None]), 5, 80), [(2,), (3,)])
+
+
 def test_dropping_keeps_columns_repeated_rows_and_rows_without_an_id(spark):
     rows = [("a", 2, "same"), ("b", 1, "same"), ("b", 1, "same"), ("c", None, "same")]
     table = small_frame(spark, rows, "kept string, doc_id long, text string")
