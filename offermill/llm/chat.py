@@ -58,7 +58,7 @@ def format_conversations(
         F.floor(F.col("turn") / turns_per_section).alias("section"),
         "turn",
         "role",
-        F.coalesce("text", F.lit("")).alias("text"),
+        F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"),
     )
     # A leading row without text tells section 0 that its conversation has other sections.
     notices = placed.where(~F.col("section").eqNullSafe(0)).select("conv_id").distinct()

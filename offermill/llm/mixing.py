@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.llm.knapsack import fit_target
-from offermill.llm.texts import unused_name, word_count
+from offermill.llm.selection import key_filter
+from offermill.llm.texts import word_count
 from offermill.operators.cumulative import running_totals
 from offermill.operators.joins import equi_join, lookup_join
 from offermill.sources.workspace import freeze
@@ -66,10 +67,11 @@ def plan_mix(
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row, unchanged, as many times as the plan takes its document."""
-    keys, copies = ["doc_id", "source"], unused_name(documents, "copies")
-    counts = plan.where(F.col("copies") > 0).select(*keys, "copies").toDF(*keys, copies)
-    counted = lookup_join(documents, counts, keys)
-    return counted.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
+    keys = ["doc_id", "source"]
+    counts = key_filter(plan.where(F.col("copies") > 0).select(*keys, "copies"))
+    rows = documents.select(*keys, F.struct("*").alias("document"))
+    counted = equi_join(rows, counts, keys, "inner", nulls_match=True)
+    return counted.select(F.inline(F.array_repeat("document", F.col("copies").cast("int"))))
 
 
 def _targets(

@@ -37,6 +37,8 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
     "a": ({"a"}, set()),
 }
+# Eight digits already exceed Unicode, and Python refuses to read a number of thousands.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -86,7 +88,7 @@ class PageTree(HTMLParser):
         self._open_counts: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = self._links = 0
-        self.feed(html)
+        self.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html))
         # What is still unread is either text or a tag that the end of the page cut off.
         if not re.match("<[a-zA-Z/!?]", self.rawdata):
             self.close()

@@ -8,6 +8,6 @@ from offermill.sources.workspace import freeze
 
 
 def key_filter(keys: DataFrame) -> DataFrame:
-    """Keys ready for a semi or anti join, which shuffles no text if they measure small enough."""
+    """Keys ready to be joined to texts, which are not shuffled if the keys measure small enough."""
     keys = freeze(keys)
     return F.broadcast(keys) if fits_broadcast(keys) else keys

@@ -27,8 +27,8 @@ def with_text_columns(
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns for a slice of whole texts.
 
-    Null texts arrive as empty ones. Only the text leaves the JVM and nothing is shuffled. Columns
-    that have the name of a result are replaced; all others pass through.
+    Null texts arrive as empty ones, and broken UTF-8 as U+FFFD. Only the text leaves the JVM and
+    nothing is shuffled. Columns that have the name of a result are replaced; others pass through.
     """
     limit_arrow_batches(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
@@ -45,7 +45,7 @@ def with_text_columns(
     function = F.arrow_udf(run, result_type).asNondeterministic()
     holder = unused_name(rows, "computed")
     return (
-        rows.withColumn(holder, function(F.col(column).cast("string")))
+        rows.withColumn(holder, function(F.make_valid_utf8(F.col(column).cast("string"))))
         .withColumns({name: F.col(holder)[name] for name in result_type.names})
         .drop(holder)
     )

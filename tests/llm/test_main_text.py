@@ -60,6 +60,7 @@ def test_all_parts_of_an_article_stay_in_page_order():
 def test_references_are_decoded_once_and_inline_tags_split_no_word():
     page = "<p> caf&eacute;&nbsp; &#x1F600; &amp;lt; un<b>bro</b>ken &lt;p&gt; R&D"
     assert main_text(page) == "café 😀 &lt; unbroken <p> R&D"
+    assert main_text(f"<p>&#{'0' * 5_000}65;&#{'9' * 5_000};") == "A\ufffd"
 
 
 def test_a_page_of_furniture_or_links_has_no_article():
@@ -89,6 +90,11 @@ def test_null_empty_and_repeated_pages_keep_their_rows(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_broken_utf8_is_replaced(spark):
+    pages = small_frame(spark, [(b"<p>caf\xe9</p>",)], "html binary")
+    assert extract_main_text(pages).first().text == "caf\ufffd"
+
+
 def test_the_query_returns_the_article_element_of_every_page(spark, medium_dir):
     def article(page: str) -> str:
         markup = re.search("<article>(.*)</article>", page, re.DOTALL)[1]

@@ -55,7 +55,8 @@ def test_the_excess_over_a_cap_is_reshared_until_none_is_above(spark):
     # Of 100 words, a is capped at 6; that lifts b to 37.6, so it is capped at 30; 64 are left.
     rows = [(1, "a", "w w"), (2, "b", "w " * 10), (3, "c", None), (4, "c", " \n")]
     rows += [(10 + at, "c", "w") for at in range(58)] + [(None, None, "w\t" * 15)] * 2
-    table = small_frame(spark, rows, DOCUMENTS).selectExpr("*", "0 AS size", "9 AS copies")
+    table = small_frame(spark, rows, DOCUMENTS)
+    table = table.selectExpr("*", "0 AS size", "9 AS copies", "map(1, 2) AS `document.a`")
     plan = plan_mix(table, cyclic_weights(table, (5, 2, 1, 2)))
     totals = plan.groupBy("source", "source_size", "target").agg(F.sum("taken"))
     expected = [("a", 2, 6.0, 6), ("b", 10, 30.0, 30), ("c", 58, 64 / 3, 21)]
