@@ -209,7 +209,7 @@ class FeatureStages:
 
 
 def _cuts(rows: DataFrame, column: str, bins: int, weight: str) -> list[float]:
-    return sorted({float(cut) for cut in exact_quantiles(rows, column, bins, weight).cuts})
+    return sorted({float(cut) for cut in exact_quantiles(rows, column, bins, weight)})
 
 
 def _bin(column: str, cuts: Sequence[float]) -> Column:

@@ -6,7 +6,6 @@ size. Each block is accumulated on its own and shifted by the totals of the bloc
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.ml.feature import Bucketizer
@@ -92,18 +91,9 @@ def _accumulate(
     return shifted.withColumns(through).drop(_BLOCK)
 
 
-@dataclass(frozen=True)
-class Quantiles:
-    """Where a column divides into equal parts. ``cuts`` ascend and may repeat."""
-
-    cuts: list[Decimal]
-    rows_below: dict[Decimal, int]
-    rows: int
-
-
 def exact_quantiles(
     rows: DataFrame, value: str, parts: int, weight: str | None = None
-) -> Quantiles:
+) -> list[Decimal]:
     """Cut ``k`` is the value at position ``ceil(k * n / parts)`` of the ``n`` non-null values."""
     weighted = rows.where(F.col(value).isNotNull()).select(
         value, (F.col(weight) if weight else F.lit(1)).alias("rows")
@@ -115,8 +105,6 @@ def exact_quantiles(
         cumulative_histogram(weighted, [], value, ["rows"])
         .select(
             F.col(value).alias("cut"),
-            below.alias("below"),
-            "rows_total",
             whole_quotient(below * parts, "rows_total").alias("parts_before"),
             whole_quotient(through * parts, "rows_total").alias("parts_after"),
         )
@@ -124,8 +112,4 @@ def exact_quantiles(
         .collect()
     )
     cuts = sorted(row.cut for row in completing for _ in range(row.parts_before, row.parts_after))
-    return Quantiles(
-        cuts=cuts[: parts - 1],
-        rows_below={row.cut: row.below for row in completing},
-        rows=completing[0].rows_total if completing else 0,
-    )
+    return cuts[: parts - 1]

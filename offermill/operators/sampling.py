@@ -44,8 +44,8 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
 def with_row_keys(rows: DataFrame) -> DataFrame:
     """The same rows with ``ROW_KEY``, which differs even between exact copies.
 
-    Rows read from Parquet are keyed by their file and their position in it, which needs no shuffle.
-    Others have no lasting position and are keyed by value. Rows that have a key keep it.
+    Rows read from Parquet take the file and position of the stored row that they come from, which
+    needs no shuffle. Others have no lasting position and are keyed by value. A given key is kept.
     """
     if ROW_KEY in rows.columns:
         return rows

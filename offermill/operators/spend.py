@@ -66,7 +66,7 @@ def spend_crosstab(offers: DataFrame) -> DataFrame:
 def previous_spend_bands(offers: DataFrame, bands: int = 5) -> DataFrame:
     """Totals per campaign and exact quantile band of previous spend; a cut closes its band."""
     amount = F.col("previous_spend")
-    cuts = exact_quantiles(offers, "previous_spend", bands).cuts
+    cuts = exact_quantiles(offers, "previous_spend", bands)
     band = sum(((amount > cut).cast("int") for cut in cuts), F.when(amount.isNotNull(), 1))
     return offers.groupBy(band.alias("band"), "campaign").agg(
         F.min(amount).alias("lowest"), F.max(amount).alias("highest"), *outcome_totals()
