@@ -6,8 +6,8 @@ are discounted by link density. The best container is kept, with the siblings th
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
-from itertools import accumulate
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,6 +39,7 @@ _FURNITURE_TITLE = re.compile(
     r"( ?\(\d+\))?:?",
     re.IGNORECASE,
 )
+_LEGAL_NOTICE = re.compile(r"©|copyright\b|all rights reserved", re.IGNORECASE)
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 # Class names with these beginnings describe a state or a topic, as in "has-sidebar".
 _MODIFIERS = ("category-", "has-", "is-", "no-", "tag-", "with-")
@@ -87,10 +88,12 @@ class _ScoredPage:
         self.blocks = tree.blocks
         self.is_live = [True] * len(self.blocks)
         self.around_title = _with_ancestors(own for own in tree.elements if own.tag == "h1")
-        self.elements = self._without_furniture(tree.elements)
+        self.in_article = self._without_furniture(tree.elements)
+        self.elements = list(self.in_article)
         live = list(zip(self.blocks, self.is_live))
         self.chars_before = [0, *accumulate(len(block.text) * on for block, on in live)]
         self.linked_before = [0, *accumulate(block.link_chars * on for block, on in live)]
+        self.paragraphs = self._paragraphs()
         self.scores = self._scores()
 
     def article(self) -> list[Block]:
@@ -99,10 +102,8 @@ class _ScoredPage:
             return []
         top = max(self.scores, key=self.scores.get)
         best = self._widened(top)
-        kept = [best]
-        if best.parent is not None and not _is_article(best):
-            least = max(_SIBLING_SHARE * self.scores[top], _LEAST_SIBLING_SCORE)
-            kept = [other for other in best.parent.children if self._continues(other, best, least)]
+        stands_alone = best.parent is None or _is_article(best)
+        kept = [best] if stands_alone else self._with_siblings(best, self.scores[top])
         for element in self.elements:
             covers_best = element.start <= best.start and best.end <= element.end
             if not covers_best and self._is_link_list(element):
@@ -110,8 +111,8 @@ class _ScoredPage:
         ranges = (range(element.start, element.end) for element in kept)
         return [self.blocks[at] for own in ranges for at in own if self.is_live[at]]
 
-    def _without_furniture(self, elements: list[Element]) -> list[Element]:
-        """Drop menus, notices and the like, unless the page's main part lies inside them."""
+    def _without_furniture(self, elements: list[Element]) -> dict[Element, bool]:
+        """Drop menus, notices and the like; tell of each element left if it is in an article."""
         around_main = _with_ancestors(element for element in elements if _is_main(element))
         around_content = _with_ancestors(filter(_announces_content, elements))
         long_before = [0, *accumulate(map(_is_long_paragraph, self.blocks))]
@@ -129,7 +130,7 @@ class _ScoredPage:
             else:
                 in_article[element] = in_article[element.parent] or _is_article(element)
                 after_title |= element.tag == "h1"
-        return list(in_article)
+        return in_article
 
     def _is_discussion(self, element: Element) -> bool:
         """Whether it is named as comments, or is a run of like posts that each have a byline."""
@@ -169,52 +170,73 @@ class _ScoredPage:
             and bool(_FURNITURE_TITLE.fullmatch(opening.text))
         )
 
-    def _scores(self) -> dict[Element, float]:
-        containers: dict[Element | None, tuple[Element, ...]] = {None: ()}
+    def _paragraphs(self) -> dict[Element, list[Block]]:
+        """Each container's own blocks. A division with nothing but text is a paragraph itself."""
+        nearest: dict[Element, Element] = {}
         for element in self.elements:
-            own = () if element.tag in _TEXT_PARTS else (element,)
-            containers[element] = (own + containers[element.parent])[: len(_ANCESTOR_SHARES) + 1]
+            is_text = element.tag in _TEXT_PARTS or (element.tag == "div" and not element.children)
+            nearest[element] = nearest[element.parent] if is_text else element
+        paragraphs = defaultdict(list)
+        for block in compress(self.blocks, self.is_live):
+            paragraphs[nearest[block.element]].append(block)
+        return dict(paragraphs)
+
+    def _scores(self) -> dict[Element, float]:
         points: dict[Element, float] = defaultdict(float)
-        for block, is_live in zip(self.blocks, self.is_live):
-            if is_live:
-                earned, ancestors = _points(block), containers[block.element]
-                # A division that holds nothing but text serves as a paragraph.
-                if block.element.tag == "div" and not block.element.children:
-                    ancestors = ancestors[1:]
-                for ancestor, share in zip(ancestors, _ANCESTOR_SHARES):
-                    points[ancestor] += share * earned
+        for container, blocks in self.paragraphs.items():
+            earned = sum(map(_points, blocks)) * self._emphasis(container)
+            for ancestor, share in zip(_lineage(container), _ANCESTOR_SHARES):
+                points[ancestor] += share * earned
         return {
-            element: earned * _emphasis(element) * (1 - self._link_density(element))
+            element: earned * (1 - self._link_density(element))
             for element, earned in points.items()
             if self._link_density(element) < 0.9
         }
 
+    def _emphasis(self, container: Element) -> float:
+        """How much more a container's paragraphs count because of what its markup says."""
+        has_title = any(child.tag == "h1" for child in container.children)
+        named = 1.5 if _name_words(container.attributes) & _CONTENT_WORDS else 1
+        return named * (3 if self.in_article[container] else 1) * (2 if has_title else 1)
+
     def _widened(self, best: Element) -> Element:
         """The declared article around a container, or else its outermost mere wrapper."""
-        enclosing = best
-        while enclosing is not None and enclosing.tag != "article":
-            enclosing = enclosing.parent
-        best = enclosing or best
+        best = next((outer for outer in _lineage(best) if outer.tag == "article"), best)
         while best.parent and not _is_article(best):
             if self._chars(best.parent) > self._chars(best):
                 break
             best = best.parent
         return best
 
-    def _continues(self, sibling: Element, best: Element, least_score: float) -> bool:
-        if sibling is best or not self._chars(sibling):
-            return True
-        if self._link_density(sibling) > 0.25 and sibling.tag != "h1":
-            return False
-        if sibling.tag in _TEXT_PARTS or sibling.tag == "table":
-            return True
-        if sibling.start < best.start and self.blocks[sibling.start].element.tag == "h1":
-            return self.blocks[best.start].element.tag != "h1"
-        style = sibling.attributes.get("class")
-        is_alike = sibling.tag == best.tag and style == best.attributes.get("class")
-        if is_alike and (style or sibling.tag == "section"):
-            return True
-        return self.scores.get(sibling, 0) >= least_score
+    def _with_siblings(self, best: Element, best_score: float) -> list[Element]:
+        least_score = max(_SIBLING_SHARE * best_score, _LEAST_SIBLING_SCORE)
+        paragraph_tag = max(self.blocks[best.start : best.end], key=_points).element.tag
+
+        def continues(sibling: Element) -> bool:
+            if sibling is best or not self._chars(sibling):
+                return True
+            opening, style = self.blocks[sibling.start], sibling.attributes.get("class")
+            if self._link_density(sibling) > 0.25 and sibling.tag != "h1":
+                return False
+            if sibling.tag in _TEXT_PARTS:
+                return not _LEGAL_NOTICE.match(opening.text)
+            if sibling.start < best.start and opening.element.tag == "h1":
+                return self.blocks[best.start].element.tag != "h1"
+            is_alike = sibling.tag == best.tag and style == best.attributes.get("class")
+            if is_alike and (style or sibling.tag == "section"):
+                return True
+            return self._prose_score(sibling, paragraph_tag) >= least_score
+
+        return list(filter(continues, best.parent.children))
+
+    def _prose_score(self, element: Element, tag: str) -> float:
+        """The points of an element's own paragraphs with a tag, looking through mere wrappers."""
+        while element not in self.paragraphs:
+            filled = [child for child in element.children if self._chars(child)]
+            if len(filled) != 1:
+                return 0
+            element = filled[0]
+        return sum(_points(block) for block in self.paragraphs[element] if block.element.tag == tag)
 
     def _is_link_list(self, element: Element) -> bool:
         density = self._link_density(element)
@@ -241,11 +263,10 @@ def _points(block: Block) -> float:
     return points * unlinked / max(len(block.text), _FULL_PARAGRAPH_CHARS)
 
 
-def _emphasis(element: Element) -> float:
-    """How much more a container's points count because of what its markup says."""
-    has_title = any(child.tag == "h1" for child in element.children)
-    named = 1.5 if _name_words(element.attributes) & _CONTENT_WORDS else 1
-    return (3 if _is_article(element) else named) * (2 if has_title else 1)
+def _lineage(element: Element | None) -> Iterator[Element]:
+    while element is not None:
+        yield element
+        element = element.parent
 
 
 def _is_long_paragraph(block: Block) -> bool:

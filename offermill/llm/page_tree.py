@@ -5,7 +5,7 @@ however deeply a page is nested.
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -85,7 +85,7 @@ class PageTree(HTMLParser):
         self.blocks: list[Block] = []
         self._skip_inline = skip_inline
         self._open = [_OpenTag("body", self.elements[0], unseen=False, linked=False)]
-        self._open_counts: Counter[str] = Counter()
+        self._open_depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_chars = self._links = 0
         self.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html))
@@ -123,17 +123,17 @@ class PageTree(HTMLParser):
         is_link = tag == "a" and "href" in attributes
         self._links += is_link
         self._open.append(_OpenTag(tag, element, unseen, outer.linked or is_link))
-        self._open_counts[tag] += 1
+        self._open_depths[tag].append(len(self._open))
 
     def handle_endtag(self, tag: str) -> None:
         closed = None
-        while closed != tag and self._open_counts[tag]:
+        while closed != tag and self._open_depths[tag]:
             inner = self._open[-1]
             if inner.element is not self._open[-2].element:
                 self._end_block()
                 inner.element.end = len(self.blocks)
             closed = self._open.pop().tag
-            self._open_counts[closed] -= 1
+            self._open_depths[closed].pop()
         if closed is None and tag == "p":
             self.handle_data(" ")
 
@@ -149,13 +149,9 @@ class PageTree(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def _end_implied(self, ended: set[str], shields: set[str]) -> None:
-        if any(map(self._open_counts.get, ended)):
-            for context in reversed(self._open):
-                if context.tag in shields:
-                    return
-                if context.tag in ended:
-                    self.handle_endtag(context.tag)
-                    return
+        innermost = max(ended | shields, key=lambda tag: self._open_depths[tag][-1:])
+        if innermost in ended:
+            self.handle_endtag(innermost)
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):

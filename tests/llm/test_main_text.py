@@ -36,6 +36,8 @@ LINKS = "".join(f'<li><a href="/{n}">A long, long headline, number {n}</a>' for
         f"<div>{STORY}</div><div>{f'<div><b>anna, 3 May</b>{CHATTER}</div>' * 5}</div>",
         f'<div class="sidebar-left"><div id="content">{STORY}</div></div>',
         f'<div class="c3ad9f">{STORY}</div><div><p>We use cookies, like most sites.</p></div>',
+        f"<main><div id=story>{STORY}</div><div>{f'<div><p>{REMARK}</div>' * 4}</div></main>",
+        f"<div>{STORY}</div><p>© 2024 Harbour News</p><table><td>Imprint</table>",
         f'<div class="has-sidebar">{STORY}</div>',
         f'<div class="part"><p>{FIRST}</p></div><hr><div class="part"><p>{SECOND}</p></div>',
         f"<table><tr><td><ul>{LINKS}</ul><td>{FIRST}<br><br>{SECOND}</table>",
@@ -57,6 +59,12 @@ def test_all_parts_of_an_article_stay_in_page_order():
     assert main_text(page) == f"Title {FIRST} Short one two Said so. a b x = 1 bare"
 
 
+def test_a_sibling_with_prose_of_the_same_kind_continues_the_article():
+    parts = f'<div class="a"><h1>Title</h1>{STORY * 3}</div><div class="b"><div>{STORY * 2}'
+    page = f"{parts}</div></div><div>{f'<div>{REMARK}</div>' * 3}</div>"
+    assert main_text(page) == " ".join(["Title", *[FIRST, SECOND] * 5])
+
+
 def test_references_are_decoded_once_and_inline_tags_split_no_word():
     page = "<p> caf&eacute;&nbsp; &#x1F600; &amp;lt; un<b>bro</b>ken &lt;p&gt; R&D"
     assert main_text(page) == "café 😀 &lt; unbroken <p> R&D"
@@ -70,6 +78,8 @@ def test_a_page_of_furniture_or_links_has_no_article():
 def test_deep_and_long_pages_are_read_whole():
     assert main_text("<div>" * 20_000 + STORY) == f"{FIRST} {SECOND}"
     assert main_text(f"<p><b>{FIRST}" * 20_000) == " ".join([FIRST] * 20_000)
+    many_siblings = f"<div>{STORY * 10_000}</div>" + "<div><p>x</p></div>" * 5_000
+    assert main_text(many_siblings) == " ".join([FIRST, SECOND] * 10_000)
 
 
 FRAGMENTS = "<p> </p> <div> </div> <li> <td> <a href=x> </a> <article> <nav> <svg> <!-- <![ & < x,"
