@@ -58,6 +58,13 @@ def reserve_temporary(spark: SparkSession, path: str) -> str:
     return path
 
 
+def release_temporary(spark: SparkSession, path: str) -> None:
+    """Remove now what ``reserve_temporary`` would remove later. Any other path is left alone."""
+    file_system, target = _resolve(spark, path)
+    if file_system.cancelDeleteOnExit(target):
+        file_system.delete(target, True)
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is already there."""
     file_system, target = _resolve(spark, path)

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from offermill.session import is_single_machine
 from offermill.sources import folders
 
+_scratch_in_block: ContextVar[list[str]] = ContextVar("scratch_in_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them."""
@@ -44,13 +49,32 @@ class Workspace:
         return f"{name}_{self.token}"
 
 
-def freeze(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, so that every later use sees the same ones.
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder that lasts as long as the application or the enclosing ``short_lived``."""
+    folder = folders.reserve_temporary(spark, Workspace.create(spark).root)
+    _scratch_in_block.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in a block, once the block ends."""
+    token = _scratch_in_block.set(made := [])
+    try:
+        yield
+    finally:
+        _scratch_in_block.reset(token)
+        for folder in made:
+            folders.release_temporary(spark, folder)
+
+
+def freeze(rows: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Compute rows once into a new scratch folder, so that every later use sees the same ones.
 
     This is ``checkpoint()`` as Parquet, which is several times faster to write, can be read in
-    part, and tells the planner its true size. The files last as long as the application.
+    part, and tells the planner its true size.
     """
     spark = rows.sparkSession
-    path = folders.reserve_temporary(spark, Workspace.create(spark).root) + "/frozen"
+    path = f"{scratch or scratch_folder(spark)}/frozen"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from offermill.sources import folders
 from offermill.sources.tables import count_rows, publish_table, read_table, write_table
-from offermill.sources.workspace import freeze, shared_folder
+from offermill.sources.workspace import freeze, scratch_folder, shared_folder, short_lived
 from tests.support import assert_same_rows, failing
 
 
@@ -58,6 +59,16 @@ def test_frozen_rows_lie_in_the_shared_folder_and_no_longer_change(spark):
     assert frozen.collect() == frozen.select("*").collect()
 
 
+def test_a_block_removes_its_own_scratch_and_nothing_else(spark, tmp_path):
+    earlier = scratch_folder(spark)
+    with short_lived(spark):
+        own = scratch_folder(spark)
+        result = freeze(freeze(spark.range(3), own), earlier)
+    assert not folders.exists(spark, own) and result.count() == 3
+    folders.release_temporary(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
