@@ -13,10 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from offermill.llm.selection import key_filter
-from offermill.llm.texts import unused_name
-from offermill.operators.joins import salted_join
+from offermill.operators.joins import equi_join, salted_join
 from offermill.sources import folders
-from offermill.sources.workspace import Workspace, freeze
+from offermill.sources.workspace import freeze, scratch_folder, short_lived
 from offermill.streaming.sinks import Target, publish_changes, run_to_end
 from offermill.streaming.sources import parquet_stream
 
@@ -54,7 +53,12 @@ class DuplicateIndex:
         state = timed.groupBy(self._digest()).agg(earliest.alias("first"))
         both = state.unionByName(arrivals.select("*", self._digest()), allowMissingColumns=True)
         target = Target.under(self.folder, interval)
-        return publish_changes(both, target, lambda rows, _: self._decide(rows, target.path))
+
+        def decide(trigger: DataFrame, _number: int) -> None:
+            with short_lived(spark):
+                self._decided(trigger).write.mode("append").parquet(target.path)
+
+        return publish_changes(both, target, decide)
 
     def decisions(self, spark: SparkSession) -> DataFrame:
         """One row per document so far, with ``first_id``, the first document with its digest.
@@ -89,7 +93,7 @@ class DuplicateIndex:
     def _digest(self) -> Column:
         return F.unhex(F.substring("text_sha256", 1, 2 * self.digest_bytes)).alias("digest")
 
-    def _decide(self, trigger: DataFrame, path: str) -> None:
+    def _decided(self, trigger: DataFrame) -> DataFrame:
         """Match a trigger's arrivals with the state of their digests, and verify the hits."""
         trigger = freeze(trigger)
         arrivals = trigger.where(F.col("document").isNotNull()).drop("first")
@@ -105,7 +109,7 @@ class DuplicateIndex:
         is_first = F.col("locator") == F.col("first_locator")
         verified = self._verified(matched.where(~is_first))
         decided = matched.where(is_first).unionByName(verified, allowMissingColumns=True)
-        decided.drop("first_locator").write.mode("append").parquet(path)
+        return decided.drop("first_locator")
 
     def _verified(self, hits: DataFrame) -> DataFrame:
         wanted = hits.select(F.explode(F.array("locator", "first_locator")).alias("locator"))
@@ -133,21 +137,29 @@ class DuplicateIndex:
 
 def exact_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """``DuplicateIndex.groups`` for the Parquet files at a path, from a fresh index."""
-    index = DuplicateIndex(source, folders.reserve_temporary(spark, Workspace.create(spark).root))
+    index = DuplicateIndex(source, scratch_folder(spark))
     run_to_end(index.start(spark))
     return index.groups(spark)
 
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
-    """One unchanged row per distinct text. The rows are first stored, to give them locators."""
+    """One unchanged row per distinct text. The rows are stored for a while, to get locators."""
     spark = documents.sparkSession
-    source = folders.reserve_temporary(spark, Workspace.create(spark).root) + "/documents"
-    documents.write.parquet(source)
-    stored = spark.read.schema(documents.schema).parquet(source)
-    name = unused_name(stored, "locator")
-    dropped = exact_duplicate_groups(spark, source).where(~F.col("kept")).select("locator")
-    located = stored.withColumn(name, _locator(stored))
-    return located.join(key_filter(dropped.toDF(name)), name, "left_anti").drop(name)
+    lasting = scratch_folder(spark)
+    with short_lived(spark):
+        source = f"{scratch_folder(spark)}/documents"
+        documents.write.parquet(source)
+        groups = freeze(exact_duplicate_groups(spark, source).select("doc_id", "kept", "locator"))
+        dropped = freeze(groups.where("NOT kept").select("doc_id").distinct(), f"{lasting}/dropped")
+        # Where a kept row has the id of a dropped one, only the locator can tell them apart.
+        namesakes = equi_join(groups.where("kept"), dropped, ["doc_id"], "semi", nulls_match=True)
+        stored = spark.read.schema(documents.schema).parquet(source)
+        located = stored.select(_locator(stored), F.struct("*").alias("document"))
+        spared = located.join(key_filter(namesakes.select("locator")), "locator", "semi")
+        spared = freeze(spared.select("document.*"), f"{lasting}/spared")
+    rows = documents.select("doc_id", F.struct("*").alias("document"))
+    kept = equi_join(rows, key_filter(dropped), ["doc_id"], "anti", nulls_match=True)
+    return kept.select("document.*").union(spared)
 
 
 def _normalised() -> Column:

@@ -43,7 +43,7 @@ def with_text_columns(
 
     # The mark keeps the optimiser from running the function again for a filter on its result.
     function = F.arrow_udf(run, result_type).asNondeterministic()
-    holder = unused_name(rows, "computed")
+    holder = _unused_name(rows, "computed")
     return (
         rows.withColumn(holder, function(F.make_valid_utf8(F.col(column).cast("string"))))
         .withColumns({name: F.col(holder)[name] for name in result_type.names})
@@ -61,7 +61,7 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
+def _unused_name(rows: DataFrame, name: str) -> str:
     """A variant of ``name`` that no column has."""
     taken = {column.lower() for column in rows.columns}
     while name in taken:
