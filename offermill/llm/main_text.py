@@ -4,58 +4,29 @@ Paragraphs earn points for their length and commas and pass them to their ancest
 are discounted by link density. The best container is kept, with the siblings that continue it.
 """
 
-import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import accumulate, compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from offermill.llm.page_tree import HEADINGS, PARAGRAPHS, Block, Element, PageTree
-from offermill.llm.texts import with_text_columns
-
-# Tags, roles, words in class names and section titles that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
-    "search toolbar".split()
-)
-_ADVERT_WORDS = frozenset(
-    "ad ads adsbygoogle adslot advert advertisement advertising adverts promo promoted sponsor "
-    "sponsored".split()
-)
-_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply respond".split())
-_SITE_WORDS = frozenset(
-    "aside banner breadcrumb breadcrumbs consent cookie cookies copyright foot footer gdpr login "
-    "masthead menu modal nav navbar navigation newsletter notice overlay pager pagination paywall "
-    "popup rail recommended related share sharing side sidebar signup social subscribe tags "
-    "toolbar topbar trending widget".split()
-)
-_FURNITURE_WORDS = _ADVERT_WORDS | _COMMENT_WORDS | _SITE_WORDS
-_FURNITURE_TITLE = re.compile(
-    r"(\d+ )?((reader |user )?comments?|responses|replies|kommentare|commentaires|comentarios"
-    r"|leave a (comment|reply)|related (articles|posts|stories)|advertisement|sponsored)"
-    r"( ?\(\d+\))?:?",
-    re.IGNORECASE,
+from offermill.llm.page_furniture import (
+    FURNITURE_TITLE,
+    NOTICE,
+    ClearedPage,
+    is_article,
+    is_named_as_content,
 )
-_LEGAL_NOTICE = re.compile(r"©|copyright\b|all rights reserved", re.IGNORECASE)
-_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-# Class names with these beginnings describe a state or a topic, as in "has-sidebar".
-_MODIFIERS = ("category-", "has-", "is-", "no-", "tag-", "with-")
-# Generated names such as "c3ad9f" mix digits into their letters, and mean nothing.
-_GENERATED_NAME = re.compile("(?<![A-Za-z0-9])[A-Za-z]*+[0-9]++[A-Za-z][A-Za-z0-9]*")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+from offermill.llm.page_tree import HEADINGS, PARAGRAPHS, Block, Element
+from offermill.llm.texts import with_text_columns
 
 # Lists and the like are parts of a text; they pass on points without competing for them.
 _TEXT_PARTS = PARAGRAPHS | frozenset("blockquote dl figure hgroup ol tbody thead tr ul".split())
-_BESIDE_POSTS = HEADINGS | {"form"}
 _FULL_PARAGRAPH_CHARS = 25
-_LONG_PARAGRAPH_CHARS = 80
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _SIBLING_SHARE = 0.2
 _LEAST_SIBLING_SCORE = 10
-_BYLINE_CHARS = 50
 _LINK_LIST_DENSITY = 0.5
 
 
@@ -80,15 +51,11 @@ def _extract_all(pages: pa.StringArray) -> tuple[list[str], list[int]]:
     return texts, [len(text) for text in texts]
 
 
-class _ScoredPage:
+class _ScoredPage(ClearedPage):
     """A page without its furniture, and the score of every container of text."""
 
     def __init__(self, html: str) -> None:
-        tree = PageTree(html, lambda attributes: bool(_name_words(attributes) & _ADVERT_WORDS))
-        self.blocks = tree.blocks
-        self.is_live = [True] * len(self.blocks)
-        self.around_title = _with_ancestors(own for own in tree.elements if own.tag == "h1")
-        self.in_article = self._without_furniture(tree.elements)
+        super().__init__(html)
         self.elements = list(self.in_article)
         live = list(zip(self.blocks, self.is_live))
         self.chars_before = [0, *accumulate(len(block.text) * on for block, on in live)]
@@ -102,73 +69,17 @@ class _ScoredPage:
             return []
         top = max(self.scores, key=self.scores.get)
         best = self._widened(top)
-        stands_alone = best.parent is None or _is_article(best)
+        stands_alone = best.parent is None or is_article(best)
         kept = [best] if stands_alone else self._with_siblings(best, self.scores[top])
         for element in self.elements:
             covers_best = element.start <= best.start and best.end <= element.end
             if not covers_best and self._is_link_list(element):
-                self._drop(element)
+                self.drop(element)
         ranges = (range(element.start, element.end) for element in kept)
-        return [self.blocks[at] for own in ranges for at in own if self.is_live[at]]
-
-    def _without_furniture(self, elements: list[Element]) -> dict[Element, bool]:
-        """Drop menus, notices and the like; tell of each element left if it is in an article."""
-        around_main = _with_ancestors(element for element in elements if _is_main(element))
-        around_content = _with_ancestors(filter(_announces_content, elements))
-        long_before = [0, *accumulate(map(_is_long_paragraph, self.blocks))]
-        in_article, after_title = {elements[0]: False}, False
-        for element in elements[1:]:
-            if element.parent not in in_article or element.start == element.end:
-                continue
-            earlier, through = long_before[element.start], long_before[element.end]
-            is_wrapper = element in around_content and 2 * (through - earlier) > long_before[-1]
-            if element not in around_main and (
-                ((earlier or after_title) and self._is_discussion(element))
-                or self._is_furniture(element, in_article[element.parent], is_wrapper)
-            ):
-                self._drop(element)
-            else:
-                in_article[element] = in_article[element.parent] or _is_article(element)
-                after_title |= element.tag == "h1"
-        return in_article
-
-    def _is_discussion(self, element: Element) -> bool:
-        """Whether it is named as comments, or is a run of like posts that each have a byline."""
-        if element in self.around_title:
-            return False
-        if _name_words(element.attributes) & _COMMENT_WORDS:
-            return True
-        posts = [child for child in element.children if child.tag not in _BESIDE_POSTS]
-        kinds = {(post.tag, post.attributes.get("class")) for post in posts}
-        return len(posts) > 1 and len(kinds) == 1 and all(map(self._has_byline, posts))
-
-    def _has_byline(self, post: Element) -> bool:
-        if post.tag not in ("article", "div", "li") or post.end - post.start < 2:
-            return False
-        opening = self.blocks[post.start]
-        is_title = opening.element.tag in ("h1", "h2", "h3")
-        return len(opening.text) < _BYLINE_CHARS and not (is_title or opening.text.endswith("."))
-
-    def _is_furniture(self, element: Element, in_article: bool, is_wrapper: bool) -> bool:
-        """A form or a name does not count against a wrapper around most of the page's content."""
-        if element.tag in _FURNITURE_TAGS or element.attributes.get("role") in _FURNITURE_ROLES:
-            return True
-        if self._has_furniture_title(element):
-            return True
-        words = _name_words(element.attributes)
-        # The header of an article holds its title; any other one belongs to the site.
-        is_header = "header" in (element.tag, *words) and not (in_article or words & _CONTENT_WORDS)
-        is_marked = element.tag == "form" or is_header or bool(words & _FURNITURE_WORDS)
-        return is_marked and not is_wrapper
-
-    def _has_furniture_title(self, element: Element) -> bool:
-        opening = self.blocks[element.start]
-        return (
-            element.tag in ("div", "section")
-            and element in (opening.element, opening.element.parent)
-            and (opening.element.tag in HEADINGS or element.end - element.start <= 2)
-            and bool(_FURNITURE_TITLE.fullmatch(opening.text))
-        )
+        blocks = [self.blocks[at] for own in ranges for at in own if self.is_live[at]]
+        while len(blocks) > 1 and _is_trailer(blocks[-1]):
+            blocks.pop()
+        return blocks
 
     def _paragraphs(self) -> dict[Element, list[Block]]:
         """Each container's own blocks. A division with nothing but text is a paragraph itself."""
@@ -196,13 +107,13 @@ class _ScoredPage:
     def _emphasis(self, container: Element) -> float:
         """How much more a container's paragraphs count because of what its markup says."""
         has_title = any(child.tag == "h1" for child in container.children)
-        named = 1.5 if _name_words(container.attributes) & _CONTENT_WORDS else 1
+        named = 1.5 if is_named_as_content(container) else 1
         return named * (3 if self.in_article[container] else 1) * (2 if has_title else 1)
 
     def _widened(self, best: Element) -> Element:
         """The declared article around a container, or else its outermost mere wrapper."""
         best = next((outer for outer in _lineage(best) if outer.tag == "article"), best)
-        while best.parent and not _is_article(best):
+        while best.parent and not is_article(best):
             if self._chars(best.parent) > self._chars(best):
                 break
             best = best.parent
@@ -219,7 +130,7 @@ class _ScoredPage:
             if self._link_density(sibling) > 0.25 and sibling.tag != "h1":
                 return False
             if sibling.tag in _TEXT_PARTS:
-                return not _LEGAL_NOTICE.match(opening.text)
+                return not NOTICE.match(opening.text)
             if sibling.start < best.start and opening.element.tag == "h1":
                 return self.blocks[best.start].element.tag != "h1"
             is_alike = sibling.tag == best.tag and style == best.attributes.get("class")
@@ -242,11 +153,10 @@ class _ScoredPage:
         density = self._link_density(element)
         if element.tag == "p":
             return density > 0.8 and self.blocks[element.start].links > 1
+        if element.tag == "table":
+            return density > 0.9
         return density > _LINK_LIST_DENSITY and element.tag in ("div", "ol", "section", "ul")
 
-    def _drop(self, element: Element) -> None:
-        self.is_live[element.start : element.end] = [False] * (element.end - element.start)
-
     def _chars(self, element: Element) -> int:
         return self.chars_before[element.end] - self.chars_before[element.start]
 
@@ -269,40 +179,12 @@ def _lineage(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
-def _is_long_paragraph(block: Block) -> bool:
-    return len(block.text) - block.link_chars >= _LONG_PARAGRAPH_CHARS
-
-
-def _announces_content(element: Element) -> bool:
-    if element.tag in ("article", "h1"):
+def _is_trailer(block: Block) -> bool:
+    """Whether a last block is the title of something dropped, loose links or the site's notice."""
+    element = block.element
+    if element.tag in PARAGRAPHS:
+        return element.tag in HEADINGS and bool(FURNITURE_TITLE.fullmatch(block.text))
+    if block.links > 1 and block.link_chars > 0.8 * len(block.text):
         return True
-    words = _name_words(element.attributes)
-    return bool(words) and words <= _CONTENT_WORDS
-
-
-def _is_main(element: Element) -> bool:
-    return (
-        "main" in (element.tag, element.attributes.get("role"))
-        or element.attributes.get("itemprop") == "articleBody"
-    )
-
-
-def _is_article(element: Element) -> bool:
-    return element.tag == "article" or _is_main(element)
-
-
-def _name_words(attributes: dict[str, str | None]) -> set[str]:
-    if "class" not in attributes and "id" not in attributes:
-        return set()
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
-    telling = " ".join(name for name in names if not name.startswith(_MODIFIERS))
-    return {word.lower() for word in _NAME_WORD.findall(_GENERATED_NAME.sub("", telling))}
-
-
-def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
-    found: set[Element] = set()
-    for element in elements:
-        while element is not None and element not in found:
-            found.add(element)
-            element = element.parent
-    return found
+    is_outermost = element.parent is None or element.parent.parent is None
+    return is_outermost and not is_article(element) and bool(NOTICE.match(block.text))

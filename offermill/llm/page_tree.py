@@ -22,10 +22,10 @@ _BLOCKS = PARAGRAPHS | frozenset(
 _UNTRACKED = frozenset(
     "area base body br col embed head hr html img input link meta param source track wbr".split()
 )
-# Elements whose content a reader does not see as text.
+# Controls, and elements whose content a reader does not see as text.
 _UNSEEN = frozenset(
-    "audio button canvas datalist iframe noembed noframes noscript object script select style svg "
-    "template textarea title video".split()
+    "audio button canvas datalist iframe label noembed noframes noscript object script select "
+    "style svg template textarea title video".split()
 )
 # For a start tag: the open elements that it ends, and those that shield them.
 _IMPLIED_ENDS = {
@@ -104,6 +104,7 @@ class PageTree(HTMLParser):
                 self._end_block()
             elif tag == "body":
                 self.handle_endtag("title")
+                self.handle_endtag("noscript")
             return
         is_block = tag in _BLOCKS
         if is_block and (self._open[-1].tag == "p" or not self._open[-1].unseen):
@@ -126,6 +127,8 @@ class PageTree(HTMLParser):
         self._open_depths[tag].append(len(self._open))
 
     def handle_endtag(self, tag: str) -> None:
+        if self._is_misnested(tag):
+            return
         closed = None
         while closed != tag and self._open_depths[tag]:
             inner = self._open[-1]
@@ -148,6 +151,13 @@ class PageTree(HTMLParser):
         """Read ``<![...>`` as a comment, as browsers do; the base class rejects unknown ones."""
         return self.parse_bogus_comment(i, report)
 
+    def _is_misnested(self, tag: str) -> bool:
+        """Whether mere formatting ends within a block that began after it; the block stays open."""
+        if tag in _BLOCKS or tag == "a" or not self._open_depths[tag]:
+            return False
+        opened = self._open[self._open_depths[tag][-1] - 1]
+        return not opened.unseen and opened.element is not self._open[-1].element
+
     def _end_implied(self, ended: set[str], shields: set[str]) -> None:
         innermost = max(ended | shields, key=lambda tag: self._open_depths[tag][-1:])
         if innermost in ended:

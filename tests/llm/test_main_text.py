@@ -45,6 +45,18 @@ LINKS = "".join(f'<li><a href="/{n}">A long, long headline, number {n}</a>' for
         f'<title>T</title><script>var p = "<p>x, y</p>";</script><p>{FIRST}<p>{SECOND}<!-- z -->',
         f'<div>{STORY}<p hidden>No</p><p style="display: none">No</p><button>Share</button></div>',
         f'<div>{STORY}<![unknown]><a href="/cut',
+        f"<article>{STORY}<div>{f'<article>{CHATTER}</article>' * 3}</div></article>",
+        f"<article>{STORY}<ol>{f'<li><p>anna wrote:</p>{CHATTER}' * 3}</ol></article>",
+        f"<div>{STORY}</div><div>{f'<div><h4>anna</h4>{CHATTER}</div>' * 5}</div>",
+        f'<article class="comments-open">{STORY}</article><div id=comments>{CHATTER * 5}</div>',
+        f"<form><ul>{LINKS}</ul><div>{STORY}</div></form>",
+        f"<head><noscript><img></head><body><article>{STORY}<label>Your name</label></article>",
+        f"<font><aside><p>Also</font>{CHATTER}</aside><div>{STORY}</div>",
+        f"<p>We use cookies, like most sites.</p><div>{STORY}</div>",
+        f"<div>{FIRST}<br><br>{SECOND}</div><div>© 2024 Harbour News</div>",
+        f"<div>{STORY}<h3>Related articles</h3><ul>{LINKS}</ul></div>",
+        f"<article>{STORY}<a href=1>Older stories</a> | <a href=2>Newer stories</a></article>",
+        f"<article>{STORY}<table><td><a href=1>Older</a><td><a href=2>Newer</a></table></article>",
     ],
     ids=lambda page: page[:30],
 )
@@ -59,6 +71,25 @@ def test_all_parts_of_an_article_stay_in_page_order():
     assert main_text(page) == f"Title {FIRST} Short one two Said so. a b x = 1 bare"
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<ul><li>Fish<ul><li>cod</ul><li>Boats<ul><li>cutter</ul></ul>",
+        f"<ol><li><p>Leave</p><p>{FIRST}</p><li><p>Return</p><p>{SECOND}</p></ol>",
+        f"<div><div><h4>Step 1</h4><p>{FIRST}</div><div><h4>Step 2</h4><p>{SECOND}</div></div>",
+        f"<div><div><b>When?</b><p>{FIRST}</div><div><b>Why?</b><p>{SECOND}</div></div>",
+        f'<h2 id="side-effects">Side effects</h2><p>{FIRST}</p>',
+        f'<section id="social-history"><h2>Social history</h2><p>{FIRST}</p></section>',
+        f"<h2>Comments</h2><p>{FIRST}</p>",
+        "Copyright lasts for seventy years.",
+    ],
+    ids=lambda part: part[:30],
+)
+def test_parts_of_an_article_that_only_resemble_furniture_stay(part):
+    words = re.sub("<[^>]*>", " ", part).split()
+    assert main_text(f"<article>{STORY}{part}</article>") == " ".join([FIRST, SECOND, *words])
+
+
 def test_a_sibling_with_prose_of_the_same_kind_continues_the_article():
     parts = f'<div class="a"><h1>Title</h1>{STORY * 3}</div><div class="b"><div>{STORY * 2}'
     page = f"{parts}</div></div><div>{f'<div>{REMARK}</div>' * 3}</div>"
@@ -73,6 +104,7 @@ def test_references_are_decoded_once_and_inline_tags_split_no_word():
 
 def test_a_page_of_furniture_or_links_has_no_article():
     assert main_text(f"<nav>Home</nav><ul>{LINKS}</ul><footer>{CHATTER}</footer>") == ""
+    assert main_text(f'<div class="cookie-bar">{CHATTER}</div>') == ""
 
 
 def test_deep_and_long_pages_are_read_whole():
