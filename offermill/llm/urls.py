@@ -8,16 +8,20 @@ _URL = r"^([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
 _DEFAULT_PORT = r"^(http://.*?)\.?(?::(?:80)?)?$|^(https://.*?)\.?(?::(?:443)?)?$"
 # Query parameters that only say where a visitor came from.
 _TRACKING = r"^(utm_[a-z]+|fbclid|gclid)(=|$)"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
+# Escapes of the characters that never need one: letters, digits and - . _ ~ (RFC 3986).
+_NEEDLESS_ESCAPE = "(?i)^%(2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
 
 
 def canonical_url(url: Column | str) -> Column:
-    """Lower scheme and host, resolve dot segments and sort the query.
+    """Lower scheme and host, unify percent escapes, resolve dot segments and sort the query.
 
     Default ports, user names, fragments, tracking parameters and enclosing angle brackets go.
     Text that is not an absolute URL is only trimmed, and null stays null.
     """
     url = F.btrim(url, F.lit("<> \t"))
     scheme, host, path, query = (F.regexp_extract(url, _URL, group) for group in (1, 2, 3, 4))
+    path, query = _with_unified_escapes(path), _with_unified_escapes(query)
     origin = F.regexp_replace(F.lower(F.concat(scheme, F.lit("://"), host)), _DEFAULT_PORT, "$1$2")
     parameters = F.filter(F.split(query, "&"), lambda part: (part != "") & ~part.rlike(_TRACKING))
     sorted_query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
@@ -25,6 +29,20 @@ def canonical_url(url: Column | str) -> Column:
     return F.when(url.rlike(_URL), canonical).otherwise(url)
 
 
+def _with_unified_escapes(text: Column) -> Column:
+    """Decode needless percent escapes, and write the others in upper case."""
+
+    def unified(piece: Column) -> Column:
+        code, rest = F.substring(piece, 2, 2), F.substr(piece, F.lit(4))
+        return (
+            F.when(piece.rlike(_NEEDLESS_ESCAPE), F.concat(F.unhex(code).cast("string"), rest))
+            .when(piece.rlike(f"^{_ESCAPE}"), F.concat(F.lit("%"), F.upper(code), rest))
+            .otherwise(piece)
+        )
+
+    return F.array_join(F.transform(F.split(text, f"(?={_ESCAPE})"), unified), "")
+
+
 def _resolved(path: Column) -> Column:
     def follow(so_far: Column, segment: Column) -> Column:
         return (

@@ -50,6 +50,9 @@ def test_urls_are_canonicalised(spark):
         ),
         "https://example.com:80/../a/b/..?": "https://example.com:80/a/",
         "http://example.com:8080/a//b/": "http://example.com:8080/a//b/",
+        "http://a/x/%2e%2E/%7e%41%2f%c3%a9%2541%?%7A=%26&b=%4": (
+            "http://a/~A%2F%C3%A9%2541%?b=%4&z=%26"
+        ),
         " not a url ": "not a url",
         None: None,
     }
