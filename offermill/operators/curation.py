@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offermill.operators.feeds import conform, merge_feeds
-from offermill.operators.joins import equi_join, find_hot_keys, salted_join
+from offermill.operators.joins import equi_join, fanned_join, find_hot_keys, salted_join
 from offermill.operators.sampling import COPY, repeat_rows
 from offermill.schemas import CURATED, OFFER_FEED, RESULT_FEED
+from offermill.session import run_concurrently
 
 # Location spellings that name the same place, and the one to keep.
 LOCATION_FIXES = {"Suburbs": "Suburban"}
@@ -34,13 +35,15 @@ def distinct_offers(web: DataFrame, app: DataFrame) -> DataFrame:
 def attach_results(offers: DataFrame, results: DataFrame) -> DataFrame:
     """Every offer with every result of its customer, or with nulls; money rounded, repeats kept.
 
-    A customer who is hot among the results is joined to counted results, and the copies are then
-    made by many tasks.
+    The results of a customer who is hot among them are counted. Many tasks then join the different
+    ones, and many tasks make their copies.
     """
     offers, results = conform(offers, OFFER_FEED), keyed_results(results)
-    crowded = find_hot_keys(results, _KEY).matches()
-    ordinary = salted_join(offers.where(~crowded), results.where(~crowded), _KEY)
-    counted = salted_join(offers.where(crowded), _count_copies(results.where(crowded), "n"), _KEY)
+    crowded = find_hot_keys(results, _KEY)
+    is_crowded = crowded.matches()
+    ordinary = salted_join(offers.where(~is_crowded), results.where(~is_crowded), _KEY)
+    outcomes = _count_copies(results.where(is_crowded), "n")
+    counted = fanned_join(offers.where(is_crowded), outcomes, crowded)
     return ordinary.union(repeat_rows(counted.fillna({"n": 1}), "n").drop(COPY))
 
 
@@ -49,15 +52,19 @@ def distinct_outcomes(offers: DataFrame, results: DataFrame) -> DataFrame:
 
     Removing repeats from both sides first gives the same rows as removing them after the join, but
     they never multiply each other. Most offers are shuffled once, by customer, which serves both
-    steps. Those of hot accounts are first spread by whole rows and then joined with salt.
+    steps. Those of accounts that are hot on either side are first spread by whole rows and then
+    joined with salt.
     """
-    offers = conform(offers, OFFER_FEED)
-    hot = find_hot_keys(offers, _KEY)
-    outcomes = _count_copies(keyed_results(results), "result_copies")
-    ordinary = _count_copies(offers.where(~hot.matches()).repartition(*_KEY), "offer_copies")
-    shared = _count_copies(offers.where(hot.matches()), "offer_copies")
-    joined = equi_join(ordinary, outcomes, _KEY).union(
-        salted_join(shared, outcomes.where(hot.matches()), _KEY, hot=hot)
+    offers, results = conform(offers, OFFER_FEED), keyed_results(results)
+    hot, crowded = run_concurrently(
+        offers.sparkSession, lambda rows: find_hot_keys(rows, _KEY), [offers, results]
+    )
+    is_shared = hot.matches() | crowded.matches()
+    outcomes = _count_copies(results, "result_copies")
+    ordinary = _count_copies(offers.where(~is_shared).repartition(*_KEY), "offer_copies")
+    shared = _count_copies(offers.where(is_shared), "offer_copies")
+    joined = equi_join(ordinary, outcomes.where(~crowded.matches()), _KEY).union(
+        fanned_join(shared, outcomes.where(is_shared), crowded, hot)
     )
     copies = F.col("offer_copies") * F.coalesce("result_copies", F.lit(1))
     return joined.withColumn("copies", copies).drop("offer_copies", "result_copies")

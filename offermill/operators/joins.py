@@ -14,6 +14,7 @@ from offermill.sources.workspace import freeze
 
 BROADCAST_BYTES = 64 * 2**20
 SALT = "_salt"
+_PIECE = "_piece"
 
 # Slots are so many that evenly spread keys fill each to a sixteenth of the hot share.
 _SLOTS_PER_HOT_SHARE = 16
@@ -104,6 +105,23 @@ def salted_join(
     return joined.drop(SALT)
 
 
+def fanned_join(
+    left: DataFrame, right: DataFrame, crowded: HotKeys, hot: HotKeys | None = None
+) -> DataFrame:
+    """A left ``salted_join`` that also spreads the keys that are ``crowded`` on the right side.
+
+    The right rows of such a key are dealt into pieces by their values, so count their copies
+    first. A left row is repeated only for the pieces that exist, never beyond the result's size.
+    """
+    keys = crowded.keys
+    hot = hot or find_hot_keys(left, keys)
+    if not crowded.pieces:
+        return salted_join(left, right, keys, hot=hot)
+    dealt = right.withColumn(_PIECE, F.pmod(F.xxhash64(*right.columns), crowded.piece_count()))
+    fanned = salted_join(left, dealt.select(*keys, _PIECE).distinct(), keys, hot=hot)
+    return salted_join(fanned, dealt, [*keys, _PIECE], hot=hot).drop(_PIECE)
+
+
 def equi_join(
     left: DataFrame,
     right: DataFrame,
