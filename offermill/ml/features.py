@@ -5,8 +5,9 @@ make their own pass. These are fitted on counted profiles, and keep the categori
 """
 
 import json
+import math
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.ml.linalg import VectorUDT
@@ -55,6 +56,7 @@ class Statistics:
     width: int
     constant_slots: Sequence[int]
     small_vocabulary: bool
+    band_tops: Mapping[str, Sequence[float]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -108,6 +110,14 @@ class FeatureStages:
         described = json.dumps([asdict(self.features), asdict(self.statistics)])
         folders.write_text(self.vocabulary.sparkSession, f"{folder}/stages.json", described)
 
+    def banded(self, profiles: DataFrame, bands: int) -> "FeatureStages":
+        """The same stages, with each number raised to the top of its quantile band in training.
+
+        A forest with that many bins splits only between such bands, so it loses nothing by this.
+        """
+        tops = {name: _band_tops(profiles, name, bands) for name in self.features.numeric}
+        return replace(self, statistics=replace(self.statistics, band_tops=tops))
+
     def transform(self, offers: DataFrame) -> DataFrame:
         """Add the bins, ``known_categories`` and the sparse ``features``. Works on streams too.
 
@@ -157,6 +167,11 @@ class FeatureStages:
             steps[f"_step_{name}"] = _bin(name, self.statistics.cuts.get(name, ())) + passed
         return steps
 
+    def band_steps(self) -> dict[str, Column]:
+        """``steps`` that change wherever the vector of banded stages does."""
+        tops = [self._scaled_tops(name).values() for name in self.features.numeric]
+        return self.steps(dict(enumerate(tops)))
+
     @property
     def is_empty(self) -> bool:
         """Whether there was nothing to fit on."""
@@ -175,13 +190,21 @@ class FeatureStages:
 
     def first_whole_above(self, feature: str, scaled: float) -> int:
         """The smallest whole value of a numeric feature that exceeds a threshold once scaled."""
+        if tops := self._scaled_tops(feature):
+            return math.floor(max(top for top in tops if tops[top] <= scaled)) + 1
         lowest, highest = self.statistics.ranges[feature]
         nearest = round(lowest + scaled * (highest - lowest))
         # A threshold can fall right on a value, so this repeats the scaling's own arithmetic.
         return nearest if (nearest - lowest) / (highest - lowest) > scaled else nearest + 1
 
     def _numbers(self) -> list[Column]:
-        return [_scaled(name, *self.statistics.ranges[name]) for name in self.features.numeric]
+        tops, ranges = self.statistics.band_tops, self.statistics.ranges
+        return [_scaled(_raised(n, tops.get(n, ())), *ranges[n]) for n in self.features.numeric]
+
+    def _scaled_tops(self, feature: str) -> dict[float, float]:
+        lowest, highest = self.statistics.ranges[feature]
+        tops = self.statistics.band_tops.get(feature, ())
+        return {top: (top - lowest) / (highest - lowest) for top in tops if highest > lowest}
 
     def _indicator(self, slot: Column) -> Column:
         return F.when(slot.isin(list(self.statistics.constant_slots)), _MIDDLE).otherwise(1.0)
@@ -221,10 +244,28 @@ def _bins(features: FeatureSet, cuts: Mapping[str, Sequence[float]]) -> dict[str
     return {binned: _bin(name, cuts[name]) for binned, name in features.binned.items()}
 
 
-def _scaled(column: str, lowest: float | None, highest: float | None) -> Column:
+def _band_tops(profiles: DataFrame, column: str, bands: int) -> list[float]:
+    """A band ends halfway to the next one's first value. Few values get a band each."""
+    value = F.col(column).cast("double")
+    lasts = [last for (last,) in profiles.select(value).distinct().take(bands + 1)]
+    if len(lasts) > bands:
+        lasts = _cuts(profiles, column, bands, "offers")
+    halfway = [(F.min(F.when(value > last, value)) + last) / 2 for last in lasts]
+    return sorted(set(profiles.agg(F.max(value), *halfway).first()) - {None})
+
+
+def _raised(column: str, tops: Sequence[float]) -> Column:
+    value = F.col(column).cast("double")
+    if not tops:
+        return value
+    band = F.when(value.isNotNull(), count_true(value > top for top in tops[:-1]))
+    return F.get(F.lit(list(tops)), band)
+
+
+def _scaled(value: Column, lowest: float | None, highest: float | None) -> Column:
     if lowest == highest:
         return F.lit(None if lowest is None else _MIDDLE).cast("double")
-    return (F.col(column).cast("double") - lowest) / (highest - lowest)
+    return (value - lowest) / (highest - lowest)
 
 
 def _label(feature: Column, category: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.functions.measures import is_labelled
+from offermill.ml.bagging import counted_examples, grow_forests
 from offermill.ml.evaluation import labelled_scores, prediction_auc
 from offermill.ml.features import FEATURES, FeatureStages
 from offermill.ml.model import LARGE_FOREST, SMALL_FOREST, ForestSettings, PurchaseModel
@@ -33,6 +34,8 @@ log = logging.getLogger(__name__)
 
 LABEL = "conversion"
 SEARCH_GRID = tuple(ForestSettings(trees, depth, 10) for trees in (25, 30) for depth in (5, 10))
+# On few offers, one fit on an example for each is quicker than a fit per tree on counted ones.
+UNFOLD_UP_TO = 500_000
 
 _EXAMPLES_PER_RUN = 2_000
 _EXAMPLES_PER_TASK = 500_000
@@ -124,12 +127,19 @@ def train_models(
     settings: Sequence[ForestSettings],
     seed: int = SEED,
     features: FeatureSet = ALL_FEATURES,
+    unfold_up_to: int = UNFOLD_UP_TO,
 ) -> list[PurchaseModel]:
-    """Fit the features once on labelled profiles, then one forest for each of the settings."""
+    """Fit the features once on labelled profiles, then one forest for each of the settings.
+
+    Up to ``unfold_up_to`` offers become one example each, and more stay counted. Either way all
+    are used, and each tree's bootstrap takes every offer independently of the others.
+    """
     stages = FeatureStages.fit(profiles, features)
     if stages.is_empty:
         log.warning("no rows to train on: the model will be undecided about every offer")
         return [PurchaseModel(stages, None) for _ in settings]
+    if stages.statistics.offers > unfold_up_to:
+        return _train_on_counts(profiles, stages, settings, seed)
     examples = training_examples(profiles, stages)
 
     def fit(setting: ForestSettings) -> PurchaseModel:
@@ -269,6 +279,20 @@ def search_settings(
     )
 
 
+def _train_on_counts(
+    profiles: DataFrame, stages: FeatureStages, settings: Sequence[ForestSettings], seed: int
+) -> list[PurchaseModel]:
+    models = {}
+    for bins in {setting.max_bins for setting in settings}:
+        alike = [setting for setting in settings if setting.max_bins == bins]
+        banded, trees = stages.banded(profiles, bins), max(setting.num_trees for setting in alike)
+        examples = counted_examples(profiles, banded, LABEL, trees, seed)
+        labelled = examples.withMetadata(LABEL, _BINARY_LABEL)
+        forests = grow_forests(labelled, [_forest(setting, seed) for setting in alike])
+        models.update(zip(alike, (PurchaseModel(banded, forest) for forest in forests)))
+    return [models[setting] for setting in settings]
+
+
 def _offers_by(profiles: DataFrame, column: str) -> dict:
     return dict(profiles.groupBy(column).sum("offers").collect())
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.ml.classification import RandomForestClassificationModel
 
 _TREE = re.compile(r" +Tree (\d+) .*")
-_BRANCH = re.compile(r"( +)(If|Else) \(feature (\d+) (?:<=|>) (\S+)\)")
+_BRANCH = re.compile(r"( +)(If|Else) \(feature (\d+) (?:(?:<=|>) (\S+)|.*in \{([01])\.0\})\)")
 _LEAF = re.compile(r" +Predict: (\d)\.0")
 
 
@@ -34,9 +34,11 @@ def read_leaves(forest: RandomForestClassificationModel) -> list[Leaf]:
     tree = first_leaf = sides = 0
     for line in forest.toDebugString.splitlines():
         if branch := _BRANCH.fullmatch(line):
-            indent, word, slot, threshold = branch.groups()
+            indent, word, slot, threshold, indicator = branch.groups()
             path = {depth: split for depth, split in path.items() if depth < len(indent)}
-            path[len(indent)] = Split(int(slot), float(threshold), above=word == "Else")
+            # A declared indicator is tested for being 0 or for being 1, not against a threshold.
+            above = word == ("If" if indicator == "1" else "Else")
+            path[len(indent)] = Split(int(slot), float(threshold or 0.5), above)
             sides += 1
         elif leaf := _LEAF.fullmatch(line):
             leaves.append(Leaf(tree, len(leaves) - first_leaf, int(leaf[1]), list(path.values())))
