@@ -10,7 +10,15 @@ from offermill.ml.features import FeatureStages
 from offermill.ml.model import ForestSettings, PurchaseModel
 from offermill.ml.profiles import SPEND, FeatureSet, count_profiles
 from offermill.ml.rules import export_rules
-from offermill.ml.training import LABEL, search_settings, train_models, training_examples, validate
+from offermill.ml.training import (
+    LABEL,
+    search_settings,
+    train_models,
+    train_on_all,
+    training_examples,
+    validate,
+)
+from offermill.plans.modelling import refresh_model
 from offermill.session import small_frame
 from tests.support import assert_same_rows
 
@@ -147,3 +155,11 @@ def test_the_rules_of_a_counted_forest_select_the_rows_they_claim(history, count
     assert any(split.slot == 0 for leaf in counted_model.leaves for split in leaf.path)
     selected = history.agg(*[F.count_if(F.expr(row.rule)) for row in rules]).first()
     assert [row.offers for row in rules] == list(selected)
+
+
+def test_a_refresh_fits_few_examples(spark, long_history, history, fitted_rows, tmp_path):
+    train_on_all(history.limit(0), FOREST).save(spark, str(tmp_path))
+    refresh = refresh_model(long_history, history, str(tmp_path), FOREST)
+    assert max(fitted_rows) <= MOST_EXAMPLES
+    assert refresh.replaced and refresh.retrained_auc > 0.65
+    assert PurchaseModel.load(spark, str(tmp_path)).forest.getNumTrees == FOREST.num_trees
