@@ -12,6 +12,8 @@ from offermill.ml.profiles import SPEND, FeatureSet, count_profiles
 from offermill.ml.rules import export_rules
 from offermill.ml.training import (
     LABEL,
+    Holdout,
+    ablate_features,
     search_settings,
     train_models,
     train_on_all,
@@ -163,3 +165,10 @@ def test_a_refresh_fits_few_examples(spark, long_history, history, fitted_rows,
     assert max(fitted_rows) <= MOST_EXAMPLES
     assert refresh.replaced and refresh.retrained_auc > 0.65
     assert PurchaseModel.load(spark, str(tmp_path)).forest.getNumTrees == FOREST.num_trees
+
+
+def test_leaving_features_out_fits_few_examples(long_history, fitted_rows):
+    holdout = Holdout.draw(long_history, FeatureSet(categorical=["newbie"], bins=None))
+    whole, *reduced = ablate_features(holdout, FOREST).collect()
+    assert max(fitted_rows) <= MOST_EXAMPLES and whole.usable_rows == 1_100_000
+    assert [row.left_out for row in reduced if row.auc_loss > 0.02] == [SPEND, "newbie"]
