@@ -17,7 +17,9 @@ from offermill.functions.money import average_money
 from offermill.functions.ratios import ratio
 from offermill.operators.cumulative import exact_quantiles
 from offermill.operators.feeds import cast_money, merge_tagged
+from offermill.operators.joins import find_hot_keys
 from offermill.operators.segments import summed, totals_by_segment
+from offermill.session import shuffle_partitions
 from offermill.sources.workspace import freeze
 
 SPEND_DIMENSIONS = ("customer_location", "previous_spend", "mens", "womens", "newbie")
@@ -25,6 +27,7 @@ SPEND_DIMENSIONS = ("customer_location", "previous_spend", "mens", "womens", "ne
 _CELL = ["channel", "campaign"]
 # Coarsest first, so that the window of each later grain can reuse the first one's shuffle.
 _GRAINS = {"total": [], "channel": ["channel"], "campaign": ["campaign"], "cell": _CELL}
+_OFFERS_PER_TASK = 500_000
 
 
 def spend_by(offers: DataFrame, column: str) -> DataFrame:
@@ -54,10 +57,8 @@ def spend_crosstab(offers: DataFrame) -> DataFrame:
     Distinct customers do not add up across cells. Instead of shuffling the table once per grain,
     each customer is counted in just one of their cells for each coarser grain, which does add up.
     """
-    visits = offers.groupBy(*_CELL, "customer").agg(*outcome_totals())
-    counted = visits.withColumns(
-        {f"{grain}_customers": _counts_customer(columns) for grain, columns in _GRAINS.items()}
-    )
+    ordinary, shared = map(_counted_visits, _spread_customers(offers))
+    counted = ordinary.union(shared)
     cells = freeze(counted.groupBy(_CELL).agg(*summed(counted, [*_CELL, "customer"])))
     crosstab = merge_tagged({grain: _roll_up(cells, grain) for grain in _GRAINS}, "grain")
     return crosstab.withColumn("conversion_rate", ratio("conversions", "responses"))
@@ -120,11 +121,30 @@ def compare_campaigns(tables: Mapping[str, DataFrame]) -> DataFrame:
     return compared.fillna(0, [f"{source}_responses" for source in sources])
 
 
+def _spread_customers(offers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The offers of ordinary customers, dealt into tasks of bounded size, and of hot accounts.
+
+    Ordinary customers hardly repeat in a cell, so totalling them before the shuffle would only
+    hold a whole split in memory. Hot accounts shrink to a few rows by it, and stay where they are.
+    """
+    hot = find_hot_keys(offers, ["customer"])
+    tasks = max(shuffle_partitions(offers.sparkSession), hot.rows // _OFFERS_PER_TASK + 1)
+    return offers.where(~hot.matches()).repartition(tasks, "customer"), offers.where(hot.matches())
+
+
+def _counted_visits(offers: DataFrame) -> DataFrame:
+    visits = offers.groupBy(*_CELL, "customer").agg(*outcome_totals())
+    return visits.withColumns(
+        {f"{grain}_customers": _counts_customer(columns) for grain, columns in _GRAINS.items()}
+    )
+
+
 def _counts_customer(grain_columns: list[str]) -> Column:
     """1 in one of a customer's cells per group of the grain. Even a hot account has few cells."""
     counts = F.col("customer").isNotNull()
     if grain_columns != _CELL:
-        own_cells = Window.partitionBy("customer", *grain_columns).orderBy(_CELL)
+        others = [name for name in _CELL if name not in grain_columns]
+        own_cells = Window.partitionBy("customer", *grain_columns).orderBy(others)
         counts &= F.row_number().over(own_cells) == 1
     return counts.cast("long")
 
