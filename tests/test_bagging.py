@@ -6,6 +6,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from offermill.ml import bagging
+from offermill.ml.experiments import ExperimentLog
 from offermill.ml.features import FeatureStages
 from offermill.ml.model import ForestSettings, PurchaseModel
 from offermill.ml.profiles import SPEND, FeatureSet, count_profiles
@@ -20,8 +21,9 @@ from offermill.ml.training import (
     training_examples,
     validate,
 )
-from offermill.plans.modelling import refresh_model
+from offermill.plans.modelling import refresh_model, run_experiment, score_with_best_run
 from offermill.session import small_frame
+from offermill.sources.tables import read_table
 from tests.support import assert_same_rows
 
 FOREST = ForestSettings(num_trees=3, max_depth=4, max_bins=5)
@@ -172,3 +174,15 @@ def test_leaving_features_out_fits_few_examples(long_history, fitted_rows):
     whole, *reduced = ablate_features(holdout, FOREST).collect()
     assert max(fitted_rows) <= MOST_EXAMPLES and whole.usable_rows == 1_100_000
     assert [row.left_out for row in reduced if row.auc_loss > 0.02] == [SPEND, "newbie"]
+
+
+def test_a_tracked_run_fits_few_examples(spark, long_history, history, fitted_rows, tmp_path):
+    log = ExperimentLog(spark, f"{tmp_path}/log")
+    run_id = run_experiment(long_history, log, settings=FOREST)
+    assert max(fitted_rows) <= MOST_EXAMPLES
+    predictions = read_table(spark, log.artifact_path(run_id, "predictions"))
+    held_out = Holdout.draw(long_history).sizes()["validation"]
+    assert predictions.dropna(subset="probability").count() == held_out
+    score_with_best_run(history, log, f"{tmp_path}/scores")
+    scored = read_table(spark, f"{tmp_path}/scores").dropna(subset="probability")
+    assert_same_rows(scored.groupBy("run_id").count(), [(run_id, 5_000)])
