@@ -53,10 +53,18 @@ def merge_tagged(feeds: Mapping[str, DataFrame], tag: str = "feed") -> DataFrame
     return merge_feeds(*[feed.select(F.lit(name).alias(tag), "*") for name, feed in feeds.items()])
 
 
-def row_counts(frames: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Count several DataFrames in one job that reads none of their columns."""
-    tally = merge_tagged({name: frame.select() for name, frame in frames.items()})
-    return dict.fromkeys(frames, 0) | dict(tally.groupBy("feed").count().collect())
+def row_counts(frames: Mapping[str, DataFrame], times: str | None = None) -> dict[str, int]:
+    """Count several DataFrames in one job that reads no column but ``times``.
+
+    Where a DataFrame has that column, each of its rows counts that many times.
+    """
+
+    def weights(frame: DataFrame) -> DataFrame:
+        weight = F.col(times) if times in frame.columns else F.lit(1)
+        return frame.select(weight.cast("long").alias("rows"))
+
+    tally = merge_tagged({name: weights(frame) for name, frame in frames.items()})
+    return dict.fromkeys(frames, 0) | dict(tally.groupBy("feed").sum("rows").collect())
 
 
 def check_merge(web: DataFrame, app: DataFrame, merged: DataFrame) -> int:

@@ -58,16 +58,18 @@ def with_row_keys(rows: DataFrame) -> DataFrame:
         return with_value_keys(rows)
 
 
-def with_value_keys(rows: DataFrame) -> DataFrame:
+def with_value_keys(rows: DataFrame, times: str | None = None) -> DataFrame:
     """Key rows by their values and copy number, so that draws survive a rewrite of the table.
 
     This shuffles the rows. Pass the result to any function here in place of the plain rows.
+    Rows that are already counted in a column ``times`` are unfolded, and get the same keys.
     """
-    groups = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    values = [column for column in rows.columns if column != times]
+    groups = rows.groupBy(values).agg(F.sum(times or F.lit(1)).alias("_copies"))
     # The hash skips nulls, so without flags (1, null) and (null, 1) would share their draws.
-    null_flags = [F.col(column).isNull() for column in rows.columns]
-    key = F.xxhash64(*rows.columns, *null_flags, COPY)
-    return repeat_rows(groups, "_copies").select(*rows.columns, key.alias(ROW_KEY))
+    null_flags = [F.col(column).isNull() for column in values]
+    key = F.xxhash64(*values, *null_flags, COPY)
+    return repeat_rows(groups, "_copies").select(*values, key.alias(ROW_KEY))
 
 
 def in_training(train_share: float = TRAIN_SHARE, seed: int = SEED) -> Column:

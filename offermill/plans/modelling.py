@@ -53,6 +53,13 @@ class Refresh(NamedTuple):
     replaced: bool
 
 
+class WaveSides(NamedTuple):
+    """A wave's counted profiles: those to learn from, and those of held-out customers."""
+
+    fresh: DataFrame
+    held_out: DataFrame
+
+
 def train_and_validate(
     history: DataFrame,
     settings: ForestSettings = SMALL_FOREST,
@@ -110,29 +117,34 @@ def score_with_best_run(offers: DataFrame, experiments: ExperimentLog, table_pat
     score_to_table(offers.withColumns(figures), model, table_path)
 
 
-def split_wave(wave: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A curated wave's usable rows: those to learn from, and those of held-out customers."""
-    held_out = customer_trains().eqNullSafe(False)
-    return usable_offers(wave.where(~held_out)), usable_offers(wave.where(held_out))
+def split_wave(wave: DataFrame) -> WaveSides:
+    """Count a curated wave's usable rows by side, in one pass because each row costs a digest."""
+    sided = wave.withColumn("held_out", customer_trains().eqNullSafe(False))
+    profiles = count_profiles(usable_offers(sided, "held_out"), LABEL, "held_out")
+    held_out = F.col("held_out")
+    return WaveSides(*[profiles.where(side).drop("held_out") for side in (~held_out, held_out)])
 
 
 def refresh_model(
-    history: DataFrame, wave: DataFrame, serving_path: str, settings: ForestSettings = LARGE_FOREST
+    history: DataFrame,
+    wave: DataFrame | WaveSides,
+    serving_path: str,
+    settings: ForestSettings = LARGE_FOREST,
 ) -> Refresh:
     """Retrain on the history and a curated wave; serve the result only if it ranks better.
 
     Both models are judged on the wave's held-out customers. The new one is saved last, as a new
-    version, so a refresh that fails at any point leaves the serving model in place.
+    version, so a refresh that fails at any point leaves the serving model in place. A caller who
+    has the result of ``split_wave`` may pass it in place of the wave.
     """
     spark = history.sparkSession
     serving = PurchaseModel.load(spark, serving_path)
-    fresh, held_out = split_wave(wave)
+    fresh, held_out = wave if isinstance(wave, WaveSides) else split_wave(wave)
+    past = usable_offers(with_row_keys(history), ROW_KEY)
     # Each publication names its files anew, so the wave's draws go by value to be repeatable.
-    rows = usable_offers(with_row_keys(history), ROW_KEY).unionByName(with_value_keys(fresh))
-    retrained = train_on_all(rows, settings)
-    holdout = count_profiles(held_out, LABEL)
+    retrained = train_on_all(past.unionByName(with_value_keys(fresh, times="offers")), settings)
     old, new = run_concurrently(
-        spark, lambda model: validate(model, holdout).auc_score, [serving, retrained]
+        spark, lambda model: validate(model, held_out).auc_score, [serving, retrained]
     )
     refresh = Refresh(old, new, replaced=new is not None and new > old)
     if refresh.replaced:

@@ -71,13 +71,13 @@ def feeds_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
     serving, table = workspace.path("serving"), workspace.path("wave")
     train_on_all(history, LARGE_FOREST).save(spark, serving)
     publish_wave(*load_wave(spark, data_dir), table, workspace.table_name("wave"))
-    wave = read_table(spark, table)
+    wave = split_wave(read_table(spark, table))
     serving_auc, retrained_auc, replaced = refresh_model(history, wave, serving)
 
-    fresh, held_out = split_wave(wave)
+    fresh, held_out = wave
     parts = {"past": usable_offers(history), "fresh": fresh, "held_out": held_out}
     parts["bought"] = held_out.where(F.col("conversion") == 1)
-    past_rows, fresh_rows, *holdout = row_counts(parts).values()
+    past_rows, fresh_rows, *holdout = row_counts(parts, times="offers").values()
     return small_frame(
         spark,
         [
