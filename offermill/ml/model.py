@@ -90,12 +90,14 @@ class PurchaseModel:
             "prediction", prediction
         )
 
-    def score(self, offers: DataFrame) -> DataFrame:
+    def score(self, offers: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
         """Round money and add the same columns as ``score_each``, at the cost of a lookup per row.
 
         The model can tell only some thousands of offers apart. Each of those is scored once.
+        Finding them takes a pass over the offers, unless ``profiles`` lists all that occur.
         """
-        return answer_by_profile(cast_money(offers), self.inputs, self._steps, self.score_each)
+        rounded, known = cast_money(offers), None if profiles is None else cast_money(profiles)
+        return answer_by_profile(rounded, self.inputs, self._steps, self.score_each, known)
 
     def best_discounts(self, offers: DataFrame) -> DataFrame:
         """Add ``shown_probability``, and the known campaign that would convert best with its

@@ -77,13 +77,16 @@ def answer_by_profile(
     features: FeatureSet,
     steps: dict[str, Column],
     answer: Callable[[DataFrame], DataFrame],
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """Give every offer the columns that ``answer`` adds to its profile.
 
     ``answer`` sees one stand-in for all numbers with equal ``steps``, so it must treat those alike.
+    Stand-ins come from the offers, or from ``known`` profiles, which must cover every offer.
     """
     keys = [*steps, *features.categorical]
-    profiles = stand_ins(offers.select(*features.columns), features, steps)
+    source = offers if known is None else known
+    profiles = stand_ins(source.select(*features.columns), features, steps)
     answers = answer(over_all_cores(profiles.drop("offers"), keys)).drop(*features.numeric)
     return lookup_join(offers.withColumns(steps), answers, keys).drop(*steps)
 

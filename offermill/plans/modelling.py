@@ -65,13 +65,20 @@ def train_and_validate(
     settings: ForestSettings = SMALL_FOREST,
     features: FeatureSet = ALL_FEATURES,
     sampling: Sampling = Sampling(),
+    holdout: Holdout | None = None,
 ) -> tuple[DataFrame, PurchaseModel, Validation]:
-    """Every usable row with its ``side``, validation rows scored; the model; and its areas."""
-    holdout = Holdout.draw(history, features, sampling)
+    """Every usable row with its ``side``, validation rows scored; the model; and its areas.
+
+    Jobs may share a ``holdout`` that was drawn from the same history, features and sampling.
+    """
+    holdout = holdout or Holdout.draw(history, features, sampling)
     model = holdout.train(settings)
     sided = assign_sides(history, "customer", features=features, sampling=sampling)
     held_out = F.col("side") == "validation"
-    steps = [lambda: holdout.validate(model), lambda: model.score(sided.where(held_out))]
+    steps = [
+        lambda: holdout.validate(model),
+        lambda: model.score(sided.where(held_out), holdout.side("validation")),
+    ]
     validation, scored = run_concurrently(history.sparkSession, lambda step: step(), steps)
     areas = [area and round(area, 2) for area in validation]
     log.info("%s: validation AUC %s from probabilities, %s from predictions", settings, *areas)
@@ -84,16 +91,18 @@ def run_experiment(
     name: str = "marketing",
     settings: ForestSettings = LARGE_FOREST,
     tags: Mapping[str, str] = RUN_TAGS,
+    holdout: Holdout | None = None,
 ) -> int:
     """Train and validate as one tracked run, which is recorded even if it fails; returns its id.
 
-    The run keeps its ``model`` and its validation ``predictions`` as artifacts.
+    The run keeps its ``model`` and its validation ``predictions`` as artifacts. Runs that share
+    ``Holdout.draw(history)`` as their ``holdout`` each spare a pass over the history.
     """
     run_id, started_at = experiments.unused_id(), utc_now()
     params = {PARAMETER_KEYS[field]: value for field, value in settings._asdict().items()}
     model_path = experiments.artifact_path(run_id, "model")
     try:
-        rows, model, validation = train_and_validate(history, settings)
+        rows, model, validation = train_and_validate(history, settings, holdout=holdout)
         predictions = rows.where(F.col("side") == "validation").drop("side")
         write_table(predictions, experiments.artifact_path(run_id, "predictions"))
         model.save(history.sparkSession, model_path)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from offermill.ml import experiments
 from offermill.ml.model import LARGE_FOREST, SMALL_FOREST
 from offermill.ml.profiles import FEATURE_COLUMNS
+from offermill.ml.training import Holdout
 from offermill.plans.modelling import run_experiment, score_with_best_run
 from offermill.queries.inputs import load, load_history, load_tagged_offers
 from offermill.sources.tables import read_table
@@ -32,8 +33,10 @@ def best_run_to_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.create(spark)
     log = experiments.ExperimentLog(spark, workspace.path("experiments"))
     log.append(*_load_log(spark, data_dir))
+    history = load_history(spark, data_dir)
+    holdout = Holdout.draw(history)
     for settings in (SMALL_FOREST, LARGE_FOREST):
-        run_experiment(load_history(spark, data_dir), log, settings=settings)
+        run_experiment(history, log, settings=settings, holdout=holdout)
     offers = load_tagged_offers(spark, data_dir).select("feed", "customer", *FEATURE_COLUMNS)
     score_with_best_run(offers, log, workspace.path("scores"))
     return read_table(spark, workspace.path("scores")).drop("scored", "prediction")

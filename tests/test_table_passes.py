@@ -3,11 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from offermill.ml.training import train_on_all
+from offermill.ml.experiments import ExperimentLog
+from offermill.ml.model import PurchaseModel
+from offermill.ml.training import Holdout, assign_sides, train_on_all
 from offermill.operators.feeds import row_counts
 from offermill.operators.sampling import with_value_keys
-from offermill.plans.modelling import refresh_model
+from offermill.plans.modelling import refresh_model, run_experiment
 from offermill.session import small_frame
+from offermill.sources.tables import read_table
 from tests.support import assert_same_rows
 from tests.test_bagging import FOREST, made_up_history
 
@@ -46,3 +49,18 @@ def test_counted_rows_have_the_keys_and_the_count_of_their_copies(spark):
     assert_same_rows(with_value_keys(counted, times="count"), with_value_keys(rows))
     frames = {"plain": rows, "counted": counted, "empty": counted.limit(0)}
     assert row_counts(frames, times="count") == {"plain": 6, "counted": 6, "empty": 0}
+
+
+@pytest.mark.parametrize(("shares_holdout", "passes"), [(False, 2), (True, 1)])
+def test_a_run_reads_the_history_only_to_split_it_and_to_store_predictions(
+    spark, history, tmp_path, shares_holdout, passes
+):
+    log = ExperimentLog(spark, str(tmp_path))
+    rows, reads = watched(history)
+    shared = {"holdout": Holdout.draw(history)} if shares_holdout else {}
+    run_id = run_experiment(rows, log, settings=FOREST, **shared)
+    assert reads.value == passes * OFFERS
+    model = PurchaseModel.load(spark, log.artifact_path(run_id, "model"))
+    held_out = assign_sides(history, "customer").where("side = 'validation'").drop("side")
+    predictions = read_table(spark, log.artifact_path(run_id, "predictions"))
+    assert_same_rows(predictions, model.score(held_out))
