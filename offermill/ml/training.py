@@ -186,7 +186,10 @@ def train_on_all(
 
 def validate(model: PurchaseModel, profiles: DataFrame) -> Validation:
     """Evaluate a model on labelled profiles."""
-    return validation_areas(model.score_each(model.merge_alike(profiles)), F.col("offers"))
+    # A column that the model does not read would keep apart profiles that score the same.
+    unread = set(profiles.columns) - {*model.inputs.columns, LABEL, "offers"}
+    merged = model.merge_alike(profiles.drop(*unread))
+    return validation_areas(model.score_each(merged), F.col("offers"))
 
 
 def validation_areas(scored: DataFrame, offers: Column) -> Validation:

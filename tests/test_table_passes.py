@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from offermill.ml.experiments import ExperimentLog
 from offermill.ml.model import PurchaseModel
+from offermill.ml.profiles import ALL_FEATURES, SPEND
 from offermill.ml.training import Holdout, assign_sides, train_on_all
 from offermill.operators.feeds import row_counts
 from offermill.operators.sampling import with_value_keys
 from offermill.plans.modelling import refresh_model, run_experiment
 from offermill.session import small_frame
 from offermill.sources.tables import read_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, pair_auc
 from tests.test_bagging import FOREST, made_up_history
 
 OFFERS = 1_000
@@ -64,3 +65,20 @@ def test_a_run_reads_the_history_only_to_split_it_and_to_store_predictions(
     held_out = assign_sides(history, "customer").where("side = 'validation'").drop("side")
     predictions = read_table(spark, log.artifact_path(run_id, "predictions"))
     assert_same_rows(predictions, model.score(held_out))
+
+
+def test_a_left_out_amount_does_not_multiply_the_profiles_to_score(history, monkeypatch):
+    holdout = Holdout.draw(history)
+    model = holdout.train(FOREST, ALL_FEATURES.without(SPEND))
+    held_out = model.score_each(assign_sides(history).where("side = 'validation'"))
+    expected = pair_auc(held_out.select("probability", "conversion").collect())
+    sizes, score_each = [], PurchaseModel.score_each
+
+    def counting_score(self, offers):
+        sizes.append(offers.count())
+        return score_each(self, offers)
+
+    monkeypatch.setattr(PurchaseModel, "score_each", counting_score)
+    assert holdout.validate(model).auc_score == pytest.approx(expected, abs=1e-12)
+    # By newbie, channel and outcome.
+    assert sizes == [2 * 3 * 2]
